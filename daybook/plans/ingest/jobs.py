@@ -1,0 +1,71 @@
+"""Ingest jobs: write each valid landed entry as a typed row, and quarantine the rest."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from daybook.operators.execution import cached
+from daybook.plans.ingest.bank import BANK
+from daybook.plans.ingest.feed import Feed
+from daybook.plans.ingest.fitness import ACTIVITY, DAILY_SERIES, FITNESS_FEEDS, HEART, SLEEP
+from daybook.plans.ingest.quarantine import QUARANTINE, set_aside
+from daybook.plans.ingest.shared import SHARED
+from daybook.sources.data_folder import DataFolder
+from daybook.sources.warehouse import Warehouse, overwrite
+
+ALL_FEEDS = (*FITNESS_FEEDS, SHARED, BANK)
+
+
+def ingest(feed: Feed, inputs: DataFolder, warehouse: Warehouse) -> DataFrame:
+    """Write and return the feed's typed table. An entry that was delivered twice appears twice."""
+    with cached(feed.screen(inputs.read(feed.landed))) as (screened,):
+        warehouse.commit(
+            overwrite(feed.typed, feed.rows(screened, inputs)),
+            set_aside(warehouse, [feed], [screened]),
+            label="ingest",
+        )
+    return warehouse.read(feed.typed)
+
+
+def bank_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Turn landed bank pages into typed, categorised transactions, written split by account."""
+    return ingest(BANK, DataFolder(spark, data_dir), Warehouse(spark, output_dir))
+
+
+def shared_expense_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Turn live expense records into rows with the owner's shares, the group and a category."""
+    return ingest(SHARED, DataFolder(spark, data_dir), Warehouse(spark, output_dir))
+
+
+def activity_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Turn landed activity responses into typed rows, dated by their local start time."""
+    return ingest(ACTIVITY, DataFolder(spark, data_dir), Warehouse(spark, output_dir))
+
+
+def daily_series_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Turn landed distance, weight, body fat and BMI series into rows, written split by feed."""
+    return ingest(DAILY_SERIES, DataFolder(spark, data_dir), Warehouse(spark, output_dir))
+
+
+def heart_zone_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Turn landed heart responses into daily rows of resting rate and minutes per zone."""
+    return ingest(HEART, DataFolder(spark, data_dir), Warehouse(spark, output_dir))
+
+
+def sleep_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Turn landed sleep responses into one typed row per session."""
+    return ingest(SLEEP, DataFolder(spark, data_dir), Warehouse(spark, output_dir))
+
+
+def ingest_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Validate all landed input, quarantine what cannot be loaded, and list it with reasons."""
+    inputs, warehouse = DataFolder(spark, data_dir), Warehouse(spark, output_dir)
+    screened = [feed.screen(inputs.read(feed.landed)) for feed in ALL_FEEDS]
+    warehouse.commit(set_aside(warehouse, ALL_FEEDS, screened), label="validation")
+    return warehouse.read(QUARANTINE).drop("raw")

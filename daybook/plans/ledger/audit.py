@@ -1,0 +1,93 @@
+"""How each step of the reconciliation, and the choice of share, moves an owner's totals."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from daybook.functions.measures import money_total
+from daybook.plans.ledger.matching import (
+    money_tables,
+    net_inflows,
+    remove_settlements,
+    settled_ids,
+    substitute_shares,
+)
+from daybook.plans.ledger.reconciliation import STAGES, is_kept, ledger_of, owed_shares
+from daybook.schemas import MONEY_TOTAL
+from daybook.settings import LEDGER_RULES, REPORT_WINDOW, DateRange, LedgerRules
+
+
+def _figures(stage: str, amount: str = "amount", where: Column | None = None) -> Column:
+    row_count = F.count("*") if where is None else F.count_if(where)
+    return F.struct(row_count.alias("rows"), money_total(amount, where).alias("total")).alias(stage)
+
+
+def audit_stages(
+    bank: DataFrame, shared: DataFrame, window: DateRange, rules: LedgerRules = LEDGER_RULES
+) -> DataFrame:
+    """Every owner's row count and amount total at each stage, also where nothing is left.
+
+    Bank rows of all dates count until the last stage. Stages that differ only by a filter or by an
+    amount column are read off the same pass.
+    """
+    netted = remove_settlements(net_inflows(bank, shared, rules), settled_ids(bank, shared, rules))
+    from_bank = substitute_shares(netted, shared, rules).withColumn("from_bank", F.lit(True))
+    appended = from_bank.unionByName(
+        owed_shares(shared.where(window.covers()), rules), allowMissingColumns=True
+    )
+    figures = [
+        bank.groupBy("owner_id").agg(_figures("input")),
+        netted.groupBy("owner_id").agg(
+            _figures("settlements_removed", "bank_amount"), _figures("inflows_netted")
+        ),
+        appended.groupBy("owner_id").agg(
+            _figures("shares_substituted", where=F.col("from_bank")),
+            _figures("shares_appended"),
+            _figures("names_excluded", where=is_kept(rules)),
+            _figures("windowed", where=is_kept(rules) & window.covers()),
+        ),
+    ]
+    owners = shared.select("owner_id").distinct()
+    for part in figures:
+        owners = owners.join(part, "owner_id", "full")
+    stages = [
+        F.struct(
+            F.lit(number).alias("stage_no"),
+            F.lit(stage).alias("stage"),
+            F.coalesce(f"{stage}.rows", F.lit(0)).alias("row_count"),
+            F.coalesce(f"{stage}.total", F.lit(0)).cast(MONEY_TOTAL).alias("amount_total"),
+        )
+        for number, stage in enumerate(STAGES)
+    ]
+    return owners.select("owner_id", F.inline(F.array(*stages)))
+
+
+def stage_audit(
+    spark: SparkSession,
+    data_dir: str,
+    window: DateRange = REPORT_WINDOW,
+    rules: LedgerRules = LEDGER_RULES,
+) -> DataFrame:
+    """Each owner's row count and amount total after every step of the reconciliation."""
+    return audit_stages(*money_tables(spark, data_dir), window, rules)
+
+
+def ledger_share_comparison(
+    spark: SparkSession, data_dir: str, rules: LedgerRules = LEDGER_RULES
+) -> DataFrame:
+    """Monthly variable spending with group expenses at their net balance, and at the owed share.
+
+    The net balance is what the owner paid minus what they owe, so the two agree only when an
+    expense is split in half.
+    """
+    return (
+        ledger_of(spark, data_dir, rules=rules)
+        .where("is_variable")
+        .groupBy("owner_id", "month")
+        .agg(
+            F.count("shared_id").alias("matched_rows"),
+            money_total().alias("net_basis"),
+            money_total("owed_amount").alias("owed_basis"),
+        )
+    )

@@ -1,0 +1,75 @@
+"""Suggesting a category for transactions that no rule caught.
+
+The model is naive Bayes over hashed words. It is trained in one pass, and its size does not depend
+on how many transactions or merchants there are.
+"""
+
+from __future__ import annotations
+
+from datetime import date
+
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from daybook.functions.conditions import unless
+from daybook.operators.execution import cached
+from daybook.plans.models.merchants import payee
+from daybook.schemas import BANK_TRANSACTIONS
+from daybook.sources.data_folder import DataFolder
+
+TRAIN_BEFORE = date(2023, 6, 1)
+
+_HASH_BUCKETS = 1 << 17
+# Most payees are seen only a few times, so the usual smoothing of 1 would drown them out.
+_SMOOTHING = 0.02
+
+
+def _with_size(rows: DataFrame) -> DataFrame:
+    """Add ``size``: the amount's direction and order of magnitude."""
+    amount = F.col("amount").cast("double")
+    return rows.withColumn("size", F.signum(amount) * F.ceil(F.log2(F.abs(amount) + 1)))
+
+
+def _with_terms(rows: DataFrame) -> DataFrame:
+    """Add ``terms``: the payee and the merchant, whole and word by word, and the size."""
+    texts = F.array_distinct(F.array_compact(F.array(payee(F.col("name")), F.upper("merchant_name"))))
+    whole_and_words = F.transform(texts, lambda t: F.array_append(F.split(t, " "), F.concat(F.lit("="), t)))
+    size = F.concat_ws("=", F.lit("size"), "size")
+    return rows.withColumn("terms", F.array_append(F.flatten(whole_and_words), size))
+
+
+def predict_categories(training: DataFrame, rows: DataFrame) -> DataFrame:
+    """Learn the ``category`` of ``training``, and give ``rows`` a prediction and a confidence.
+
+    Both are null if there is nothing to learn from.
+    """
+    examples = _with_size(training).groupBy("name", "merchant_name", "size", "category").count()
+    stages = [
+        StringIndexer(inputCol="category", outputCol="label", stringOrderType="alphabetAsc"),
+        HashingTF(inputCol="terms", outputCol="features", numFeatures=_HASH_BUCKETS, binary=True),
+        NaiveBayes(weightCol="count", smoothing=_SMOOTHING),
+    ]
+    with cached(examples):
+        if examples.isEmpty():
+            unknown = {"predicted_category": "string", "confidence": "double"}
+            return rows.withColumns({name: F.lit(None).cast(kind) for name, kind in unknown.items()})
+        indexer, hasher, classifier = Pipeline(stages=stages).fit(_with_terms(examples)).stages
+
+    namer = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=indexer.labels)
+    scored = namer.transform(classifier.transform(hasher.transform(_with_terms(_with_size(rows)))))
+    confidence = F.array_max(vector_to_array("probability")).alias("confidence")
+    return scored.select(*rows.columns, "predicted_category", confidence)
+
+
+def learned_transaction_category(
+    spark: SparkSession, data_dir: str, train_before: date = TRAIN_BEFORE
+) -> DataFrame:
+    """Suggest categories for uncategorised rows, and for later rows to check the model against."""
+    bank = DataFolder(spark, data_dir).read(BANK_TRANSACTIONS)
+    is_training = F.col("category").isNotNull() & (F.col("date") < train_before)
+    predicted = predict_categories(bank.where(is_training), bank.where(unless(is_training)))
+    return predicted.select("owner_id", "id", "date", "category", "predicted_category", "confidence")

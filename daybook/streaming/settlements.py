@@ -1,0 +1,54 @@
+"""Pairing bank transfers with repayments while both arrive as streams."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from daybook.plans.ledger.matching import match_settlements
+from daybook.schemas import BANK_TRANSACTIONS, MONEY, SHARED_EXPENSES, Table
+from daybook.settings import LEDGER_RULES, LedgerRules
+from daybook.sources.data_folder import DataFolder
+from daybook.sources.warehouse import Warehouse, append
+from daybook.streaming.runner import CATCH_UP, Pace, run_stream
+
+SETTLEMENTS = Table(
+    "settlements",
+    {
+        "owner_id": "bigint",
+        "id": "string",
+        "date": "date",
+        "amount": MONEY,
+        "shared_id": "bigint",
+        "shared_date": "date",
+        "net_balance": MONEY,
+    },
+)
+
+
+def stream_settlement_match(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    pace: Pace = CATCH_UP,
+    rules: LedgerRules = LEDGER_RULES,
+) -> DataFrame:
+    """Append each pair of a transfer and a repayment once both have arrived, and return all pairs.
+
+    This is the batch band join, run on two streams. Both sides are filtered before it, so its state
+    holds only outgoing transfers and repayments, spread by owner, date and amount.
+    """
+    inputs, warehouse = DataFolder(spark, data_dir), Warehouse(spark, output_dir)
+    bank = inputs.stream(BANK_TRANSACTIONS, pace.files_per_batch)
+    shared = inputs.stream(SHARED_EXPENSES, pace.files_per_batch)
+    pairs = match_settlements(bank, shared, rules).select(*SETTLEMENTS.columns)
+
+    def save(found: DataFrame, batch_number: int) -> None:
+        label = f"{SETTLEMENTS.name}_{batch_number}"
+        if warehouse.has_committed(label):
+            # The pairs are saved already, but the join must still run for its state to be.
+            found.write.format("noop").mode("append").save()
+        else:
+            warehouse.commit(append(SETTLEMENTS, found), label=label)
+
+    run_stream(pairs.writeStream.foreachBatch(save), warehouse, SETTLEMENTS.name, pace)
+    return warehouse.read(SETTLEMENTS)
