@@ -10,7 +10,7 @@ import re
 from functools import cache
 from pathlib import Path
 
-_INCLUDE = re.compile(r"\{\{(\w+) ?(.*?)\}\}")
+_INCLUDE = re.compile(r"\{\{(\w+) ?(.*?)\}\}", re.DOTALL)
 
 
 @cache

@@ -1,7 +1,7 @@
 WITH stored AS (
     SELECT owner_id, id, date, start_date, name, type, moving_time, elapsed_time, false AS is_new,
-           nullif(COLUMNS(['distance', 'total_elevation_gain', 'elev_high', 'elev_low',
-                           'average_speed', 'max_speed']), 'NaN')
+           {{measure_value COLUMNS(['distance', 'total_elevation_gain', 'elev_high', 'elev_low',
+                           'average_speed', 'max_speed'])}}
     FROM activities
 ), candidates AS (
     SELECT *, true AS is_new

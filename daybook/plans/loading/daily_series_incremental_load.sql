@@ -1,5 +1,5 @@
 SELECT owner_id, feed, date, value, min(id) AS stored_id
-FROM (SELECT owner_id, feed, date, nullif(value, 'NaN') AS value, id FROM daily_readings
+FROM (SELECT owner_id, feed, date, {{measure_value value}} AS value, id FROM daily_readings
       UNION ALL
       SELECT owner_id, feed, date, value, NULL
       FROM {{daily_series_entries}} e

@@ -1,6 +1,6 @@
 SELECT owner_id, date, fat_burn, cardio, peak, resting_heart_rate, min(id) AS stored_id
 FROM (SELECT owner_id, date, id,
-             nullif(COLUMNS(['fat_burn', 'cardio', 'peak', 'resting_heart_rate']), 'NaN')
+             {{measure_value COLUMNS(['fat_burn', 'cardio', 'peak', 'resting_heart_rate'])}}
       FROM heart_days
       UNION ALL BY NAME
       FROM {{heart_entries}} e

@@ -1,7 +1,7 @@
 SELECT owner_id, date, start_time, end_time, efficiency, minutes_asleep, awakenings_count,
        min(id) AS stored_id
 FROM (SELECT owner_id, date, start_time, end_time, id,
-             nullif(COLUMNS(['efficiency', 'minutes_asleep', 'awakenings_count']), 'NaN')
+             {{measure_value COLUMNS(['efficiency', 'minutes_asleep', 'awakenings_count'])}}
       FROM sleep_sessions
       UNION ALL BY NAME
       FROM {{sleep_entries}} e

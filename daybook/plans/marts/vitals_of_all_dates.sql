@@ -1,9 +1,9 @@
 -- The vitals table with no window.
-SELECT owner_id, date, 'resting_heart_rate' AS type, nullif(resting_heart_rate, 'NaN') AS value
+SELECT owner_id, date, 'resting_heart_rate' AS type, {{measure_value resting_heart_rate}} AS value
 FROM heart_days
 UNION ALL
-SELECT owner_id, date, 'sleep_hours', nullif(minutes_asleep, 'NaN') / 60 FROM sleep_sessions
+SELECT owner_id, date, 'sleep_hours', {{measure_value minutes_asleep}} / 60 FROM sleep_sessions
 UNION ALL
-SELECT owner_id, date, 'weight', nullif(value, 'NaN') FROM daily_readings WHERE feed = 'body/weight'
+SELECT owner_id, date, 'weight', {{measure_value value}} FROM daily_readings WHERE feed = 'body/weight'
 UNION ALL
-SELECT owner_id, date, 'bmi', nullif(value, 'NaN') FROM daily_readings WHERE feed = 'body/bmi'
+SELECT owner_id, date, 'bmi', {{measure_value value}} FROM daily_readings WHERE feed = 'body/bmi'

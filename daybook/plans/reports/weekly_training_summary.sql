@@ -1,9 +1,9 @@
 WITH heart AS (
-    SELECT owner_id, date, max(nullif(COLUMNS(['fat_burn', 'cardio', 'peak']), 'NaN'))
+    SELECT owner_id, date, max({{measure_value COLUMNS(['fat_burn', 'cardio', 'peak'])}})
     FROM heart_days
     GROUP BY ALL
 ), miles AS (
-    SELECT owner_id, date, max(nullif(value, 'NaN')) AS tracker_miles
+    SELECT owner_id, date, max({{measure_value value}}) AS tracker_miles
     FROM daily_readings
     WHERE feed = 'activities/distance'
     GROUP BY ALL

@@ -9,14 +9,14 @@ WITH landed AS (
 ), stored AS (
     SELECT owner_id, 'activities' AS feed, id FROM activities
     UNION ALL BY NAME
-    SELECT owner_id, feed, date, nullif(value, 'NaN') AS value FROM daily_readings
+    SELECT owner_id, feed, date, {{measure_value value}} AS value FROM daily_readings
     UNION ALL BY NAME
     SELECT owner_id, 'activities/heart' AS feed, date,
-           nullif(COLUMNS(['fat_burn', 'cardio', 'peak', 'resting_heart_rate']), 'NaN')
+           {{measure_value COLUMNS(['fat_burn', 'cardio', 'peak', 'resting_heart_rate'])}}
     FROM heart_days
     UNION ALL BY NAME
     SELECT owner_id, 'sleep' AS feed, date, start_time, end_time,
-           nullif(COLUMNS(['efficiency', 'minutes_asleep', 'awakenings_count']), 'NaN')
+           {{measure_value COLUMNS(['efficiency', 'minutes_asleep', 'awakenings_count'])}}
     FROM sleep_sessions
 ), contents AS (
     SELECT * EXCLUDE (is_stored), count(*) FILTER (NOT is_stored) AS entries,
