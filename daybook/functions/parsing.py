@@ -18,6 +18,7 @@ _TIME = rf"\A({_DAY}T{_HOUR_MINUTE}:[0-5]\d(?:\.\d{{1,6}})?)(?:Z|([+-]{_HOUR_MIN
 _WHOLE = r"-?\d+"
 _NUMBER = r"-?\d+(?:\.\d+)?"
 _MONEY = r"-?\d{1,16}(?:\.\d{1,2})?"
+_END_MARKER = "end of document"
 
 
 def _cast_if(text: Column, pattern: str, kind: str) -> Column:
@@ -74,15 +75,17 @@ def json_number(value: Column) -> Column:
 
 def json_whole(value: Column) -> Column:
     """A JSON value that is a whole number, quoted or bare. A bare ``12.0`` is not one."""
-    return F.when(F.schema_of_variant(value).isin("BIGINT", "STRING"), parse_whole(json_text(value)))
+    has_no_point = F.schema_of_variant(value).isin("BIGINT", "STRING")
+    return F.when(has_no_point, parse_whole(json_text(value)))
 
 
 def json_member(document: Column, name: Column) -> Column:
     """The member ``name`` of a JSON object, or null unless the whole text is valid JSON.
 
-    Spark's parser stops after the first value. Parsing the text inside an envelope makes it read
-    on to the end, so that anything after the object is noticed.
+    Spark's parser stops after the first value and overlooks what follows. So the text is parsed
+    as the first element of a list, and counts only if the parser then reaches the end marker.
     """
-    envelope = F.try_parse_json(F.concat(F.lit('[{"whole":'), document, F.lit("}]")))
-    path = F.concat(F.lit("$[0].whole['"), name, F.lit("']"))
-    return F.try_variant_get(envelope, path, "variant")
+    envelope = F.try_parse_json(F.concat(F.lit("["), document, F.lit(f',"{_END_MARKER}"]')))
+    is_whole = F.try_variant_get(envelope, "$[1]", "string") == _END_MARKER
+    path = F.concat(F.lit("$[0]['"), name, F.lit("']"))
+    return F.when(is_whole, F.try_variant_get(envelope, path, "variant"))

@@ -14,7 +14,7 @@ from daybook.plans.ingest import checks
 from daybook.plans.ledger import audit as ledger_audit
 from daybook.plans.ledger import ambiguity, matching, reconciliation, update
 from daybook.plans.loading import audit as loading_audit
-from daybook.plans.loading import backlog, incremental, revisions
+from daybook.plans.loading import backlog, fetching, incremental, revisions
 from daybook.plans.marts import rebuild, skis, vitals
 from daybook.plans.models import categories as models_categories
 from daybook.plans.models import (
@@ -45,6 +45,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         checks.expense_share_check,
         review.categorize_by_priority,
         review.rule_usage,
+        review.map_shared_category,
         review.uncategorized_names,
         incremental.bank_incremental_load,
         incremental.shared_expense_incremental_load,
@@ -58,8 +59,10 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         revisions.recategorize_stored,
         loading_audit.high_water_marks,
         loading_audit.merge_audit,
+        loading_audit.conflicting_transactions,
         loading_audit.missed_late_transactions,
         loading_audit.wearable_gaps,
+        fetching.next_fetch_plan,
         refresh.full_refresh,
         matching.settlement_match,
         matching.settlement_anti_join,
@@ -85,6 +88,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         forecast.weekly_spend_forecast,
         match_scores.learned_match_scores,
         merchants.merchant_name_groups,
+        merchants.suggested_name_rules,
         resting_rate.resting_rate_model,
         segments.owner_spend_segments,
         ski_detection.learned_ski_detection,

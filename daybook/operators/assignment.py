@@ -73,12 +73,12 @@ class GreedyAssignment:
         return salted_join(pairs, sizes, group, [self.left])
 
     def _split_into_groups(self, pairs: DataFrame) -> DataFrame:
-        """Group by connected component. If two ids hash alike, two groups merge, which is harmless."""
+        """Group by connected component. Ids that hash alike merge two groups, which is safe."""
         nodes = pairs.withColumns(
             {"node": F.xxhash64(self.left), "neighbour": F.xxhash64(self.right, F.lit("right"))}
         )
         groups = connected_components(nodes, self.key).withColumnRenamed("component", "_group")
-        grouped = salted_join(nodes, groups, [*self.key, "node"], [self.right])
+        grouped = salted_join(nodes, groups, [*self.key, "node"], [self.right], salts=1)
         return grouped.select(*pairs.columns, "_group")
 
     def _walk_groups(self, pairs: DataFrame) -> DataFrame:

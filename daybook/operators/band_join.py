@@ -11,11 +11,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from decimal import Decimal
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.functions.conditions import all_of, any_of
 from daybook.operators.lookup import join_where
 from daybook.settings import Band
 
@@ -54,33 +55,28 @@ class _Grid:
     equal: tuple[tuple[str, str], ...]
 
     @classmethod
-    def for_arm(cls, arms: Sequence[Arm], number: int) -> _Grid:
+    def for_arm(cls, arms: Sequence[Arm], number: int, key: Sequence[str]) -> _Grid:
         """Such a row may still match through any later arm, so the grid has room for them all."""
         possible = arms[number:]
-        equal = tuple(pair for pair in possible[0].equal if all(pair in a.equal for a in possible))
-        return cls(number, Band.around(arm.band for arm in possible), equal)
+        equal = (pair for pair in possible[0].equal if all(pair in arm.equal for arm in possible))
+        return cls(number, Band.around(arm.band for arm in possible), (*zip(key, key), *equal))
 
-    def cell_of(self, left: Side) -> Column:
-        equal = [name for name, _ in self.equal]
-        return self._cell(self._column(left.date, 0), self._row(F.col(left.amount)), equal)
+    def cell_of(self, left: Side) -> str:
+        return self._cell(left, 0, Decimal(0), [ours for ours, _ in self.equal])
 
-    def cells_near(self, right: Side) -> list[Column]:
+    def cells_near(self, right: Side) -> list[str]:
         """A band is narrower than a cell, so its corners name every cell that it touches."""
-        amount, equal = F.col(right.amount), [name for _, name in self.equal]
-        columns = [self._column(right.date, lag) for lag in (self.band.min_lag, self.band.max_lag)]
-        rows = [self._row(amount - self.band.amount), self._row(amount + self.band.amount)]
-        return [self._cell(column, row, equal) for column in columns for row in rows]
+        band, equal = self.band, [theirs for _, theirs in self.equal]
+        corners = product((band.min_lag, band.max_lag), (-band.amount, band.amount))
+        return [self._cell(right, lag, gap, equal) for lag, gap in corners]
 
-    def _column(self, day: str, lag: int) -> Column:
-        days = self.band.max_lag - self.band.min_lag + 1
-        return F.floor((F.unix_date(day) + lag) / (days * _BANDS_PER_CELL))
-
-    def _row(self, amount: Column) -> Column:
-        width = max(2 * float(self.band.amount), 1.0)
-        return F.floor(amount.cast("double") / (width * _BANDS_PER_CELL))
-
-    def _cell(self, column: Column, row: Column, equal: Sequence[str]) -> Column:
-        return F.xxhash64(F.lit(self.number), column, row, *equal)
+    def _cell(self, side: Side, lag: int, gap: Decimal, equal: Sequence[str]) -> str:
+        """SQL for the cell of the point ``lag`` days and ``gap`` in amount from a row."""
+        days = _BANDS_PER_CELL * (self.band.max_lag - self.band.min_lag + 1)
+        width = _BANDS_PER_CELL * max(2 * self.band.amount, 1)
+        day_step = f"floor((unix_date({side.date}) + {lag}) / {days})"
+        amount_step = f"floor(double({side.amount} + {gap:f}) / {width})"
+        return f"xxhash64({', '.join([str(self.number), day_step, amount_step, *equal])})"
 
 
 def band_join(
@@ -92,28 +88,32 @@ def band_join(
     outside ``key``, and nulls never match. List rare, wide arms first, so that the common rows get
     the finest grid. An inner join also works on two streams.
     """
-    grids = [_Grid.for_arm(arms, number) for number in range(len(arms))]
+    grids = [_Grid.for_arm(arms, number, key) for number in range(len(arms))]
+    flags = {f"_arm_{number}": arm.applies for number, arm in enumerate(arms)}
 
-    left_rows = left.rows
+    placed = left.rows.withColumns(flags)
     if how in ("inner", "left_semi"):
-        left_rows = left_rows.where(any_of(arm.applies for arm in arms))
+        placed = placed.where(" OR ".join(flags))
+    own_cells = (f"WHEN {flag} THEN {grid.cell_of(left)}" for flag, grid in zip(flags, grids))
     # Rows that no arm applies to take the last grid, which spreads them as evenly as the others.
-    earlier = (F.when(arm.applies, grid.cell_of(left)) for arm, grid in zip(arms, grids[:-1]))
-    placed = left_rows.withColumn("_cell", F.coalesce(*earlier, grids[-1].cell_of(left)))
+    own_cell = f"CASE {' '.join(own_cells)} ELSE {grids[-1].cell_of(left)} END"
+    placed = placed.withColumn("_cell", F.expr(own_cell))
 
-    cells = F.array_distinct(F.array(*(cell for grid in grids for cell in grid.cells_near(right))))
-    offered = right.rows.withColumn("_cell", F.explode(cells))
+    cells = ", ".join(cell for grid in grids for cell in grid.cells_near(right))
+    listed = right.rows.selectExpr("*", f"array_distinct(array({cells})) AS _cell")
+    offered = listed.withColumn("_cell", F.explode_outer("_cell"))
 
-    matches = any_of(_matches(arm, left, right) for arm in arms)
-    return join_where(placed, offered, ["_cell", *key], matches, how).drop("_cell")
+    matches = (f"{flag} AND {_is_near(arm, left, right)}" for flag, arm in zip(flags, arms))
+    joined = join_where(placed, offered, ["_cell", *key], F.expr(" OR ".join(matches)), how)
+    return joined.drop("_cell", *flags)
 
 
-def _matches(arm: Arm, left: Side, right: Side) -> Column:
-    return all_of(
+def _is_near(arm: Arm, left: Side, right: Side) -> str:
+    return " AND ".join(
         [
-            F.datediff(left.date, right.date).between(arm.band.min_lag, arm.band.max_lag),
-            F.abs(F.col(left.amount) - F.col(right.amount)) <= arm.band.amount,
-            *(F.col(ours) == F.col(other) for ours, other in arm.equal),
-            arm.applies,
+            f"datediff({left.date}, {right.date}) >= {arm.band.min_lag}",
+            f"datediff({left.date}, {right.date}) <= {arm.band.max_lag}",
+            f"abs({left.amount} - {right.amount}) <= {arm.band.amount:f}",
+            *(f"{ours} = {theirs}" for ours, theirs in arm.equal),
         ]
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
@@ -10,7 +10,6 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 _MAX_CONCURRENT_ACTIONS = 12
@@ -27,15 +26,16 @@ def cached(*frames: DataFrame) -> Iterator[tuple[DataFrame, ...]]:
 
 
 def side_by_side(
-    spark: SparkSession, action: Callable[[Item], Result], items: Sequence[Item]
+    spark: SparkSession, action: Callable[..., Result], *arguments: Iterable
 ) -> list[Result]:
-    """Run ``action`` for all ``items`` at once, so that one job's tail does not idle the cluster.
+    """Like ``map``, but with all calls at once, so that no job's tail leaves the cluster idle.
 
-    Returns, or raises the first failure, only when every action has ended. The actions keep the
+    Returns, or raises the first failure, only when every call has ended. The calls keep the
     caller's job group and scheduler pool.
     """
-    if len(items) <= 1:
-        return [action(item) for item in items]
+    calls = list(zip(*arguments, strict=True))
+    if len(calls) <= 1:
+        return [action(*call) for call in calls]
     with ThreadPoolExecutor(_MAX_CONCURRENT_ACTIONS) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        started = [pool.submit(inheritable_thread_target(spark)(action), *call) for call in calls]
     return [future.result() for future in started]

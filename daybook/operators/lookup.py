@@ -7,8 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.functions.conditions import all_of
-
 BROADCAST_BYTES = 32 * 1024 * 1024
 SALTS = 8
 
@@ -19,11 +17,10 @@ _FIELD_BYTES = 8
 
 def fits_broadcast(rows: DataFrame, limit: int = BROADCAST_BYTES) -> bool:
     """Measure a table of flat columns and say whether it is small enough to broadcast."""
-    size = F.lit(_ROW_BYTES + _FIELD_BYTES * len(rows.columns)).cast("bigint")
-    for name, kind in rows.dtypes:
-        if kind == "string":
-            size += F.coalesce(F.octet_length(name), F.lit(0))
-    return (rows.agg(F.sum(size)).first()[0] or 0) <= limit
+    fixed = _ROW_BYTES + _FIELD_BYTES * len(rows.columns)
+    texts = (f"sum(octet_length({name}))" for name, kind in rows.dtypes if kind == "string")
+    sizes = rows.selectExpr(f"count(*) * {fixed}", *texts).first()
+    return sum(size or 0 for size in sizes) <= limit
 
 
 def join_where(
@@ -33,7 +30,7 @@ def join_where(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how!r}: the result takes its key from the left")
     theirs = {name: f"_right_{name}" for name in key}
-    same_key = all_of(F.col(ours) == F.col(other) for ours, other in theirs.items())
+    same_key = F.expr(" AND ".join(f"{ours} = {other}" for ours, other in theirs.items()))
     condition = same_key if where is None else same_key & where
     return left.join(right.withColumnsRenamed(theirs), condition, how).drop(*theirs.values())
 
@@ -42,17 +39,19 @@ def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
     key: Sequence[str],
-    spread_by: Sequence[Column | str],
+    spread_by: Sequence[str],
     how: str = "left",
     where: Column | None = None,
+    salts: int = SALTS,
 ) -> DataFrame:
     """Join ``rows`` to ``lookup`` on ``key`` and ``where``, spreading each key over several tasks.
 
     A row's salt is a hash of ``spread_by``, so a retried task sends it to the same place, and
     ``lookup`` is repeated once per salt. The salt also makes both sides shuffle for the join
-    itself, even when ``lookup`` was just aggregated by ``key``. That is the plan in which adaptive
-    execution can split a partition that is still too large as finely as it needs to.
+    itself, even when ``lookup`` was just aggregated by ``key``. Only in that plan can adaptive
+    execution split a partition that is still too large, as finely as it needs to. A lookup that
+    is itself large should take one salt, which repeats nothing and relies on that splitting alone.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(SALTS)))
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(salts)))
+    repeated = lookup.selectExpr("*", f"explode(sequence(0, {salts - 1})) AS _salt")
     return join_where(salted, repeated, [*key, "_salt"], where, how).drop("_salt")

@@ -26,20 +26,13 @@ def narrow_to_keys(
 
 
 def unseen_rows(
-    delivery: DataFrame,
-    stored: DataFrame,
-    key: Sequence[str],
-    order: Order,
-    broadcast_bytes: int = BROADCAST_BYTES,
+    delivery: DataFrame, stored: DataFrame, key: Sequence[str], order: Order
 ) -> DataFrame:
     """The first delivered row, in ``order``, of each key that ``stored`` lacks. Null equals null.
 
     Stored keys take part in the ranking as rows that come before all others, so one shuffle both
     removes what is known and picks among the repeats of what is not.
     """
-    known = narrow_to_keys(stored, delivery, key, broadcast_bytes)
-    contenders = delivery.unionByName(
-        known.select(*key, F.lit(True).alias("_known")), allowMissingColumns=True
-    )
-    first = first_per_key(contenders, key, ["_known", *order])
-    return first.where(F.isnull("_known")).drop("_known")
+    known = stored.selectExpr(*key, "true AS _known")
+    contenders = delivery.unionByName(known, allowMissingColumns=True)
+    return first_per_key(contenders, key, ["_known", *order]).where("_known IS NULL").drop("_known")

@@ -23,40 +23,36 @@ def nearest_join(
     on that day are sorted together, and the answer is the neighbouring offer below or above. Both
     sides are reduced to distinct amounts first, so copies do not make a day's list any longer.
     """
-    asked = left.rows.select(*key, left.date, left.amount).distinct()
-    lags = F.explode(F.sequence(F.lit(band.min_lag), F.lit(band.max_lag)))
+    day, amount = [*key, left.date], left.amount
+    asked = left.rows.select(*day, amount).distinct()
     offers = (
-        right.rows.where(F.col(right.amount).isNotNull())
+        right.rows.dropna(subset=right.amount)
         .groupBy(*key, right.date, right.amount)
         .agg(F.min(right_id).alias("_id"))
-        .withColumn("_lag", lags)
-        .select(
+        .selectExpr("*", f"explode(sequence({band.min_lag}, {band.max_lag})) AS _lag")
+        .selectExpr(
             *key,
-            F.date_add(right.date, F.col("_lag")).alias(left.date),
-            F.col(right.amount).alias(left.amount),
-            "_lag",
-            "_id",
+            f"date_add({right.date}, _lag) AS {left.date}",
+            f"{right.amount} AS {amount}",
+            f"struct(_lag, _id, {right.amount} AS _amount) AS _offer",
         )
-        .join(asked, [*key, left.date], "left_semi")
+        .join(asked, day, "left_semi")
     )
 
-    amount, is_offer = F.col(left.amount), F.col("_lag").isNotNull()
-    same_day = Window.partitionBy(*key, left.date)
+    def neighbour(rank: str) -> Column:
+        """Of the offers whose ``rank`` is at least this row's, the best with the lowest."""
+        ranked = F.expr(f"IF(_offer IS NULL, NULL, struct({rank} AS _rank, _offer))")
+        return F.min(ranked).over(Window.partitionBy(*day).orderBy(F.expr(rank).desc()))["_offer"]
 
-    def neighbour(distance: Column) -> Column:
-        offer = F.when(is_offer, F.struct(distance, "_lag", "_id", amount.alias("_amount")))
-        return F.min(offer).over(same_day.orderBy(distance.desc()))
+    def within_band(offer: str) -> str:
+        gap = f"abs({offer}._amount - {amount})"
+        return f"IF({gap} <= {band.amount:f}, struct({gap} AS _gap, {offer} AS _offer), NULL)"
 
-    def within_band(name: str) -> Column:
-        gap = F.abs(F.col(f"{name}._amount") - amount)
-        fields = (f"{name}.{field}" for field in ("_lag", "_id", "_amount"))
-        return F.when(gap <= band.amount, F.struct(gap, *fields))
-
-    best = F.least(within_band("_below"), within_band("_above"))
+    best = f"least({within_band('_below')}, {within_band('_above')})._offer"
     answers = (
         offers.unionByName(asked, allowMissingColumns=True)
-        .withColumns({"_below": neighbour(-amount), "_above": neighbour(amount)})
-        .where(~is_offer)
-        .select(*asked.columns, best["_id"].alias(right_id), best["_amount"].alias(right.amount))
+        .withColumns({"_below": neighbour(f"-{amount}"), "_above": neighbour(amount)})
+        .where("_offer IS NULL")
+        .selectExpr(*day, amount, f"{best}._id AS {right_id}", f"{best}._amount AS {right.amount}")
     )
-    return left.rows.join(answers, asked.columns, "left")
+    return left.rows.join(answers, [*day, amount], "left")

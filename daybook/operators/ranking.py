@@ -30,7 +30,9 @@ def top_per_key(
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Order) -> DataFrame:
     """The first row of each key. Unlike ``dropDuplicates``, this says which row survives."""
-    return top_per_key(rows, key, order, 1, "_place").drop("_place")
+    # Spark sorts by the first column where it can, and a hash leaves it far fewer ties to break.
+    hashed = rows.withColumn("_hash", F.xxhash64(*key))
+    return top_per_key(hashed, ["_hash", *key], order, 1, "_place").drop("_hash", "_place")
 
 
 def sort_evenly(rows: DataFrame, order: Order) -> DataFrame:

@@ -74,7 +74,7 @@ def fill_calendar(series: DataFrame, key: Sequence[str], span: DateRange = ALL_D
 
 
 def smooth(series: DataFrame, key: Sequence[str], value: str, weight: float) -> DataFrame:
-    """Add ``trend``: the first value, then ``weight`` of each value plus the rest of the last trend.
+    """Add ``trend``: the first value, then moved ``weight`` of the way toward each new value.
 
     The recurrence is a running sum of values divided by powers of the decay. Those powers would
     underflow in a long series, so the sum starts afresh in blocks, and each block adds what the

@@ -24,7 +24,7 @@ def categorize_by_priority(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = DataFolder(spark, data_dir)
     rule_count = F.aggregate("hits.rules", F.lit(0).cast("bigint"), lambda so_far, n: so_far + n)
     category_count = F.size(F.array_distinct(F.flatten("hits.categories"))).cast("bigint")
-    return _matched_entries(inputs.read(BANK_PAGES), inputs.read(CATEGORY_RULES)).select(
+    return _matched_entries(inputs.read_spread(BANK_PAGES), inputs.read(CATEGORY_RULES)).select(
         "page_id",
         "entry_pos",
         "winner.category",
@@ -59,7 +59,7 @@ def rule_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     rules = inputs.read(CATEGORY_RULES)
     labels = live_records(inputs.read(EXPENSE_RECORDS)).select("record_id", "category.name")
     expenses = match_rules(labels, shared_rules(rules), {"label": F.col("name")})
-    entries = _matched_entries(inputs.read(BANK_PAGES), rules)
+    entries = _matched_entries(inputs.read_spread(BANK_PAGES), rules)
     usage = _usage(entries, bank_rules(rules)).unionByName(_usage(expenses, shared_rules(rules)))
     status = first_that_holds(
         unused=F.col("matched") == 0, shadowed=F.col("won") == 0, active=F.lit(True)
@@ -68,6 +68,19 @@ def rule_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.withColumn("status", status)
 
 
+def map_shared_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The category that each label of the landed expenses gets; null where a rule is missing."""
+    inputs = DataFolder(spark, data_dir)
+    labels = (
+        live_records(inputs.read(EXPENSE_RECORDS))
+        .groupBy(F.col("category.name").alias("label"))
+        .agg(F.count("*").alias("records"), F.count_distinct("owner_id").alias("owners"))
+    )
+    rules = shared_rules(inputs.read(CATEGORY_RULES))
+    matched = match_rules(labels, rules, {"label": F.col("label")})
+    return matched.select(*labels.columns, "winner.category", "winner.rule_id")
+
+
 def uncategorized_names(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """Each owner's uncategorised statement names with the most spending, to write rules for."""
     names = (

@@ -2,8 +2,8 @@ WITH filled AS (
     SELECT count(*) AS row_count,
            count(COLUMNS(['id', 'owner_id', 'moving_time', 'elapsed_time', 'date', 'start_date'])),
            count(nullif(COLUMNS(['name', 'type']), '')),
-           count({{measure_value COLUMNS(['distance', 'total_elevation_gain', 'elev_high', 'elev_low',
-                                 'average_speed', 'max_speed'])}})
+           count({{measure_value COLUMNS(['distance', 'total_elevation_gain', 'elev_high',
+                                          'elev_low', 'average_speed', 'max_speed'])}})
     FROM activities
 )
 SELECT column_name,

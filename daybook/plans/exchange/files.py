@@ -41,14 +41,16 @@ def flatten_pages(pages: DataFrame) -> DataFrame:
 def json_folder_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the bank pages as JSON lines, read them under their schema and list every entry."""
     folder = f"{scratch_folder(spark)}/{BANK_PAGES.name}"
-    text_files.write_json(DataFolder(spark, data_dir).read(BANK_PAGES), folder, "overwrite")
+    pages = DataFolder(spark, data_dir).read_spread(BANK_PAGES)
+    text_files.write_json(pages, folder, "overwrite")
     return flatten_pages(text_files.read_json(spark, folder, BANK_PAGES))
 
 
 def csv_typed_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the shared expenses as CSV and import them again under their declared schema."""
     folder = f"{scratch_folder(spark)}/{SHARED_EXPENSES.name}"
-    text_files.write_csv(DataFolder(spark, data_dir).read(SHARED_EXPENSES), folder, "overwrite")
+    expenses = DataFolder(spark, data_dir).read_spread(SHARED_EXPENSES)
+    text_files.write_csv(expenses, folder, "overwrite")
     return text_files.read_csv(spark, folder, SHARED_EXPENSES)
 
 
@@ -85,7 +87,8 @@ def describe_columns(rows: DataFrame) -> DataFrame:
 def csv_scan_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the activities as CSV, read them with no schema, and report each column's type."""
     folder = f"{scratch_folder(spark)}/{ACTIVITIES.name}"
-    text_files.write_csv(DataFolder(spark, data_dir).read(ACTIVITIES), folder, "overwrite")
+    activities = DataFolder(spark, data_dir).read_spread(ACTIVITIES)
+    text_files.write_csv(activities, folder, "overwrite")
     return describe_columns(text_files.read_csv_inferred(spark, folder))
 
 

@@ -16,9 +16,8 @@ from daybook.sources.data_folder import DataFolder
 
 def screen_pages(pages: DataFrame) -> DataFrame:
     """Type each entry. It needs an id and a real day; its amount is well-formed or absent."""
-    entry = F.col("entry")
-    entries = list_entries(pages, F.col("transactions"), ["page_id", "owner_id", "batch", "account"])
-    typed = entries.withColumns(
+    entry, keep = F.col("entry"), ["page_id", "owner_id", "batch", "account"]
+    typed = list_entries(pages, F.col("transactions"), keep).withColumns(
         {
             "id": entry["transaction_id"],
             "name": entry["name"],

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from daybook.functions.conditions import any_of, first_that_holds
 from daybook.functions.measures import total
 from daybook.functions.parsing import parse_money
-from daybook.plans.ingest.bank import screen_pages
+from daybook.plans.ingest.bank import BANK
 from daybook.plans.ingest.feed import valid
 from daybook.plans.ingest.shared import SHARES, live_records
 from daybook.schemas import BANK_PAGES, EXPENSE_RECORDS, MONEY_TOTAL
@@ -44,7 +44,7 @@ def page_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 def date_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dates that the valid landed transactions of each account cover."""
     return (
-        valid(screen_pages(DataFolder(spark, data_dir).read(BANK_PAGES)))
+        valid(BANK.screened(DataFolder(spark, data_dir)))
         .groupBy("owner_id", "account")
         .agg(
             F.min("date").alias("first_date"),
@@ -69,7 +69,7 @@ def expense_share_check(spark: SparkSession, data_dir: str) -> DataFrame:
         added = F.aggregate(f"shares.{share}", zero, lambda a, b: (a + b).cast(MONEY_TOTAL))
         return added != F.col("cost")
 
-    records = live_records(DataFolder(spark, data_dir).read(EXPENSE_RECORDS)).select(
+    records = live_records(DataFolder(spark, data_dir).read_spread(EXPENSE_RECORDS)).select(
         "record_id",
         "owner_id",
         "id",

@@ -70,9 +70,13 @@ class Feed:
         columns = {**self.stored.columns, "landed_id": "bigint"}
         return replace(self.stored, columns=columns, cluster_by=("date",))
 
-    def rows(self, screened: DataFrame, inputs: DataFolder) -> DataFrame:
-        """The valid entries, with every column of :attr:`typed` and :attr:`loaded`."""
-        return self.enrich(valid(screened), inputs).withColumn("landed_id", F.col(self.row_id))
+    def screened(self, inputs: DataFolder) -> DataFrame:
+        """All entries that have landed, typed and judged."""
+        return self.screen(inputs.read_spread(self.landed))
+
+    def completed(self, entries: DataFrame, inputs: DataFolder) -> DataFrame:
+        """Valid ``entries`` with every column of :attr:`typed` and :attr:`loaded`."""
+        return self.enrich(entries, inputs).withColumn("landed_id", F.col(self.row_id))
 
 
 def list_entries(landed: DataFrame, entries: Column, keep: Sequence[str]) -> DataFrame:

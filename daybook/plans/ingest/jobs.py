@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from daybook.operators.execution import cached
 from daybook.plans.ingest.bank import BANK
-from daybook.plans.ingest.feed import Feed
+from daybook.plans.ingest.feed import Feed, valid
 from daybook.plans.ingest.fitness import ACTIVITY, DAILY_SERIES, FITNESS_FEEDS, HEART, SLEEP
 from daybook.plans.ingest.quarantine import QUARANTINE, set_aside
 from daybook.plans.ingest.shared import SHARED
@@ -18,9 +18,9 @@ ALL_FEEDS = (*FITNESS_FEEDS, SHARED, BANK)
 
 def ingest(feed: Feed, inputs: DataFolder, warehouse: Warehouse) -> DataFrame:
     """Write and return the feed's typed table. An entry that was delivered twice appears twice."""
-    with cached(feed.screen(inputs.read(feed.landed))) as (screened,):
+    with cached(feed.screened(inputs)) as (screened,):
         warehouse.commit(
-            overwrite(feed.typed, feed.rows(screened, inputs)),
+            overwrite(feed.typed, feed.completed(valid(screened), inputs)),
             set_aside(warehouse, [feed], [screened]),
             label="ingest",
         )
@@ -66,6 +66,6 @@ def sleep_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = No
 def ingest_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Validate all landed input, quarantine what cannot be loaded, and list it with reasons."""
     inputs, warehouse = DataFolder(spark, data_dir), Warehouse(spark, output_dir)
-    screened = [feed.screen(inputs.read(feed.landed)) for feed in ALL_FEEDS]
+    screened = [feed.screened(inputs) for feed in ALL_FEEDS]
     warehouse.commit(set_aside(warehouse, ALL_FEEDS, screened), label="validation")
     return warehouse.read(QUARANTINE).drop("raw")

@@ -34,7 +34,7 @@ def cluster_pairs(pairs: DataFrame) -> DataFrame:
     )
     links = materialize(links)
     lowest = links.groupBy("owner_id", "id").agg(F.min("node").alias("neighbour"))
-    edges = salted_join(links, lowest, ["owner_id", "id"], ["node"], "inner")
+    edges = salted_join(links, lowest, ["owner_id", "id"], ["node"], "inner", salts=1)
     is_lowest = F.col("node") == F.col("neighbour")
     components = connected_components(
         edges.where(~is_lowest).select("owner_id", "node", "neighbour").distinct(), ["owner_id"]

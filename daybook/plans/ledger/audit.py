@@ -10,8 +10,8 @@ from daybook.plans.ledger.matching import (
     money_tables,
     net_inflows,
     remove_settlements,
-    settled_ids,
     substitute_shares,
+    transfers_of,
 )
 from daybook.plans.ledger.reconciliation import STAGES, is_kept, ledger_of, owed_shares
 from daybook.schemas import MONEY_TOTAL
@@ -31,7 +31,9 @@ def audit_stages(
     Bank rows of all dates count until the last stage. Stages that differ only by a filter or by an
     amount column are read off the same pass.
     """
-    netted = remove_settlements(net_inflows(bank, shared, rules), settled_ids(bank, shared, rules))
+    transfers = transfers_of(bank, rules)
+    netted = net_inflows(bank, transfers, shared, rules)
+    netted = remove_settlements(netted, transfers, shared, rules)
     from_bank = substitute_shares(netted, shared, rules).withColumn("from_bank", F.lit(True))
     appended = from_bank.unionByName(
         owed_shares(shared.where(window.covers()), rules), allowMissingColumns=True

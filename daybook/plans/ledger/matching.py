@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 from daybook.functions.conditions import unless
 from daybook.functions.text import starts_with_any_case
 from daybook.operators.band_join import Arm, Side, band_join
+from daybook.operators.lookup import salted_join
 from daybook.operators.nearest import nearest_join
 from daybook.schemas import BANK_TRANSACTIONS, MONEY, SHARED_EXPENSES
 from daybook.settings import LEDGER_RULES, LedgerRules
 from daybook.sources.data_folder import DataFolder
+from daybook.sources.scratch import materialize
 
 _OWNER = ["owner_id"]
 
@@ -42,6 +44,15 @@ def _is_transfer(rules: LedgerRules) -> Column:
     return (F.col("name") == rules.transfer_name) & (F.col("account") == rules.transfer_account)
 
 
+def transfers_of(bank: DataFrame, rules: LedgerRules = LEDGER_RULES) -> DataFrame:
+    """The few bank rows that move money to or from the payment app, set aside in one pass.
+
+    Several steps need them. Written once, they spare those steps a scan of the whole table each,
+    and Spark can tell from their true size whether what is derived from them may be broadcast.
+    """
+    return materialize(bank.where(_is_transfer(rules)))
+
+
 def match_settlements(
     bank: DataFrame, shared: DataFrame, rules: LedgerRules = LEDGER_RULES, how: str = "inner"
 ) -> DataFrame:
@@ -51,26 +62,30 @@ def match_settlements(
     return band_join(Side(bank), shared_side(repaid, "net_balance"), _OWNER, [outgoing], how)
 
 
-def settled_ids(bank: DataFrame, shared: DataFrame, rules: LedgerRules = LEDGER_RULES) -> DataFrame:
-    """The ``owner_id`` and ``id`` of the transfers that settle a repayment."""
-    return match_settlements(bank, shared, rules, "left_semi").select("owner_id", "id").distinct()
-
+def remove_settlements(
+    bank: DataFrame, transfers: DataFrame, shared: DataFrame, rules: LedgerRules = LEDGER_RULES
+) -> DataFrame:
+    """Drop every row with the id of one of the ``transfers`` that settle a repayment.
 
-def remove_settlements(bank: DataFrame, settled: DataFrame) -> DataFrame:
-    """Drop every row with a ``settled`` id: the expenses behind it say where that money went."""
-    return bank.join(settled, ["owner_id", "id"], "left_anti")
+    The expenses behind the repayment say better where that money went.
+    """
+    key = ["owner_id", "id"]
+    settled = match_settlements(transfers, shared, rules, "left_semi").select(key).distinct()
+    return salted_join(bank, settled, key, ["date"], "left_anti", salts=1)
 
 
-def net_inflows(bank: DataFrame, shared: DataFrame, rules: LedgerRules = LEDGER_RULES) -> DataFrame:
+def net_inflows(
+    bank: DataFrame, transfers: DataFrame, shared: DataFrame, rules: LedgerRules = LEDGER_RULES
+) -> DataFrame:
     """Take the closest received repayment out of each incoming transfer, as it is not income.
 
     Every bank row stays, once. ``bank_amount`` keeps its stored amount, ``shared_id`` names the
-    repayment, and a missing amount becomes 0. Only incoming transfers are shuffled.
+    repayment, and a missing amount becomes 0. Only the bank's ``transfers`` are shuffled.
     """
     is_incoming = _is_transfer(rules) & (F.col("amount") < 0)
     received = shared.where(F.col("is_payment") & (F.col("net_balance") < 0))
     incoming = nearest_join(
-        Side(bank.where(is_incoming)),
+        Side(transfers.where(is_incoming)),
         shared_side(received, "net_balance"),
         _OWNER,
         rules.inflow,
@@ -96,7 +111,8 @@ def match_purchases(
         Arm(rules.marketplace, is_purchase & starts_with_any_case(name, rules.marketplace_prefix)),
         Arm(rules.same_category, is_purchase, equal=(("category", "shared_category"),)),
     ]
-    return band_join(Side(bank), shared_side(paid_expenses(shared), "paid_share"), _OWNER, arms, how)
+    paid = shared_side(paid_expenses(shared), "paid_share")
+    return band_join(Side(bank), paid, _OWNER, arms, how)
 
 
 def substitute_shares(
@@ -142,14 +158,15 @@ def settlement_anti_join(
 ) -> DataFrame:
     """The bank statement without the transfers that only repay friends."""
     bank, shared = money_tables(spark, data_dir)
-    return remove_settlements(bank, settled_ids(bank, shared, rules))
+    return remove_settlements(bank, transfers_of(bank, rules), shared, rules)
 
 
 def inflow_netting(
     spark: SparkSession, data_dir: str, rules: LedgerRules = LEDGER_RULES
 ) -> DataFrame:
     """Every bank row's amount before and after repayments from friends are taken out."""
-    netted = net_inflows(*money_tables(spark, data_dir), rules)
+    bank, shared = money_tables(spark, data_dir)
+    netted = net_inflows(bank, transfers_of(bank, rules), shared, rules)
     return netted.select("owner_id", "id", "date", "bank_amount", "shared_id", "amount")
 
 
@@ -165,7 +182,7 @@ def unmatched_paid_expenses(
 ) -> DataFrame:
     """Group expenses that the owner paid but no bank row matches, so the ledger lacks them."""
     bank, shared = money_tables(spark, data_dir)
-    matched = match_purchases(bank, shared, rules).select("owner_id", F.col("shared_id").alias("id"))
+    matched = match_purchases(bank, shared, rules).selectExpr("owner_id", "shared_id AS id")
     return (
         paid_expenses(shared)
         .select("owner_id", "id", "date", "description", "category", "paid_share", "owed_share")

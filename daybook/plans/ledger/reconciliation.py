@@ -25,8 +25,8 @@ from daybook.plans.ledger.matching import (
     money_tables,
     net_inflows,
     remove_settlements,
-    settled_ids,
     substitute_shares,
+    transfers_of,
 )
 from daybook.schemas import BANK_TRANSACTIONS, LEDGER, SHARED_EXPENSES
 from daybook.settings import ALL_DATES, LEDGER_RULES, REPORT_WINDOW, DateRange, LedgerRules
@@ -92,13 +92,14 @@ def reconcile(
     it: expenses shortly outside still match, and a settled id removes its rows of every date.
     ``watch`` sees the rows between the steps; see :class:`StepTotals`.
     """
+    in_window, transfers = window.covers(), transfers_of(bank, rules)
     nearby = shared.where(window.widened(rules.reach).covers())
-    # Steps 1 and 2 are independent of each other. Netting first keeps its side branch small.
-    rows = watch(net_inflows(bank.where(window.covers()), nearby, rules), input="bank_amount")
-    rows = remove_settlements(rows, settled_ids(bank, shared, rules))
+    # Steps 1 and 2 do not affect each other, and in this order step 1 is planned only once.
+    rows = net_inflows(bank.where(in_window), transfers.where(in_window), nearby, rules)
+    rows = remove_settlements(watch(rows, input="bank_amount"), transfers, shared, rules)
     rows = watch(rows, settlements_removed="bank_amount", inflows_netted="amount")
     rows = watch(substitute_shares(rows, nearby, rules), shares_substituted="amount")
-    rows = rows.unionByName(owed_shares(shared.where(window.covers()), rules))
+    rows = rows.unionByName(owed_shares(shared.where(in_window), rules))
     rows = watch(rows, shares_appended="amount")
     rows = watch(rows.where(is_kept(rules)), names_excluded="amount", windowed="amount")
     described = rows.select(

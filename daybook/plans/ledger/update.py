@@ -45,11 +45,12 @@ def update_ledger(
     fresh = materialize(fresh)
     changes = materialize(row_changes(warehouse.read(LEDGER), fresh))
     touched = changes.select(*LEDGER.key).distinct()
+    successors = salted_join(fresh, touched, LEDGER.key, ["date"], "left_semi", salts=1)
     warehouse.commit(
         withdraw(LEDGER, touched),
-        append(LEDGER, salted_join(fresh, touched, LEDGER.key, ["date", "amount"], "left_semi")),
+        append(LEDGER, successors),
         append(LEDGER_CHANGES, changes.withColumn("run_day", F.lit(run_day))),
-        label="ledger",
+        label="update",
     )
     return changes
 
@@ -61,7 +62,7 @@ def ledger_incremental_update(
     run_day: date = RUN_DAY,
     rules: LedgerRules = LEDGER_RULES,
 ) -> DataFrame:
-    """Load new bank rows and expenses, update the ledger, and return the rows that came and went."""
+    """Load new bank rows and expenses, update the ledger, and return what came and went."""
     warehouse = Warehouse(spark, output_dir)
 
     def start_ledger() -> None:

@@ -1,4 +1,4 @@
-"""What the loads have done, what they will miss, and where the next fetch should start."""
+"""How far the stored tables reach, and what the loads keep, drop and miss."""
 
 from __future__ import annotations
 
@@ -10,15 +10,15 @@ from pyspark.sql import functions as F
 from daybook.functions.measures import total
 from daybook.operators.series import days_since_previous
 from daybook.operators.shaping import stack
-from daybook.plans.ingest.bank import BANK, screen_pages
+from daybook.plans.ingest.bank import BANK
 from daybook.plans.ingest.feed import valid
 from daybook.plans.loading.incremental import from_mark_on, latest_dates, with_mark
 from daybook.schemas import (
     ACTIVITIES,
     ACTIVITY_FEED,
-    BANK_PAGES,
     BANK_TRANSACTIONS,
     DAILY_READINGS,
+    EXPENSE_FEED,
     HEART_DAYS,
     HEART_FEED,
     SHARED_EXPENSES,
@@ -40,7 +40,7 @@ def stored_dates(inputs: DataFolder) -> DataFrame:
     return stack(
         [
             _dates(inputs, BANK_TRANSACTIONS, "bank", F.col("account")),
-            _dates(inputs, SHARED_EXPENSES, "shared", F.lit("expenses")),
+            _dates(inputs, SHARED_EXPENSES, "shared", F.lit(EXPENSE_FEED)),
             _dates(inputs, ACTIVITIES, "activities", F.lit(ACTIVITY_FEED)),
             _dates(inputs, HEART_DAYS, "wearable", F.lit(HEART_FEED)),
             _dates(inputs, SLEEP_SESSIONS, "wearable", F.lit(SLEEP_FEED)),
@@ -59,7 +59,7 @@ def merge_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, per account, the rows that the bank load fetches, keeps and drops as duplicates."""
     inputs = DataFolder(spark, data_dir)
     stored = inputs.read(BANK_TRANSACTIONS)
-    fetched = from_mark_on(valid(screen_pages(inputs.read(BANK_PAGES))), stored, BANK.mark)
+    fetched = from_mark_on(valid(BANK.screened(inputs)), stored, BANK.mark)
     key, is_stored = BANK_TRANSACTIONS.key, F.col("is_stored")
     return (
         stored.select(*key, F.lit(True).alias("is_stored"))
@@ -77,12 +77,31 @@ def merge_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def conflicting_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions stored in several different versions, of which a load will keep only one."""
+    table = BANK_TRANSACTIONS
+    return (
+        DataFolder(spark, data_dir)
+        .read(table)
+        .groupBy(*table.columns)
+        .count()
+        .groupBy(*table.key)
+        .agg(
+            F.count("*").alias("versions"),
+            F.sum("count").alias("stored_rows"),
+            F.min("amount").alias("least_amount"),
+            F.max("amount").alias("greatest_amount"),
+        )
+        .where(F.col("versions") > 1)
+    )
+
+
 def missed_late_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed transactions that the bank load never takes, as they are dated before its mark."""
     inputs, key = DataFolder(spark, data_dir), list(BANK_TRANSACTIONS.key)
     stored = inputs.read(BANK_TRANSACTIONS)
     unstored = (
-        valid(screen_pages(inputs.read(BANK_PAGES)))
+        valid(BANK.screened(inputs))
         .groupBy(key)
         .agg(
             F.min(F.struct(*BANK.landing_order, "date", "amount")).alias("first"),

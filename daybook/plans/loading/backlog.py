@@ -18,6 +18,7 @@ from daybook.operators.merging import narrow_to_keys
 from daybook.operators.ranking import first_per_key
 from daybook.operators.shaping import stack
 from daybook.plans.ingest.bank import BANK
+from daybook.plans.ingest.feed import valid
 from daybook.plans.ingest.quarantine import set_aside
 from daybook.plans.loading.incremental import copy_stored, dates_seen, with_mark
 from daybook.schemas import Table
@@ -43,10 +44,10 @@ LOADED_BATCHES = Table(
 )
 
 
-def _flag_stored(entries: DataFrame, screened: DataFrame, stored: DataFrame) -> DataFrame:
+def _flag_stored(screened: DataFrame, stored: DataFrame) -> DataFrame:
     key = BANK.stored.key
-    known = narrow_to_keys(stored, screened, key).select(*key).distinct()
-    return salted_join(entries, known.withColumn("is_stored", F.lit(True)), key, ["page_id"])
+    known = narrow_to_keys(stored, screened, key).selectExpr(*key, "true AS is_stored").distinct()
+    return salted_join(valid(screened), known, key, ["page_id"], salts=1)
 
 
 def _marked(entries: DataFrame, marks: DataFrame) -> DataFrame:
@@ -96,11 +97,11 @@ def load_backlog(inputs: DataFolder, warehouse: Warehouse) -> None:
     """Load the runs that are not recorded as loaded. Rows and record are committed together."""
     copy_stored([BANK], inputs, warehouse)
     loaded = warehouse.read(LOADED_BATCHES).select(_RUN)
-    pages = salted_join(inputs.read(BANK.landed), loaded, _RUN, ["page_id"], "left_anti")
+    pages = salted_join(inputs.read_spread(BANK.landed), loaded, _RUN, ["page_id"], "left_anti")
     runs = with_mark(pages.select(_RUN).distinct(), dates_seen(BANK, warehouse), BANK.mark, "batch")
 
     with cached(BANK.screen(pages)) as (screened,):
-        entries = _flag_stored(BANK.rows(screened, inputs), screened, warehouse.read(BANK.loaded))
+        entries = BANK.completed(_flag_stored(screened, warehouse.read(BANK.loaded)), inputs)
         runs, entries = side_by_side(inputs.spark, materialize, [runs, entries])
         marks = _settle_marks(runs, entries)
         marked = _marked(entries, marks)

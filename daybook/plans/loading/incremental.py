@@ -7,17 +7,18 @@ table lacks, so it writes no more than what is new, and running it again adds no
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.operators.execution import cached, side_by_side
 from daybook.operators.lookup import salted_join
-from daybook.operators.merging import unseen_rows
+from daybook.operators.merging import narrow_to_keys, unseen_rows
 from daybook.operators.ranking import first_per_key
 from daybook.operators.shaping import without_nan
 from daybook.plans.ingest.bank import BANK
-from daybook.plans.ingest.feed import Feed, Mark
+from daybook.plans.ingest.feed import Feed, Mark, valid
 from daybook.plans.ingest.fitness import ACTIVITY, DAILY_SERIES, HEART, SLEEP
 from daybook.plans.ingest.quarantine import set_aside
 from daybook.plans.ingest.shared import SHARED
@@ -85,26 +86,29 @@ def adopt_stored(feeds: Sequence[Feed], inputs: DataFolder, warehouse: Warehouse
     warehouse.commit(*writes, label="adoption")
 
 
-def first_versions(feed: Feed, candidates: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """The first landed of the ``candidates`` for each key that the feed's table lacks."""
-    stored = without_nan(warehouse.read(feed.loaded))
-    return unseen_rows(candidates, stored, feed.stored.key, feed.landing_order)
+def new_rows(
+    feed: Feed, screened: DataFrame, inputs: DataFolder, warehouse: Warehouse
+) -> DataFrame:
+    """The first landed version of each key that the table lacks, from the feed's mark on."""
+    key, stored = feed.stored.key, without_nan(warehouse.read(feed.loaded))
+    candidates = valid(screened)
+    if feed.mark:
+        candidates = from_mark_on(candidates, dates_seen(feed, warehouse), feed.mark)
+    known = narrow_to_keys(stored, screened, key)
+    return feed.completed(unseen_rows(candidates, known, key, feed.landing_order), inputs)
 
 
 def load(feeds: Sequence[Feed], inputs: DataFolder, warehouse: Warehouse) -> None:
     """Load what has landed for ``feeds`` and quarantine the invalid part, all in one commit."""
     adopt_stored(feeds, inputs, warehouse)
-
-    def new_rows(task: tuple[Feed, DataFrame]) -> Write:
-        feed, entries = task
-        candidates = feed.rows(entries, inputs)
-        if feed.mark:
-            candidates = from_mark_on(candidates, dates_seen(feed, warehouse), feed.mark)
-        return append(feed.loaded, first_versions(feed, candidates, warehouse))
-
-    with cached(*(feed.screen(inputs.read(feed.landed)) for feed in feeds)) as screened:
-        appends = side_by_side(inputs.spark, new_rows, list(zip(feeds, screened)))
-        warehouse.commit(*appends, set_aside(warehouse, feeds, screened), label="load")
+    find_new = partial(new_rows, inputs=inputs, warehouse=warehouse)
+    with cached(*(feed.screened(inputs) for feed in feeds)) as screened:
+        added = side_by_side(inputs.spark, find_new, feeds, screened)
+        warehouse.commit(
+            *(append(feed.loaded, rows) for feed, rows in zip(feeds, added)),
+            set_aside(warehouse, feeds, screened),
+            label="load",
+        )
 
 
 def _load_one(feed: Feed, spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:

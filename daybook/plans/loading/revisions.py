@@ -13,9 +13,10 @@ from daybook.operators.execution import cached
 from daybook.operators.lookup import salted_join
 from daybook.operators.merging import narrow_to_keys
 from daybook.operators.ranking import first_per_key
+from daybook.operators.shaping import stack
 from daybook.plans.categories.rules import bank_rules, match_rules
 from daybook.plans.ingest.bank import BANK
-from daybook.plans.ingest.feed import Feed
+from daybook.plans.ingest.feed import Feed, valid
 from daybook.plans.ingest.quarantine import set_aside
 from daybook.plans.ingest.shared import SHARED
 from daybook.plans.loading.incremental import adopt_stored, copy_stored
@@ -37,12 +38,11 @@ def bank_revisions(latest: DataFrame, stored: DataFrame) -> DataFrame:
     """The ``latest`` versions that change ``stored``, with the ``action`` insert or update."""
     key, stated = list(BANK.stored.key), F.struct(*_STATED)
     # All stored rows of a key equal a version exactly if their least and their greatest do.
-    extremes = stored.groupBy(key).agg(F.min(stated).alias("least"), F.max(stated).alias("greatest"))
-    action = first_that_holds(
-        insert=F.isnull("least"), update=(F.col("least") != stated) | (F.col("greatest") != stated)
-    )
-    compared = latest.join(extremes, key, "left").select(*BANK.loaded.columns, action.alias("action"))
-    return compared.where(F.col("action").isNotNull())
+    extremes = stored.groupBy(key).agg(F.min(stated).alias("low"), F.max(stated).alias("high"))
+    differs = (F.col("low") != stated) | (F.col("high") != stated)
+    action = first_that_holds(insert=F.isnull("low"), update=differs).alias("action")
+    compared = latest.join(extremes, key, "left").select(*BANK.loaded.columns, action)
+    return compared.dropna(subset="action")
 
 
 def bank_upsert_latest(
@@ -51,9 +51,9 @@ def bank_upsert_latest(
     """Let revised amounts and late rows reach the bank table, and return the changes made."""
     inputs, warehouse = DataFolder(spark, data_dir), Warehouse(spark, output_dir)
     copy_stored([BANK], inputs, warehouse)
-    with cached(BANK.screen(inputs.read(BANK.landed))) as (screened,):
+    with cached(BANK.screened(inputs)) as (screened,):
         stored = narrow_to_keys(warehouse.read(BANK.loaded), screened, BANK.stored.key)
-        latest = last_versions(BANK, BANK.rows(screened, inputs))
+        latest = BANK.completed(last_versions(BANK, valid(screened)), inputs)
         changes = materialize(bank_revisions(latest, stored))
         warehouse.commit(
             upsert(BANK.loaded, changes), set_aside(warehouse, [BANK], [screened]), label="revision"
@@ -71,8 +71,8 @@ def merge_expense_changes(inputs: DataFolder, warehouse: Warehouse) -> None:
     deletions = records.where(is_deleted & F.col("id").isNotNull()).select(
         "owner_id", "id", "batch", "record_id", "deleted_at"
     )
-    with cached(SHARED.screen(records)) as (screened,):
-        versions = SHARED.rows(screened, inputs).unionByName(deletions, allowMissingColumns=True)
+    with cached(SHARED.screened(inputs)) as (screened,):
+        versions = stack([SHARED.completed(valid(screened), inputs), deletions])
         applied = warehouse.read(SHARED.loaded).select("landed_id").dropna()
         latest = last_versions(SHARED, versions)
         due = materialize(latest.join(applied.toDF("record_id"), "record_id", "left_anti"))

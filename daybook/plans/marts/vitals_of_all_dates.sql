@@ -4,6 +4,8 @@ FROM heart_days
 UNION ALL
 SELECT owner_id, date, 'sleep_hours', {{measure_value minutes_asleep}} / 60 FROM sleep_sessions
 UNION ALL
-SELECT owner_id, date, 'weight', {{measure_value value}} FROM daily_readings WHERE feed = 'body/weight'
+SELECT owner_id, date, 'weight', {{measure_value value}}
+FROM daily_readings WHERE feed = 'body/weight'
 UNION ALL
-SELECT owner_id, date, 'bmi', {{measure_value value}} FROM daily_readings WHERE feed = 'body/bmi'
+SELECT owner_id, date, 'bmi', {{measure_value value}}
+FROM daily_readings WHERE feed = 'body/bmi'

@@ -52,7 +52,7 @@ def _novelty_rates(visits: DataFrame) -> DataFrame:
 
 
 def score_purchases(ledger: DataFrame, window: DateRange) -> DataFrame:
-    """Every purchase in ``window`` with its three surprises, their ``score`` and the main ``reason``."""
+    """Every purchase in ``window`` with its surprises, their ``score`` and the main ``reason``."""
     if window.start is None:
         raise ValueError("the window needs a start, since habits are learned from what came before")
     described = ["owner_id", "id", "date", "name", "category", "account", "amount"]
@@ -64,12 +64,13 @@ def score_purchases(ledger: DataFrame, window: DateRange) -> DataFrame:
         )
     )
     history = purchases.where(F.col("date") < window.start)
-    visits = history.dropna(subset="payee").groupBy("owner_id", "payee").agg(F.count("*").alias("visits"))
+    named = history.dropna(subset="payee")
+    visits = named.groupBy("owner_id", "payee").agg(F.count("*").alias("visits"))
 
     rows = purchases.where(window.covers())
     rows = salted_join(rows, _category_habits(history), ["owner_id", "kind"], ["id"])
     rows = salted_join(rows, _novelty_rates(visits), ["owner_id"], ["id"])
-    rows = salted_join(rows, visits, ["owner_id", "payee"], ["id"])
+    rows = salted_join(rows, visits, ["owner_id", "payee"], ["id"], salts=1)
 
     is_new_payee = F.col("payee").isNotNull() & F.isnull("visits")
     weekday_share = (F.get("weekdays", F.weekday("date")) + 1) / (F.col("purchases") + 7)

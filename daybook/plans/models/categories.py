@@ -10,9 +10,9 @@ from datetime import date
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, StringIndexer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.functions.conditions import unless
@@ -34,12 +34,15 @@ def _with_size(rows: DataFrame) -> DataFrame:
     return rows.withColumn("size", F.signum(amount) * F.ceil(F.log2(F.abs(amount) + 1)))
 
 
+def _whole_and_words(text: Column) -> Column:
+    return F.array_append(F.split(text, " "), F.concat(F.lit("whole="), text))
+
+
 def _with_terms(rows: DataFrame) -> DataFrame:
     """Add ``terms``: the payee and the merchant, whole and word by word, and the size."""
-    texts = F.array_distinct(F.array_compact(F.array(payee(F.col("name")), F.upper("merchant_name"))))
-    whole_and_words = F.transform(texts, lambda t: F.array_append(F.split(t, " "), F.concat(F.lit("="), t)))
-    size = F.concat_ws("=", F.lit("size"), "size")
-    return rows.withColumn("terms", F.array_append(F.flatten(whole_and_words), size))
+    texts = F.array_compact(F.array(payee(F.col("name")), F.upper("merchant_name")))
+    words = F.flatten(F.transform(texts, _whole_and_words))
+    return rows.withColumn("terms", F.array_append(words, F.concat_ws("=", F.lit("size"), "size")))
 
 
 def predict_categories(training: DataFrame, rows: DataFrame) -> DataFrame:
@@ -55,14 +58,14 @@ def predict_categories(training: DataFrame, rows: DataFrame) -> DataFrame:
     ]
     with cached(examples):
         if examples.isEmpty():
-            unknown = {"predicted_category": "string", "confidence": "double"}
-            return rows.withColumns({name: F.lit(None).cast(kind) for name, kind in unknown.items()})
+            unknown = ("string(NULL) AS predicted_category", "double(NULL) AS confidence")
+            return rows.selectExpr("*", *unknown)
         indexer, hasher, classifier = Pipeline(stages=stages).fit(_with_terms(examples)).stages
 
-    namer = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=indexer.labels)
-    scored = namer.transform(classifier.transform(hasher.transform(_with_terms(_with_size(rows)))))
+    scored = classifier.transform(hasher.transform(_with_terms(_with_size(rows))))
+    predicted = F.get(F.lit(indexer.labels), F.col("prediction").cast("int"))
     confidence = F.array_max(vector_to_array("probability")).alias("confidence")
-    return scored.select(*rows.columns, "predicted_category", confidence)
+    return scored.select(*rows.columns, predicted.alias("predicted_category"), confidence)
 
 
 def learned_transaction_category(
@@ -71,5 +74,5 @@ def learned_transaction_category(
     """Suggest categories for uncategorised rows, and for later rows to check the model against."""
     bank = DataFolder(spark, data_dir).read(BANK_TRANSACTIONS)
     is_training = F.col("category").isNotNull() & (F.col("date") < train_before)
-    predicted = predict_categories(bank.where(is_training), bank.where(unless(is_training)))
-    return predicted.select("owner_id", "id", "date", "category", "predicted_category", "confidence")
+    rows = predict_categories(bank.where(is_training), bank.where(unless(is_training)))
+    return rows.select("owner_id", "id", "date", "category", "predicted_category", "confidence")

@@ -48,7 +48,7 @@ def _spent_in(week: Column) -> Column:
 
 
 def _level(before: int, lookback: int) -> Column:
-    """The median of the weeks just before week ``before``, leaving out any before the owner began."""
+    """The median of the ``lookback`` weeks before week ``before``, since the owner began."""
     weeks = F.sequence(F.greatest("began", F.lit(before - lookback)), F.lit(before - 1))
     amounts = F.sort_array(F.transform(weeks, lambda week: _spent_in(week).cast("double")))
     count = F.size(weeks)
@@ -68,7 +68,9 @@ def _best_lookback(histories: DataFrame, horizon: int) -> int:
     return min(zip(_LOOKBACKS, errors), key=lambda trial: trial[1] or 0.0)[0]
 
 
-def forecast_spending(ledger: DataFrame, first_week: date, horizon: int = HORIZON_WEEKS) -> DataFrame:
+def forecast_spending(
+    ledger: DataFrame, first_week: date, horizon: int = HORIZON_WEEKS
+) -> DataFrame:
     """Forecast ``horizon`` weeks from the Monday ``first_week`` on, using only earlier rows.
 
     ``actual`` is what was then spent and ``naive`` the last week before, to judge the forecast by.

@@ -100,8 +100,8 @@ def score_matches(
     days = F.datediff(F.max("date"), F.min("date")) + 1
     # A month at one purchase a day is added, which steadies the pace of a short history.
     paces = purchases.groupBy("owner_id").agg(((F.count("*") + 30) / (days + 30)).alias("pace"))
-    paid = paid_expenses(shared).select("owner_id", "id", "date", "category", "paid_share").distinct()
-    expenses = materialize(salted_join(paid, paces, ["owner_id"], ["id"], "inner"))
+    paid = paid_expenses(shared).select("owner_id", "id", "date", "category", "paid_share")
+    expenses = materialize(salted_join(paid.distinct(), paces, ["owner_id"], ["id"], "inner"))
 
     described = ["owner_id", "account", "id", "date", "shared_id", "amount_gap", "day_lag"]
     candidates = materialize(

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daybook.operators.lookup import salted_join
-from daybook.schemas import BANK_TRANSACTIONS
+from daybook.operators.ranking import first_per_key
+from daybook.plans.categories.rules import bank_rules
+from daybook.schemas import BANK_TRANSACTIONS, CATEGORY_RULES
 from daybook.settings import LEDGER_RULES
 from daybook.sources.data_folder import DataFolder
 from daybook.sources.scratch import materialize
@@ -22,6 +24,8 @@ _PROCESSOR_TAG = r"\A[A-Z]{2,6} ?\* ?(?=\S)"
 # anything shorter is more likely a whole first word than a cut name.
 _CUT_WIDTHS = (12, 25)
 
+BRANDS = (LEDGER_RULES.marketplace_prefix,)
+
 
 def _undecorated(name: Column) -> Column:
     bare = F.regexp_replace(F.upper(name), f"{_ORDER_CODE}|{_STORE_NUMBER}", "")
@@ -46,7 +50,7 @@ def _completions(names: DataFrame) -> DataFrame:
         .withColumn("payee", F.left("whole", "width"))
     )
     return (
-        cuts.join(payees.where("may_be_cut"), "payee", "left_semi")
+        salted_join(cuts, payees.where("may_be_cut"), ["payee"], ["whole"], "left_semi")
         .groupBy("payee")
         .agg(F.max(F.struct("transactions", "whole"))["whole"].alias("whole"))
     )
@@ -72,11 +76,42 @@ def group_names(bank: DataFrame, brands: Sequence[str] = ()) -> DataFrame:
         "name", "transactions", F.coalesce("whole", "payee").alias("merchant")
     )
     groups = completed.groupBy("merchant").agg(F.min("name").alias("group_name"))
-    return salted_join(completed, groups, ["merchant"], ["name"]).drop("merchant")
+    return salted_join(completed, groups, ["merchant"], ["name"], salts=1).drop("merchant")
 
 
 def merchant_name_groups(
-    spark: SparkSession, data_dir: str, brands: Sequence[str] = (LEDGER_RULES.marketplace_prefix,)
+    spark: SparkSession, data_dir: str, brands: Sequence[str] = BRANDS
 ) -> DataFrame:
     """Group the statement spellings of each merchant, so that they can be categorised together."""
     return group_names(DataFolder(spark, data_dir).read(BANK_TRANSACTIONS), brands)
+
+
+def suggested_name_rules(
+    spark: SparkSession, data_dir: str, min_votes: int = 5, min_agreement: float = 0.8
+) -> DataFrame:
+    """Propose name rules for uncategorised rows, from how the same merchant is filed elsewhere.
+
+    A name that has no rule yet takes the category of its merchant's categorised rows, of all
+    owners and spellings, if there are ``min_votes`` for it and ``min_agreement`` of them agree.
+    """
+    inputs = DataFolder(spark, data_dir)
+    bank = inputs.read(BANK_TRANSACTIONS)
+    counts = bank.groupBy("name", "category").count().join(group_names(bank, BRANDS), "name")
+    counts = materialize(counts)
+    votes = (
+        counts.dropna(subset="category")
+        .groupBy("group_name", "category")
+        .agg(F.sum("count").alias("votes"))
+    )
+    agreement = F.col("votes") / F.sum("votes").over(Window.partitionBy("group_name"))
+    verdicts = first_per_key(
+        votes.withColumn("agreement", agreement), ["group_name"], [F.desc("votes"), "category"]
+    ).where((F.col("votes") >= min_votes) & (F.col("agreement") >= min_agreement))
+
+    name_rules = bank_rules(inputs.read(CATEGORY_RULES)).where(F.col("field") == "name")
+    lacking = (
+        counts.where(F.isnull("category"))
+        .select("name", "group_name", F.col("count").alias("uncategorized"))
+        .join(name_rules, F.col("name") == F.col("value"), "left_anti")
+    )
+    return salted_join(lacking, verdicts, ["group_name"], ["name"], "inner", salts=1)

@@ -55,7 +55,8 @@ def fit_within_owners(observations: DataFrame) -> DataFrame:
 def resting_rate_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change in resting rate per hour of sleep, and per hour of exercise the day before."""
     inputs, day = DataFolder(spark, data_dir), ["owner_id", "date"]
-    rates = inputs.read(HEART_DAYS).groupBy(day).agg(F.avg(measured("resting_heart_rate")).alias("rate"))
+    mean_rate = F.avg(measured("resting_heart_rate"))
+    rates = inputs.read(HEART_DAYS).groupBy(day).agg(mean_rate.alias("rate"))
     exercise = F.coalesce("moving_seconds", F.lit(0)) / _SECONDS_PER_HOUR
     return fit_within_owners(
         rates.dropna()

@@ -14,7 +14,7 @@ from daybook.sources.data_folder import DataFolder
 from daybook.sources.scratch import materialize
 
 # The categories of day-to-day spending.
-SPENDING_CATEGORIES = ("general", "grocery", "recreation", "restaurants", "transportation", "travel")
+DAY_TO_DAY = ("general", "grocery", "recreation", "restaurants", "transportation", "travel")
 
 # K-means finds a local optimum, so it is started from several seeds and the best result is kept.
 _SEEDS = (1, 2, 3)
@@ -25,19 +25,22 @@ def spending_shares(bank: DataFrame) -> DataFrame:
     category, everything = F.col("category"), F.sum("amount").cast("double")
     shares = (
         (total("amount", category == name).cast("double") / everything).alias(f"{name}_share")
-        for name in SPENDING_CATEGORIES
+        for name in DAY_TO_DAY
     )
-    purchases = bank.where((F.col("amount") > 0) & category.isin(*SPENDING_CATEGORIES))
+    purchases = bank.where((F.col("amount") > 0) & category.isin(*DAY_TO_DAY))
     return purchases.groupBy("owner_id").agg(*shares)
 
 
 def owner_spend_segments(spark: SparkSession, data_dir: str, segments: int = 5) -> DataFrame:
     """Cluster the owners by their mix of spending. Each counts the same, whatever they spend."""
     shares = materialize(spending_shares(DataFolder(spark, data_dir).read(BANK_TRANSACTIONS)))
-    if shares.isEmpty():
+    columns = shares.drop("owner_id").columns
+    # K-means fails if it is asked for more centres than there are different points.
+    centres = min(segments, shares.select(columns).distinct().count())
+    if centres < 2:
         return shares.withColumn("segment", F.lit(0))
-    points = VectorAssembler(inputCols=shares.columns[1:], outputCol="features").transform(shares)
-    starts = [KMeans(k=segments, seed=seed, maxIter=100, predictionCol="segment") for seed in _SEEDS]
+    points = VectorAssembler(inputCols=columns, outputCol="features").transform(shares)
+    starts = [KMeans(k=centres, seed=seed, maxIter=100, predictionCol="segment") for seed in _SEEDS]
     with cached(points):
         models = side_by_side(spark, lambda start: start.fit(points), starts)
     best = min(models, key=lambda model: model.summary.trainingCost)

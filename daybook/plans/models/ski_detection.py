@@ -65,7 +65,7 @@ def score_skiing(training: DataFrame, activities: DataFrame, seed: int = 7) -> D
 def learned_ski_detection(
     spark: SparkSession, data_dir: str, train_before: date = TRAIN_BEFORE
 ) -> DataFrame:
-    """Score untyped activities for being skiing, and later typed ones to check the model against."""
+    """Score untyped activities for being skiing, and later typed ones to check the model by."""
     is_ski = F.when(F.col("type") != _GENERIC_TYPE, is_skiing())
     activities = DataFolder(spark, data_dir).read(ACTIVITIES).withColumn("is_ski", is_ski)
     is_training = F.col("is_ski").isNotNull() & (F.col("date") < train_before)

@@ -97,7 +97,7 @@ def sleep_heart_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def body_trend(spark: SparkSession, data_dir: str, weight: float = 0.1) -> DataFrame:
-    """Daily weight, body fat and BMI with an exponentially smoothed trend over the whole history."""
+    """Daily weight, body fat and BMI with their exponentially smoothed trend over all time."""
     daily = (
         DataFolder(spark, data_dir)
         .read(DAILY_READINGS)

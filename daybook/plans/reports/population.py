@@ -71,6 +71,8 @@ def approx_frequent_merchants(
         .select("merchant_name", (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group"))
         .groupBy("merge_group")
         .agg(sketch.alias("sketch"), F.count("*").alias("rows"))
+        # Without a key, an empty partition would yield an empty sketch, which Spark cannot save.
+        .groupBy(F.lit("all"))
         .agg(merged.alias("sketch"), F.sum("rows").alias("total_rows"))
         .select(F.inline(estimates).alias("merchant_name", "transactions"), "total_rows")
         .where(F.col("transactions") >= min_share * F.col("total_rows"))

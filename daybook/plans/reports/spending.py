@@ -48,7 +48,8 @@ def trailing_spend(ledger: DataFrame, as_of: date) -> DataFrame:
     figures = []
     for kind, counts in kinds.items():
         week, quarter = money_total(where=counts & in_week), money_total(where=counts & in_quarter)
-        figures += [week.alias(f"{kind}_week"), _above_average(week, quarter).alias(f"{kind}_delta")]
+        delta = _above_average(week, quarter)
+        figures += [week.alias(f"{kind}_week"), delta.alias(f"{kind}_delta")]
     return ledger.groupBy("owner_id").agg(*figures)
 
 
@@ -118,7 +119,7 @@ def spend_period_rollup(
     spark: SparkSession, data_dir: str, rules: LedgerRules = LEDGER_RULES
 ) -> DataFrame:
     """Variable spending of all owners by week, month and quarter, per category and in total."""
-    # Days that share a week and a month share every period, so they are added up before fanning out.
+    # Days that share a week and a month share every period, so they are added up first.
     stretch = F.greatest("week", "month").alias("date")
     period = ["grain", "period_start"]
     return (
@@ -162,7 +163,7 @@ def trailing_spend_history(
 
 
 def recurring_charges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Subscriptions and bills: charges of one name that come monthly and move by at most a tenth."""
+    """Subscriptions and bills: monthly charges of one name that move by at most a tenth."""
     payee = ["owner_id", "name"]
     charges = (
         DataFolder(spark, data_dir)

@@ -99,7 +99,7 @@ def activity_with_latest_vitals(spark: SparkSession, data_dir: str) -> DataFrame
         inputs.read(HEART_DAYS).select(*_DAY, "resting_heart_rate"),
     )
     known = timeline.withColumns({name: last_known(name, ["owner_id"]) for name in vitals})
-    return salted_join(activities, known.where("is_active"), _DAY, ["id"]).select(
+    return salted_join(activities, known.where("is_active"), _DAY, ["id"], salts=1).select(
         *activities.columns,
         F.col("weight.date").alias("weight_date"),
         F.col("weight.value").alias("weight"),

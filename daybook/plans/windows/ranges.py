@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.functions.conditions import first_that_holds
@@ -40,24 +40,27 @@ def resolve_date_bounds(spark: SparkSession, data_dir: str, as_of: date = AS_OF)
     return resolved.drop("start_text", "end_text")
 
 
+def in_chunks(ranges: DataFrame, dates: Column | int) -> DataFrame:
+    """Cut each row's ``start_date`` to ``end_date`` into numbered chunks of at most ``dates``."""
+    size = F.lit(dates)
+    offsets = F.sequence(F.lit(0), F.datediff("end_date", "start_date"), size)
+    start = F.date_add("start_date", F.col("_offset"))
+    end = F.least(F.date_add(start, size - 1), "end_date")
+    return (
+        ranges.where(F.col("start_date") <= F.col("end_date"))
+        .select("*", F.posexplode(offsets).alias("chunk_no", "_offset"))
+        .withColumns({"chunk_start": start, "chunk_end": end})
+        .drop("_offset")
+    )
+
+
 def date_range_chunks(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF, dates: int = DATES_PER_REQUEST
 ) -> DataFrame:
     """Plan a wearable backfill: cut each owner's range into requests that cover every date once."""
     windows = usable_windows(resolve_date_bounds(spark, data_dir, as_of), "extract")
-    offsets = F.sequence(F.lit(0), F.datediff("end_date", "start_date"), F.lit(dates))
-    start = F.date_add("start_date", F.col("offset"))
-    return (
-        windows.where(F.col("target") == "wearable")
-        .select("*", F.posexplode(offsets).alias("chunk_no", "offset"))
-        .select(
-            "window_id",
-            "owner_id",
-            "chunk_no",
-            start.alias("chunk_start"),
-            F.least(F.date_add(start, dates - 1), "end_date").alias("chunk_end"),
-        )
-    )
+    chunks = in_chunks(windows.where(F.col("target") == "wearable"), dates)
+    return chunks.select("window_id", "owner_id", "chunk_no", "chunk_start", "chunk_end")
 
 
 def date_dimension(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:

@@ -1,6 +1 @@
-SELECT window_id, owner_id, step, target,
-       {{date_phrase_value lower(trim(start_text, ' '))}} AS start_date,
-       {{date_phrase_value lower(trim(end_text, ' '))}} AS end_date,
-       CASE WHEN start_date IS NULL OR end_date IS NULL THEN 'unreadable'
-            WHEN start_date > end_date THEN 'reversed' ELSE 'ok' END AS status
-FROM run_windows
+SELECT * FROM {{windows_as_of DATE '2023-07-12'}}

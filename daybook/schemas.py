@@ -139,7 +139,8 @@ DAILY_READINGS = _wearable(
     "daily_readings", {"feed": "string", "date": "date", "value": "double"}, split_by=("feed",)
 )
 
-# The feeds of the wearable and activity services, as those services name them.
+# The feeds of the expense, activity and wearable services, as those services name them.
+EXPENSE_FEED = "expenses"
 ACTIVITY_FEED = "activities"
 HEART_FEED = "activities/heart"
 SLEEP_FEED = "sleep"

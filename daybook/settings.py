@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date, timedelta
 from decimal import Decimal
+from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -99,6 +100,17 @@ class LedgerRules:
     # Every other category, and no category, is variable spending.
     fixed_categories: tuple[str, ...] = ("income", "transfer", "housing")
 
+    @classmethod
+    def from_mapping(cls, changes: Mapping[str, Any]) -> LedgerRules:
+        """The defaults with ``changes``, as read from JSON: a band is a mapping of its fields."""
+
+        def convert(value: Any) -> Any:
+            if isinstance(value, Mapping):
+                return Band(Decimal(str(value["amount"])), value["min_lag"], value["max_lag"])
+            return tuple(value) if isinstance(value, list) else value
+
+        return cls(**{name: convert(value) for name, value in changes.items()})
+
     @property
     def reach(self) -> int:
         """The most days that can lie between a bank row and an expense it matches."""

@@ -6,16 +6,20 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from daybook.operators.shaping import conform
 from daybook.schemas import Table
-from daybook.sources.filesystem import is_file
+from daybook.sources.filesystem import is_file, total_bytes
+
+_BYTES_WORTH_A_TASK = 192 * 1024
+_ROW_GROUP_BYTES = 32 * 1024 * 1024
 
 
 @dataclass(frozen=True)
 class DataFolder:
     """A folder with one ``<table>.parquet`` per table: a file, or a folder of files.
 
-    Tables are read under their declared schemas, so no job is spent on inferring one. Nothing is
-    ever written here.
+    Tables are read under their declared schemas, so no time is spent on inferring one. No job
+    writes here.
     """
 
     spark: SparkSession
@@ -25,6 +29,10 @@ class DataFolder:
         """All rows of ``table``."""
         return self.spark.read.schema(table.ddl).parquet(self._path_of(table))
 
+    def read_spread(self, table: Table) -> DataFrame:
+        """All rows of ``table``, for work that costs far more than reading; see :meth:`spread`."""
+        return self.spread(self.read(table), table)
+
     def stream(self, table: Table, files_per_batch: int | None = None) -> DataFrame:
         """The files of ``table`` as a stream, oldest first, including those that land later."""
         reader, path = self.spark.readStream.schema(table.ddl), self._path_of(table)
@@ -36,5 +44,22 @@ class DataFolder:
         # By default a file is skipped if it was last changed a week before the newest one.
         return reader.option("maxFileAge", "36500d").parquet(path)
 
+    def spread(self, rows: DataFrame, table: Table) -> DataFrame:
+        """Deal rows of ``table`` out to idle cores, if its files are too small to keep all busy.
+
+        One task reads a whole Parquet row group, and a small file often has just one. A table
+        with a row group or more per core is left as it is, and so is a tiny one.
+        """
+        size = total_bytes(self.spark, self._path_of(table))
+        cores = self.spark.sparkContext.defaultParallelism
+        tasks = min(cores, size // _BYTES_WORTH_A_TASK)
+        if tasks < 2 or size >= cores * _ROW_GROUP_BYTES:
+            return rows
+        return rows.repartition(tasks, *table.key)
+
+    def add(self, table: Table, rows: DataFrame) -> None:
+        """Import ``rows`` as further files of ``table``."""
+        conform(rows, table).write.mode("append").parquet(self._path_of(table))
+
     def _path_of(self, table: Table) -> str:
         return f"{self.path}/{table.name}.parquet"

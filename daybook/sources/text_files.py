@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +19,14 @@ _CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_STRICT_READING = {
+    "multiLine": True,
+    "mode": "FAILFAST",
+    # Otherwise a file with another header would be read by position.
+    "enforceSchema": False,
+    # Otherwise the parser gives this role to the NUL character, and drops it inside quotes.
+    "charToEscapeQuoteEscaping": '"',
+}
 # Spark's own formats stop at milliseconds.
 _FULL_TIMES = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -47,18 +58,30 @@ def write_csv_per_value(
 
 
 def _read_csv(spark: SparkSession, path: str, infer: bool) -> DataFrame:
-    # Without enforceSchema=False, a file with another header would be read by position.
-    options = {"multiLine": True, "mode": "FAILFAST", "enforceSchema": False, "inferSchema": infer}
-    return spark.read.options(**_CSV_DIALECT, **options).csv(path)
+    return spark.read.options(**_CSV_DIALECT, **_STRICT_READING, inferSchema=infer).csv(path)
+
+
+def _column_name(header: str) -> str:
+    """``Fat Burn`` is the column ``fat_burn``, and ``minutesAsleep`` is ``minutes_asleep``."""
+    return re.sub(r"(?<=[a-z0-9])(?=[A-Z])| ", "_", header).lower()
 
 
-def read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, table: Table, constants: Mapping[str, str] | None = None
+) -> DataFrame:
     """Read a CSV file or folder as ``table``.
 
-    Columns are found by header name and extra ones are dropped. A missing column or a value of the
-    wrong type is an error.
+    Columns are found by header name and extra ones are dropped. ``constants`` fills columns that
+    the files leave implicit, such as the ``owner_id`` of one person's export. Any other missing
+    column is an error, and so is a value of the wrong type.
     """
-    return conform(_read_csv(spark, path, infer=False), table)
+    texts = _read_csv(spark, path, infer=False)
+    named = texts.toDF(*map(_column_name, texts.columns))
+    given = {name: F.lit(value) for name, value in (constants or {}).items()}
+    # An empty field reads as null, but text that identifies a row is never null.
+    identifying = (name for name in table.key if table.columns[name] == "string")
+    restored = {name: F.coalesce(name, F.lit("")) for name in identifying}
+    return conform(named.withColumns(given), table).withColumns(restored)
 
 
 def read_csv_folders(spark: SparkSession, parent: str, table: Table) -> DataFrame:

@@ -25,7 +25,7 @@ from daybook.operators.execution import side_by_side
 from daybook.operators.ranking import sort_evenly
 from daybook.operators.shaping import conform, no_rows
 from daybook.schemas import Table
-from daybook.sources.filesystem import create_marker, list_names
+from daybook.sources.filesystem import create_marker, is_file, list_names
 from daybook.sources.scratch import scratch_folder
 
 
@@ -67,6 +67,13 @@ def _laid_out(table: Table, rows: DataFrame) -> DataFrame:
     return rows
 
 
+def _not_replaced(rows: DataFrame, replacing: DataFrame, key: Sequence[str]) -> DataFrame:
+    latest = replacing.groupBy(*key).agg(F.max("_commit").alias("_commit"))
+    same_key = all_of(F.col(f"old.{name}").eqNullSafe(F.col(f"new.{name}")) for name in key)
+    is_older = F.col("old._commit") < F.col("new._commit")
+    return rows.alias("old").join(latest.alias("new"), same_key & is_older, "left_anti")
+
+
 class Warehouse:
     """The tables under ``root``, or under a new scratch folder if there is none."""
 
@@ -78,7 +85,8 @@ class Warehouse:
         """Carry out ``writes`` side by side, then make them all visible in one step."""
         if not writes:
             return
-        commit = f"{len(self._commits()):09d}-{uuid4().hex[:12]}-{label}"
+        taken = (int(part.split("-")[0]) for write in writes for part in self._parts(write.table))
+        commit = f"{max(taken, default=0) + 1:09d}-{uuid4().hex[:12]}-{label}"
 
         def save(write: Write) -> None:
             folder = self._folder(write.table, f"{commit}.{write.mode}")
@@ -89,7 +97,7 @@ class Warehouse:
 
     def has_committed(self, label: str) -> bool:
         """Whether a commit with this label is complete, so that a replay can be skipped."""
-        return any(commit.split("-", 2)[2] == label for commit in self._commits())
+        return bool(list_names(self.spark, f"{self.root}/_commits", f"*-{label}"))
 
     def holds(self, table: Table) -> bool:
         """Whether ``table`` has ever been committed, even without rows."""
@@ -104,10 +112,7 @@ class Warehouse:
         rows = self._scan(table, with_rows)
         replacing = [part for part in parts if part.endswith((".upsert", ".withdraw"))]
         if replacing and len(parts) > 1:
-            later = self._scan(table, replacing).groupBy(*table.key).agg(F.max("_commit").alias("at"))
-            same_key = all_of(F.col(f"old.{k}").eqNullSafe(F.col(f"new.{k}")) for k in table.key)
-            replaced = same_key & (F.col("old._commit") < F.col("new.at"))
-            rows = rows.alias("old").join(later.alias("new"), replaced, "left_anti")
+            rows = _not_replaced(rows, self._scan(table, replacing), table.key)
         return rows.select(*table.columns)
 
     def compact(self, table: Table, max_parts: int = 1) -> None:
@@ -128,23 +133,23 @@ class Warehouse:
         )
         # Spark reads the folder of an empty text back as null.
         restored = {name: F.coalesce(name, F.lit("")) for name in table.split_by}
-        return rows.withColumns({**restored, "_commit": F.substring("part", 1, 9).cast("int")})
+        number = F.substring_index("part", "-", 1).cast("int")
+        return rows.withColumns({**restored, "_commit": number})
 
     def _live_parts(self, table: Table) -> list[str]:
-        """The committed parts from the latest overwrite on."""
-        commits, live = set(self._commits()), []
-        for part in self._parts(table):
+        """The committed parts, from the newest back to the latest overwrite."""
+        live = []
+        for part in reversed(self._parts(table)):
             commit, mode = part.rsplit(".", 1)
-            if commit in commits:
-                live = [part] if mode == "overwrite" else [*live, part]
+            if is_file(self.spark, f"{self.root}/_commits/{commit}"):
+                live.append(part)
+                if mode == "overwrite":
+                    break
         return live
 
     def _parts(self, table: Table) -> list[str]:
-        names = list_names(self.spark, f"{self.root}/{table.name}")
-        return [name.removeprefix("part=") for name in names if name.startswith("part=")]
-
-    def _commits(self) -> list[str]:
-        return list_names(self.spark, f"{self.root}/_commits")
+        names = list_names(self.spark, f"{self.root}/{table.name}", "part=*")
+        return [name.removeprefix("part=") for name in names]
 
     def _folder(self, table: Table, part: str) -> str:
         return f"{self.root}/{table.name}/part={part}"

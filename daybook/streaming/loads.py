@@ -8,6 +8,7 @@ Unlike a scheduled load, a stream has no mark: it takes late rows however old th
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from daybook.plans.ingest.feed import Feed, valid
 from daybook.plans.ingest.fitness import FITNESS_FEEDS
 from daybook.plans.ingest.quarantine import set_aside
 from daybook.plans.ingest.shared import SHARED
-from daybook.plans.loading.incremental import copy_stored, first_versions
+from daybook.plans.loading.incremental import copy_stored, new_rows
 from daybook.schemas import Table
 from daybook.sources.data_folder import DataFolder
 from daybook.sources.warehouse import Warehouse, Write, append
@@ -53,17 +54,17 @@ def stream_load(
     source = feeds[0].landed
     copy_stored(feeds, inputs, warehouse)
 
-    def new_rows(task: tuple[Feed, DataFrame]) -> DataFrame:
-        feed, entries = task
-        return first_versions(feed, feed.rows(entries, inputs), warehouse)
+    def find_new(feed: Feed, screened: DataFrame) -> DataFrame:
+        return new_rows(replace(feed, mark=None), screened, inputs, warehouse)
 
     def load_batch(landed: DataFrame, batch_number: int) -> None:
         label = f"{source.name}_{batch_number}"
         if warehouse.has_committed(label):
             return
+        spread = inputs.spread(landed, source)
         with (
-            cached(*(feed.screen(landed) for feed in feeds)) as screened,
-            cached(*side_by_side(inputs.spark, new_rows, list(zip(feeds, screened)))) as added,
+            cached(*(feed.screen(spread) for feed in feeds)) as screened,
+            cached(*side_by_side(inputs.spark, find_new, feeds, screened)) as added,
         ):
             warehouse.commit(
                 *(append(feed.loaded, rows) for feed, rows in zip(feeds, added)),
@@ -84,7 +85,7 @@ def _appended(feed: Feed, warehouse: Warehouse) -> DataFrame:
 def stream_bank_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Categorise bank pages as they land, append each new transaction, and return those appended."""
+    """Take in bank pages as they land, append each new transaction, and return those appended."""
     warehouse = Warehouse(spark, output_dir)
     stream_load([BANK], DataFolder(spark, data_dir), warehouse, pace)
     return _appended(BANK, warehouse)

@@ -54,7 +54,9 @@ def stream_latest_vitals(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep each owner's latest vitals current. A reading of an older date never replaces them."""
-    responses = DataFolder(spark, data_dir).stream(FITNESS_RESPONSES, pace.files_per_batch)
+    inputs = DataFolder(spark, data_dir)
+    landing = inputs.stream(FITNESS_RESPONSES, pace.files_per_batch)
+    responses = inputs.spread(landing, FITNESS_RESPONSES)
     vitals = vital_rows(*(valid(feed.screen(responses)) for feed in (HEART, SLEEP, DAILY_SERIES)))
     return keep_current(latest_values(vitals), LATEST_VITALS, Warehouse(spark, output_dir), pace)
 
