@@ -10,8 +10,9 @@ from hypothesis import HealthCheck, settings
 from pyspark.sql import SparkSession
 
 from daybook.session import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from tests.support.compare import sample_dir
+from tests.support.hostile import hostile_tables
+from tests.support.tables import write_tables
 
 # Every example runs Spark jobs, so there are few of them, and each holds many rows.
 settings.register_profile(
@@ -34,8 +35,22 @@ def spark() -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def hostile_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A data folder full of edge cases."""
+    folder = str(tmp_path_factory.mktemp("hostile"))
+    write_tables(folder, **hostile_tables())
+    return folder
+
+
+@pytest.fixture(params=["hostile", "sf0.01"])
+def any_dir(request: pytest.FixtureRequest, hostile_dir: str) -> str:
+    """The folder of edge cases, and then the sample tables."""
+    return hostile_dir if request.param == "hostile" else sample_dir(request.param)
+
+
 @pytest.fixture
-def data_dir(tmp_path: Path) -> str:
+def data_dir(spark: SparkSession, tmp_path: Path) -> str:
     """A folder for the input tables that a test builds."""
     return str(tmp_path / "data")
 

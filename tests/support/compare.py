@@ -29,7 +29,8 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         database.execute("SET TimeZone = 'UTC'")
         for table in INPUT_TABLES:
             path = Path(data_dir, f"{table.name}.parquet")
-            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table.name)
+            files = path / "*.parquet" if path.is_dir() else path
+            database.read_parquet(str(files)).create_view(table.name)
         return database.sql(sql).to_arrow_table()
 
 
