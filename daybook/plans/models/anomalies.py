@@ -1,14 +1,18 @@
 """Flagging purchases that do not fit their owner's habits.
 
-Habits are learned from the ledger before the window. A purchase is then surprising to the degree
-that its amount, its payee and its weekday were unlikely, each measured as minus the logarithm of a
-likelihood, so that the three can be added. Where an owner has too little history to have a habit,
-that part is 0.
+Habits are learned from the ledger before the window. A purchase then gets three surprises, each on
+the scale of minus the logarithm of a likelihood, and its score is the largest of them:
+
+- amount: far from what the owner usually pays in that category;
+- merchant: a new payee, if the owner seldom tries one or seldom buys in that category;
+- timing: on a day with far more purchases than the owner makes on that weekday.
+
+An owner with too little history has no habits, and nothing of theirs is surprising.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.functions.conditions import first_that_holds
@@ -18,78 +22,86 @@ from daybook.plans.models.merchants import payee
 from daybook.settings import LEDGER_RULES, REPORT_WINDOW, DateRange, LedgerRules
 from daybook.sources.scratch import materialize
 
-# An amount alone reaches this score at about three and a half standard deviations.
+# An amount reaches this score at about three and a half standard deviations.
 UNUSUAL_SCORE = 6.0
 
 _FEWEST_PURCHASES = 10
 # Even a fixed bill is allowed to move by about a tenth.
 _LEAST_LOG_VARIANCE = 0.01
+# A category with this share of an owner's purchases is an ordinary one for them.
+_ORDINARY_SHARE = 0.25
+# What was never seen is counted as having been seen this often.
+_PRIOR_COUNT = 0.05
 
+_DESCRIBED = ["owner_id", "id", "date", "name", "category", "account", "amount"]
 
-def _category_habits(history: DataFrame) -> DataFrame:
-    """Per owner and category: how the logarithm of amounts is spread, and purchases per weekday."""
+
+def _spread() -> Column:
+    """The mean and variance of the logarithm of amounts, or null for too few of them."""
     size, count = F.log("amount"), F.count("*")
     # The factor widens the spread of a short history, as a t distribution would.
     variance = (F.var_samp(size) + _LEAST_LOG_VARIANCE) * (1 + 4 / count)
-    weekdays = F.array(*(F.count_if(F.weekday("date") == day) for day in range(7)))
-    return (
-        history.groupBy("owner_id", "kind")
-        .agg(
-            count.alias("purchases"),
-            F.avg(size).alias("log_mean"),
-            variance.alias("log_variance"),
-            weekdays.alias("weekdays"),
-        )
-        .where(F.col("purchases") >= _FEWEST_PURCHASES)
+    spread = F.struct(F.avg(size).alias("mean"), variance.alias("variance"))
+    return F.when(count >= _FEWEST_PURCHASES, spread)
+
+
+def _owner_habits(history: DataFrame, visits: DataFrame) -> DataFrame:
+    weeks = F.datediff(F.max("date"), F.min("date")) / 7 + 1
+    on_weekday = (F.count_if(F.weekday("date") == day) + _PRIOR_COUNT for day in range(7))
+    habits = history.groupBy("owner_id").agg(
+        F.count("*").alias("purchases"),
+        _spread().alias("owner_spread"),
+        F.array(*(count / weeks for count in on_weekday)).alias("daily_rates"),
     )
+    # The chance that the next payee is new is about the share of payees that were seen only once.
+    novelty = (F.count_if(F.col("visits") == 1) + 1) / (F.sum("visits") + 2)
+    curiosity = visits.groupBy("owner_id").agg(novelty.alias("novelty"))
+    return habits.where(F.col("purchases") >= _FEWEST_PURCHASES).join(curiosity, "owner_id", "left")
 
 
-def _novelty_rates(visits: DataFrame) -> DataFrame:
-    """How likely an owner's next payee is a new one: about the share of payees seen only once."""
-    once, purchases = F.count_if(F.col("visits") == 1), F.sum("visits")
-    rate = F.when(purchases >= _FEWEST_PURCHASES, (once + 1) / (purchases + 2))
-    return visits.groupBy("owner_id").agg(rate.alias("novelty_rate"))
+def _with_habits(recent: DataFrame, history: DataFrame) -> DataFrame:
+    named = history.dropna(subset="payee")
+    visits = named.groupBy("owner_id", "payee").agg(F.count("*").alias("visits"))
+    kinds = history.groupBy("owner_id", "kind").agg(
+        F.count("*").alias("of_kind"), _spread().alias("kind_spread")
+    )
+    days = recent.groupBy("owner_id", "date").agg(F.count_distinct("id").alias("that_day"))
+    rows = salted_join(recent, _owner_habits(history, visits), ["owner_id"], ["id"])
+    for lookup, key in ((kinds, "kind"), (visits, "payee"), (days, "date")):
+        rows = salted_join(rows, lookup, ["owner_id", key], ["id"], salts=1)
+    return rows
+
+
+def _surprises() -> dict[str, Column]:
+    spread = F.coalesce("kind_spread", "owner_spread")
+    kind_share = (F.coalesce("of_kind", F.lit(0)) + _PRIOR_COUNT) / F.col("purchases")
+    new_payee = F.col("novelty") * F.least(kind_share / _ORDINARY_SHARE, F.lit(1.0))
+    seen, usual = F.col("that_day"), F.get("daily_rates", F.weekday("date"))
+    return {
+        "amount": F.pow(F.log("amount") - spread["mean"], 2) / (2 * spread["variance"]),
+        "merchant": F.when(F.col("payee").isNotNull() & F.isnull("visits"), -F.log(new_payee)),
+        # The likelihood ratio of a Poisson count, for days at least twice as busy as usual.
+        "timing": F.when(seen > 2 * usual, seen * F.log(seen / usual) - (seen - usual)),
+    }
 
 
 def score_purchases(ledger: DataFrame, window: DateRange) -> DataFrame:
     """Every purchase in ``window`` with its surprises, their ``score`` and the main ``reason``."""
     if window.start is None:
         raise ValueError("the window needs a start, since habits are learned from what came before")
-    described = ["owner_id", "id", "date", "name", "category", "account", "amount"]
-    purchases = materialize(
-        ledger.where(F.col("amount") > 0).select(
-            *described,
-            F.coalesce("category", F.lit("")).alias("kind"),
-            payee(F.col("name")).alias("payee"),
-        )
-    )
+    kind, named = F.coalesce("category", F.lit("")), payee(F.col("name"))
+    spent = ledger.where(F.col("amount") > 0)
+    purchases = materialize(spent.select(*_DESCRIBED, kind.alias("kind"), named.alias("payee")))
     history = purchases.where(F.col("date") < window.start)
-    named = history.dropna(subset="payee")
-    visits = named.groupBy("owner_id", "payee").agg(F.count("*").alias("visits"))
 
-    rows = purchases.where(window.covers())
-    rows = salted_join(rows, _category_habits(history), ["owner_id", "kind"], ["id"])
-    rows = salted_join(rows, _novelty_rates(visits), ["owner_id"], ["id"])
-    rows = salted_join(rows, visits, ["owner_id", "payee"], ["id"], salts=1)
-
-    is_new_payee = F.col("payee").isNotNull() & F.isnull("visits")
-    weekday_share = (F.get("weekdays", F.weekday("date")) + 1) / (F.col("purchases") + 7)
-    surprises = {
-        "amount": F.pow(F.log("amount") - F.col("log_mean"), 2) / (2 * F.col("log_variance")),
-        "merchant": F.when(is_new_payee, -F.log("novelty_rate")),
-        "timing": -F.log(7 * weekday_share),
-    }
-    parts = {reason: F.col(f"{reason}_surprise") for reason in surprises}
-    largest = F.greatest(*parts.values())
-    return rows.select(
-        *described,
-        *(F.greatest(part, F.lit(0.0)).alias(f"{why}_surprise") for why, part in surprises.items()),
-    ).withColumns(
-        {
-            "score": sum(parts.values()),
-            "reason": first_that_holds(**{why: part == largest for why, part in parts.items()}),
-        }
+    surprises = {why: F.greatest(part, F.lit(0.0)) for why, part in _surprises().items()}
+    judged = _with_habits(purchases.where(window.covers()), history).select(
+        *_DESCRIBED, *(part.alias(f"{why}_surprise") for why, part in surprises.items())
     )
+    parts = {why: F.col(f"{why}_surprise") for why in surprises}
+    score = F.greatest(*parts.values())
+    reason = first_that_holds(**{why: part == score for why, part in parts.items()})
+    return judged.withColumns({"score": score, "reason": reason})
 
 
 def unusual_transactions(

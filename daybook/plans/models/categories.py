@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from daybook.functions.conditions import unless
 from daybook.operators.execution import cached
+from daybook.operators.lookup import salted_join
 from daybook.plans.models.merchants import payee
 from daybook.schemas import BANK_TRANSACTIONS
 from daybook.sources.data_folder import DataFolder
@@ -28,10 +29,11 @@ _HASH_BUCKETS = 1 << 17
 _SMOOTHING = 0.02
 
 
-def _with_size(rows: DataFrame) -> DataFrame:
-    """Add ``size``: the amount's direction and order of magnitude."""
+def _with_inputs(rows: DataFrame) -> DataFrame:
+    """Add ``inputs``, all that the model sees: two texts, and the amount's sign and magnitude."""
     amount = F.col("amount").cast("double")
-    return rows.withColumn("size", F.signum(amount) * F.ceil(F.log2(F.abs(amount) + 1)))
+    size = (F.signum(amount) * F.ceil(F.log2(F.abs(amount) + 1))).cast("int")
+    return rows.withColumn("inputs", F.struct("name", "merchant_name", size.alias("size")))
 
 
 def _whole_and_words(text: Column) -> Column:
@@ -40,32 +42,40 @@ def _whole_and_words(text: Column) -> Column:
 
 def _with_terms(rows: DataFrame) -> DataFrame:
     """Add ``terms``: the payee and the merchant, whole and word by word, and the size."""
-    texts = F.array_compact(F.array(payee(F.col("name")), F.upper("merchant_name")))
+    texts = F.array_compact(F.array(payee(F.col("inputs.name")), F.upper("inputs.merchant_name")))
     words = F.flatten(F.transform(texts, _whole_and_words))
-    return rows.withColumn("terms", F.array_append(words, F.concat_ws("=", F.lit("size"), "size")))
+    size = F.concat_ws("=", F.lit("size"), "inputs.size")
+    return rows.withColumn("terms", F.array_append(words, size))
+
+
+def _distinct_inputs(rows: DataFrame, *labels: str) -> DataFrame:
+    return _with_inputs(rows).groupBy("inputs", *labels).count()
 
 
 def predict_categories(training: DataFrame, rows: DataFrame) -> DataFrame:
     """Learn the ``category`` of ``training``, and give ``rows`` a prediction and a confidence.
 
-    Both are null if there is nothing to learn from.
+    Both are null if there is nothing to learn from. Inputs repeat heavily, so the model is trained
+    on, and applied to, each different one only once.
     """
-    examples = _with_size(training).groupBy("name", "merchant_name", "size", "category").count()
     stages = [
         StringIndexer(inputCol="category", outputCol="label", stringOrderType="alphabetAsc"),
         HashingTF(inputCol="terms", outputCol="features", numFeatures=_HASH_BUCKETS, binary=True),
         NaiveBayes(weightCol="count", smoothing=_SMOOTHING),
     ]
-    with cached(examples):
+    with cached(_distinct_inputs(training, "category")) as (examples,):
         if examples.isEmpty():
             unknown = ("string(NULL) AS predicted_category", "double(NULL) AS confidence")
             return rows.selectExpr("*", *unknown)
         indexer, hasher, classifier = Pipeline(stages=stages).fit(_with_terms(examples)).stages
 
-    scored = classifier.transform(hasher.transform(_with_terms(_with_size(rows))))
-    predicted = F.get(F.lit(indexer.labels), F.col("prediction").cast("int"))
-    confidence = F.array_max(vector_to_array("probability")).alias("confidence")
-    return scored.select(*rows.columns, predicted.alias("predicted_category"), confidence)
+    scored = classifier.transform(hasher.transform(_with_terms(_distinct_inputs(rows))))
+    predictions = scored.select(
+        "inputs",
+        F.get(F.lit(indexer.labels), F.col("prediction").cast("int")).alias("predicted_category"),
+        F.array_max(vector_to_array("probability")).alias("confidence"),
+    )
+    return salted_join(_with_inputs(rows), predictions, ["inputs"], ["id"], salts=1).drop("inputs")
 
 
 def learned_transaction_category(

@@ -17,7 +17,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.functions.conditions import first_that_holds
+from daybook.functions.conditions import first_that_holds, unless
 from daybook.functions.measures import total
 from daybook.functions.text import starts_with_any_case
 from daybook.operators.band_join import Arm, Side, band_join
@@ -39,6 +39,8 @@ _LAG_CLASSES = (-5, -3, -2, -1, 0, 1, 2, 4)
 _GAP_CLASSES = (-10, -5.01, -1, -0.01, 0, 1, 5, 10)
 _PATTERN = ["lag_class", "gap_class", "categories", "payee_kind"]
 
+# This many days of one purchase each are added to a history, which steadies a short one's pace.
+_PRIOR_DAYS = 30
 # A pattern that no decoy showed is treated as if half a decoy had.
 _PRIOR_DECOYS = 0.5
 # However well the rest fit, some expenses were paid in cash or from an unknown account.
@@ -50,13 +52,11 @@ def _class_of(value: Column, upper_ends: Sequence[float]) -> Column:
 
 
 def _candidates(purchases: DataFrame, expenses: DataFrame, rules: LedgerRules) -> DataFrame:
-    """Every pair within the bands and its pattern, for real expenses (``shift`` 0) and decoys."""
-    moved = expenses.withColumn("shift", F.explode(F.lit([0, *_DECOY_SHIFTS])))
-    moved = moved.withColumn("date", F.date_add("date", F.col("shift")))
+    """Every pair within the bands, with its pattern."""
     name, agree = F.col("name"), F.col("category") == F.col("shared_category")
     is_check = name == rules.check_name
     arms = [Arm(CHECK_BAND, is_check), Arm(CARD_BAND, F.lit(True))]
-    pairs = band_join(Side(purchases), shared_side(moved, "paid_share"), ["owner_id"], arms)
+    pairs = band_join(Side(purchases), shared_side(expenses, "paid_share"), ["owner_id"], arms)
 
     lag, gap = F.datediff("date", "shared_date"), F.col("amount") - F.col("paid_share")
     payee_kind = first_that_holds(
@@ -76,55 +76,78 @@ def _candidates(purchases: DataFrame, expenses: DataFrame, rules: LedgerRules) -
     )
 
 
-def _learn_patterns(candidates: DataFrame, expenses: DataFrame) -> DataFrame:
+def _paced_expenses(purchases: DataFrame, shared: DataFrame) -> DataFrame:
+    """Each paid expense once, with its owner's ``pace`` in purchases per day."""
+    days = F.datediff(F.max("date"), F.min("date")) + 1
+    pace = (F.count("*") + _PRIOR_DAYS) / (days + _PRIOR_DAYS)
+    paces = purchases.groupBy("owner_id").agg(pace.alias("pace"))
+    paid = paid_expenses(shared).select("owner_id", "id", "date", "category", "paid_share")
+    return salted_join(paid.distinct(), paces, ["owner_id"], ["id"], "inner")
+
+
+def _count_patterns(purchases: DataFrame, expenses: DataFrame, rules: LedgerRules) -> DataFrame:
+    """How many pairs of each pattern every expense has, and how many its decoys have."""
+    moved = expenses.withColumn("shift", F.explode(F.lit([0, *_DECOY_SHIFTS])))
+    moved = moved.withColumn("date", F.date_add("date", F.col("shift")))
+    is_real = F.col("shift") == 0
+    return (
+        _candidates(purchases, moved, rules)
+        .groupBy("owner_id", "shared_id", "pace", *_PATTERN)
+        .agg(F.count_if(is_real).alias("real"), F.count_if(~is_real).alias("decoys"))
+    )
+
+
+def _learn_patterns(counts: DataFrame, expenses: DataFrame) -> DataFrame:
     """Per pattern, the ``match_share`` of expenses whose true match shows it, and its ``evidence``.
 
     Pairs are weighted by the inverse pace, so that one very busy owner cannot drown out the rest.
     """
-    weight, is_real = 1 / F.col("pace"), F.col("shift") == 0
-    count, total_weight = expenses.agg(F.count("*"), total(weight)).first()
-    real, chance = total(weight, is_real), total(weight, ~is_real) / len(_DECOY_SHIFTS)
-    match_share = F.try_divide(real - chance, F.lit(total_weight))
-    evidence = F.greatest(match_share, F.lit(0.0)) * count / (chance + _PRIOR_DECOYS)
-    return candidates.groupBy(_PATTERN).agg(
+    weight = 1 / F.col("pace")
+    expense_count, total_weight = expenses.agg(F.count("*"), total(weight)).first()
+    chance = F.sum(weight * F.col("decoys")) / len(_DECOY_SHIFTS)
+    match_share = F.try_divide(F.sum(weight * F.col("real")) - chance, F.lit(total_weight))
+    evidence = F.greatest(match_share, F.lit(0.0)) * expense_count / (chance + _PRIOR_DECOYS)
+    return counts.groupBy(_PATTERN).agg(
         match_share.alias("match_share"), evidence.alias("evidence")
     )
 
 
 def score_matches(
-    bank: DataFrame, shared: DataFrame, rules: LedgerRules = LEDGER_RULES
+    bank: DataFrame, shared: DataFrame, rules: LedgerRules, min_probability: float
 ) -> DataFrame:
-    """Every purchase near an expense that the owner paid, with their ``match_probability``."""
-    is_purchase = (F.col("amount") > 0) & ~F.col("name").eqNullSafe(rules.transfer_name)
-    purchases = bank.where(is_purchase).drop("merchant_name")
-    days = F.datediff(F.max("date"), F.min("date")) + 1
-    # A month at one purchase a day is added, which steadies the pace of a short history.
-    paces = purchases.groupBy("owner_id").agg(((F.count("*") + 30) / (days + 30)).alias("pace"))
-    paid = paid_expenses(shared).select("owner_id", "id", "date", "category", "paid_share")
-    expenses = materialize(salted_join(paid.distinct(), paces, ["owner_id"], ["id"], "inner"))
+    """The pairs of a purchase and a paid expense whose ``match_probability`` is worth reporting.
 
-    described = ["owner_id", "account", "id", "date", "shared_id", "amount_gap", "day_lag"]
-    candidates = materialize(
-        _candidates(purchases, expenses, rules)
-        .select(*described, *_PATTERN, "shift", "pace")
-        .distinct()
-    )
-    patterns = materialize(_learn_patterns(candidates, expenses))
+    Every pair in the bands is scored, in two passes: one to learn and one to apply. Each pass
+    reduces its pairs at once, so those of a very busy owner are never shuffled or written.
+    """
+    is_purchase = (F.col("amount") > 0) & unless(F.col("name") == rules.transfer_name)
+    # Copies of one row would otherwise count as rivals and halve each other's chances.
+    purchases = materialize(bank.where(is_purchase).drop("merchant_name").distinct())
+    expenses = materialize(_paced_expenses(purchases, shared))
+    counts = materialize(_count_patterns(purchases, expenses, rules))
+    patterns = materialize(_learn_patterns(counts, expenses))
     unmatched = max(1 - patterns.agg(total("match_share")).first()[0], _LEAST_UNMATCHED_SHARE)
 
-    # The classes allow only a few hundred patterns, however large the tables are.
-    real = candidates.where(F.col("shift") == 0).join(F.broadcast(patterns), _PATTERN)
-    real = real.select(*described, (F.col("evidence") / F.col("pace")).alias("odds"))
-    expense = ["owner_id", "shared_id"]
-    rivals = real.groupBy(expense).agg(F.sum("odds").alias("all_odds"))
-    probability = F.col("odds") / (F.col("all_odds") + unmatched)
-    return salted_join(real, rivals, expense, ["id"]).select(
+    def with_odds(rows: DataFrame) -> DataFrame:
+        # The classes allow only a few hundred patterns, however large the tables are.
+        known = rows.join(F.broadcast(patterns), _PATTERN)
+        return known.withColumn("odds", F.col("evidence") / F.col("pace"))
+
+    all_odds = (F.sum(F.col("odds") * F.col("real")) + unmatched).alias("all_odds")
+    rivals = with_odds(counts).groupBy("owner_id", F.col("shared_id").alias("id")).agg(all_odds)
+    pairs = with_odds(_candidates(purchases, expenses.join(rivals, ["owner_id", "id"]), rules))
+    probability = F.col("odds") / F.col("all_odds")
+    described = ["owner_id", "account", "id", "date", "shared_id", "amount_gap", "day_lag"]
+    return pairs.where(probability >= min_probability).select(
         *described, probability.alias("match_probability"), (probability > 0.5).alias("is_match")
     )
 
 
 def learned_match_scores(
-    spark: SparkSession, data_dir: str, rules: LedgerRules = LEDGER_RULES
+    spark: SparkSession,
+    data_dir: str,
+    rules: LedgerRules = LEDGER_RULES,
+    min_probability: float = 0.01,
 ) -> DataFrame:
     """Score pairs of a purchase and a shared expense by how likely they are the same money."""
-    return score_matches(*money_tables(spark, data_dir), rules)
+    return score_matches(*money_tables(spark, data_dir), rules, min_probability)

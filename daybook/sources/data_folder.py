@@ -7,8 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from daybook.operators.shaping import conform
-from daybook.schemas import Table
-from daybook.sources.filesystem import is_file, total_bytes
+from daybook.schemas import LANDED_TABLES, Table
+from daybook.sources.filesystem import exists, is_file, total_bytes
+from daybook.sources.warehouse import Warehouse
 
 _BYTES_WORTH_A_TASK = 192 * 1024
 _ROW_GROUP_BYTES = 32 * 1024 * 1024
@@ -19,7 +20,8 @@ class DataFolder:
     """A folder with one ``<table>.parquet`` per table: a file, or a folder of files.
 
     Tables are read under their declared schemas, so no time is spent on inferring one. No job
-    writes here.
+    writes here. The output folder of the loads is a data folder too, so that every report can be
+    run on the tables as they are after the latest load.
     """
 
     spark: SparkSession
@@ -27,6 +29,10 @@ class DataFolder:
 
     def read(self, table: Table) -> DataFrame:
         """All rows of ``table``."""
+        if not exists(self.spark, self._path_of(table)):
+            warehouse = Warehouse(self.spark, self.path)
+            if warehouse.holds(table):
+                return warehouse.read(table)
         return self.spark.read.schema(table.ddl).parquet(self._path_of(table))
 
     def read_spread(self, table: Table) -> DataFrame:
@@ -55,7 +61,8 @@ class DataFolder:
         tasks = min(cores, size // _BYTES_WORTH_A_TASK)
         if tasks < 2 or size >= cores * _ROW_GROUP_BYTES:
             return rows
-        return rows.repartition(tasks, *table.key)
+        # Hashing a landed row's unique id is as even as dealing in turn, and needs no sort first.
+        return rows.repartition(tasks, *(table.key if table in LANDED_TABLES else ()))
 
     def add(self, table: Table, rows: DataFrame) -> None:
         """Import ``rows`` as further files of ``table``."""

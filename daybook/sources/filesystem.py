@@ -24,6 +24,12 @@ def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str
     return sorted(status.getPath().getName() for status in matching)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or a folder at ``path``."""
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists and is a file rather than a folder."""
     system, location = _locate(spark, path)
@@ -31,9 +37,9 @@ def is_file(spark: SparkSession, path: str) -> bool:
 
 
 def total_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of everything in a folder."""
+    """The size of a file, or of everything in a folder; 0 if there is neither."""
     system, location = _locate(spark, path)
-    return system.getContentSummary(location).getLength()
+    return system.getContentSummary(location).getLength() if system.exists(location) else 0
 
 
 def create_marker(spark: SparkSession, path: str) -> None:

@@ -1,5 +1,5 @@
 """Structured Streaming jobs over files as they land.
 
 None uses a watermark: these sources deliver rows with any past date, and no row may be dropped for
-being late.
+being late. State therefore never expires, and :mod:`daybook.session` keeps it in RocksDB.
 """

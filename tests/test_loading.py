@@ -9,10 +9,12 @@ from daybook import equivalent_sql
 from daybook.plans.ingest.bank import BANK
 from daybook.plans.ingest.fitness import DAILY_SERIES
 from daybook.plans.ingest.quarantine import QUARANTINE
+from daybook.plans.ledger.reconciliation import ledger_of
 from daybook.plans.loading import incremental, revisions
 from daybook.plans.loading.backlog import bank_load_by_batch
 from daybook.plans.refresh import full_refresh, last_run_day
-from daybook.schemas import BANK_PAGES, BANK_TRANSACTIONS, EXPENSE_RECORDS
+from daybook.schemas import BANK_PAGES, BANK_TRANSACTIONS, EXPENSE_RECORDS, LEDGER
+from daybook.settings import DateRange
 from daybook.sources.data_folder import DataFolder
 from daybook.sources.warehouse import Warehouse
 from tests.support import tables as t
@@ -227,3 +229,6 @@ def test_a_refresh_can_be_stopped_at_every_commit_and_run_twice(spark, hostile_d
         )
     assert last_run_day(warehouse) == t.day("07-31")
     assert_matches_sql(warehouse.read(QUARANTINE).drop("raw"), "ingest_rejects", hostile_dir)
+
+    rebuilt = ledger_of(spark, output_dir, DateRange.trailing(t.day("07-31")))
+    assert_rows(warehouse.read(LEDGER), rows_of(rebuilt, *LEDGER.columns))

@@ -76,4 +76,3 @@ def test_running_results_are_compacted_as_the_stream_goes(spark, data_dir, outpu
     result = totals.stream_ski_totals(spark, data_dir, output_dir, FILE_BY_FILE)
     assert_rows(result.select("ski_days"), [(3,)])
     assert len(Warehouse(spark, output_dir).unused_folders(totals.SKI_TOTALS)) == 3
-    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
