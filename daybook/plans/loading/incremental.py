@@ -56,9 +56,12 @@ def _adopted_dates(feed: Feed) -> Table:
 
 
 def dates_seen(feed: Feed, warehouse: Warehouse) -> DataFrame:
-    """The keys and dates from which the marks of a feed's table are taken."""
-    adopted = warehouse.read(_adopted_dates(feed))
-    return warehouse.read(feed.loaded).select(*adopted.columns).unionByName(adopted)
+    """The keys and dates that a feed's marks are taken from. Adopted rows are not read again."""
+    rows, adopted = warehouse.read(feed.loaded), _adopted_dates(feed)
+    if not warehouse.holds(adopted):
+        return rows
+    added = rows.where(F.col("landed_id").isNotNull())
+    return added.select(*adopted.columns).unionByName(warehouse.read(adopted))
 
 
 def _starting_with(feed: Feed, stored: DataFrame) -> Write:
