@@ -82,7 +82,7 @@ def _contract(edges: pd.DataFrame, scope: list[str], seed: int) -> pd.DataFrame:
     far_ends = edges[[*scope, "neighbour"]].rename(columns={"neighbour": "node"})
     ends = pd.concat([edges[[*scope, "node"]], far_ends], ignore_index=True)
     priority = pd.util.hash_array(pd.util.hash_array(ends["node"].to_numpy()) + np.uint64(seed))
-    numbers = ends.groupby([priority, *scope]).ngroup().to_numpy()
+    numbers = ends.groupby([priority, *scope, "node"]).ngroup().to_numpy()
     nodes = ends.iloc[np.unique(numbers, return_index=True)[1]]
     roots = _lowest_reachable(len(nodes), *np.split(numbers, 2))
     return nodes.assign(neighbour=nodes["node"].to_numpy()[roots])

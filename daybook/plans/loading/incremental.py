@@ -16,7 +16,7 @@ from daybook.operators.execution import cached, side_by_side
 from daybook.operators.lookup import salted_join
 from daybook.operators.merging import narrow_to_keys, unseen_rows
 from daybook.operators.ranking import first_per_key
-from daybook.operators.shaping import without_nan
+from daybook.operators.shaping import no_rows, without_nan
 from daybook.plans.ingest.bank import BANK
 from daybook.plans.ingest.feed import Feed, Mark, valid
 from daybook.plans.ingest.fitness import ACTIVITY, DAILY_SERIES, HEART, SLEEP
@@ -64,6 +64,13 @@ def dates_seen(feed: Feed, warehouse: Warehouse) -> DataFrame:
     return added.select(*adopted.columns).unionByName(warehouse.read(adopted))
 
 
+def stored_rows(feed: Feed, inputs: DataFolder) -> DataFrame:
+    """The history that a feed's table starts with: none, for a source that has only just landed."""
+    if inputs.has(feed.landed) and not inputs.has(feed.stored):
+        return no_rows(inputs.spark, feed.stored)
+    return inputs.read(feed.stored)
+
+
 def _starting_with(feed: Feed, stored: DataFrame) -> Write:
     return overwrite(feed.loaded, stored.withColumn("landed_id", F.lit(None).cast("bigint")))
 
@@ -71,7 +78,7 @@ def _starting_with(feed: Feed, stored: DataFrame) -> Write:
 def copy_stored(feeds: Sequence[Feed], inputs: DataFolder, warehouse: Warehouse) -> None:
     """Start the tables that the warehouse lacks as exact copies of the stored ones."""
     missing = [feed for feed in feeds if not warehouse.holds(feed.loaded)]
-    copies = (_starting_with(feed, inputs.read(feed.stored)) for feed in missing)
+    copies = (_starting_with(feed, stored_rows(feed, inputs)) for feed in missing)
     warehouse.commit(*copies, label="copy")
 
 
@@ -81,7 +88,7 @@ def adopt_stored(feeds: Sequence[Feed], inputs: DataFolder, warehouse: Warehouse
     for feed in feeds:
         if warehouse.holds(feed.loaded):
             continue
-        table, stored = feed.stored, without_nan(inputs.read(feed.stored))
+        table, stored = feed.stored, without_nan(stored_rows(feed, inputs))
         writes.append(_starting_with(feed, first_per_key(stored, table.key, table.values)))
         if feed.mark:
             marks = latest_dates(stored, feed.mark.per).withColumnRenamed("mark", "date")

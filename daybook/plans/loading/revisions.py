@@ -19,7 +19,7 @@ from daybook.plans.ingest.bank import BANK
 from daybook.plans.ingest.feed import Feed, valid
 from daybook.plans.ingest.quarantine import set_aside
 from daybook.plans.ingest.shared import SHARED
-from daybook.plans.loading.incremental import adopt_stored, copy_stored
+from daybook.plans.loading.incremental import adopt_stored, copy_stored, stored_rows
 from daybook.schemas import CATEGORY_RULES
 from daybook.sources.data_folder import DataFolder
 from daybook.sources.scratch import materialize
@@ -91,7 +91,7 @@ def expense_change_merge(
     inputs, warehouse = DataFolder(spark, data_dir), Warehouse(spark, output_dir)
     merge_expense_changes(inputs, warehouse)
     key = list(SHARED.stored.key)
-    before = inputs.read(SHARED.stored).select(*key, F.lit(True).alias("was_stored")).distinct()
+    before = stored_rows(SHARED, inputs).selectExpr(*key, "true AS was_stored").distinct()
     origin = first_that_holds(
         stored=F.isnull("landed_id"), refreshed=F.col("was_stored"), new=F.lit(True)
     )

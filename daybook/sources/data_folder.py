@@ -27,12 +27,14 @@ class DataFolder:
     spark: SparkSession
     path: str
 
+    def has(self, table: Table) -> bool:
+        """Whether the folder holds ``table``."""
+        return exists(self.spark, self._path_of(table)) or self._as_warehouse().holds(table)
+
     def read(self, table: Table) -> DataFrame:
-        """All rows of ``table``."""
-        if not exists(self.spark, self._path_of(table)):
-            warehouse = Warehouse(self.spark, self.path)
-            if warehouse.holds(table):
-                return warehouse.read(table)
+        """All rows of ``table``, which must exist."""
+        if self._as_warehouse().holds(table):
+            return self._as_warehouse().read(table)
         return self.spark.read.schema(table.ddl).parquet(self._path_of(table))
 
     def read_spread(self, table: Table) -> DataFrame:
@@ -68,5 +70,8 @@ class DataFolder:
         """Import ``rows`` as further files of ``table``."""
         conform(rows, table).write.mode("append").parquet(self._path_of(table))
 
+    def _as_warehouse(self) -> Warehouse:
+        return Warehouse(self.spark, self.path)
+
     def _path_of(self, table: Table) -> str:
         return f"{self.path}/{table.name}.parquet"

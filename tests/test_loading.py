@@ -5,6 +5,9 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from dataclasses import replace
 
+import pytest
+from pyspark.errors import AnalysisException
+
 from daybook import equivalent_sql
 from daybook.plans.ingest.bank import BANK
 from daybook.plans.ingest.fitness import DAILY_SERIES
@@ -13,7 +16,7 @@ from daybook.plans.ledger.reconciliation import ledger_of
 from daybook.plans.loading import incremental, revisions
 from daybook.plans.loading.backlog import bank_load_by_batch
 from daybook.plans.refresh import full_refresh, last_run_day
-from daybook.schemas import BANK_PAGES, BANK_TRANSACTIONS, EXPENSE_RECORDS, LEDGER
+from daybook.schemas import BANK_PAGES, BANK_TRANSACTIONS, CATEGORY_RULES, EXPENSE_RECORDS, LEDGER
 from daybook.settings import DateRange
 from daybook.sources.data_folder import DataFolder
 from daybook.sources.warehouse import Warehouse
@@ -74,6 +77,17 @@ def test_a_new_account_is_loaded_from_the_first_day_up_to_the_last(spark, data_d
     assert_rows(bank_table(spark, output_dir, "id"), zip(dates[1:3]))
 
 
+def test_a_source_without_a_stored_table_is_loaded_in_full(spark, data_dir, output_dir):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        incremental.bank_incremental_load(spark, f"{data_dir}-mistyped", output_dir)
+    assert not Warehouse(spark, output_dir).holds(BANK.loaded)
+
+    t.land(data_dir, CATEGORY_RULES, [])
+    t.land(data_dir, BANK_PAGES, [t.page(1, [t.entry("a"), t.entry("a")])])
+    loaded = incremental.bank_incremental_load(spark, data_dir, output_dir)
+    assert_rows(loaded.select("id", "is_new"), [("a", True)])
+
+
 def test_a_reading_is_known_by_its_content_and_a_revision_stands_beside_it(
     spark, data_dir, output_dir
 ):
