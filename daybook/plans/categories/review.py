@@ -10,21 +10,23 @@ from daybook.functions.measures import money_total
 from daybook.operators.ranking import top_per_key
 from daybook.plans.categories.rules import bank_fields, bank_rules, match_rules, shared_rules
 from daybook.plans.ingest.shared import live_records
-from daybook.schemas import BANK_PAGES, BANK_TRANSACTIONS, CATEGORY_RULES, EXPENSE_RECORDS
+from daybook.schemas import BANK_TRANSACTIONS, CATEGORY_RULES, EXPENSE_RECORDS, bank_pages_with
 from daybook.sources.data_folder import DataFolder
 
 
-def _matched_entries(pages: DataFrame, rules: DataFrame) -> DataFrame:
-    entries = pages.select("page_id", F.posexplode("transactions").alias("entry_pos", "entry"))
-    return match_rules(entries, bank_rules(rules), bank_fields(F.col("entry")))
+def _matched_entries(inputs: DataFolder) -> DataFrame:
+    tested = bank_pages_with("transaction_id", "name", "category", "personal_finance_category")
+    each_entry = F.posexplode("transactions").alias("entry_pos", "entry")
+    entries = inputs.read_spread(tested).select("page_id", each_entry)
+    rules = bank_rules(inputs.read(CATEGORY_RULES))
+    return match_rules(entries, rules, bank_fields(F.col("entry")))
 
 
 def categorize_by_priority(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain the category of every landed bank entry: the rule that won, and how many matched."""
-    inputs = DataFolder(spark, data_dir)
     rule_count = F.aggregate("hits.rules", F.lit(0).cast("bigint"), lambda so_far, n: so_far + n)
     category_count = F.size(F.array_distinct(F.flatten("hits.categories"))).cast("bigint")
-    return _matched_entries(inputs.read_spread(BANK_PAGES), inputs.read(CATEGORY_RULES)).select(
+    return _matched_entries(DataFolder(spark, data_dir)).select(
         "page_id",
         "entry_pos",
         "winner.category",
@@ -59,7 +61,7 @@ def rule_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     rules = inputs.read(CATEGORY_RULES)
     labels = live_records(inputs.read(EXPENSE_RECORDS)).select("record_id", "category.name")
     expenses = match_rules(labels, shared_rules(rules), {"label": F.col("name")})
-    entries = _matched_entries(inputs.read_spread(BANK_PAGES), rules)
+    entries = _matched_entries(inputs)
     usage = _usage(entries, bank_rules(rules)).unionByName(_usage(expenses, shared_rules(rules)))
     status = first_that_holds(
         unused=F.col("matched") == 0, shadowed=F.col("won") == 0, active=F.lit(True)

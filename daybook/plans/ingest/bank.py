@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from daybook.functions.parsing import parse_day, parse_money
 from daybook.plans.categories.rules import bank_fields, bank_rules, categorize
-from daybook.plans.ingest.feed import WHOLE_ROW, Feed, Mark, judge, list_entries, malformed
-from daybook.schemas import BANK_PAGES, BANK_TRANSACTIONS, CATEGORY_RULES
+from daybook.plans.ingest.feed import WHOLE_ROW, Feed, Mark, judge, list_entries, malformed, valid
+from daybook.schemas import BANK_PAGES, BANK_TRANSACTIONS, CATEGORY_RULES, bank_pages_with
 from daybook.sources.data_folder import DataFolder
 
 
@@ -20,9 +20,7 @@ def screen_pages(pages: DataFrame) -> DataFrame:
     typed = list_entries(pages, F.col("transactions"), keep).withColumns(
         {
             "id": entry["transaction_id"],
-            "name": entry["name"],
             "date": parse_day(entry["date"]),
-            "merchant_name": entry["merchant_name"],
             "amount": parse_money(entry["amount"]),
         }
     )
@@ -36,15 +34,22 @@ def screen_pages(pages: DataFrame) -> DataFrame:
     )
 
 
-def _categorized(entries: DataFrame, inputs: DataFolder) -> DataFrame:
+def valid_entries(inputs: DataFolder) -> DataFrame:
+    """The place, ``id``, ``date`` and ``amount`` of each valid entry; its texts are not read."""
+    pages = inputs.read_spread(bank_pages_with("transaction_id", "date", "amount"))
+    return valid(screen_pages(pages)).drop("entry")
+
+
+def _named_and_categorized(entries: DataFrame, inputs: DataFolder) -> DataFrame:
+    named = entries.select("*", "entry.name", "entry.merchant_name")
     rules = bank_rules(inputs.read(CATEGORY_RULES))
-    return categorize(entries, rules, bank_fields(F.col("entry"))).drop("entry")
+    return categorize(named, rules, bank_fields(F.col("entry"))).drop("entry")
 
 
 BANK = Feed(
     landed=BANK_PAGES,
     stored=BANK_TRANSACTIONS,
     screen=screen_pages,
-    enrich=_categorized,
+    enrich=_named_and_categorized,
     mark=Mark(per=("owner_id", "account"), first_day=date(2022, 3, 16)),
 )

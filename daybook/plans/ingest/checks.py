@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from daybook.functions.conditions import any_of, first_that_holds
 from daybook.functions.measures import total
 from daybook.functions.parsing import parse_money
-from daybook.plans.ingest.bank import BANK
-from daybook.plans.ingest.feed import valid
+from daybook.plans.ingest.bank import valid_entries
 from daybook.plans.ingest.shared import SHARES, live_records
 from daybook.schemas import BANK_PAGES, EXPENSE_RECORDS, MONEY_TOTAL
 from daybook.sources.data_folder import DataFolder
@@ -44,7 +43,7 @@ def page_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 def date_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dates that the valid landed transactions of each account cover."""
     return (
-        valid(BANK.screened(DataFolder(spark, data_dir)))
+        valid_entries(DataFolder(spark, data_dir))
         .groupBy("owner_id", "account")
         .agg(
             F.min("date").alias("first_date"),

@@ -36,8 +36,8 @@ class Feed:
     """The way from a ``landed`` table to a ``stored`` one.
 
     ``screen`` gives one typed row per landed entry, with the landed row's id, ``owner_id``,
-    ``batch``, ``entry_pos`` and the columns of :func:`judge`. ``enrich`` adds to the valid rows
-    what needs other tables. A source that resends its whole history has no ``mark``.
+    ``batch``, ``entry_pos`` and the columns of :func:`judge`. ``enrich`` adds the remaining
+    columns to valid rows. A source that resends its whole history has no ``mark``.
     """
 
     landed: Table

@@ -114,7 +114,7 @@ def ledger_of(
     window: DateRange = ALL_DATES,
     rules: LedgerRules = LEDGER_RULES,
 ) -> DataFrame:
-    """:func:`reconcile` over the stored tables of a data folder. Nothing is written."""
+    """:func:`reconcile` over the stored tables of a data folder. No table is written."""
     return reconcile(*money_tables(spark, data_dir), window, rules)
 
 

@@ -1,4 +1,9 @@
-"""Bringing a stored ledger up to date by writing only what changed."""
+"""Bringing a stored ledger up to date by working out, and writing, only what changed.
+
+A new expense can change its owner's older bank rows, but never another owner's. So a checksum of
+each owner's input is kept beside the ledger, and only the owners whose checksum has moved are
+reconciled again.
+"""
 
 from __future__ import annotations
 
@@ -7,12 +12,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daybook.functions.records import content_id
 from daybook.operators.execution import side_by_side
 from daybook.operators.lookup import salted_join
+from daybook.operators.shaping import stack
 from daybook.plans.ingest.bank import BANK
 from daybook.plans.ingest.shared import SHARED
-from daybook.plans.ledger.reconciliation import ledger_of, reconcile
-from daybook.plans.loading.incremental import load
+from daybook.plans.ledger.reconciliation import reconcile
+from daybook.plans.loading.incremental import load, stored_rows
 from daybook.schemas import LEDGER, Table
 from daybook.settings import LEDGER_RULES, RUN_DAY, DateRange, LedgerRules
 from daybook.sources.data_folder import DataFolder
@@ -22,6 +29,7 @@ from daybook.sources.warehouse import Warehouse, append, overwrite, withdraw
 LEDGER_CHANGES = Table(
     "ledger_changes", {**LEDGER.columns, "row_change": "bigint", "run_day": "date"}
 )
+LEDGER_CHECKSUMS = Table("ledger_checksums", {"owner_id": "bigint", "checksum": "decimal(38,0)"})
 
 
 def row_changes(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -31,25 +39,57 @@ def row_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     return changes.where(F.col("row_change") != 0)
 
 
+def input_checksums(
+    bank: DataFrame, shared: DataFrame, window: DateRange, rules: LedgerRules
+) -> DataFrame:
+    """Per owner, a sum over all that decides their ledger: rows, place in the window, and rules."""
+
+    def hashed(rows: DataFrame) -> DataFrame:
+        digest = F.xxhash64(content_id(*rows.columns), window.covers(), F.lit(repr(rules)))
+        return rows.select("owner_id", digest.cast("decimal(28,0)").alias("digest"))
+
+    digests = stack([hashed(bank), hashed(shared)])
+    return digests.groupBy("owner_id").agg(F.sum("digest").alias("checksum"))
+
+
+def stale_owners(warehouse: Warehouse, checksums: DataFrame) -> DataFrame:
+    """The owners whose stored ledger was not built from input with these ``checksums``."""
+    if warehouse.latest_commit(LEDGER) == warehouse.latest_commit(LEDGER_CHECKSUMS):
+        moved = row_changes(warehouse.read(LEDGER_CHECKSUMS), checksums)
+    else:
+        # Another job has written the ledger since, so nothing is known about any of it.
+        moved = stack([warehouse.read(LEDGER), checksums])
+    return moved.select("owner_id").distinct()
+
+
 def update_ledger(
     warehouse: Warehouse, run_day: date, rules: LedgerRules = LEDGER_RULES
 ) -> DataFrame:
     """Make the ledger table agree with the loaded tables; publish and return the changes.
 
-    A new expense can change older bank rows, so the window is reconciled afresh. The changes are
-    taken against what the table holds and are committed together with their effect, so a second
-    run finds none and no change is ever applied twice.
+    The changes are taken against what the table holds and are committed together with their
+    effect, so a second run finds none and no change is ever applied twice.
     """
-    bank, shared = warehouse.read(BANK.loaded), warehouse.read(SHARED.loaded)
-    fresh = reconcile(bank, shared, DateRange.trailing(run_day), rules).select(*LEDGER.columns)
-    fresh = materialize(fresh)
-    changes = materialize(row_changes(warehouse.read(LEDGER), fresh))
+    window = DateRange.trailing(run_day)
+    bank, shared = warehouse.read(BANK.stored), warehouse.read(SHARED.stored)
+    checksums = materialize(input_checksums(bank, shared, window, rules))
+    stale = materialize(stale_owners(warehouse, checksums))
+    # When most owners are stale, picking them out costs more than redoing the others as well.
+    redo_all = stale.count() > checksums.count() / 2
+
+    def of_stale(rows: DataFrame) -> DataFrame:
+        return rows if redo_all else salted_join(rows, stale, ["owner_id"], ["id"], "left_semi")
+
+    fresh = reconcile(of_stale(bank), of_stale(shared), window, rules)
+    fresh = materialize(fresh.select(*LEDGER.columns))
+    changes = materialize(row_changes(of_stale(warehouse.read(LEDGER)), fresh))
     touched = changes.select(*LEDGER.key).distinct()
     successors = salted_join(fresh, touched, LEDGER.key, ["date"], "left_semi", salts=1)
     warehouse.commit(
         withdraw(LEDGER, touched),
         append(LEDGER, successors),
         append(LEDGER_CHANGES, changes.withColumn("run_day", F.lit(run_day))),
+        overwrite(LEDGER_CHECKSUMS, checksums),
         label="update",
     )
     return changes
@@ -63,15 +103,21 @@ def ledger_incremental_update(
     rules: LedgerRules = LEDGER_RULES,
 ) -> DataFrame:
     """Load new bank rows and expenses, update the ledger, and return what came and went."""
-    warehouse = Warehouse(spark, output_dir)
+    inputs, warehouse = DataFolder(spark, data_dir), Warehouse(spark, output_dir)
 
     def start_ledger() -> None:
-        if not warehouse.holds(LEDGER):
-            before = ledger_of(spark, data_dir, DateRange.trailing(run_day), rules)
-            warehouse.commit(overwrite(LEDGER, before), label="ledger")
+        if warehouse.holds(LEDGER):
+            return
+        bank, shared = stored_rows(BANK, inputs), stored_rows(SHARED, inputs)
+        window = DateRange.trailing(run_day)
+        warehouse.commit(
+            overwrite(LEDGER, reconcile(bank, shared, window, rules)),
+            overwrite(LEDGER_CHECKSUMS, input_checksums(bank, shared, window, rules)),
+            label="ledger",
+        )
 
     def load_money() -> None:
-        load([BANK, SHARED], DataFolder(spark, data_dir), warehouse)
+        load([BANK, SHARED], inputs, warehouse)
 
     side_by_side(spark, lambda step: step(), [start_ledger, load_money])
     return update_ledger(warehouse, run_day, rules)

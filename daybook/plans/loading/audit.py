@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from daybook.functions.measures import total
 from daybook.operators.series import days_since_previous
 from daybook.operators.shaping import stack
-from daybook.plans.ingest.bank import BANK
-from daybook.plans.ingest.feed import valid
+from daybook.plans.ingest.bank import BANK, valid_entries
 from daybook.plans.loading.incremental import from_mark_on, latest_dates, with_mark
 from daybook.schemas import (
     ACTIVITIES,
@@ -59,7 +58,7 @@ def merge_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, per account, the rows that the bank load fetches, keeps and drops as duplicates."""
     inputs = DataFolder(spark, data_dir)
     stored = inputs.read(BANK_TRANSACTIONS)
-    fetched = from_mark_on(valid(BANK.screened(inputs)), stored, BANK.mark)
+    fetched = from_mark_on(valid_entries(inputs), stored, BANK.mark)
     key, is_stored = BANK_TRANSACTIONS.key, F.col("is_stored")
     return (
         stored.select(*key, F.lit(True).alias("is_stored"))
@@ -101,7 +100,7 @@ def missed_late_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, key = DataFolder(spark, data_dir), list(BANK_TRANSACTIONS.key)
     stored = inputs.read(BANK_TRANSACTIONS)
     unstored = (
-        valid(BANK.screened(inputs))
+        valid_entries(inputs)
         .groupBy(key)
         .agg(
             F.min(F.struct(*BANK.landing_order, "date", "amount")).alias("first"),

@@ -27,17 +27,28 @@ def _long_form(rows: DataFrame, kind: Column, value: Column) -> DataFrame:
     return rows.select("owner_id", "date", kind.alias("type"), value.alias("value"))
 
 
+def resting_rates(heart: DataFrame) -> DataFrame:
+    """Heart days as vitals."""
+    return _long_form(heart, F.lit("resting_heart_rate"), measured("resting_heart_rate"))
+
+
+def sleep_hours(sleep: DataFrame) -> DataFrame:
+    """Sleep sessions as vitals."""
+    return _long_form(sleep, F.lit("sleep_hours"), minutes_to_hours(measured("minutes_asleep")))
+
+
+def body_measures(readings: DataFrame) -> DataFrame:
+    """The weight and BMI readings as vitals."""
+    feed = F.col("feed")
+    kind = F.when(feed == WEIGHT_FEED, "weight").otherwise("bmi")
+    return _long_form(readings.where(feed.isin(WEIGHT_FEED, BMI_FEED)), kind, measured("value"))
+
+
 def vital_rows(
     heart: DataFrame, sleep: DataFrame, readings: DataFrame, window: DateRange = ALL_DATES
 ) -> DataFrame:
     """One row per source row, with missing values and repeats kept. The inputs may be streams."""
-    feed = F.col("feed")
-    body_type = F.when(feed == WEIGHT_FEED, "weight").otherwise("bmi")
-    parts = [
-        _long_form(heart, F.lit("resting_heart_rate"), measured("resting_heart_rate")),
-        _long_form(sleep, F.lit("sleep_hours"), minutes_to_hours(measured("minutes_asleep"))),
-        _long_form(readings.where(feed.isin(WEIGHT_FEED, BMI_FEED)), body_type, measured("value")),
-    ]
+    parts = [resting_rates(heart), sleep_hours(sleep), body_measures(readings)]
     return stack(parts).where(window.covers())
 
 

@@ -9,8 +9,15 @@ from pyspark.sql import functions as F
 
 from daybook.functions.measures import measured
 from daybook.operators.series import smooth
-from daybook.plans.marts.vitals import VITAL_TYPES, vitals_of
-from daybook.schemas import BMI_FEED, DAILY_READINGS, FAT_FEED, WEIGHT_FEED
+from daybook.plans.marts.vitals import VITAL_TYPES, resting_rates, sleep_hours, vitals_of
+from daybook.schemas import (
+    BMI_FEED,
+    DAILY_READINGS,
+    FAT_FEED,
+    HEART_DAYS,
+    SLEEP_SESSIONS,
+    WEIGHT_FEED,
+)
 from daybook.settings import REPORT_WINDOW, DateRange
 from daybook.sources.data_folder import DataFolder
 
@@ -74,7 +81,8 @@ def vitals_rolling_baseline(spark: SparkSession, data_dir: str, days: int = 28)
 
 def sleep_heart_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each owner's sleep and resting heart rate move together, on the days that have both."""
-    sleep, rate = "sleep_hours", "resting_heart_rate"
+    inputs, sleep, rate = DataFolder(spark, data_dir), "sleep_hours", "resting_heart_rate"
+    vitals = resting_rates(inputs.read(HEART_DAYS)).union(sleep_hours(inputs.read(SLEEP_SESSIONS)))
 
     def varies(column: str) -> Column:
         return F.max(column) - F.min(column) >= _SMALLEST_SPAN
@@ -84,7 +92,7 @@ def sleep_heart_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     is_defined = (F.count("*") >= _FEWEST_PAIRED_DAYS) & varies(sleep) & varies(rate)
     correlation = F.when(is_defined, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), pearson)))
     return (
-        daily_means(vitals_of(spark, data_dir), [sleep, rate])
+        daily_means(vitals, [sleep, rate])
         .dropna()
         .groupBy("owner_id")
         .agg(

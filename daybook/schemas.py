@@ -159,24 +159,28 @@ def _landed(name: str, row_id: str, payload: Mapping[str, str]) -> Table:
     return Table(name, {**envelope, "fetched_at": "timestamp", **payload}, key=(row_id,))
 
 
-BANK_PAGES = _landed(
-    "bank_pages",
-    "page_id",
-    {
-        "account": "string",
-        "page_offset": "bigint",
-        "total_transactions": "bigint",
-        "transactions": list_of(
-            transaction_id="string",
-            name="string",
-            date="string",
-            merchant_name="string",
-            amount="string",
-            category="array<string>",
-            personal_finance_category=struct_of(primary="string", detailed="string"),
-        ),
-    },
-)
+_BANK_ENTRY = {
+    "transaction_id": "string",
+    "name": "string",
+    "date": "string",
+    "merchant_name": "string",
+    "amount": "string",
+    "category": "array<string>",
+    "personal_finance_category": struct_of(primary="string", detailed="string"),
+}
+
+
+def bank_pages_with(*fields: str) -> Table:
+    """The bank pages with only these fields in each entry.
+
+    Spark does not prune the fields of a list that is exploded, so a job that needs few says which.
+    """
+    request = {"account": "string", "page_offset": "bigint", "total_transactions": "bigint"}
+    entries = list_of(**{name: _BANK_ENTRY[name] for name in fields})
+    return _landed("bank_pages", "page_id", {**request, "transactions": entries})
+
+
+BANK_PAGES = bank_pages_with(*_BANK_ENTRY)
 
 EXPENSE_RECORDS = _landed(
     "expense_records",

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from daybook.operators.shaping import conform
-from daybook.schemas import LANDED_TABLES, Table
+from daybook.schemas import Table
 from daybook.sources.filesystem import exists, is_file, total_bytes
 from daybook.sources.warehouse import Warehouse
 
@@ -63,8 +63,8 @@ class DataFolder:
         tasks = min(cores, size // _BYTES_WORTH_A_TASK)
         if tasks < 2 or size >= cores * _ROW_GROUP_BYTES:
             return rows
-        # Hashing a landed row's unique id is as even as dealing in turn, and needs no sort first.
-        return rows.repartition(tasks, *(table.key if table in LANDED_TABLES else ()))
+        # A one-column key is a unique id. Hashing it is as even as dealing in turn, and cheaper.
+        return rows.repartition(tasks, *(table.key if len(table.key) == 1 else ()))
 
     def add(self, table: Table, rows: DataFrame) -> None:
         """Import ``rows`` as further files of ``table``."""

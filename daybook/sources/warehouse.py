@@ -101,7 +101,11 @@ class Warehouse:
 
     def holds(self, table: Table) -> bool:
         """Whether ``table`` has ever been committed, even without rows."""
-        return bool(self._live_parts(table))
+        return self.latest_commit(table) is not None
+
+    def latest_commit(self, table: Table) -> str | None:
+        """The commit that last changed ``table``, if any has."""
+        return next((part.rsplit(".", 1)[0] for part in self._live_parts(table)), None)
 
     def read(self, table: Table) -> DataFrame:
         """The table as of now; later commits do not change the result. Empty if never written."""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from daybook.operators.lookup import salted_join
 from daybook.operators.ranking import first_per_key
 from daybook.plans.categories.review import categorize_by_priority
+from daybook.plans.ingest.checks import date_coverage
 from daybook.plans.ledger.matching import inflow_netting, match_purchases
 from daybook.plans.reports.skiing import ski_season_metrics
 from daybook.plans.reports.spending import weekly_category_spend
@@ -51,6 +52,11 @@ def test_the_season_reaches_the_scan(spark):
     assert "elev_high" not in scan
 
 
+def test_an_audit_of_landed_pages_does_not_read_their_texts(spark):
+    (scan,) = scans_of(executed_plan(date_coverage(spark, sample_dir("sf0.01"))), "bank_pages")
+    assert "struct<transaction_id:string,date:string,amount:string>" in scan
+
+
 def test_netting_does_not_shuffle_the_bank_table(spark):
     with configured(spark, NO_BROADCAST):
         plan = executed_plan(inflow_netting(spark, sample_dir("sf0.01")))
