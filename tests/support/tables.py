@@ -54,10 +54,12 @@ def land(data_dir: str, table: Table, rows: Iterable[Mapping]) -> None:
     folder = Path(data_dir, f"{table.name}.parquet")
     folder.mkdir(parents=True, exist_ok=True)
     number = len(list(folder.iterdir()))
-    path = folder / f"{number:03d}.parquet"
-    pq.write_table(_arrow(table, rows), path)
+    # Spark ignores hidden files, so a running stream never sees this one half written.
+    hidden = folder / ".landing"
+    pq.write_table(_arrow(table, rows), hidden)
     landed_at = NOON.timestamp() + number * 30 * 86400
-    os.utime(path, (landed_at, landed_at))
+    os.utime(hidden, (landed_at, landed_at))
+    hidden.rename(folder / f"{number:03d}.parquet")
 
 
 def write_tables(data_dir: str, **rows: Iterable[Mapping]) -> None:

@@ -215,9 +215,8 @@ def test_match_scores_recover_planted_pairs_better_than_the_tolerances_do(spark,
     dice, bank, shared, planted = Random(4), [], [], set()
     for number in range(12_000):
         owner, kind = number % 40, dice.choice(["general", "grocery", "restaurants", None])
-        date, amount = t.day("01-01") + timedelta(dice.randrange(300)), round(
-            dice.uniform(9, 90), 2
-        )
+        date = t.day("01-01") + timedelta(dice.randrange(300))
+        amount = round(dice.uniform(9, 90), 2)
         bank.append(t.bank(str(number), date, amount, category=kind, owner_id=owner))
         if dice.random() < 0.1:
             # The expense is entered up to three days before it is charged, sometimes without a tip.

@@ -28,8 +28,8 @@ SMALL_SKEW = NO_BROADCAST | {
 
 
 def executed_plan(rows) -> str:
-    rows.collect()
     with configured(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "2000"}):
+        rows.collect()
         return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 

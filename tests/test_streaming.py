@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from daybook.plans.ingest.quarantine import QUARANTINE
@@ -17,7 +20,7 @@ from daybook.schemas import (
 from daybook.sources.warehouse import Warehouse
 from daybook.streaming import loads, runner, settlements, totals
 from tests.support import tables as t
-from tests.support.compare import assert_matches_sql, assert_rows, configured
+from tests.support.compare import assert_matches_sql, assert_rows, configured, rows_of
 from tests.support.hostile import hostile_tables
 from tests.support.stops import stopped_at
 
@@ -76,3 +79,24 @@ def test_running_results_are_compacted_as_the_stream_goes(spark, data_dir, outpu
     result = totals.stream_ski_totals(spark, data_dir, output_dir, FILE_BY_FILE)
     assert_rows(result.select("ski_days"), [(3,)])
     assert len(Warehouse(spark, output_dir).unused_folders(totals.SKI_TOTALS)) == 3
+
+
+def test_a_stream_with_an_interval_keeps_taking_in_files(spark, data_dir, output_dir):
+    def land_and_wait(ski_days):
+        t.land(data_dir, ACTIVITIES, [t.activity(ski_days, f"01-0{ski_days}", "Snowboard")])
+        deadline, warehouse = time.monotonic() + 120, Warehouse(spark, output_dir)
+        while rows_of(warehouse.read(totals.SKI_TOTALS), "ski_days") != [(ski_days,)]:
+            assert time.monotonic() < deadline
+            time.sleep(0.2)
+
+    t.land(data_dir, ACTIVITIES, [])
+    pace = runner.Pace(interval="200 milliseconds")
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(totals.stream_ski_totals, spark, data_dir, output_dir, pace)
+        try:
+            land_and_wait(1)
+            land_and_wait(2)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert_rows(running.result().select("ski_days"), [(2,)])
