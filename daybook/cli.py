@@ -13,8 +13,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 
 from daybook.jobs import JOBS
-from daybook.plans.ingest.jobs import ALL_FEEDS
 from daybook.plans.ingest.quarantine import QUARANTINE
+from daybook.plans.ingest.typed_tables import ALL_FEEDS
 from daybook.schemas import INPUT_TABLES, REPORTING_TABLES
 from daybook.session import build_session
 from daybook.settings import DateRange, LedgerRules

@@ -9,16 +9,13 @@ from pyspark.sql import DataFrame
 from daybook.plans import refresh
 from daybook.plans.categories import review
 from daybook.plans.exchange import files
-from daybook.plans.ingest import jobs as ingest_jobs
-from daybook.plans.ingest import checks
-from daybook.plans.ledger import audit as ledger_audit
-from daybook.plans.ledger import ambiguity, matching, reconciliation, update
-from daybook.plans.loading import audit as loading_audit
-from daybook.plans.loading import backlog, fetching, incremental, revisions
+from daybook.plans.ingest import checks, typed_tables
+from daybook.plans.ledger import ambiguity, effects, matching, reconciliation, update
+from daybook.plans.loading import audit, backlog, fetching, incremental, revisions
 from daybook.plans.marts import rebuild, skis, vitals
-from daybook.plans.models import categories as models_categories
 from daybook.plans.models import (
     anomalies,
+    category_prediction,
     forecast,
     match_scores,
     merchants,
@@ -33,13 +30,13 @@ from daybook.streaming import loads, settlements, totals
 JOBS: dict[str, Callable[..., DataFrame]] = {
     job.__name__: job
     for job in (
-        ingest_jobs.bank_ingest,
-        ingest_jobs.shared_expense_ingest,
-        ingest_jobs.activity_ingest,
-        ingest_jobs.daily_series_ingest,
-        ingest_jobs.heart_zone_ingest,
-        ingest_jobs.sleep_ingest,
-        ingest_jobs.ingest_rejects,
+        typed_tables.bank_ingest,
+        typed_tables.shared_expense_ingest,
+        typed_tables.activity_ingest,
+        typed_tables.daily_series_ingest,
+        typed_tables.heart_zone_ingest,
+        typed_tables.sleep_ingest,
+        typed_tables.ingest_rejects,
         checks.page_completeness,
         checks.date_coverage,
         checks.expense_share_check,
@@ -57,11 +54,11 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         revisions.bank_upsert_latest,
         revisions.expense_change_merge,
         revisions.recategorize_stored,
-        loading_audit.high_water_marks,
-        loading_audit.merge_audit,
-        loading_audit.conflicting_transactions,
-        loading_audit.missed_late_transactions,
-        loading_audit.wearable_gaps,
+        audit.high_water_marks,
+        audit.merge_audit,
+        audit.conflicting_transactions,
+        audit.missed_late_transactions,
+        audit.wearable_gaps,
         fetching.next_fetch_plan,
         refresh.full_refresh,
         matching.settlement_match,
@@ -71,8 +68,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         matching.unmatched_paid_expenses,
         reconciliation.reconciled_ledger,
         reconciliation.shares_paid_by_others,
-        ledger_audit.stage_audit,
-        ledger_audit.ledger_share_comparison,
+        effects.stage_audit,
+        effects.ledger_share_comparison,
         update.ledger_incremental_update,
         ambiguity.match_clusters,
         ambiguity.one_to_one_matching,
@@ -84,7 +81,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         skis.ski_mart,
         vitals.vitals_mart,
         anomalies.unusual_transactions,
-        models_categories.learned_transaction_category,
+        category_prediction.learned_transaction_category,
         forecast.weekly_spend_forecast,
         match_scores.learned_match_scores,
         merchants.merchant_name_groups,

@@ -1,7 +1,7 @@
 """Connected components of a graph of any size and shape.
 
 The edges are taken in chunks of bounded size, wherever they happen to lie, and each chunk is
-contracted to one root per piece that it can see. A node that two chunks gave different roots links
+collapsed to one root per piece that it can see. A node that two chunks gave different roots links
 those roots, and these links are the next, smaller graph. Roots are picked by a hash that changes
 every pass, so even a long chain shrinks by a constant factor each time. Neither a component nor a
 node's neighbours ever have to fit in one task.
@@ -40,8 +40,8 @@ def connected_components(
     """
     levels, edges = [], edges.select(*scope, "node", "neighbour")
     for seed in count():
-        contract = partial(_contract_chunks, scope=list(scope), seed=seed, limit=chunk_edges)
-        roots = materialize(edges.mapInPandas(contract, edges.schema))
+        collapse = partial(_collapse_chunks, scope=list(scope), seed=seed, limit=chunk_edges)
+        roots = materialize(edges.mapInPandas(collapse, edges.schema))
         chosen = roots.groupBy(*scope, "node").agg(F.min("neighbour").alias("component"))
         levels.append(chosen)
         edges = materialize(
@@ -62,7 +62,7 @@ def connected_components(
     return labels
 
 
-def _contract_chunks(
+def _collapse_chunks(
     batches: Iterator[pd.DataFrame], scope: list[str], seed: int, limit: int
 ) -> Iterator[pd.DataFrame]:
     held, size = [], 0
@@ -71,13 +71,13 @@ def _contract_chunks(
             held.append(batch.iloc[start : start + limit])
             size += len(held[-1])
             if size >= limit:
-                yield _contract(pd.concat(held), scope, seed)
+                yield _collapse(pd.concat(held), scope, seed)
                 held, size = [], 0
     if held:
-        yield _contract(pd.concat(held), scope, seed)
+        yield _collapse(pd.concat(held), scope, seed)
 
 
-def _contract(edges: pd.DataFrame, scope: list[str], seed: int) -> pd.DataFrame:
+def _collapse(edges: pd.DataFrame, scope: list[str], seed: int) -> pd.DataFrame:
     """Replace ``edges`` by one edge from each of their nodes to its root."""
     far_ends = edges[[*scope, "neighbour"]].rename(columns={"neighbour": "node"})
     ends = pd.concat([edges[[*scope, "node"]], far_ends], ignore_index=True)

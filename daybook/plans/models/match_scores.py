@@ -129,7 +129,7 @@ def score_matches(
     unmatched = max(1 - patterns.agg(total("match_share")).first()[0], _LEAST_UNMATCHED_SHARE)
 
     def with_odds(rows: DataFrame) -> DataFrame:
-        # The classes allow only a few hundred patterns, however large the tables are.
+        # The classes allow at most 729 patterns, however large the tables are.
         known = rows.join(F.broadcast(patterns), _PATTERN)
         return known.withColumn("odds", F.col("evidence") / F.col("pace"))
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.operators.shaping import stack
-from daybook.plans.ingest.jobs import ALL_FEEDS
+from daybook.plans.ingest.typed_tables import ALL_FEEDS
 from daybook.plans.loading.incremental import load
 from daybook.plans.marts.rebuild import rebuild_marts
 from daybook.schemas import (

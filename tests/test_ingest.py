@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from daybook import equivalent_sql
 from daybook.plans.categories.rules import bank_fields, match_rules
-from daybook.plans.ingest import jobs
+from daybook.plans.ingest import typed_tables
 from daybook.plans.ingest.quarantine import QUARANTINE
 from daybook.schemas import BANK_PAGES, CATEGORY_RULES
 from daybook.sources.warehouse import Warehouse
@@ -61,7 +61,7 @@ def test_invalid_bank_entries_are_quarantined_once_with_their_content(spark, dat
     ]
     t.write_tables(data_dir, bank_pages=[t.page(1, entries), t.page(2, None), t.page(3, [])])
     for _ in range(2):
-        typed = jobs.bank_ingest(spark, data_dir, output_dir)
+        typed = typed_tables.bank_ingest(spark, data_dir, output_dir)
 
     assert_rows(typed.select("entry_pos", "id"), [(4, "e")])
     assert all("/account=aspiration/" in file for file in typed.inputFiles())
@@ -93,7 +93,7 @@ def test_an_expense_gets_the_viewers_shares_and_its_runs_first_group(spark, data
     )
     columns = ("id", "date", "category", "user_names", "net_balance", "group_id", "group_name")
     assert_rows(
-        jobs.shared_expense_ingest(spark, data_dir).select(*columns),
+        typed_tables.shared_expense_ingest(spark, data_dir).select(*columns),
         [
             (11, t.day("07-01"), "grocery", ["Ada", "Bo"], t.money(6), 5, "Hut"),
             (13, t.day("07-01"), None, ["Ada", "Bo"], None, None, None),
@@ -113,7 +113,7 @@ def test_the_last_listing_of_a_heart_zone_counts_and_bad_entries_keep_their_text
     ]
     t.write_tables(data_dir, fitness_responses=responses)
 
-    typed = jobs.heart_zone_ingest(spark, data_dir, output_dir)
+    typed = typed_tables.heart_zone_ingest(spark, data_dir, output_dir)
     assert_rows(typed.select("entry_pos", "fat_burn", "cardio", "peak"), [(1, 30.0, 7.0, None)])
     quarantine = Warehouse(spark, output_dir).read(QUARANTINE).select("reason", "raw")
     assert_rows(
@@ -124,9 +124,9 @@ def test_the_last_listing_of_a_heart_zone_counts_and_bad_entries_keep_their_text
 @pytest.mark.parametrize(
     ("job", "statement"),
     [
-        (jobs.daily_series_ingest, "daily_series_entries"),
-        (jobs.heart_zone_ingest, "heart_entries"),
-        (jobs.sleep_ingest, "sleep_entries"),
+        (typed_tables.daily_series_ingest, "daily_series_entries"),
+        (typed_tables.heart_zone_ingest, "heart_entries"),
+        (typed_tables.sleep_ingest, "sleep_entries"),
     ],
 )
 def test_wearable_rows_match_their_sql_and_share_an_id_only_with_equal_rows(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from daybook import equivalent_sql
 from daybook.plans.ledger.reconciliation import ledger_of
 from daybook.plans.models.anomalies import unusual_transactions
-from daybook.plans.models.categories import learned_transaction_category
+from daybook.plans.models.category_prediction import learned_transaction_category
 from daybook.plans.models.forecast import FIRST_WEEK, forecast_spending, weekly_spend_forecast
 from daybook.plans.models.match_scores import learned_match_scores
 from daybook.plans.models.merchants import merchant_name_groups, suggested_name_rules
