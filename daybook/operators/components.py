@@ -9,6 +9,7 @@ node's neighbours ever have to fit in one task.
 
 from __future__ import annotations
 
+import math
 import sys
 from collections.abc import Iterator, Sequence
 from functools import partial
@@ -50,8 +51,11 @@ def connected_components(
             .select(*scope, F.col("component").alias("node"), "neighbour")
             .distinct()
         )
-        if edges.isEmpty():
+        remaining = edges.count()
+        if not remaining:
             break
+        # Full chunks collapse more than many nearly empty ones, and so save passes.
+        edges = edges.coalesce(math.ceil(remaining / chunk_edges))
 
     labels = levels.pop()
     for finer in reversed(levels):
@@ -84,11 +88,11 @@ def _collapse(edges: pd.DataFrame, scope: list[str], seed: int) -> pd.DataFrame:
     priority = pd.util.hash_array(pd.util.hash_array(ends["node"].to_numpy()) + np.uint64(seed))
     numbers = ends.groupby([priority, *scope, "node"]).ngroup().to_numpy()
     nodes = ends.iloc[np.unique(numbers, return_index=True)[1]]
-    roots = _lowest_reachable(len(nodes), *np.split(numbers, 2))
+    roots = lowest_reachable(len(nodes), *np.split(numbers, 2))
     return nodes.assign(neighbour=nodes["node"].to_numpy()[roots])
 
 
-def _lowest_reachable(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def lowest_reachable(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """For each of ``size`` numbered nodes, the lowest number that the edges connect it to."""
     root = np.arange(size)
     while len(left):

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daybook.operators.shaping import unused_name
+
 BROADCAST_BYTES = 32 * 1024 * 1024
 SALTS = 8
 
@@ -16,10 +18,15 @@ _FIELD_BYTES = 8
 
 
 def fits_broadcast(rows: DataFrame, limit: int = BROADCAST_BYTES) -> bool:
-    """Measure a table of flat columns and say whether it is small enough to broadcast."""
+    """Measure a table and say whether it is small enough to broadcast.
+
+    A nested value is taken to be as long as its JSON.
+    """
     fixed = _ROW_BYTES + _FIELD_BYTES * len(rows.columns)
-    texts = (f"sum(octet_length({name}))" for name, kind in rows.dtypes if kind == "string")
-    sizes = rows.selectExpr(f"count(*) * {fixed}", *texts).first()
+    texts = [name for name, kind in rows.dtypes if kind in ("string", "binary")]
+    texts += [f"to_json({name})" for name, kind in rows.dtypes if kind.endswith(">")]
+    lengths = (f"sum(octet_length({text}))" for text in texts)
+    sizes = rows.selectExpr(f"count(*) * {fixed}", *lengths).first()
     return sum(size or 0 for size in sizes) <= limit
 
 
@@ -29,7 +36,7 @@ def join_where(
     """Join on the columns ``key``, which appear once in the result, and on a further condition."""
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how!r}: the result takes its key from the left")
-    theirs = {name: f"_right_{name}" for name in key}
+    theirs = {name: unused_name(left, f"_right_{name}") for name in key}
     same_key = F.expr(" AND ".join(f"{ours} = {other}" for ours, other in theirs.items()))
     condition = same_key if where is None else same_key & where
     return left.join(right.withColumnsRenamed(theirs), condition, how).drop(*theirs.values())
@@ -52,6 +59,21 @@ def salted_join(
     execution split a partition that is still too large, as finely as it needs to. A lookup that
     is itself large should take one salt, which repeats nothing and relies on that splitting alone.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(salts)))
-    repeated = lookup.selectExpr("*", f"explode(sequence(0, {salts - 1})) AS _salt")
-    return join_where(salted, repeated, [*key, "_salt"], where, how).drop("_salt")
+    salt = unused_name(rows, "_salt")
+    salted = rows.withColumn(salt, F.pmod(F.hash(*spread_by), F.lit(salts)))
+    repeated = lookup.selectExpr("*", f"explode(sequence(0, {salts - 1})) AS {salt}")
+    return join_where(salted, repeated, [*key, salt], where, how).drop(salt)
+
+
+def look_up(
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "left",
+    limit: int = BROADCAST_BYTES,
+) -> DataFrame:
+    """Join without moving ``rows`` if ``lookup`` is measured to be small, and else with salt."""
+    if fits_broadcast(lookup, limit):
+        return join_where(rows, F.broadcast(lookup), key, None, how)
+    return salted_join(rows, lookup, key, spread_by, how)

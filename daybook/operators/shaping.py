@@ -66,3 +66,11 @@ def without_nan(rows: DataFrame) -> DataFrame:
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all ``parts``, matched by column name. A column that a part lacks is null."""
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), parts)
+
+
+def unused_name(rows: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``rows`` has it."""
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name += "_"
+    return name

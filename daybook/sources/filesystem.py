@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from uuid import uuid4
+
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
@@ -48,10 +52,31 @@ def create_marker(spark: SparkSession, path: str) -> None:
     system.create(location, False).close()
 
 
-def create_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a new folder that goes away when the application ends. It must not exist yet."""
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file a name that is not taken yet."""
+    system, location = _locate(spark, path)
+    if not system.rename(location, _hadoop(spark, "Path")(new_path)):
+        raise OSError(f"could not rename {path} to {new_path}")
+
+
+def create_temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Create a new folder inside ``parent`` that goes away when the application ends."""
+    path = f"{parent}/daybook-{uuid4().hex}"
     system, location = _locate(spark, path)
     if system.exists(location):
         raise FileExistsError(path)
     system.mkdirs(location)
     system.deleteOnExit(location)
+    return path
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new folder inside ``parent`` that goes away at the end of a block."""
+    path = create_temporary_folder(spark, parent)
+    try:
+        yield path
+    finally:
+        system, location = _locate(spark, path)
+        system.delete(location, True)
+        system.cancelDeleteOnExit(location)

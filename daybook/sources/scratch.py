@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daybook.sources.filesystem import create_temporary_folder
+from daybook.sources.filesystem import create_temporary_folder, temporary_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+Keep = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints. Only a local session may lack one."""
@@ -26,9 +30,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder inside the shared one. It lasts as long as the application."""
-    folder = f"{shared_folder(spark)}/daybook-{uuid4().hex}"
-    create_temporary_folder(spark, folder)
-    return folder
+    return create_temporary_folder(spark, shared_folder(spark))
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -37,7 +39,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage, as a checkpoint does. Being Parquet, the result can also be read column
     by column, and the planner sees its true size.
     """
-    spark = rows.sparkSession
-    folder = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _write_and_read(rows, scratch_folder(rows.sparkSession))
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[Keep]:
+    """A function like :func:`materialize` whose files last only for the length of a block."""
+    with temporary_folder(spark, shared_folder(spark)) as folder:
+        yield lambda rows: _write_and_read(rows, folder)
+
+
+def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
+    path = f"{folder}/rows-{uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
