@@ -1,13 +1,14 @@
-"""Flagging purchases that do not fit their owner's habits.
+"""Flagging ledger rows that do not fit their owner's habits.
 
-Habits are learned from the ledger before the window. A purchase then gets three surprises, each on
-the scale of minus the logarithm of a likelihood, and its score is the largest of them:
+Habits are learned from the ledger before the window, for money out and money in separately. A row
+then gets three surprises, each on the scale of minus the logarithm of a likelihood, and its score
+is the largest of them:
 
-- amount: far from what the owner usually pays in that category;
-- merchant: a new payee, if the owner seldom tries one or seldom buys in that category;
-- timing: on a day with far more purchases than the owner makes on that weekday.
+- amount: far from what the owner usually pays or receives in that category;
+- merchant: a new payee, if the owner seldom has one or seldom has a row in that category;
+- timing: on a day with far more rows than the owner has on that weekday.
 
-An owner with too little history has no habits, and nothing of theirs is surprising.
+Every habit starts out as that of all owners, and becomes the owner's own as their history grows.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.functions.conditions import first_that_holds
-from daybook.operators.lookup import salted_join
+from daybook.operators.lookup import look_up, salted_join
 from daybook.plans.ledger.reconciliation import ledger_of
 from daybook.plans.models.merchants import payee
 from daybook.settings import LEDGER_RULES, REPORT_WINDOW, DateRange, LedgerRules
@@ -25,77 +26,106 @@ from daybook.sources.scratch import materialize
 # An amount reaches this score at about three and a half standard deviations.
 UNUSUAL_SCORE = 6.0
 
-_FEWEST_PURCHASES = 10
 # Even a fixed bill is allowed to move by about a tenth.
 _LEAST_LOG_VARIANCE = 0.01
-# A category with this share of an owner's purchases is an ordinary one for them.
+# A category with this share of an owner's rows is an ordinary one for them.
 _ORDINARY_SHARE = 0.25
 # What was never seen is counted as having been seen this often.
 _PRIOR_COUNT = 0.05
 
 _DESCRIBED = ["owner_id", "id", "date", "name", "category", "account", "amount"]
+_HOLDER = ["owner_id", "is_inflow"]
+_KIND = ["is_inflow", "kind"]
 
 
 def _spread() -> Column:
-    """The mean and variance of the logarithm of amounts, or null for too few of them."""
-    size, count = F.log("amount"), F.count("*")
-    # The factor widens the spread of a short history, as a t distribution would.
-    variance = (F.var_samp(size) + _LEAST_LOG_VARIANCE) * (1 + 4 / count)
-    spread = F.struct(F.avg(size).alias("mean"), variance.alias("variance"))
-    return F.when(count >= _FEWEST_PURCHASES, spread)
-
-
-def _owner_habits(history: DataFrame, visits: DataFrame) -> DataFrame:
-    weeks = F.datediff(F.max("date"), F.min("date")) / 7 + 1
-    on_weekday = (F.count_if(F.weekday("date") == day) + _PRIOR_COUNT for day in range(7))
-    habits = history.groupBy("owner_id").agg(
-        F.count("*").alias("purchases"),
-        _spread().alias("owner_spread"),
-        F.array(*(count / weeks for count in on_weekday)).alias("daily_rates"),
+    """How many amounts there are, and the mean and variance of their logarithms."""
+    moments = {"n": F.count("size"), "mean": F.avg("size"), "variance": F.var_pop("size")}
+    return F.struct(*(value.alias(name) for name, value in moments.items()))
+
+
+def _leaning_on(prior: Column, own: Column) -> Column:
+    """The mean and variance of ``own``, with ``prior`` counted as one more amount."""
+    weight = F.coalesce(own["n"], F.lit(0))
+
+    def blend(moment: str) -> Column:
+        return (F.zeroifnull(weight * own[moment]) + prior[moment]) / (weight + 1)
+
+    return F.struct(blend("mean").alias("mean"), blend("variance").alias("variance"))
+
+
+def _with_common_habits(rows: DataFrame, history: DataFrame, owners: DataFrame) -> DataFrame:
+    overall = history.agg(_spread()).first()[0]
+    anyone = F.struct(*(F.lit(overall[m]).cast("double").alias(m) for m in ("mean", "variance")))
+    kinds = history.groupBy(_KIND).agg(
+        F.count("*").alias("common_of_kind"), _spread().alias("common_spread")
     )
-    # The chance that the next payee is new is about the share of payees that were seen only once.
-    novelty = (F.count_if(F.col("visits") == 1) + 1) / (F.sum("visits") + 2)
-    curiosity = visits.groupBy("owner_id").agg(novelty.alias("novelty"))
-    return habits.where(F.col("purchases") >= _FEWEST_PURCHASES).join(curiosity, "owner_id", "left")
+    on_weekday = (F.sum(F.col("on_weekday")[day]) + _PRIOR_COUNT for day in range(7))
+    sides = owners.groupBy("is_inflow").agg(
+        F.sum("own_rows").alias("common_rows"),
+        F.array(*(count / F.sum("weeks") for count in on_weekday)).alias("common_rates"),
+    )
+    rows = look_up(look_up(rows, kinds, _KIND, ["id"]), sides, ["is_inflow"], ["id"])
+    return rows.withColumn("common_spread", _leaning_on(anyone, F.col("common_spread")))
 
 
 def _with_habits(recent: DataFrame, history: DataFrame) -> DataFrame:
-    named = history.dropna(subset="payee")
-    visits = named.groupBy("owner_id", "payee").agg(F.count("*").alias("visits"))
-    kinds = history.groupBy("owner_id", "kind").agg(
-        F.count("*").alias("of_kind"), _spread().alias("kind_spread")
+    visits = history.dropna(subset="payee").groupBy(*_HOLDER, "payee")
+    visits = visits.agg(F.count("*").alias("visits"))
+    # The chance that the next payee is new is about the share of payees that were seen only once.
+    novelty = (F.count_if(F.col("visits") == 1) + 1) / (F.sum("visits") + 2)
+    owners = history.groupBy(_HOLDER).agg(
+        F.count("*").alias("own_rows"),
+        (F.datediff(F.max("date"), F.min("date")) / 7 + 1).alias("weeks"),
+        F.array(*(F.count_if(F.weekday("date") == day) for day in range(7))).alias("on_weekday"),
     )
-    days = recent.groupBy("owner_id", "date").agg(F.count_distinct("id").alias("that_day"))
-    rows = salted_join(recent, _owner_habits(history, visits), ["owner_id"], ["id"])
+    curiosity = visits.groupBy(_HOLDER).agg(novelty.alias("novelty"))
+    kinds = history.groupBy(*_HOLDER, "kind").agg(
+        F.count("*").alias("of_kind"), _spread().alias("own_spread")
+    )
+    days = recent.groupBy(*_HOLDER, "date").agg(F.count_distinct("id").alias("that_day"))
+    rows = salted_join(recent, owners.join(curiosity, _HOLDER, "left"), _HOLDER, ["id"])
     for lookup, key in ((kinds, "kind"), (visits, "payee"), (days, "date")):
-        rows = salted_join(rows, lookup, ["owner_id", key], ["id"], salts=1)
-    return rows
+        rows = salted_join(rows, lookup, [*_HOLDER, key], ["id"], salts=1)
+    return _with_common_habits(rows, history, owners)
 
 
 def _surprises() -> dict[str, Column]:
-    spread = F.coalesce("kind_spread", "owner_spread")
-    kind_share = (F.coalesce("of_kind", F.lit(0)) + _PRIOR_COUNT) / F.col("purchases")
-    new_payee = F.col("novelty") * F.least(kind_share / _ORDINARY_SHARE, F.lit(1.0))
-    seen, usual = F.col("that_day"), F.get("daily_rates", F.weekday("date"))
+    spread = _leaning_on(F.col("common_spread"), F.col("own_spread"))
+    # The factor widens the spread of a short history, as a t distribution would.
+    widening = 1 + 4 / (F.zeroifnull("own_spread.n") + 4)
+    variance = (spread["variance"] + _LEAST_LOG_VARIANCE) * widening
+    common_share = (F.zeroifnull("common_of_kind") + _PRIOR_COUNT) / F.col("common_rows")
+    kind_share = (F.zeroifnull("of_kind") + common_share) / (F.zeroifnull("own_rows") + 1)
+    new_payee = F.coalesce("novelty", F.lit(1.0)) * F.least(kind_share / _ORDINARY_SHARE, F.lit(1.0))
+    own, common = (F.get(counts, F.weekday("date")) for counts in ("on_weekday", "common_rates"))
+    seen, usual = F.col("that_day"), (F.zeroifnull(own) + common) / (F.zeroifnull("weeks") + 1)
     return {
-        "amount": F.pow(F.log("amount") - spread["mean"], 2) / (2 * spread["variance"]),
+        "amount": F.pow(F.col("size") - spread["mean"], 2) / (2 * variance),
         "merchant": F.when(F.col("payee").isNotNull() & F.isnull("visits"), -F.log(new_payee)),
         # The likelihood ratio of a Poisson count, for days at least twice as busy as usual.
         "timing": F.when(seen > 2 * usual, seen * F.log(seen / usual) - (seen - usual)),
     }
 
 
-def score_purchases(ledger: DataFrame, window: DateRange) -> DataFrame:
-    """Every purchase in ``window`` with its surprises, their ``score`` and the main ``reason``."""
+def score_rows(ledger: DataFrame, window: DateRange) -> DataFrame:
+    """Every row in ``window`` with its surprises, their ``score`` and the main ``reason``.
+
+    An amount of zero counts as money out, and its size is never surprising.
+    """
     if window.start is None:
         raise ValueError("the window needs a start, since habits are learned from what came before")
-    kind, named = F.coalesce("category", F.lit("")), payee(F.col("name"))
-    spent = ledger.where(F.col("amount") > 0)
-    purchases = materialize(spent.select(*_DESCRIBED, kind.alias("kind"), named.alias("payee")))
-    history = purchases.where(F.col("date") < window.start)
+    traits = {
+        "is_inflow": F.zeroifnull("amount") < 0,
+        "size": F.log(F.abs("amount")),
+        "kind": F.coalesce("category", F.lit("")),
+        "payee": payee(F.col("name")),
+    }
+    rows = materialize(ledger.select(_DESCRIBED).withColumns(traits))
+    history = rows.where(F.col("date") < window.start)
 
     surprises = {why: F.greatest(part, F.lit(0.0)) for why, part in _surprises().items()}
-    judged = _with_habits(purchases.where(window.covers()), history).select(
+    judged = _with_habits(rows.where(window.covers()), history).select(
         *_DESCRIBED, *(part.alias(f"{why}_surprise") for why, part in surprises.items())
     )
     parts = {why: F.col(f"{why}_surprise") for why in surprises}
@@ -111,6 +141,6 @@ def unusual_transactions(
     rules: LedgerRules = LEDGER_RULES,
     min_score: float = UNUSUAL_SCORE,
 ) -> DataFrame:
-    """The window's purchases that are unusual for their owner in amount, merchant or timing."""
+    """The window's ledger rows that are unusual for their owner in amount, merchant or timing."""
     ledger = ledger_of(spark, data_dir, DateRange(end=window.end), rules)
-    return score_purchases(ledger, window).where(F.col("score") >= min_score)
+    return score_rows(ledger, window).where(F.col("score") >= min_score)

@@ -1,8 +1,8 @@
 """Forecasting each owner's weekly variable spending.
 
 Weekly spending is a steady level plus rare large purchases, so the forecast is the median of an
-owner's recent weeks. How many weeks is learned across all owners, by trying each choice on the last
-weeks before the forecast starts.
+owner's past weeks. How many of them, from four to all, is learned across all owners, by trying each
+choice on the last weeks before the forecast starts.
 """
 
 from __future__ import annotations
@@ -21,18 +21,17 @@ from daybook.sources.scratch import materialize
 FIRST_WEEK = date(2023, 6, 5)
 HORIZON_WEEKS = 4
 
-_LOOKBACKS = (26, 13, 8, 4)
+# Numbers of weeks; None stands for the whole history.
+_LOOKBACKS = (None, 52, 26, 13, 8, 4)
 
 
-def _histories(ledger: DataFrame, first_week: date, horizon: int) -> DataFrame:
-    """One row per owner: the week they ``began`` and what they ``spent`` in the weeks that matter.
+def _histories(ledger: DataFrame, first_week: date) -> DataFrame:
+    """One row per owner: the week they ``began`` and what they ``spent`` in each week.
 
-    Weeks are counted from ``first_week``. The map holds at most the longest lookback and two
-    horizons, however long the history is.
+    Weeks are counted from ``first_week``. The calendar bounds the map, however busy the owner is.
     """
     week = F.col("week_no")
-    matters = week.between(-max(_LOOKBACKS) - horizon, horizon - 1)
-    spent = F.map_from_entries(F.collect_list(F.when(matters, F.struct(week, "amount"))))
+    spent = F.map_from_entries(F.collect_list(F.struct(week, "amount")))
     return (
         ledger.withColumn("week_no", (F.datediff("week", F.lit(first_week)) / 7).cast("int"))
         .groupBy("owner_id", "week_no")
@@ -47,15 +46,16 @@ def _spent_in(week: Column) -> Column:
     return F.coalesce(F.try_element_at("spent", week), F.lit(0)).cast(MONEY_TOTAL)
 
 
-def _level(before: int, lookback: int) -> Column:
+def _level(before: int, lookback: int | None) -> Column:
     """The median of the ``lookback`` weeks before week ``before``, since the owner began."""
-    weeks = F.sequence(F.greatest("began", F.lit(before - lookback)), F.lit(before - 1))
+    first = F.greatest("began", F.lit(before - lookback)) if lookback else F.col("began")
+    weeks = F.sequence(first, F.lit(before - 1))
     amounts = F.sort_array(F.transform(weeks, lambda week: _spent_in(week).cast("double")))
     count = F.size(weeks)
     return (amounts[F.shiftright(count - 1, 1)] + amounts[F.shiftright(count, 1)]) / 2
 
 
-def _best_lookback(histories: DataFrame, horizon: int) -> int:
+def _best_lookback(histories: DataFrame, horizon: int) -> int | None:
     """The lookback that errs least. Errors are logarithms, so that no big spender decides alone."""
     levels = {f"level_{weeks}": _level(-horizon, weeks) for weeks in _LOOKBACKS}
     trials = (
@@ -77,7 +77,7 @@ def forecast_spending(
     """
     if first_week.weekday() != 0:
         raise ValueError(f"weeks start on Monday, and {first_week} is not one")
-    histories = materialize(_histories(ledger, first_week, horizon))
+    histories = materialize(_histories(ledger, first_week))
     return (
         histories.withColumn("forecast", _level(0, _best_lookback(histories, horizon)))
         .withColumn("week_no", F.explode(F.sequence(F.lit(0), F.lit(horizon - 1))))

@@ -12,6 +12,7 @@ An expense was paid at most once, so its candidates share one probability among
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,12 +28,27 @@ from daybook.schemas import MONEY
 from daybook.settings import LEDGER_RULES, Band, LedgerRules
 from daybook.sources.scratch import materialize
 
-# Where matches are looked for. Both bands reach well past the ledger's hand-set ones.
-CARD_BAND = Band(Decimal(20), -4, 4)
-CHECK_BAND = Band(Decimal(20), -20, 20)
 
-# Whole weeks, so that a decoy keeps its weekday, and further than the bands reach.
-_DECOY_SHIFTS = (-42, 42)
+@dataclass(frozen=True)
+class Search:
+    """Where matches of card payments and of paper checks are looked for.
+
+    Both bands reach well past the ledger's hand-set ones, and are widened to hold those if not.
+    """
+
+    card: Band = Band(Decimal(20), -4, 4)
+    check: Band = Band(Decimal(20), -20, 20)
+
+    def covering(self, rules: LedgerRules) -> Search:
+        """These bands, wide enough for every pair that the ledger matches."""
+        card = Band.around([self.card, rules.same_category, rules.marketplace])
+        return Search(card, Band.around([self.check, rules.check, card]))
+
+    def decoy_shifts(self) -> tuple[int, int]:
+        """Whole weeks, so that a decoy keeps its weekday, and further than the bands are long."""
+        days = 7 * ((self.check.max_lag - self.check.min_lag) // 7 + 1)
+        return -days, days
+
 
 # The upper ends of the classes into which lags in days and amount gaps are put.
 _LAG_CLASSES = (-5, -3, -2, -1, 0, 1, 2, 4)
@@ -51,11 +67,13 @@ def _class_of(value: Column, upper_ends: Sequence[float]) -> Column:
     return sum((value > end).cast("int") for end in upper_ends)
 
 
-def _candidates(purchases: DataFrame, expenses: DataFrame, rules: LedgerRules) -> DataFrame:
+def _candidates(
+    purchases: DataFrame, expenses: DataFrame, rules: LedgerRules, search: Search
+) -> DataFrame:
     """Every pair within the bands, with its pattern."""
     name, agree = F.col("name"), F.col("category") == F.col("shared_category")
     is_check = name == rules.check_name
-    arms = [Arm(CHECK_BAND, is_check), Arm(CARD_BAND, F.lit(True))]
+    arms = [Arm(search.check, is_check), Arm(search.card, F.lit(True))]
     pairs = band_join(Side(purchases), shared_side(expenses, "paid_share"), ["owner_id"], arms)
 
     lag, gap = F.datediff("date", "shared_date"), F.col("amount") - F.col("paid_share")
@@ -85,15 +103,19 @@ def _paced_expenses(purchases: DataFrame, shared: DataFrame) -> DataFrame:
     return salted_join(paid.distinct(), paces, ["owner_id"], ["id"], "inner")
 
 
-def _count_patterns(purchases: DataFrame, expenses: DataFrame, rules: LedgerRules) -> DataFrame:
-    """How many pairs of each pattern every expense has, and how many its decoys have."""
-    moved = expenses.withColumn("shift", F.explode(F.lit([0, *_DECOY_SHIFTS])))
+def _count_patterns(
+    purchases: DataFrame, expenses: DataFrame, rules: LedgerRules, search: Search
+) -> DataFrame:
+    """How many pairs of each pattern every expense has, and how many a decoy has on average."""
+    shifts = search.decoy_shifts()
+    moved = expenses.withColumn("shift", F.explode(F.lit([0, *shifts])))
     moved = moved.withColumn("date", F.date_add("date", F.col("shift")))
     is_real = F.col("shift") == 0
+    per_decoy = F.count_if(~is_real) / len(shifts)
     return (
-        _candidates(purchases, moved, rules)
+        _candidates(purchases, moved, rules, search)
         .groupBy("owner_id", "shared_id", "pace", *_PATTERN)
-        .agg(F.count_if(is_real).alias("real"), F.count_if(~is_real).alias("decoys"))
+        .agg(F.count_if(is_real).alias("real"), per_decoy.alias("decoys"))
     )
 
 
@@ -104,7 +126,7 @@ def _learn_patterns(counts: DataFrame, expenses: DataFrame) -> DataFrame:
     """
     weight = 1 / F.col("pace")
     expense_count, total_weight = expenses.agg(F.count("*"), total(weight)).first()
-    chance = F.sum(weight * F.col("decoys")) / len(_DECOY_SHIFTS)
+    chance = F.sum(weight * F.col("decoys"))
     match_share = F.try_divide(F.sum(weight * F.col("real")) - chance, F.lit(total_weight))
     evidence = F.greatest(match_share, F.lit(0.0)) * expense_count / (chance + _PRIOR_DECOYS)
     return counts.groupBy(_PATTERN).agg(
@@ -113,18 +135,19 @@ def _learn_patterns(counts: DataFrame, expenses: DataFrame) -> DataFrame:
 
 
 def score_matches(
-    bank: DataFrame, shared: DataFrame, rules: LedgerRules, min_probability: float
+    bank: DataFrame, shared: DataFrame, rules: LedgerRules, search: Search = Search()
 ) -> DataFrame:
-    """The pairs of a purchase and a paid expense whose ``match_probability`` is worth reporting.
+    """Every pair of a purchase and a paid expense within the bands, with its ``match_probability``.
 
-    Every pair in the bands is scored, in two passes: one to learn and one to apply. Each pass
-    reduces its pairs at once, so those of a very busy owner are never shuffled or written.
+    There are two passes, one to learn and one to apply. The first reduces its pairs at once, and
+    the second returns them where they were formed, so no pair is ever shuffled.
     """
+    search = search.covering(rules)
     is_purchase = (F.col("amount") > 0) & unless(F.col("name") == rules.transfer_name)
     # Copies of one row would otherwise count as rivals and halve each other's chances.
     purchases = materialize(bank.where(is_purchase).drop("merchant_name").distinct())
     expenses = materialize(_paced_expenses(purchases, shared))
-    counts = materialize(_count_patterns(purchases, expenses, rules))
+    counts = materialize(_count_patterns(purchases, expenses, rules, search))
     patterns = materialize(_learn_patterns(counts, expenses))
     unmatched = max(1 - patterns.agg(total("match_share")).first()[0], _LEAST_UNMATCHED_SHARE)
 
@@ -135,19 +158,17 @@ def score_matches(
 
     all_odds = (F.sum(F.col("odds") * F.col("real")) + unmatched).alias("all_odds")
     rivals = with_odds(counts).groupBy("owner_id", F.col("shared_id").alias("id")).agg(all_odds)
-    pairs = with_odds(_candidates(purchases, expenses.join(rivals, ["owner_id", "id"]), rules))
+    contested = expenses.join(rivals, ["owner_id", "id"])
+    pairs = with_odds(_candidates(purchases, contested, rules, search))
     probability = F.col("odds") / F.col("all_odds")
     described = ["owner_id", "account", "id", "date", "shared_id", "amount_gap", "day_lag"]
-    return pairs.where(probability >= min_probability).select(
+    return pairs.select(
         *described, probability.alias("match_probability"), (probability > 0.5).alias("is_match")
     )
 
 
 def learned_match_scores(
-    spark: SparkSession,
-    data_dir: str,
-    rules: LedgerRules = LEDGER_RULES,
-    min_probability: float = 0.01,
+    spark: SparkSession, data_dir: str, rules: LedgerRules = LEDGER_RULES, search: Search = Search()
 ) -> DataFrame:
     """Score pairs of a purchase and a shared expense by how likely they are the same money."""
-    return score_matches(*money_tables(spark, data_dir), rules, min_probability)
+    return score_matches(*money_tables(spark, data_dir), rules, search)

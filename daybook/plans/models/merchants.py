@@ -20,16 +20,17 @@ _ORDER_CODE = r"\*\s*(?:[0-9A-F]{6,}|[A-Z]*\d[A-Z0-9]*)\s*\z"
 _STORE_NUMBER = r"#\s*\d+"
 _PROCESSOR_TAG = r"\A[A-Z]{2,6} ?\* ?(?=\S)"
 
-# A payment processor cuts the payee short to make room for its tag. These are the usual widths;
-# anything shorter is more likely a whole first word than a cut name.
-_CUT_WIDTHS = (12, 25)
+# A payment processor cuts the payee short to make room for its tag. A payee shorter than this is
+# more likely a whole first word than a cut name.
+_SHORTEST_CUT = 12
 
 BRANDS = (LEDGER_RULES.marketplace_prefix,)
 
 
 def _undecorated(name: Column) -> Column:
     bare = F.regexp_replace(F.upper(name), f"{_ORDER_CODE}|{_STORE_NUMBER}", "")
-    return F.trim(F.regexp_replace(bare, r"\s+", " "))
+    spelled_out = F.regexp_replace(bare, r"(?<=\s)&(?!\S)", "AND")
+    return F.trim(F.regexp_replace(spelled_out, r"\s+", " "))
 
 
 def payee(name: Column) -> Column:
@@ -42,15 +43,18 @@ def _completions(names: DataFrame) -> DataFrame:
     payees = names.groupBy("payee").agg(
         F.sum("transactions").alias("transactions"), F.bool_and("is_tagged").alias("may_be_cut")
     )
-    narrowest, widest = _CUT_WIDTHS
-    widths = F.sequence(F.lit(narrowest), F.least(F.length("payee") - 1, F.lit(widest)))
+    length = F.length("payee")
+    cut_payees = payees.where(F.col("may_be_cut") & (length >= _SHORTEST_CUT))
+    # Every width that occurs is tried. There are no more of them than the longest name has letters.
+    occurring = F.lit(cut_payees.agg(F.collect_set(length)).first()[0]).cast("array<int>")
+    widths = F.filter(occurring, lambda width: width < length)
     cuts = (
-        payees.where(F.length("payee") > narrowest)
-        .select(F.col("payee").alias("whole"), "transactions", F.explode(widths).alias("width"))
+        payees.withColumn("width", F.explode(widths))
+        .select(F.col("payee").alias("whole"), "transactions", "width")
         .withColumn("payee", F.left("whole", "width"))
     )
     return (
-        salted_join(cuts, payees.where("may_be_cut"), ["payee"], ["whole"], "left_semi")
+        salted_join(cuts, cut_payees, ["payee"], ["whole"], "left_semi")
         .groupBy("payee")
         .agg(F.max(F.struct("transactions", "whole"))["whole"].alias("whole"))
     )

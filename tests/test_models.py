@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from daybook import equivalent_sql
+from daybook.plans.ledger.matching import match_purchases, money_tables
 from daybook.plans.ledger.reconciliation import ledger_of
 from daybook.plans.models.anomalies import unusual_transactions
 from daybook.plans.models.category_prediction import learned_transaction_category
@@ -39,6 +40,8 @@ def test_spellings_of_a_merchant_share_a_group_and_look_alikes_do_not(spark, dat
         ],
         ["Hollow", "HOLLOW*AB12CD", "QR* Hollow"],
         ["Hollow Oak Cinema"],
+        ["Pantry and Deli", "PANTRY & DELI #2"],
+        ["Northern Lakes Outdoor Equipment Rental", "PAY* NORTHERN LAKES OUTDOOR EQUIP"],
         ["Straße Café", "STRASSE CAFÉ #3"],
         ["", " "],
     ]
@@ -133,6 +136,16 @@ def test_the_forecast_beats_repeating_the_last_week(spark, sample):
     assert (rows.forecast - rows.actual).abs().median() < (rows.naive - rows.actual).abs().median()
 
 
+def test_the_forecast_uses_the_whole_history_when_that_predicts_best(spark):
+    ledger = spark.range(1, 200).select(
+        F.lit(1).alias("owner_id"),
+        F.date_sub(F.lit(FIRST_WEEK), 7 * F.col("id").cast("int")).alias("week"),
+        F.when(F.col("id").between(5, 70), 900).otherwise(10).alias("amount"),
+        F.lit(True).alias("is_variable"),
+    )
+    assert_rows(forecast_spending(ledger, FIRST_WEEK).select("forecast").distinct(), [(10.0,)])
+
+
 def test_the_forecast_reports_exact_weeks_and_never_sees_them(spark, hostile_dir):
     sql = f"""WITH ledger AS ({equivalent_sql.load("ledger_of_all_dates")}),
               weeks AS (SELECT DISTINCT owner_id,
@@ -242,6 +255,13 @@ def test_match_scores_recover_planted_pairs_better_than_the_tolerances_do(spark,
     assert all(0 <= chance <= 1 for *_, chance in rows_of(per_expense))
 
 
+def test_every_pair_that_the_ledger_matches_has_a_score(spark):
+    sample, pair = sample_dir("sf0.01"), ("owner_id", "id", "shared_id")
+    bank, shared = money_tables(spark, sample)
+    matched = set(rows_of(match_purchases(bank.where("amount > 0"), shared), *pair))
+    assert matched < set(rows_of(learned_match_scores(spark, sample), *pair))
+
+
 def test_planted_oddities_are_flagged_for_the_right_reason_and_habits_are_not(spark, data_dir):
     dice, monday = Random(6), t.day("2022-01-03")
     weekdays = [monday + timedelta(n) for n in range(555) if n % 7 < 5]
@@ -254,9 +274,12 @@ def test_planted_oddities_are_flagged_for_the_right_reason_and_habits_are_not(sp
         t.bank("amount", "07-03", 400, "DELI A"),
         t.bank("merchant", "07-04", 12, "Night Market"),
         t.bank("timing", "07-09", 12, "Deli B"),
-        t.bank("no history to compare with", "07-03", 9000, owner_id=2),
+        t.bank("huge refund", "07-05", -9000, "Deli A"),
+        t.bank("huge first purchase", "07-03", 9000, owner_id=2),
+        t.bank("ordinary first purchase", "07-03", 12, owner_id=3),
         t.bank("no amount", "07-03", None, None, None),
     ]
     t.write_tables(data_dir, bank_transactions=habits + oddities)
     flagged = unusual_transactions(spark, data_dir).select("id", "reason")
-    assert_rows(flagged, [(reason, reason) for reason in ("amount", "merchant", "timing")])
+    huge = [("huge refund", "amount"), ("huge first purchase", "amount")]
+    assert_rows(flagged, [*huge, *((why, why) for why in ("amount", "merchant", "timing"))])
