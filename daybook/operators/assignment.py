@@ -2,9 +2,9 @@
 
 Walking the pairs one by one would put a whole key in one task. But a pair that comes first at both
 of its ends is accepted whatever else happens, so all such pairs can be accepted at once, which
-settles nearly everything. What is left falls into groups that share no end. A group below a fixed
-size is walked in order inside a task, and a larger one goes through another parallel pass. The
-result is exactly that of the walk.
+settles nearly everything. What is left falls into groups that share no end. The first pairs of each
+group, up to a fixed number, are walked in order inside a task. That finishes most groups; in the
+others, it uses up ends whose later pairs then drop out. The result is exactly that of the walk.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from daybook.operators.components import connected_components
 from daybook.operators.lookup import salted_join
-from daybook.operators.ranking import first_per_key
+from daybook.operators.ranking import first_per_key, number_rows
 from daybook.operators.shaping import stack
 from daybook.sources.scratch import materialize
 
@@ -49,13 +49,16 @@ class GreedyAssignment:
         accepted, undecided = [], materialize(pairs.withColumn("_group", F.lit(0)))
         while True:
             firsts = materialize(self._first_at_both_ends(undecided))
-            rest = materialize(self._with_size(self._still_free(undecided, firsts)))
-            is_small = F.col("_size") <= self.walk_pairs
-            accepted += [firsts, self._walk_groups(rest.where(is_small))]
-            crowded = rest.where(~is_small).select(*pairs.columns)
-            if crowded.isEmpty():
+            group = [*self.key, "_group"]
+            rest = number_rows(self._still_free(undecided, firsts), group, self.order, "_turn")
+            is_due = F.col("_turn") <= self.walk_pairs
+            walked = materialize(self._walk_groups(rest.where(is_due)))
+            accepted += [firsts, walked]
+            waiting = rest.where(~is_due).select(*pairs.columns)
+            if waiting.isEmpty():
                 return stack(part.select(*pairs.columns) for part in accepted)
-            undecided = materialize(self._split_into_groups(crowded))
+            waiting = materialize(self._still_free(waiting, walked))
+            undecided = materialize(self._split_into_groups(waiting))
 
     def _first_at_both_ends(self, pairs: DataFrame) -> DataFrame:
         at_left = first_per_key(pairs, [*self.key, self.left], self.order)
@@ -67,11 +70,6 @@ class GreedyAssignment:
             pairs = pairs.join(accepted.select(*self.key, end), [*self.key, end], "left_anti")
         return pairs
 
-    def _with_size(self, pairs: DataFrame) -> DataFrame:
-        group = [*self.key, "_group"]
-        sizes = pairs.groupBy(group).agg(F.count("*").alias("_size"))
-        return salted_join(pairs, sizes, group, [self.left])
-
     def _split_into_groups(self, pairs: DataFrame) -> DataFrame:
         """Group by connected component. Ids that hash alike merge two groups, which is safe."""
         nodes = pairs.withColumns(

@@ -9,6 +9,7 @@ from random import Random
 import pytest
 
 from daybook import equivalent_sql
+from daybook.operators.assignment import GreedyAssignment
 from daybook.operators.components import connected_components
 from daybook.plans.ledger.ambiguity import CLOSEST_FIRST, match_clusters, one_to_one_matching
 from daybook.plans.reports.sharing import expense_circles
@@ -78,6 +79,24 @@ def test_assignment_equals_the_walk_when_each_choice_depends_on_the_last(spark,
     assert_rows(replace(CLOSEST_FIRST, walk_pairs=walk_pairs).accept(candidates), walk(pairs))
 
 
+def test_a_large_tied_block_is_assigned_in_a_few_rounds(spark, monkeypatch):
+    rounds, first_at_both_ends = [], GreedyAssignment._first_at_both_ends
+    monkeypatch.setattr(
+        GreedyAssignment,
+        "_first_at_both_ends",
+        lambda self, pairs: rounds.append(1) or first_at_both_ends(self, pairs),
+    )
+    block = spark.range(1000 * 1000).selectExpr(
+        "1L AS owner_id",
+        "lpad(id % 1000, 3, '0') AS id",
+        "id div 1000 AS shared_id",
+        "0 AS amount_gap",
+        "0 AS day_gap",
+    )
+    assert_rows(CLOSEST_FIRST.accept(block), [(1, f"{n:03}", n, 0, 0) for n in range(1000)])
+    assert len(rounds) <= 5
+
+
 def test_one_to_one_matching(spark, any_dir):
     pairs = run_sql(equivalent_sql.load("purchase_pairs"), any_dir).drop_columns("date")
     assert_rows(one_to_one_matching(spark, any_dir), walk(rows_of(pairs)))
