@@ -56,6 +56,7 @@ def _job_arguments(options: argparse.Namespace) -> dict[str, object]:
         "output_dir": options.output_dir,
         "window": options.window and DateRange(*options.window),
         "season": options.season and DateRange(*options.season),
+        "extract": options.extract and DateRange(*options.extract),
         "rules": options.rules,
         "pace": pace if pace != Pace() else None,
     }
@@ -68,6 +69,8 @@ def _job_arguments(options: argparse.Namespace) -> dict[str, object]:
     given = {name: value for name, value in arguments.items() if value is not None}
     if refused := [name for name in given if name not in accepted]:
         raise SystemExit(f"{options.job} takes no {' and no '.join(refused)}")
+    if "output_dir" in accepted and not options.output_dir:
+        raise SystemExit(f"{options.job} writes tables, and so needs --output-dir")
     return given
 
 
@@ -123,6 +126,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--as-of", type=_day, help="the day of the run: yyyy-mm-dd or 'today'")
     option("--window", **day_range, help="the days that the ledger and the vitals cover")
     option("--season", **day_range, help="the days of the ski season")
+    option("--extract", **day_range, help="the first day of a new source, and the last to load")
     option("--rules", type=_ledger_rules, help="a JSON file with changes to the ledger's rules")
     option("--files-per-batch", type=int, help="the most files in one micro-batch of a stream")
     option("--interval", help="keep a stream running at this interval, such as '1 minute'")

@@ -6,7 +6,7 @@ drop extra decimals. Each reader therefore checks the whole text against a patte
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.schemas import MONEY
@@ -18,7 +18,6 @@ _TIME = rf"\A({_DAY}T{_HOUR_MINUTE}:[0-5]\d(?:\.\d{{1,6}})?)(?:Z|([+-]{_HOUR_MIN
 _WHOLE = r"-?\d+"
 _NUMBER = r"-?\d+(?:\.\d+)?"
 _MONEY = r"-?\d{1,16}(?:\.\d{1,2})?"
-_END_MARKER = "end of document"
 
 
 def _cast_if(text: Column, pattern: str, kind: str) -> Column:
@@ -79,13 +78,20 @@ def json_whole(value: Column) -> Column:
     return F.when(has_no_point, parse_whole(json_text(value)))
 
 
+def allow_repeated_json_keys(spark: SparkSession) -> None:
+    """Let the last of an object's repeated keys win. Spark offers this only for a whole session."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def json_member(document: Column, name: Column) -> Column:
     """The member ``name`` of a JSON object, or null unless the whole text is valid JSON.
 
     Spark's parser stops after the first value and overlooks what follows. So the text is parsed
-    as the first element of a list, and counts only if the parser then reaches the end marker.
+    as the first element of a list, and counts only if the second is then the end marker. That
+    marker is a hash of the text, which the text therefore cannot contain.
     """
-    envelope = F.try_parse_json(F.concat(F.lit("["), document, F.lit(f',"{_END_MARKER}"]')))
-    is_whole = F.try_variant_get(envelope, "$[1]", "string") == _END_MARKER
-    path = F.concat(F.lit("$[0]['"), name, F.lit("']"))
-    return F.when(is_whole, F.try_variant_get(envelope, path, "variant"))
+    marker = F.hex(F.xxhash64(document))
+    envelope = F.try_parse_json(F.concat(F.lit("["), document, F.lit(',"'), marker, F.lit('"]')))
+    is_whole = F.try_variant_get(envelope, "$[1]", "string") == marker
+    members = F.try_variant_get(envelope, "$[0]", "map<string, variant>")
+    return F.when(is_whole, F.try_element_at(members, name))

@@ -9,9 +9,17 @@ from pyspark.sql import DataFrame
 from daybook.plans import refresh
 from daybook.plans.categories import review
 from daybook.plans.exchange import files
-from daybook.plans.ingest import checks, typed_tables
+from daybook.plans.ingest import checks, drift, typed_tables
 from daybook.plans.ledger import ambiguity, effects, matching, reconciliation, update
-from daybook.plans.loading import audit, backlog, fetching, incremental, revisions
+from daybook.plans.loading import (
+    audit,
+    backlog,
+    fetching,
+    history,
+    incremental,
+    revisions,
+    windowed,
+)
 from daybook.plans.marts import rebuild, skis, vitals
 from daybook.plans.models import (
     anomalies,
@@ -25,7 +33,7 @@ from daybook.plans.models import (
 )
 from daybook.plans.reports import dashboard, health, population, sharing, skiing, spending, training
 from daybook.plans.windows import ranges
-from daybook.streaming import loads, settlements, totals
+from daybook.streaming import loads, money, totals
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     job.__name__: job
@@ -40,6 +48,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         checks.page_completeness,
         checks.date_coverage,
         checks.expense_share_check,
+        drift.payload_schema_drift,
         review.categorize_by_priority,
         review.rule_usage,
         review.map_shared_category,
@@ -50,10 +59,12 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         incremental.daily_series_incremental_load,
         incremental.heart_incremental_load,
         incremental.sleep_incremental_load,
+        windowed.loads_by_owner_window,
         backlog.bank_load_by_batch,
         revisions.bank_upsert_latest,
         revisions.expense_change_merge,
         revisions.recategorize_stored,
+        history.expense_version_history,
         audit.high_water_marks,
         audit.merge_audit,
         audit.conflicting_transactions,
@@ -121,7 +132,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         loads.stream_bank_load,
         loads.stream_shared_expense_load,
         loads.stream_fitness_load,
-        settlements.stream_settlement_match,
+        money.stream_settlement_match,
+        money.stream_reconciled_ledger,
         totals.stream_latest_vitals,
         totals.stream_weekly_spend,
         totals.stream_ski_totals,

@@ -7,22 +7,30 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.operators.lookup import BROADCAST_BYTES, fits_broadcast
 from daybook.operators.ranking import Order, first_per_key
+from daybook.settings import DateRange
+
+FILTER_WORDS = 1 << 20
 
 
 def narrow_to_keys(
-    stored: DataFrame, delivery: DataFrame, key: Sequence[str], limit: int = BROADCAST_BYTES
+    stored: DataFrame, delivery: DataFrame, key: Sequence[str], words: int = FILTER_WORDS
 ) -> DataFrame:
     """Leave out, before any shuffle, stored rows that the ``delivery`` cannot concern.
 
-    If the hashes of the delivered keys are measured to be few, they are broadcast and filter the
-    scan. Otherwise ``stored`` is returned whole. No row with a delivered key is ever left out.
+    The delivered keys make a Bloom filter of at most ``words`` 64-bit words, which is broadcast. By
+    default it passes under one stranger in a thousand for a million keys, and about one in fifteen
+    for ten million. A key that holds the ``date`` also confines the scan to the delivered dates.
+    No row with a delivered key is ever left out.
     """
-    hashes = delivery.select(F.xxhash64(*key).alias("_hash"))
-    if not fits_broadcast(hashes, limit):
-        return stored
-    return stored.join(F.broadcast(hashes), F.xxhash64(*key) == F.col("_hash"), "left_semi")
+    if "date" in key:
+        stored = stored.where(DateRange(*delivery.agg(F.min("date"), F.max("date")).first()).covers())
+    hashed = f"xxhash64({', '.join(key)})"
+    word = F.expr(f"pmod({hashed}, {words})")
+    bits = F.expr(" | ".join(f"(1L << int({hashed} >> {shift} & 63))" for shift in (40, 46, 52, 58)))
+    bloom = delivery.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return stored.join(F.broadcast(bloom), passes, "left_semi")
 
 
 def unseen_rows(
@@ -36,3 +44,22 @@ def unseen_rows(
     known = stored.selectExpr(*key, "true AS _known")
     contenders = delivery.unionByName(known, allowMissingColumns=True)
     return first_per_key(contenders, key, ["_known", *order]).where("_known IS NULL").drop("_known")
+
+
+def earlier_rows(
+    delivery: DataFrame, stored: DataFrame, key: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """Like :func:`unseen_rows`, for deliveries that may come out of order.
+
+    ``stored`` has the ``order`` columns too, null on rows that must stay. A delivered row that
+    comes before the stored one of its key is returned as well, with ``displaces`` true.
+    """
+    whole_key, place = F.struct(*key).alias("_key"), F.struct(*order)
+    held = stored.groupBy(whole_key).agg(F.min(place).alias("_held"))
+    return (
+        first_per_key(delivery, key, order)
+        .select("*", whole_key)
+        .join(held, "_key", "left")
+        .where(F.isnull("_held") | (place < F.col("_held")))
+        .select(*delivery.columns, F.isnotnull("_held").alias("displaces"))
+    )

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from daybook.functions.conditions import first_that_holds
 from daybook.schemas import Table
+from daybook.settings import DateRange
 from daybook.sources.data_folder import DataFolder
 
 WHOLE_ROW = -1
@@ -66,9 +67,20 @@ class Feed:
 
     @property
     def loaded(self) -> Table:
-        """The stored table in a warehouse. ``landed_id`` is null on rows that it started with."""
-        columns = {**self.stored.columns, "landed_id": "bigint"}
-        return replace(self.stored, columns=columns, cluster_by=("date",))
+        """The stored table in a warehouse.
+
+        ``is_new`` marks the keys that it did not start with, and ``landed_id`` the landed row that
+        a version came from. A first-seen version also keeps the rest of its place in landing order.
+        """
+        origin = {"is_new": "boolean", "landed_id": "bigint", "batch": "bigint", "entry_pos": "int"}
+        return replace(self.stored, columns={**self.stored.columns, **origin}, cluster_by=("date",))
+
+    def within(self, extract: DateRange) -> Feed:
+        """The feed with the bounds that ``extract`` sets. One without a mark takes every date."""
+        if not self.mark:
+            return self
+        first_day = extract.start or self.mark.first_day
+        return replace(self, mark=Mark(self.mark.per, first_day, extract.end or self.mark.last_day))
 
     def screened(self, inputs: DataFolder) -> DataFrame:
         """All entries that have landed, typed and judged."""
@@ -76,7 +88,8 @@ class Feed:
 
     def completed(self, entries: DataFrame, inputs: DataFolder) -> DataFrame:
         """Valid ``entries`` with every column of :attr:`typed` and :attr:`loaded`."""
-        return self.enrich(entries, inputs).withColumn("landed_id", F.col(self.row_id))
+        origin = {"is_new": F.lit(True), "landed_id": F.col(self.row_id)}
+        return self.enrich(entries, inputs).withColumns(origin)
 
 
 def list_entries(landed: DataFrame, entries: Column, keep: Sequence[str]) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from daybook.functions.conditions import any_of
 from daybook.functions.parsing import (
+    allow_repeated_json_keys,
     json_member,
     json_number,
     json_text,
@@ -67,16 +68,28 @@ _ACTIVITY_ENTRY = struct_of(
     **dict.fromkeys(("id", *_DURATIONS, *_MEASURES), "variant"),
 )
 
+ENTRY_SCHEMAS = {
+    **dict.fromkeys(DAILY_FEEDS, _SERIES_ENTRY),
+    HEART_FEED: _HEART_ENTRY,
+    SLEEP_FEED: _SLEEP_ENTRY,
+    ACTIVITY_FEED: _ACTIVITY_ENTRY,
+}
+
 
 def list_name(feed: Column) -> Column:
     """The name under which a feed's body holds its list: ``body/bmi`` gives ``body-bmi``."""
     return F.translate(feed, "/", "-")
 
 
+def with_list(responses: DataFrame, column: str) -> DataFrame:
+    """Add what each body holds under its feed's list name; null if it is not valid JSON."""
+    allow_repeated_json_keys(responses.sparkSession)
+    return responses.withColumn(column, json_member(F.col("body"), list_name(F.col("feed"))))
+
+
 def _entries(responses: DataFrame, feeds: Sequence[str], schema: str) -> DataFrame:
     """One row per entry of the ``feeds``' responses: the typed ``entry`` and its ``_raw`` text."""
-    listed = json_member(F.col("body"), list_name(F.col("feed")))
-    lists = responses.where(F.col("feed").isin(*feeds)).withColumn("_list", listed)
+    lists = with_list(responses.where(F.col("feed").isin(*feeds)), "_list")
     # Typing the list before it is exploded keeps Spark from retyping an entry for every check.
     both_forms = F.arrays_zip(
         F.try_variant_get("_list", "$", "array<variant>").alias("raw"),

@@ -22,6 +22,11 @@ def live_records(records: DataFrame) -> DataFrame:
     return records.where(F.isnull("deleted_at"))
 
 
+def deletions(records: DataFrame) -> DataFrame:
+    """The records that say an expense was deleted, whatever else they hold."""
+    return records.where(F.isnotnull("deleted_at") & F.isnotnull("id"))
+
+
 def screen_records(records: DataFrame) -> DataFrame:
     """Type each live record and pick out the owner's shares.
 
@@ -32,6 +37,7 @@ def screen_records(records: DataFrame) -> DataFrame:
         "record_id",
         "owner_id",
         "batch",
+        "fetched_at",
         F.lit(WHOLE_ROW).alias("entry_pos"),
         "id",
         parse_local_day(F.col("date")).alias("date"),

@@ -17,7 +17,7 @@ from daybook.operators.nearest import nearest_join
 from daybook.schemas import BANK_TRANSACTIONS, MONEY, SHARED_EXPENSES
 from daybook.settings import LEDGER_RULES, LedgerRules
 from daybook.sources.data_folder import DataFolder
-from daybook.sources.scratch import materialize
+from daybook.sources.scratch import Keep, materialize
 
 _OWNER = ["owner_id"]
 
@@ -44,21 +44,33 @@ def _is_transfer(rules: LedgerRules) -> Column:
     return (F.col("name") == rules.transfer_name) & (F.col("account") == rules.transfer_account)
 
 
-def transfers_of(bank: DataFrame, rules: LedgerRules = LEDGER_RULES) -> DataFrame:
+def is_outgoing_transfer(rules: LedgerRules = LEDGER_RULES) -> Column:
+    """Whether a bank row sends money to the payment app, and so may settle a repayment."""
+    return _is_transfer(rules) & (F.col("amount") > 0)
+
+
+def is_repayment_made() -> Column:
+    """Whether a shared row is a repayment that the owner made."""
+    return F.col("is_payment") & (F.col("net_balance") > 0)
+
+
+def transfers_of(
+    bank: DataFrame, rules: LedgerRules = LEDGER_RULES, keep: Keep = materialize
+) -> DataFrame:
     """The few bank rows that move money to or from the payment app, set aside in one pass.
 
     Several steps need them. Written once, they spare those steps a scan of the whole table each,
     and Spark can tell from their true size whether what is derived from them may be broadcast.
     """
-    return materialize(bank.where(_is_transfer(rules)))
+    return keep(bank.where(_is_transfer(rules)))
 
 
 def match_settlements(
     bank: DataFrame, shared: DataFrame, rules: LedgerRules = LEDGER_RULES, how: str = "inner"
 ) -> DataFrame:
     """Join outgoing transfers to the repayments that they settle. Both inputs may be streams."""
-    repaid = shared.where(F.col("is_payment") & (F.col("net_balance") > 0))
-    outgoing = Arm(rules.settlement, _is_transfer(rules) & (F.col("amount") > 0))
+    repaid = shared.where(is_repayment_made())
+    outgoing = Arm(rules.settlement, is_outgoing_transfer(rules))
     return band_join(Side(bank), shared_side(repaid, "net_balance"), _OWNER, [outgoing], how)
 
 

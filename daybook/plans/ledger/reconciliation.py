@@ -31,6 +31,7 @@ from daybook.plans.ledger.matching import (
 from daybook.schemas import BANK_TRANSACTIONS, LEDGER, SHARED_EXPENSES
 from daybook.settings import ALL_DATES, LEDGER_RULES, REPORT_WINDOW, DateRange, LedgerRules
 from daybook.sources.data_folder import DataFolder
+from daybook.sources.scratch import Keep, materialize
 from daybook.sources.warehouse import Warehouse, overwrite
 
 log = logging.getLogger(__name__)
@@ -75,7 +76,7 @@ def owed_shares(shared: DataFrame, rules: LedgerRules = LEDGER_RULES) -> DataFra
     )
 
 
-def _unwatched(rows: DataFrame, **amounts: str) -> DataFrame:
+def _unchanged(rows: DataFrame, **amounts: str) -> DataFrame:
     return rows
 
 
@@ -84,22 +85,29 @@ def reconcile(
     shared: DataFrame,
     window: DateRange = ALL_DATES,
     rules: LedgerRules = LEDGER_RULES,
-    watch: Callable[..., DataFrame] = _unwatched,
+    watch: Callable[..., DataFrame] = _unchanged,
+    narrow: Callable[[DataFrame], DataFrame] = _unchanged,
+    keep: Keep = materialize,
 ) -> DataFrame:
     """The ledger of ``window``, with the ``shared_id`` and ``owed_amount`` of step 3 besides.
 
     No step changes a row's date, so the window is applied at the scans. Two things reach across
     it: expenses shortly outside still match, and a settled id removes its rows of every date.
-    ``watch`` sees the rows between the steps; see :class:`StepTotals`.
+    ``watch`` sees the rows between the steps; see :class:`StepTotals`. ``narrow`` may confine the
+    ledger further, to some days of some owners, and ``keep`` stores the one intermediate result.
     """
-    in_window, transfers = window.covers(), transfers_of(bank, rules)
+
+    def wanted(rows: DataFrame) -> DataFrame:
+        return narrow(rows.where(window.covers()))
+
+    transfers = transfers_of(bank, rules, keep)
     nearby = shared.where(window.widened(rules.reach).covers())
     # Steps 1 and 2 do not affect each other, and in this order step 1 is planned only once.
-    rows = net_inflows(bank.where(in_window), transfers.where(in_window), nearby, rules)
+    rows = net_inflows(wanted(bank), wanted(transfers), nearby, rules)
     rows = remove_settlements(watch(rows, input="bank_amount"), transfers, shared, rules)
     rows = watch(rows, settlements_removed="bank_amount", inflows_netted="amount")
     rows = watch(substitute_shares(rows, nearby, rules), shares_substituted="amount")
-    rows = rows.unionByName(owed_shares(shared.where(in_window), rules))
+    rows = rows.unionByName(wanted(owed_shares(shared, rules)))
     rows = watch(rows, shares_appended="amount")
     rows = watch(rows.where(is_kept(rules)), names_excluded="amount", windowed="amount")
     described = rows.select(
@@ -119,7 +127,7 @@ def ledger_of(
 
 
 class StepTotal(NamedTuple):
-    """The rows of all owners after one step, and the sum of their amounts."""
+    """The window's rows of all owners after one step, and the sum of their amounts."""
 
     stage: str
     row_count: int
@@ -129,8 +137,9 @@ class StepTotal(NamedTuple):
 class StepTotals:
     """Counts and totals of the window's rows, gathered on their way through :func:`reconcile`.
 
-    They cost no pass of their own. They are meant for the log: a stage that is run again after a
-    lost executor may be counted twice. The ``stage_audit`` job gives exact figures per owner.
+    They cost no pass of their own, but rows outside the window are never read, so the last step
+    shows no effect here. They are meant for the log: a stage that is run again after a lost executor
+    may be counted twice. The ``stage_audit`` job gives exact figures over all dates, per owner.
     """
 
     def __init__(self) -> None:
@@ -149,7 +158,7 @@ class StepTotals:
         for stage, observation in self._observations.items():
             seen = observation.get
             totals.append(StepTotal(stage, seen.get("rows", 0), seen.get(stage, Decimal("0.00"))))
-            log.info("ledger after %s: %d rows, total %s", *totals[-1])
+            log.info("after %s, the window holds %d rows with a total of %s", *totals[-1])
         return totals
 
 

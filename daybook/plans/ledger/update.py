@@ -1,35 +1,36 @@
 """Bringing a stored ledger up to date by working out, and writing, only what changed.
 
-A new expense can change its owner's older bank rows, but never another owner's. So a checksum of
-each owner's input is kept beside the ledger, and only the owners whose checksum has moved are
-reconciled again.
+The ledger remembers which commits of the two money tables it was built from. The rows appended
+since can only affect certain days of their own owners: the days within reach of a new row, and
+those of the rows that a newly settled transfer takes with it. These days, and the days that enter
+or leave the window, are reconciled again.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.functions.records import content_id
 from daybook.operators.execution import side_by_side
 from daybook.operators.lookup import salted_join
+from daybook.operators.merging import narrow_to_keys
 from daybook.operators.shaping import stack
 from daybook.plans.ingest.bank import BANK
 from daybook.plans.ingest.shared import SHARED
+from daybook.plans.ledger.matching import is_outgoing_transfer
 from daybook.plans.ledger.reconciliation import reconcile
 from daybook.plans.loading.incremental import load, stored_rows
-from daybook.schemas import LEDGER, Table
+from daybook.schemas import BANK_TRANSACTIONS, LEDGER, SHARED_EXPENSES, Table
 from daybook.settings import LEDGER_RULES, RUN_DAY, DateRange, LedgerRules
 from daybook.sources.data_folder import DataFolder
-from daybook.sources.scratch import materialize
+from daybook.sources.scratch import Keep, materialize
 from daybook.sources.warehouse import Warehouse, append, overwrite, withdraw
 
-LEDGER_CHANGES = Table(
-    "ledger_changes", {**LEDGER.columns, "row_change": "bigint", "run_day": "date"}
-)
-LEDGER_CHECKSUMS = Table("ledger_checksums", {"owner_id": "bigint", "checksum": "decimal(38,0)"})
+_DAY = ["owner_id", "date"]
 
 
 def row_changes(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -39,60 +40,106 @@ def row_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     return changes.where(F.col("row_change") != 0)
 
 
-def input_checksums(
-    bank: DataFrame, shared: DataFrame, window: DateRange, rules: LedgerRules
-) -> DataFrame:
-    """Per owner, a sum over all that decides their ledger: rows, place in the window, and rules."""
-
-    def hashed(rows: DataFrame) -> DataFrame:
-        digest = F.xxhash64(content_id(*rows.columns), window.covers(), F.lit(repr(rules)))
-        return rows.select("owner_id", digest.cast("decimal(28,0)").alias("digest"))
-
-    digests = stack([hashed(bank), hashed(shared)])
-    return digests.groupBy("owner_id").agg(F.sum("digest").alias("checksum"))
-
-
-def stale_owners(warehouse: Warehouse, checksums: DataFrame) -> DataFrame:
-    """The owners whose stored ledger was not built from input with these ``checksums``."""
-    if warehouse.latest_commit(LEDGER) == warehouse.latest_commit(LEDGER_CHECKSUMS):
-        moved = row_changes(warehouse.read(LEDGER_CHECKSUMS), checksums)
-    else:
-        # Another job has written the ledger since, so nothing is known about any of it.
-        moved = stack([warehouse.read(LEDGER), checksums])
-    return moved.select("owner_id").distinct()
-
-
-def update_ledger(
-    warehouse: Warehouse, run_day: date, rules: LedgerRules = LEDGER_RULES
-) -> DataFrame:
-    """Make the ledger table agree with the loaded tables; publish and return the changes.
-
-    The changes are taken against what the table holds and are committed together with their
-    effect, so a second run finds none and no change is ever applied twice.
-    """
-    window = DateRange.trailing(run_day)
-    bank, shared = warehouse.read(BANK.stored), warehouse.read(SHARED.stored)
-    checksums = materialize(input_checksums(bank, shared, window, rules))
-    stale = materialize(stale_owners(warehouse, checksums))
-    # When most owners are stale, picking them out costs more than redoing the others as well.
-    redo_all = stale.count() > checksums.count() / 2
-
-    def of_stale(rows: DataFrame) -> DataFrame:
-        return rows if redo_all else salted_join(rows, stale, ["owner_id"], ["id"], "left_semi")
-
-    fresh = reconcile(of_stale(bank), of_stale(shared), window, rules)
-    fresh = materialize(fresh.select(*LEDGER.columns))
-    changes = materialize(row_changes(of_stale(warehouse.read(LEDGER)), fresh))
-    touched = changes.select(*LEDGER.key).distinct()
-    successors = salted_join(fresh, touched, LEDGER.key, ["date"], "left_semi", salts=1)
-    warehouse.commit(
-        withdraw(LEDGER, touched),
-        append(LEDGER, successors),
-        append(LEDGER_CHANGES, changes.withColumn("run_day", F.lit(run_day))),
-        overwrite(LEDGER_CHECKSUMS, checksums),
-        label="update",
-    )
-    return changes
+def _among(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that have one of ``keys``. Other owners' rows are dropped before any shuffle."""
+    of_owners = narrow_to_keys(rows, keys, ["owner_id"])
+    return salted_join(of_owners, keys, keys.columns, ["id"], "left_semi", salts=1)
+
+
+@dataclass(frozen=True)
+class KeptLedger:
+    """The table ``ledger`` of a warehouse, kept in step with its ``bank`` and ``shared`` tables."""
+
+    warehouse: Warehouse
+    bank: Table = BANK_TRANSACTIONS
+    shared: Table = SHARED_EXPENSES
+    ledger: Table = LEDGER
+
+    @property
+    def changes(self) -> Table:
+        """Every change that an update made, with the last day of its window."""
+        columns = {**self.ledger.columns, "row_change": "bigint", "run_day": "date"}
+        return Table(f"{self.ledger.name}_changes", columns)
+
+    @property
+    def basis(self) -> Table:
+        """One row that says what the ledger was last built from."""
+        columns = {"bank": "int", "shared": "int", "start": "date", "end": "date", "rules": "string"}
+        return Table(f"{self.ledger.name}_basis", columns)
+
+    def update(
+        self, window: DateRange, rules: LedgerRules = LEDGER_RULES, keep: Keep = materialize
+    ) -> DataFrame:
+        """Make the ledger agree with the money tables; publish and return the changes.
+
+        The changes are taken against what the table holds and are committed together with their
+        effect, so a second run finds none and no change is ever applied twice.
+        """
+        basis = map(F.lit, self._basis_now(window, rules))
+        bank, shared, old = map(self.warehouse.read, (self.bank, self.shared, self.ledger))
+        days = self.stale_days(window, rules, keep)
+        if days is None:
+            fresh = reconcile(bank, shared, window, rules, keep=keep)
+        else:
+            bank, shared = (narrow_to_keys(rows, days, ["owner_id"]) for rows in (bank, shared))
+            on_stale_days = partial(_among, keys=days)
+            fresh = reconcile(bank, shared, window, rules, narrow=on_stale_days, keep=keep)
+            old = on_stale_days(old)
+
+        fresh = keep(fresh.select(*self.ledger.columns))
+        changes = keep(row_changes(old, fresh))
+        touched = changes.select(*self.ledger.key).distinct()
+        successors = salted_join(fresh, touched, self.ledger.key, ["amount"], "left_semi", salts=1)
+        one_row = self.warehouse.spark.range(1, numPartitions=1)
+        self.warehouse.commit(
+            withdraw(self.ledger, touched),
+            append(self.ledger, successors),
+            append(self.changes, changes.withColumn("run_day", F.lit(window.end))),
+            overwrite(self.basis, one_row.select(*basis).toDF(*self.basis.columns)),
+            label="update",
+        )
+        return changes
+
+    def stale_days(
+        self, window: DateRange, rules: LedgerRules, keep: Keep = materialize
+    ) -> DataFrame | None:
+        """Each ``owner_id`` and ``date`` whose ledger rows may be out of date, or None for all.
+
+        All may be if the rules differ, if another job wrote the ledger last, or if a money table
+        was changed in some other way than by appending.
+        """
+        basis = self._known_basis()
+        if basis is None or basis.rules != repr(rules):
+            return None
+        new_bank = self.warehouse.appended_since(self.bank, basis.bank)
+        new_shared = self.warehouse.appended_since(self.shared, basis.shared)
+        if new_bank is None or new_shared is None:
+            return None
+
+        in_reach = F.sequence(F.date_sub("date", rules.reach), F.date_add("date", rules.reach))
+        near_expenses = new_shared.select(_DAY).distinct().withColumn("date", F.explode(in_reach))
+        reached = keep(new_bank.select(_DAY).union(near_expenses).distinct())
+        bank, shared = self.warehouse.read(self.bank), self.warehouse.read(self.shared)
+        maybe_settled = _among(bank.where(is_outgoing_transfer(rules)), reached)
+        now, before = window.covers(), DateRange(basis.start, basis.end).covers()
+        stale = [
+            reached.where(now),
+            _among(bank.where(now), keep(maybe_settled.select("owner_id", "id").distinct())),
+            *(rows.where((now & ~before) | (before & ~now)) for rows in (bank, shared)),
+        ]
+        return keep(stack(rows.select(_DAY) for rows in stale).distinct())
+
+    def is_current(self, window: DateRange, rules: LedgerRules) -> bool:
+        """Whether nothing has changed since the last update."""
+        return self._known_basis() == self._basis_now(window, rules)
+
+    def _basis_now(self, window: DateRange, rules: LedgerRules) -> tuple:
+        versions = map(self.warehouse.version, (self.bank, self.shared))
+        return (*versions, window.start, window.end, repr(rules))
+
+    def _known_basis(self) -> Row | None:
+        commits = {self.warehouse.latest_commit(table) for table in (self.ledger, self.basis)}
+        return self.warehouse.read(self.basis).first() if len(commits) == 1 else None
 
 
 def ledger_incremental_update(
@@ -104,20 +151,15 @@ def ledger_incremental_update(
 ) -> DataFrame:
     """Load new bank rows and expenses, update the ledger, and return what came and went."""
     inputs, warehouse = DataFolder(spark, data_dir), Warehouse(spark, output_dir)
+    window = DateRange.trailing(run_day)
 
     def start_ledger() -> None:
-        if warehouse.holds(LEDGER):
-            return
-        bank, shared = stored_rows(BANK, inputs), stored_rows(SHARED, inputs)
-        window = DateRange.trailing(run_day)
-        warehouse.commit(
-            overwrite(LEDGER, reconcile(bank, shared, window, rules)),
-            overwrite(LEDGER_CHECKSUMS, input_checksums(bank, shared, window, rules)),
-            label="ledger",
-        )
+        if not warehouse.holds(LEDGER):
+            first = reconcile(stored_rows(BANK, inputs), stored_rows(SHARED, inputs), window, rules)
+            warehouse.commit(overwrite(LEDGER, first), label="ledger")
 
     def load_money() -> None:
         load([BANK, SHARED], inputs, warehouse)
 
     side_by_side(spark, lambda step: step(), [start_ledger, load_money])
-    return update_ledger(warehouse, run_day, rules)
+    return KeptLedger(warehouse).update(window, rules)

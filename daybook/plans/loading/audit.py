@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,28 +25,40 @@ from daybook.schemas import (
     SHARED_EXPENSES,
     SLEEP_FEED,
     SLEEP_SESSIONS,
+    STORED_TABLES,
     Table,
 )
 from daybook.settings import RUN_DAY
 from daybook.sources.data_folder import DataFolder
 
 
-def _dates(inputs: DataFolder, table: Table, source: str, feed: Column) -> DataFrame:
-    origin = (F.lit(source).alias("source"), feed.alias("feed"))
-    return inputs.read(table).select("owner_id", *origin, "date")
+class Origin(NamedTuple):
+    """The source that fills a stored table, and SQL for the feed of one of its rows."""
 
+    source: str
+    feed: str
 
-def stored_dates(inputs: DataFolder) -> DataFrame:
+
+ORIGINS = {
+    BANK_TRANSACTIONS.name: Origin("bank", "account"),
+    SHARED_EXPENSES.name: Origin("shared", f"'{EXPENSE_FEED}'"),
+    ACTIVITIES.name: Origin("activities", f"'{ACTIVITY_FEED}'"),
+    HEART_DAYS.name: Origin("wearable", f"'{HEART_FEED}'"),
+    SLEEP_SESSIONS.name: Origin("wearable", f"'{SLEEP_FEED}'"),
+    DAILY_READINGS.name: Origin("wearable", "feed"),
+}
+
+
+def origin_columns(table: Table) -> list[Column]:
+    """The ``source`` and ``feed`` of a row of a stored table."""
+    source, feed = ORIGINS[table.name]
+    return [F.lit(source).alias("source"), F.expr(feed).alias("feed")]
+
+
+def stored_dates(inputs: DataFolder, tables: Sequence[Table] = STORED_TABLES) -> DataFrame:
     """The ``owner_id``, ``source``, ``feed`` and ``date`` of every row of the stored tables."""
     return stack(
-        [
-            _dates(inputs, BANK_TRANSACTIONS, "bank", F.col("account")),
-            _dates(inputs, SHARED_EXPENSES, "shared", F.lit(EXPENSE_FEED)),
-            _dates(inputs, ACTIVITIES, "activities", F.lit(ACTIVITY_FEED)),
-            _dates(inputs, HEART_DAYS, "wearable", F.lit(HEART_FEED)),
-            _dates(inputs, SLEEP_SESSIONS, "wearable", F.lit(SLEEP_FEED)),
-            _dates(inputs, DAILY_READINGS, "wearable", F.col("feed")),
-        ]
+        inputs.read(table).select("owner_id", *origin_columns(table), "date") for table in tables
     )
 
 
@@ -120,8 +134,7 @@ def wearable_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of missing days inside each daily wearable feed, to be fetched again."""
     inputs, missing = DataFolder(spark, data_dir), F.col("missing_days")
     return (
-        _dates(inputs, HEART_DAYS, "wearable", F.lit(HEART_FEED))
-        .unionByName(_dates(inputs, DAILY_READINGS, "wearable", F.col("feed")))
+        stored_dates(inputs, [HEART_DAYS, DAILY_READINGS])
         .drop("source")
         .distinct()
         .withColumn("missing_days", days_since_previous(["owner_id", "feed"]) - 1)

@@ -5,6 +5,8 @@ each other. Instead of one Spark job per run, all marks are found together as a
 them, see which rows that adds, and derive the marks again from those rows. Every pass settles at
 least one more run of each account. It takes two passes unless a transaction changed its date
 between runs, and only accounts whose marks still move are looked at again.
+
+A page that lands after its run was loaded is loaded at that run's mark, and added to its counts.
 """
 
 from __future__ import annotations
@@ -40,8 +42,9 @@ LOADED_BATCHES = Table(
         "added": "bigint",
         "duplicates": "bigint",
     },
-    key=tuple(_RUN),
+    key=(*_RUN, "mark"),
 )
+LOADED_PAGES = Table("loaded_bank_pages", {"page_id": "bigint"})
 
 
 def _flag_stored(screened: DataFrame, stored: DataFrame) -> DataFrame:
@@ -60,10 +63,13 @@ def _added(marked: DataFrame) -> DataFrame:
 
 
 def _settle_marks(runs: DataFrame, entries: DataFrame) -> DataFrame:
-    """Turn each run's ``mark`` from the account's opening one into the one that it is loaded at."""
+    """Turn each run's ``mark`` from the account's opening one into the one that it is loaded at.
+
+    A run that has a ``recorded`` mark keeps it.
+    """
     account = Window.partitionBy(*_ACCOUNT)
     earlier_runs = account.orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
-    derived = F.greatest("opening", F.max("latest").over(earlier_runs))
+    derived = F.coalesce("recorded", F.greatest("opening", F.max("latest").over(earlier_runs)))
 
     settled, guess = [], runs.withColumn("opening", F.col("mark"))
     while True:
@@ -72,7 +78,7 @@ def _settle_marks(runs: DataFrame, entries: DataFrame) -> DataFrame:
             guess.join(latest, _RUN, "left")
             .withColumn("derived", derived)
             .withColumn("moving", F.bool_or(F.col("derived") != F.col("mark")).over(account))
-            .select(*_RUN, "opening", F.col("derived").alias("mark"), "moving")
+            .select(*_RUN, "opening", "recorded", F.col("derived").alias("mark"), "moving")
         )
         settled.append(revised.where(~F.col("moving")).select(*_RUN, "mark"))
         guess = revised.where("moving")
@@ -94,11 +100,12 @@ def _counts(marks: DataFrame, marked: DataFrame, added: DataFrame) -> DataFrame:
 
 
 def load_backlog(inputs: DataFolder, warehouse: Warehouse) -> None:
-    """Load the runs that are not recorded as loaded. Rows and record are committed together."""
+    """Load the pages that are not recorded as loaded. Rows and record are committed together."""
     copy_stored([BANK], inputs, warehouse)
-    loaded = warehouse.read(LOADED_BATCHES).select(_RUN)
-    pages = salted_join(inputs.read_spread(BANK.landed), loaded, _RUN, ["page_id"], "left_anti")
+    pages = inputs.read_spread(BANK.landed).join(warehouse.read(LOADED_PAGES), "page_id", "anti")
+    recorded = warehouse.read(LOADED_BATCHES).selectExpr(*_RUN, "mark AS recorded").distinct()
     runs = with_mark(pages.select(_RUN).distinct(), dates_seen(BANK, warehouse), BANK.mark, "batch")
+    runs = runs.join(recorded, _RUN, "left")
 
     with cached(BANK.screen(pages)) as (screened,):
         entries = BANK.completed(_flag_stored(screened, warehouse.read(BANK.loaded)), inputs)
@@ -109,6 +116,7 @@ def load_backlog(inputs: DataFolder, warehouse: Warehouse) -> None:
         warehouse.commit(
             append(BANK.loaded, added),
             append(LOADED_BATCHES, _counts(marks, marked, added)),
+            append(LOADED_PAGES, pages),
             set_aside(warehouse, [BANK], [screened]),
             label="backlog",
         )
@@ -120,4 +128,5 @@ def bank_load_by_batch(
     """Load a backlog of bank fetch runs in order, and return each run's mark and counts."""
     warehouse = Warehouse(spark, output_dir)
     load_backlog(DataFolder(spark, data_dir), warehouse)
-    return warehouse.read(LOADED_BATCHES)
+    counts = (F.sum(name).alias(name) for name in LOADED_BATCHES.values)
+    return warehouse.read(LOADED_BATCHES).groupBy(*LOADED_BATCHES.key).agg(*counts)

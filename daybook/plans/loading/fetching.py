@@ -14,8 +14,17 @@ from daybook.plans.windows.ranges import (
     resolve_date_bounds,
     usable_windows,
 )
-from daybook.schemas import ACTIVITY_FEED, DAILY_FEEDS, EXPENSE_FEED, HEART_FEED, SLEEP_FEED
+from daybook.schemas import (
+    ACTIVITY_FEED,
+    BANK_PAGES,
+    DAILY_FEEDS,
+    EXPENSE_FEED,
+    HEART_FEED,
+    LINKED_ACCOUNTS,
+    SLEEP_FEED,
+)
 from daybook.settings import RUN_DAY
+from daybook.sources.data_folder import DataFolder
 
 # The feeds that a source has for every owner. A bank's feeds are each owner's own accounts.
 _FEEDS = {
@@ -25,12 +34,28 @@ _FEEDS = {
 }
 
 
+def _bank_feeds(inputs: DataFolder, marks: DataFrame) -> DataFrame:
+    """The accounts to fetch: those that are linked or have just delivered pages.
+
+    Without a table of links, every stored account counts as linked.
+    """
+
+    def accounts(rows: DataFrame) -> DataFrame:
+        return rows.selectExpr("owner_id", "'bank' AS source", "account AS feed")
+
+    if inputs.has(LINKED_ACCOUNTS):
+        linked = accounts(inputs.read(LINKED_ACCOUNTS))
+    else:
+        linked = marks.where(F.col("source") == "bank").select("owner_id", "source", "feed")
+    return linked.union(accounts(inputs.read(BANK_PAGES))) if inputs.has(BANK_PAGES) else linked
+
+
 def next_fetch_plan(spark: SparkSession, data_dir: str, run_day: date = RUN_DAY) -> DataFrame:
     """The date ranges to request next, for each feed of each owner's configured sources.
 
     A feed with stored rows is fetched from its mark, which leaves no gap, and any other in full
     from the configured start. Shared expenses are always fetched in full, because a new one can
-    carry any date. An owner with no stored account gets one bank request, whose feed is null.
+    carry any date. An owner with no known account gets one bank request, whose feed is null.
     """
     configured = (
         usable_windows(resolve_date_bounds(spark, data_dir, run_day), "extract")
@@ -41,7 +66,8 @@ def next_fetch_plan(spark: SparkSession, data_dir: str, run_day: date = RUN_DAY)
     standard = F.coalesce(*(F.when(source == name, F.lit(feeds)) for name, feeds in _FEEDS.items()))
     expected = configured.select("owner_id", "source", F.explode(standard).alias("feed"))
     marks = high_water_marks(spark, data_dir).where(source != "shared")
-    ranges = configured.join(expected.join(marks, feed, "full"), ["owner_id", "source"], "left")
+    feeds = expected.union(_bank_feeds(DataFolder(spark, data_dir), marks)).distinct()
+    ranges = configured.join(feeds.join(marks, feed, "left"), ["owner_id", "source"], "left")
 
     whole_range = F.datediff("end_date", "start_date") + 1
     dates = F.when(source == "wearable", DATES_PER_REQUEST).otherwise(whole_range)

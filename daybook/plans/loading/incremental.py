@@ -1,13 +1,17 @@
 """Incremental loads, in which the first version seen of a record wins.
 
-A warehouse adopts each stored table once. From then on a load only appends rows whose key the
-table lacks, so it writes no more than what is new, and running it again adds nothing.
+A warehouse adopts each stored table once. From then on a load reads only the files that have
+landed since, and only appends rows whose key the table lacks. Running it again adds nothing.
+
+A job's ``extract`` range says where an account or feed with nothing stored starts, and after which
+day rows are left for later. Where it is open, each source has a default first day and no last.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,14 +20,15 @@ from daybook.operators.execution import cached, side_by_side
 from daybook.operators.lookup import salted_join
 from daybook.operators.merging import narrow_to_keys, unseen_rows
 from daybook.operators.ranking import first_per_key
-from daybook.operators.shaping import no_rows, without_nan
+from daybook.operators.shaping import no_rows, stack, without_nan
 from daybook.plans.ingest.bank import BANK
 from daybook.plans.ingest.feed import Feed, Mark, valid
 from daybook.plans.ingest.fitness import ACTIVITY, DAILY_SERIES, HEART, SLEEP
 from daybook.plans.ingest.quarantine import set_aside
 from daybook.plans.ingest.shared import SHARED
+from daybook.plans.loading.progress import Unread, unread_input
 from daybook.schemas import Table
-from daybook.settings import DateRange
+from daybook.settings import ALL_DATES, DateRange
 from daybook.sources.data_folder import DataFolder
 from daybook.sources.warehouse import Warehouse, Write, append, overwrite
 
@@ -45,23 +50,31 @@ def from_mark_on(rows: DataFrame, stored: DataFrame, mark: Mark) -> DataFrame:
     return with_mark(rows, stored, mark, spread_by="id").where(due).drop("mark")
 
 
-def _adopted_dates(feed: Feed) -> Table:
-    """The latest dates of a table when it was adopted.
+def _marks_table(feed: Feed) -> Table:
+    """The marks that a feed's latest load started from. It exists once the table is adopted.
 
     Adoption keeps one row per key. If the row it drops had the latest date, the mark would slip
     back without this record.
     """
-    columns = {name: feed.stored.columns[name] for name in (*feed.mark.per, "date")}
-    return Table(f"{feed.stored.name}_adopted_dates", columns)
+    per = feed.mark.per if feed.mark else ()
+    columns = {name: feed.stored.columns[name] for name in (*per, "date")}
+    return Table(f"{feed.stored.name}_marks", columns, key=per)
+
+
+def _save_marks(feed: Feed, dated: DataFrame) -> Write:
+    table = _marks_table(feed)
+    return overwrite(table, latest_dates(dated, table.key).withColumnRenamed("mark", "date"))
 
 
 def dates_seen(feed: Feed, warehouse: Warehouse) -> DataFrame:
-    """The keys and dates that a feed's marks are taken from. Adopted rows are not read again."""
-    rows, adopted = warehouse.read(feed.loaded), _adopted_dates(feed)
-    if not warehouse.holds(adopted):
-        return rows
-    added = rows.where(F.col("landed_id").isNotNull())
-    return added.select(*adopted.columns).unionByName(warehouse.read(adopted))
+    """The keys and dates that a feed's marks are taken from: the saved ones, and all added since."""
+    marks = _marks_table(feed)
+    if not warehouse.holds(marks):
+        return warehouse.read(feed.loaded)
+    recent = warehouse.appended_since(feed.loaded, warehouse.version(marks) - 1)
+    rows = warehouse.read(feed.loaded) if recent is None else recent
+    added = rows.where(F.isnotnull("landed_id"))
+    return added.select(*marks.columns).unionByName(warehouse.read(marks))
 
 
 def stored_rows(feed: Feed, inputs: DataFolder) -> DataFrame:
@@ -71,108 +84,132 @@ def stored_rows(feed: Feed, inputs: DataFolder) -> DataFrame:
     return inputs.read(feed.stored)
 
 
-def _starting_with(feed: Feed, stored: DataFrame) -> Write:
-    return overwrite(feed.loaded, stored.withColumn("landed_id", F.lit(None).cast("bigint")))
+def _as_loaded(feed: Feed, inputs: DataFolder) -> DataFrame:
+    stored = stored_rows(feed, inputs).withColumn("is_new", F.lit(False))
+    return stack([stored, no_rows(inputs.spark, feed.loaded)])
 
 
 def copy_stored(feeds: Sequence[Feed], inputs: DataFolder, warehouse: Warehouse) -> None:
     """Start the tables that the warehouse lacks as exact copies of the stored ones."""
     missing = [feed for feed in feeds if not warehouse.holds(feed.loaded)]
-    copies = (_starting_with(feed, stored_rows(feed, inputs)) for feed in missing)
+    copies = (overwrite(feed.loaded, _as_loaded(feed, inputs)) for feed in missing)
     warehouse.commit(*copies, label="copy")
+    warehouse.note_input_folder(inputs.path)
 
 
-def adopt_stored(feeds: Sequence[Feed], inputs: DataFolder, warehouse: Warehouse) -> None:
-    """Start the tables that the warehouse lacks as copies with one row per key: its least."""
-    writes = []
-    for feed in feeds:
-        if warehouse.holds(feed.loaded):
-            continue
-        table, stored = feed.stored, without_nan(stored_rows(feed, inputs))
-        writes.append(_starting_with(feed, first_per_key(stored, table.key, table.values)))
-        if feed.mark:
-            marks = latest_dates(stored, feed.mark.per).withColumnRenamed("mark", "date")
-            writes.append(overwrite(_adopted_dates(feed), marks))
+def adopt_stored(feeds: Sequence[Feed], inputs: DataFolder, warehouse: Warehouse) -> list[Feed]:
+    """Leave one row per key, its least, in the tables not adopted before, and return their feeds.
+
+    A table that another job has already copied and changed is adopted as it now is.
+    """
+    adopted, writes = [feed for feed in feeds if not warehouse.holds(_marks_table(feed))], []
+    for feed in adopted:
+        table = feed.loaded
+        rows = warehouse.read(table) if warehouse.holds(table) else _as_loaded(feed, inputs)
+        unique = first_per_key(without_nan(rows), table.key, feed.stored.values)
+        writes += [overwrite(table, unique), _save_marks(feed, rows)]
     warehouse.commit(*writes, label="adoption")
+    warehouse.note_input_folder(inputs.path)
+    return adopted
 
 
 def new_rows(
-    feed: Feed, screened: DataFrame, inputs: DataFolder, warehouse: Warehouse
+    feed: Feed, candidates: DataFrame, inputs: DataFolder, warehouse: Warehouse
 ) -> DataFrame:
-    """The first landed version of each key that the table lacks, from the feed's mark on."""
-    key, stored = feed.stored.key, without_nan(warehouse.read(feed.loaded))
-    candidates = valid(screened)
-    if feed.mark:
-        candidates = from_mark_on(candidates, dates_seen(feed, warehouse), feed.mark)
-    known = narrow_to_keys(stored, screened, key)
+    """The first landed version of each key among ``candidates`` that the adopted table lacks."""
+    key = feed.stored.key
+    known = narrow_to_keys(warehouse.read(feed.loaded), candidates, key)
     return feed.completed(unseen_rows(candidates, known, key, feed.landing_order), inputs)
 
 
 def load(feeds: Sequence[Feed], inputs: DataFolder, warehouse: Warehouse) -> None:
     """Load what has landed for ``feeds`` and quarantine the invalid part, all in one commit."""
-    adopt_stored(feeds, inputs, warehouse)
-    find_new = partial(new_rows, inputs=inputs, warehouse=warehouse)
-    with cached(*(feed.screened(inputs) for feed in feeds)) as screened:
-        added = side_by_side(inputs.spark, find_new, feeds, screened)
-        warehouse.commit(
-            *(append(feed.loaded, rows) for feed, rows in zip(feeds, added)),
-            set_aside(warehouse, feeds, screened),
-            label="load",
-        )
+    just_adopted = adopt_stored(feeds, inputs, warehouse)
+
+    def writes_of(feed: Feed, unread: Unread, screened: DataFrame) -> list[Write]:
+        candidates, writes = valid(screened), []
+        if feed.mark:
+            seen = dates_seen(feed, warehouse)
+            candidates = from_mark_on(candidates, seen, feed.mark)
+            writes += [] if feed in just_adopted else [_save_marks(feed, seen)]
+        if not _leaves_rows_for_later(feed, screened):
+            writes.append(unread.record)
+        return [*writes, append(feed.loaded, new_rows(feed, candidates, inputs, warehouse))]
+
+    find_unread = partial(unread_input, inputs=inputs, warehouse=warehouse)
+    unread = side_by_side(inputs.spark, find_unread, feeds)
+    with cached(*(feed.screen(files.rows) for feed, files in zip(feeds, unread))) as screened:
+        writes = side_by_side(inputs.spark, writes_of, feeds, unread, screened)
+        warehouse.commit(*chain(*writes), set_aside(warehouse, feeds, screened), label="load")
+
+
+def _leaves_rows_for_later(feed: Feed, screened: DataFrame) -> bool:
+    last_day = feed.mark and feed.mark.last_day
+    return bool(last_day) and not valid(screened).where(F.col("date") > last_day).isEmpty()
 
 
 def _load_one(feed: Feed, spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:
     warehouse = Warehouse(spark, output_dir)
     load([feed], DataFolder(spark, data_dir), warehouse)
-    return warehouse.read(feed.loaded)
-
-
-def _with_is_new(table: DataFrame) -> DataFrame:
-    return table.withColumn("is_new", F.col("landed_id").isNotNull()).drop("landed_id")
+    return warehouse.read(feed.loaded).select(*feed.stored.columns, "is_new")
 
 
 def _with_stored_id(table: DataFrame) -> DataFrame:
-    stored_id = F.when(F.isnull("landed_id"), F.col("id"))
-    return table.withColumn("stored_id", stored_id).drop("id", "landed_id")
+    return table.withColumn("stored_id", F.when(~F.col("is_new"), F.col("id"))).drop("id", "is_new")
 
 
 def bank_incremental_load(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    extract: DateRange = ALL_DATES,
 ) -> DataFrame:
     """Load new transactions from each account's latest stored date on, and return the table."""
-    return _with_is_new(_load_one(BANK, spark, data_dir, output_dir))
+    return _load_one(BANK.within(extract), spark, data_dir, output_dir)
 
 
 def shared_expense_incremental_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load new shared expenses, of any date, and return the table. Later edits are ignored."""
-    return _with_is_new(_load_one(SHARED, spark, data_dir, output_dir))
+    return _load_one(SHARED, spark, data_dir, output_dir)
 
 
 def activity_incremental_load(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    extract: DateRange = ALL_DATES,
 ) -> DataFrame:
     """Load new activities from each owner's latest stored date on, and return the table."""
-    return _with_is_new(_load_one(ACTIVITY, spark, data_dir, output_dir))
+    return _load_one(ACTIVITY.within(extract), spark, data_dir, output_dir)
 
 
 def daily_series_incremental_load(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    extract: DateRange = ALL_DATES,
 ) -> DataFrame:
     """Load new daily readings and return the table. A revised one stands beside the older one."""
-    return _with_stored_id(_load_one(DAILY_SERIES, spark, data_dir, output_dir))
+    return _with_stored_id(_load_one(DAILY_SERIES.within(extract), spark, data_dir, output_dir))
 
 
 def heart_incremental_load(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    extract: DateRange = ALL_DATES,
 ) -> DataFrame:
     """Load new heart days and return the table. A revised day stands beside the older one."""
-    return _with_stored_id(_load_one(HEART, spark, data_dir, output_dir))
+    return _with_stored_id(_load_one(HEART.within(extract), spark, data_dir, output_dir))
 
 
 def sleep_incremental_load(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    extract: DateRange = ALL_DATES,
 ) -> DataFrame:
     """Load new sleep sessions and return the table. A revised one stands beside the older one."""
-    return _with_stored_id(_load_one(SLEEP, spark, data_dir, output_dir))
+    return _with_stored_id(_load_one(SLEEP.within(extract), spark, data_dir, output_dir))

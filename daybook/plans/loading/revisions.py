@@ -5,7 +5,7 @@ Only the keys that change are written; the rest of a table stays where it is.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.functions.conditions import first_that_holds, unless
@@ -18,7 +18,7 @@ from daybook.plans.categories.rules import bank_rules, match_rules
 from daybook.plans.ingest.bank import BANK
 from daybook.plans.ingest.feed import Feed, valid
 from daybook.plans.ingest.quarantine import set_aside
-from daybook.plans.ingest.shared import SHARED
+from daybook.plans.ingest.shared import SHARED, deletions
 from daybook.plans.loading.incremental import adopt_stored, copy_stored, stored_rows
 from daybook.schemas import CATEGORY_RULES
 from daybook.sources.data_folder import DataFolder
@@ -34,14 +34,23 @@ def last_versions(feed: Feed, versions: DataFrame) -> DataFrame:
     return first_per_key(versions, feed.stored.key, [F.desc(name) for name in feed.landing_order])
 
 
+def _as_revision(versions: DataFrame, is_new: Column) -> DataFrame:
+    """Without a place in landing order, a revision is never displaced by an earlier version."""
+    no_place = {"batch": F.lit(None).cast("bigint"), "entry_pos": F.lit(None).cast("int")}
+    return versions.withColumns({"is_new": is_new, **no_place})
+
+
 def bank_revisions(latest: DataFrame, stored: DataFrame) -> DataFrame:
     """The ``latest`` versions that change ``stored``, with the ``action`` insert or update."""
     key, stated = list(BANK.stored.key), F.struct(*_STATED)
     # All stored rows of a key equal a version exactly if their least and their greatest do.
-    extremes = stored.groupBy(key).agg(F.min(stated).alias("low"), F.max(stated).alias("high"))
+    extremes = stored.groupBy(key).agg(
+        F.min(stated).alias("low"), F.max(stated).alias("high"), F.every("is_new").alias("was_new")
+    )
     differs = (F.col("low") != stated) | (F.col("high") != stated)
     action = first_that_holds(insert=F.isnull("low"), update=differs).alias("action")
-    compared = latest.join(extremes, key, "left").select(*BANK.loaded.columns, action)
+    revised = _as_revision(latest.join(extremes, key, "left"), F.coalesce("was_new", F.lit(True)))
+    compared = revised.select(*BANK.loaded.columns, action)
     return compared.dropna(subset="action")
 
 
@@ -58,7 +67,7 @@ def bank_upsert_latest(
         warehouse.commit(
             upsert(BANK.loaded, changes), set_aside(warehouse, [BANK], [screened]), label="revision"
         )
-    return changes.drop("landed_id")
+    return changes.select(*BANK.stored.columns, "action")
 
 
 def merge_expense_changes(inputs: DataFolder, warehouse: Warehouse) -> None:
@@ -67,17 +76,16 @@ def merge_expense_changes(inputs: DataFolder, warehouse: Warehouse) -> None:
     An expense that a run does not mention is left alone.
     """
     adopt_stored([SHARED], inputs, warehouse)
-    records, is_deleted = inputs.read(SHARED.landed), F.col("deleted_at").isNotNull()
-    deletions = records.where(is_deleted & F.col("id").isNotNull()).select(
-        "owner_id", "id", "batch", "record_id", "deleted_at"
-    )
+    key, is_deleted = list(SHARED.stored.key), F.isnotnull("deleted_at")
+    deleted = deletions(inputs.read(SHARED.landed)).select(*key, "batch", "record_id", "deleted_at")
+    stored = stored_rows(SHARED, inputs).selectExpr(*key, "true AS was_stored").distinct()
     with cached(SHARED.screened(inputs)) as (screened,):
-        versions = stack([SHARED.completed(valid(screened), inputs), deletions])
+        versions = stack([SHARED.completed(valid(screened), inputs), deleted])
         applied = warehouse.read(SHARED.loaded).select("landed_id").dropna()
-        latest = last_versions(SHARED, versions)
+        latest = last_versions(SHARED, versions).join(stored, key, "left")
         due = materialize(latest.join(applied.toDF("record_id"), "record_id", "left_anti"))
         warehouse.commit(
-            upsert(SHARED.loaded, due.where(~is_deleted)),
+            upsert(SHARED.loaded, _as_revision(due.where(~is_deleted), F.isnull("was_stored"))),
             withdraw(SHARED.loaded, due.where(is_deleted)),
             set_aside(warehouse, [SHARED], [screened]),
             label="revision",
@@ -90,13 +98,8 @@ def expense_change_merge(
     """Apply landed edits, deletions and new expenses, and return the table with each ``origin``."""
     inputs, warehouse = DataFolder(spark, data_dir), Warehouse(spark, output_dir)
     merge_expense_changes(inputs, warehouse)
-    key = list(SHARED.stored.key)
-    before = stored_rows(SHARED, inputs).selectExpr(*key, "true AS was_stored").distinct()
-    origin = first_that_holds(
-        stored=F.isnull("landed_id"), refreshed=F.col("was_stored"), new=F.lit(True)
-    )
-    merged = warehouse.read(SHARED.loaded).join(before, key, "left")
-    return merged.select(*SHARED.stored.columns, origin.alias("origin"))
+    origin = first_that_holds(stored=F.isnull("landed_id"), new=F.col("is_new"), refreshed=F.lit(True))
+    return warehouse.read(SHARED.loaded).select(*SHARED.stored.columns, origin.alias("origin"))
 
 
 def recategorize_stored(

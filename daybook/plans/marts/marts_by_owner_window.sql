@@ -3,7 +3,7 @@ WITH built AS (
     UNION ALL SELECT owner_id, 'vitals', date FROM {{vitals_of_all_dates}}
     UNION ALL SELECT owner_id, 'ledger', date FROM {{ledger_of_all_dates}}
 )
-SELECT w.owner_id, w.target, count(b.date) AS row_count, min(b.date) AS first_date,
+SELECT w.window_id, w.owner_id, w.target, count(b.date) AS row_count, min(b.date) AS first_date,
        max(b.date) AS last_date
 FROM {{resolve_date_bounds}} w
 LEFT JOIN built b

@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable
+from dataclasses import replace
 from datetime import date
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.functions.measures import total
 from daybook.operators.lookup import salted_join
 from daybook.operators.shaping import stack
 from daybook.plans.ledger.reconciliation import reconcile
 from daybook.plans.marts.skis import ski_rows
 from daybook.plans.marts.vitals import VITAL_SOURCES, vital_rows
-from daybook.plans.windows.ranges import resolve_windows, usable_windows
+from daybook.plans.windows.ranges import report_unusable, resolve_windows, usable_windows
 from daybook.schemas import (
     ACTIVITIES,
     BANK_TRANSACTIONS,
@@ -26,23 +28,10 @@ from daybook.schemas import (
     VITALS,
     Table,
 )
-from daybook.settings import ALL_DATES, AS_OF, LEDGER_RULES, DateRange, LedgerRules
+from daybook.settings import AS_OF, LEDGER_RULES, DateRange, LedgerRules
 from daybook.sources.data_folder import DataFolder
 from daybook.sources.warehouse import Warehouse, overwrite
 
-UNUSABLE_WINDOWS = Table("unusable_windows", {**RUN_WINDOWS.columns, "status": "string"})
-
-
-def reporting_rows(
-    read: Callable[[Table], DataFrame], window: DateRange, season: DateRange, rules: LedgerRules
-) -> list[tuple[Table, DataFrame]]:
-    """Each reporting table with its rows, from the stored tables that ``read`` returns."""
-    return [
-        (VITALS, vital_rows(*map(read, VITAL_SOURCES), window)),
-        (SKIS, ski_rows(read(ACTIVITIES), season)),
-        (LEDGER, reconcile(read(BANK_TRANSACTIONS), read(SHARED_EXPENSES), window, rules)),
-    ]
-
 
 def rebuild_marts(
     warehouse: Warehouse,
@@ -52,17 +41,16 @@ def rebuild_marts(
     rules: LedgerRules = LEDGER_RULES,
 ) -> None:
     """Overwrite the three reporting tables in one commit, so that readers never see a mix."""
-    marts = reporting_rows(read, window, season, rules)
-    warehouse.commit(*(overwrite(table, rows) for table, rows in marts), label="marts")
-
-
-def _in_window() -> Column:
-    return F.col("date").between(F.col("start_date"), F.col("end_date"))
+    warehouse.commit(
+        overwrite(VITALS, vital_rows(*map(read, VITAL_SOURCES), window)),
+        overwrite(SKIS, ski_rows(read(ACTIVITIES), season)),
+        overwrite(LEDGER, reconcile(read(BANK_TRANSACTIONS), read(SHARED_EXPENSES), window, rules)),
+        label="marts",
+    )
 
 
-def _within_own_window(rows: DataFrame, windows: DataFrame) -> DataFrame:
-    bounds = windows.select("owner_id", "start_date", "end_date")
-    return salted_join(rows, bounds, ["owner_id"], ["date"], "left_semi", where=_in_window())
+def _by_window(table: Table) -> Table:
+    return replace(table, columns={"window_id": "bigint", **table.columns})
 
 
 def marts_by_owner_window(
@@ -74,35 +62,43 @@ def marts_by_owner_window(
 ) -> DataFrame:
     """Build the reporting tables over each owner's configured ranges, and summarise each range.
 
-    Unreadable and reversed ranges go to the table ``unusable_windows`` and hold nobody else up.
+    Every range is built in full, also where an owner's overlap, and rows carry its ``window_id``.
+    Only the dates that some range needs are read. Unreadable and reversed ranges go to the table
+    ``unusable_transform_windows`` and hold nobody else up.
     """
     inputs, warehouse = DataFolder(spark, data_dir), Warehouse(spark, output_dir)
     target, names = F.col("target"), [table.name for table in REPORTING_TABLES]
-    configured = inputs.read(RUN_WINDOWS).where((F.col("step") == "transform") & target.isin(names))
-    resolved = resolve_windows(configured, as_of)
+    resolved = resolve_windows(inputs.read(RUN_WINDOWS).where(target.isin(names)), as_of)
     windows = usable_windows(resolved, "transform")
+    bounds = windows.groupBy(target).agg(F.min("start_date"), F.max("end_date")).collect()
+    spans = defaultdict(DateRange, {name: DateRange(start, end) for name, start, end in bounds})
+
+    def in_windows(table: Table, rows: DataFrame, how: str = "inner") -> DataFrame:
+        own = windows.where(target == table.name)
+        own = own.select("owner_id", "window_id", "start_date", "end_date")
+        inside = F.col("date").between(F.col("start_date"), F.col("end_date"))
+        return salted_join(rows, own, ["owner_id"], ["date"], how, where=inside)
+
+    bank, shared = inputs.read(BANK_TRANSACTIONS), inputs.read(SHARED_EXPENSES)
+    wanted = partial(in_windows, LEDGER, how="left_semi")
+    marts = [
+        (VITALS, vital_rows(*map(inputs.read, VITAL_SOURCES), spans[VITALS.name])),
+        (SKIS, ski_rows(inputs.read(ACTIVITIES), spans[SKIS.name])),
+        (LEDGER, reconcile(bank, shared, spans[LEDGER.name], rules, narrow=wanted)),
+    ]
     warehouse.commit(
-        *(
-            overwrite(table, _within_own_window(rows, windows.where(target == table.name)))
-            for table, rows in reporting_rows(inputs.read, ALL_DATES, ALL_DATES, rules)
-        ),
-        overwrite(UNUSABLE_WINDOWS, resolved.where(F.col("status") != "ok")),
+        *(overwrite(_by_window(table), in_windows(table, rows)) for table, rows in marts),
+        report_unusable(resolved, "transform"),
         label="marts",
     )
 
     written = stack(
-        warehouse.read(table).select("owner_id", F.lit(table.name).alias("target"), "date")
-        for table in REPORTING_TABLES
+        warehouse.read(_by_window(table)).select("window_id", "date") for table in REPORTING_TABLES
     )
-    days = written.groupBy("owner_id", "target", "date").agg(F.count("*").alias("rows"))
-    own_date = F.when(_in_window(), F.col("date"))
-    return (
-        windows.join(days, ["owner_id", "target"], "left")
-        .groupBy("owner_id", "target", "window_id")
-        .agg(
-            total("rows", _in_window()).alias("row_count"),
-            F.min(own_date).alias("first_date"),
-            F.max(own_date).alias("last_date"),
-        )
-        .drop("window_id")
+    built = written.groupBy("window_id").agg(
+        F.count("*").alias("row_count"),
+        F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"),
     )
+    listed = windows.select("window_id", "owner_id", "target")
+    return listed.join(built, "window_id", "left").fillna(0, "row_count")

@@ -21,7 +21,7 @@ from daybook.schemas import (
     STORED_TABLES,
     Table,
 )
-from daybook.settings import LEDGER_RULES, RUN_DAY, SKI_SEASON, DateRange, LedgerRules
+from daybook.settings import ALL_DATES, LEDGER_RULES, RUN_DAY, SKI_SEASON, DateRange, LedgerRules
 from daybook.sources.data_folder import DataFolder
 from daybook.sources.warehouse import Warehouse, overwrite
 
@@ -68,14 +68,16 @@ def full_refresh(
     window: DateRange | None = None,
     season: DateRange = SKI_SEASON,
     rules: LedgerRules = LEDGER_RULES,
+    extract: DateRange = ALL_DATES,
 ) -> DataFrame:
     """Load all sources, rebuild the three reporting tables, and summarise what was written.
 
-    Vitals and ledger cover ``window``, by default the twelve weeks up to ``run_day``. Each stage is
-    one commit and can be repeated without effect, so after a stop the job is simply run again.
+    Vitals and ledger cover ``window``, by default the twelve weeks up to ``run_day``; ``extract``
+    bounds the loads. Each stage is one commit and can be repeated without effect, so after a stop
+    the job is simply run again.
     """
     warehouse = Warehouse(spark, output_dir)
-    load(ALL_FEEDS, DataFolder(spark, data_dir), warehouse)
+    load([feed.within(extract) for feed in ALL_FEEDS], DataFolder(spark, data_dir), warehouse)
     rebuild_marts(warehouse, warehouse.read, window or DateRange.trailing(run_day), season, rules)
     finished = spark.range(1, numPartitions=1).select(F.lit(run_day).alias("run_day"))
     warehouse.commit(overwrite(LAST_RUN, finished), label="refresh")

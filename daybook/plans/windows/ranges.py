@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from daybook.functions.conditions import first_that_holds
 from daybook.functions.dates import period_columns, resolve_date_phrase
-from daybook.schemas import RUN_WINDOWS
+from daybook.schemas import RUN_WINDOWS, Table
 from daybook.settings import AS_OF
 from daybook.sources.data_folder import DataFolder
+from daybook.sources.warehouse import Write, overwrite
 
 # The most dates that the wearable service returns for one request.
 DATES_PER_REQUEST = 101
@@ -34,6 +35,12 @@ def usable_windows(resolved: DataFrame, step: str) -> DataFrame:
     return resolved.where((F.col("step") == step) & (F.col("start_date") <= F.col("end_date")))
 
 
+def report_unusable(resolved: DataFrame, step: str) -> Write:
+    """The write that lists a step's unreadable and reversed windows, for their owners to mend."""
+    table = Table(f"unusable_{step}_windows", {**RUN_WINDOWS.columns, "status": "string"})
+    return overwrite(table, resolved.where((F.col("step") == step) & (F.col("status") != "ok")))
+
+
 def resolve_date_bounds(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Resolve every owner's configured date phrases into dates, and validate them."""
     resolved = resolve_windows(DataFolder(spark, data_dir).read(RUN_WINDOWS), as_of)

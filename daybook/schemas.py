@@ -240,6 +240,12 @@ RUN_WINDOWS = Table(
     key=("window_id",),
 )
 
+LINKED_ACCOUNTS = Table(
+    "linked_accounts",
+    {"link_id": "bigint", "owner_id": "bigint", "account": "string", "linked_on": "date"},
+    key=("link_id",),
+)
+
 # Reporting tables, rebuilt from the stored ones.
 
 SKIS = Table(
@@ -276,7 +282,7 @@ LEDGER = Table(
         "week": "date",
         "month": "date",
     },
-    key=("owner_id", "id"),
+    key=("owner_id", "id", "date"),
 )
 
 STORED_TABLES = (
@@ -288,5 +294,5 @@ STORED_TABLES = (
     DAILY_READINGS,
 )
 LANDED_TABLES = (BANK_PAGES, EXPENSE_RECORDS, EXPENSE_GROUPS, FITNESS_RESPONSES)
-INPUT_TABLES = (*STORED_TABLES, *LANDED_TABLES, CATEGORY_RULES, RUN_WINDOWS)
+INPUT_TABLES = (*STORED_TABLES, *LANDED_TABLES, CATEGORY_RULES, RUN_WINDOWS, LINKED_ACCOUNTS)
 REPORTING_TABLES = (VITALS, SKIS, LEDGER)

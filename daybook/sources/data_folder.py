@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from daybook.operators.shaping import conform
 from daybook.schemas import Table
-from daybook.sources.filesystem import exists, is_file, total_bytes
+from daybook.sources.filesystem import exists, is_file
 from daybook.sources.warehouse import Warehouse
 
 _BYTES_WORTH_A_TASK = 192 * 1024
@@ -21,7 +21,8 @@ class DataFolder:
 
     Tables are read under their declared schemas, so no time is spent on inferring one. No job
     writes here. The output folder of the loads is a data folder too, so that every report can be
-    run on the tables as they are after the latest load.
+    run on the tables as they are after the latest load. Its landed tables and settings are those
+    of the folder that it was loaded from.
     """
 
     spark: SparkSession
@@ -41,14 +42,21 @@ class DataFolder:
         """All rows of ``table``, for work that costs far more than reading; see :meth:`spread`."""
         return self.spread(self.read(table), table)
 
+    def files(self, table: Table) -> DataFrame:
+        """The ``path``, ``bytes`` and ``modified`` time of the files that ``table`` has now."""
+        listed = self.spark.read.load(self._path_of(table), "binaryFile")
+        return listed.selectExpr("path", "length AS bytes", "modificationTime AS modified")
+
     def stream(self, table: Table, files_per_batch: int | None = None) -> DataFrame:
         """The files of ``table`` as a stream, oldest first, including those that land later."""
+        if self._as_warehouse().holds(table):
+            raise ValueError(f"{table.name} is streamed from a data folder, not an output folder")
         reader, path = self.spark.readStream.schema(table.ddl), self._path_of(table)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         if is_file(self.spark, path):
             # A file stream takes a folder or a pattern, so a lone file is named by a pattern.
-            path = f"{self.path}/{{{table.name}}}.parquet"
+            path = f"{path.rpartition('/')[0]}/{{{table.name}}}.parquet"
         # By default a file is skipped if it was last changed a week before the newest one.
         return reader.option("maxFileAge", "36500d").parquet(path)
 
@@ -56,9 +64,10 @@ class DataFolder:
         """Deal rows of ``table`` out to idle cores, if its files are too small to keep all busy.
 
         One task reads a whole Parquet row group, and a small file often has just one. A table
-        with a row group or more per core is left as it is, and so is a tiny one.
+        with a row group or more per core is left as it is, and so is a tiny one. The size is the
+        one that Spark noted when it listed the files.
         """
-        size = total_bytes(self.spark, self._path_of(table))
+        size = int(rows._jdf.queryExecution().analyzed().stats().sizeInBytes())
         cores = self.spark.sparkContext.defaultParallelism
         tasks = min(cores, size // _BYTES_WORTH_A_TASK)
         if tasks < 2 or size >= cores * _ROW_GROUP_BYTES:
@@ -74,4 +83,7 @@ class DataFolder:
         return Warehouse(self.spark, self.path)
 
     def _path_of(self, table: Table) -> str:
-        return f"{self.path}/{table.name}.parquet"
+        own = f"{self.path}/{table.name}.parquet"
+        if exists(self.spark, own):
+            return own
+        return f"{self._as_warehouse().input_folder() or self.path}/{table.name}.parquet"

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from uuid import uuid4
 
 from py4j.java_gateway import JavaClass, JavaObject
@@ -40,10 +40,26 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
-def total_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of everything in a folder; 0 if there is neither."""
+def full_path(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system and all its parents, so that it means the same anywhere."""
     system, location = _locate(spark, path)
-    return system.getContentSummary(location).getLength() if system.exists(location) else 0
+    return system.makeQualified(location).toString()
+
+
+def read_note(spark: SparkSession, path: str) -> str | None:
+    """The text of a small file, if there is one."""
+    system, location = _locate(spark, path)
+    if not system.exists(location):
+        return None
+    with closing(system.open(location)) as file:
+        return file.readAllBytes().decode()
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Make ``text`` the content of a small file."""
+    system, location = _locate(spark, path)
+    with closing(system.create(location, True)) as file:
+        file.write(text.encode())
 
 
 def create_marker(spark: SparkSession, path: str) -> None:

@@ -25,7 +25,14 @@ from daybook.operators.execution import side_by_side
 from daybook.operators.ranking import sort_evenly
 from daybook.operators.shaping import conform, no_rows
 from daybook.schemas import Table
-from daybook.sources.filesystem import create_marker, is_file, list_names
+from daybook.sources.filesystem import (
+    create_marker,
+    full_path,
+    is_file,
+    list_names,
+    read_note,
+    write_note,
+)
 from daybook.sources.scratch import scratch_folder
 
 
@@ -74,6 +81,10 @@ def _not_replaced(rows: DataFrame, replacing: DataFrame, key: Sequence[str]) ->
     return rows.alias("old").join(latest.alias("new"), same_key & is_older, "left_anti")
 
 
+def _number(part: str) -> int:
+    return int(part.split("-")[0])
+
+
 class Warehouse:
     """The tables under ``root``, or under a new scratch folder if there is none."""
 
@@ -85,7 +96,7 @@ class Warehouse:
         """Carry out ``writes`` side by side, then make them all visible in one step."""
         if not writes:
             return
-        taken = (int(part.split("-")[0]) for write in writes for part in self._parts(write.table))
+        taken = (_number(part) for write in writes for part in self._parts(write.table))
         commit = f"{max(taken, default=0) + 1:09d}-{uuid4().hex[:12]}-{label}"
 
         def save(write: Write) -> None:
@@ -107,6 +118,28 @@ class Warehouse:
         """The commit that last changed ``table``, if any has."""
         return next((part.rsplit(".", 1)[0] for part in self._live_parts(table)), None)
 
+    def version(self, table: Table) -> int:
+        """A number that rises with every commit to ``table``; 0 before the first."""
+        return _number(self.latest_commit(table) or "0")
+
+    def appended_since(self, table: Table, version: int) -> DataFrame | None:
+        """The rows appended after ``version``, or None if the table has changed in another way."""
+        parts = [part for part in self._live_parts(table) if _number(part) > version]
+        if not all(part.endswith(".append") for part in parts):
+            return None
+        rows = self._scan(table, parts) if parts else no_rows(self.spark, table)
+        return rows.select(*table.columns)
+
+    def input_folder(self) -> str | None:
+        """The data folder that the loaded tables here were last loaded from, if any."""
+        return read_note(self.spark, f"{self.root}/_input_folder")
+
+    def note_input_folder(self, path: str) -> None:
+        """Remember where the landed tables and settings that belong to these tables are."""
+        path = full_path(self.spark, path)
+        if path not in (self.input_folder(), full_path(self.spark, self.root)):
+            write_note(self.spark, f"{self.root}/_input_folder", path)
+
     def read(self, table: Table) -> DataFrame:
         """The table as of now; later commits do not change the result. Empty if never written."""
         parts = self._live_parts(table)

@@ -1,5 +1,6 @@
 """Structured Streaming jobs over files as they land.
 
 None uses a watermark: these sources deliver rows with any past date, and no row may be dropped for
-being late. State therefore never expires, and :mod:`daybook.session` keeps it in RocksDB.
+being late. So what grows with the rows is remembered in tables, and Spark's state holds only a few
+figures per owner.
 """

@@ -3,29 +3,33 @@
 The table itself remembers what has been seen, so these streams hold no state. A micro-batch's rows,
 rejects and counts are one commit, labelled with its number, and a replayed micro-batch is skipped.
 Unlike a scheduled load, a stream has no mark: it takes late rows however old they are.
+
+Files need not arrive in landing order. Each appended row keeps its place in that order, and gives
+way if an earlier version turns up later. So the tables do not depend on how the stream is cut up.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import replace
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.functions.measures import total
 from daybook.operators.execution import cached, side_by_side
-from daybook.operators.shaping import stack
+from daybook.operators.merging import earlier_rows, narrow_to_keys
+from daybook.operators.shaping import stack, without_nan
 from daybook.plans.ingest.bank import BANK
 from daybook.plans.ingest.feed import Feed, valid
 from daybook.plans.ingest.fitness import FITNESS_FEEDS
 from daybook.plans.ingest.quarantine import set_aside
 from daybook.plans.ingest.shared import SHARED
-from daybook.plans.loading.incremental import copy_stored, new_rows
+from daybook.plans.loading.incremental import copy_stored
 from daybook.schemas import Table
 from daybook.sources.data_folder import DataFolder
-from daybook.sources.warehouse import Warehouse, Write, append
-from daybook.streaming.runner import CATCH_UP, Pace, run_stream
+from daybook.sources.warehouse import Warehouse, Write, append, upsert
+from daybook.streaming.runner import CATCH_UP, Commit, Pace, commit_each_batch
 
 FITNESS_TALLIES = Table(
     "fitness_tallies",
@@ -54,32 +58,38 @@ def stream_load(
     source = feeds[0].landed
     copy_stored(feeds, inputs, warehouse)
 
-    def find_new(feed: Feed, screened: DataFrame) -> DataFrame:
-        return new_rows(replace(feed, mark=None), screened, inputs, warehouse)
+    def first_versions(feed: Feed, screened: DataFrame) -> DataFrame:
+        key, entries = feed.stored.key, valid(screened)
+        stored = without_nan(warehouse.read(feed.loaded)).withColumnRenamed("landed_id", feed.row_id)
+        known = narrow_to_keys(stored, entries, key)
+        return feed.completed(earlier_rows(entries, known, key, feed.landing_order), inputs)
+
+    def displacements(feed: Feed, firsts: DataFrame) -> list[Write]:
+        # Even an empty upsert would cost every reader of the table a join.
+        earlier = firsts.where("displaces")
+        return [upsert(feed.loaded, earlier)] if earlier.count() else []
 
-    def load_batch(landed: DataFrame, batch_number: int) -> None:
-        label = f"{source.name}_{batch_number}"
-        if warehouse.has_committed(label):
-            return
+    def load_batch(landed: DataFrame, commit: Commit) -> None:
         spread = inputs.spread(landed, source)
         with (
             cached(*(feed.screen(spread) for feed in feeds)) as screened,
-            cached(*side_by_side(inputs.spark, find_new, feeds, screened)) as added,
+            cached(*side_by_side(inputs.spark, first_versions, feeds, screened)) as firsts,
         ):
-            warehouse.commit(
+            added = [rows.where(~F.col("displaces")) for rows in firsts]
+            commit(
                 *(append(feed.loaded, rows) for feed, rows in zip(feeds, added)),
+                *chain(*side_by_side(inputs.spark, displacements, feeds, firsts)),
                 set_aside(warehouse, feeds, screened),
                 *tally(landed, screened, added),
-                label=label,
             )
 
-    writer = inputs.stream(source, pace.files_per_batch).writeStream.foreachBatch(load_batch)
-    run_stream(writer, warehouse, source.name, pace)
+    landing = inputs.stream(source, pace.files_per_batch)
+    commit_each_batch(landing, load_batch, warehouse, source.name, pace)
 
 
 def _appended(feed: Feed, warehouse: Warehouse) -> DataFrame:
-    landed = warehouse.read(feed.loaded).where(F.col("landed_id").isNotNull())
-    return landed.withColumnRenamed("landed_id", feed.row_id)
+    appended = warehouse.read(feed.loaded).where("is_new")
+    return appended.select(*feed.stored.columns, F.col("landed_id").alias(feed.row_id))
 
 
 def stream_bank_load(

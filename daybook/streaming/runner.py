@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from daybook.schemas import Table
-from daybook.sources.warehouse import Warehouse, upsert
+from daybook.sources.warehouse import Warehouse, Write, upsert
 
-# A table of running results is rewritten in one piece once it has more parts than this.
+# A table that a stream writes is rewritten in one piece once it has more parts than this.
 MAX_PARTS = 32
 
 
@@ -28,6 +29,8 @@ class Pace:
 
 CATCH_UP = Pace()
 
+Commit = Callable[..., None]
+
 
 def run_stream(writer: DataStreamWriter, warehouse: Warehouse, name: str, pace: Pace) -> None:
     """Run a stream to its end. Its checkpoint lies in the warehouse, beside what it has written."""
@@ -40,6 +43,41 @@ def run_stream(writer: DataStreamWriter, warehouse: Warehouse, name: str, pace:
         query.stop()
 
 
+def keep_compact(warehouse: Warehouse, *tables: Table) -> None:
+    """Keep the number of parts that a reader of these tables has to open bounded."""
+    for table in tables:
+        warehouse.compact(table, MAX_PARTS)
+
+
+def commit_each_batch(
+    rows: DataFrame,
+    step: Callable[[DataFrame, Commit], None],
+    warehouse: Warehouse,
+    name: str,
+    pace: Pace,
+) -> None:
+    """Give ``step`` each micro-batch exactly once, with a function that commits its writes.
+
+    The commit is labelled with the micro-batch's number, so one that is replayed is skipped.
+    """
+    may_be_replay = True
+
+    def run_batch(batch: DataFrame, batch_number: int) -> None:
+        nonlocal may_be_replay
+        label = f"{name}_{batch_number}"
+
+        def commit(*writes: Write) -> None:
+            warehouse.commit(*writes, label=label)
+            keep_compact(warehouse, *(write.table for write in writes))
+
+        # Only the first micro-batch after a start can have run before.
+        if not (may_be_replay and warehouse.has_committed(label)):
+            step(batch, commit)
+        may_be_replay = False
+
+    run_stream(rows.writeStream.foreachBatch(run_batch), warehouse, name, pace)
+
+
 def keep_current(results: DataFrame, table: Table, warehouse: Warehouse, pace: Pace) -> DataFrame:
     """Keep ``table`` equal to a streaming aggregate, and return it when the stream has ended.
 
@@ -49,7 +87,7 @@ def keep_current(results: DataFrame, table: Table, warehouse: Warehouse, pace: P
 
     def save(changed: DataFrame, batch_number: int) -> None:
         warehouse.commit(upsert(table, changed), label=f"{table.name}_{batch_number}")
-        warehouse.compact(table, MAX_PARTS)
+        keep_compact(warehouse, table)
 
     writer = results.writeStream.outputMode("update").foreachBatch(save)
     run_stream(writer, warehouse, table.name, pace)

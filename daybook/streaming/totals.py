@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from daybook.functions.dates import period_columns
 from daybook.functions.measures import money_total, total
+from daybook.operators.execution import cached
+from daybook.operators.merging import narrow_to_keys
+from daybook.operators.shaping import stack
 from daybook.plans.ingest.feed import valid
 from daybook.plans.ingest.fitness import DAILY_SERIES, HEART, SLEEP
 from daybook.plans.ledger.reconciliation import is_variable
@@ -16,8 +19,8 @@ from daybook.plans.reports.health import latest_values
 from daybook.schemas import ACTIVITIES, BANK_TRANSACTIONS, FITNESS_RESPONSES, MONEY_TOTAL, Table
 from daybook.settings import LEDGER_RULES, SKI_SEASON, DateRange, LedgerRules
 from daybook.sources.data_folder import DataFolder
-from daybook.sources.warehouse import Warehouse
-from daybook.streaming.runner import CATCH_UP, Pace, keep_current
+from daybook.sources.warehouse import Warehouse, append, upsert
+from daybook.streaming.runner import CATCH_UP, Commit, Pace, commit_each_batch, keep_current
 
 LATEST_VITALS = Table(
     "latest_vitals",
@@ -37,6 +40,8 @@ WEEKLY_SPEND = Table(
     key=("owner_id", "week", "category"),
 )
 
+COUNTED_ROWS = Table("weekly_spend_rows", {"date": "date", "digest": "binary"}, cluster_by=("date",))
+
 SKI_TOTALS = Table(
     "ski_totals",
     {
@@ -54,9 +59,7 @@ def stream_latest_vitals(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep each owner's latest vitals current. A reading of an older date never replaces them."""
-    inputs = DataFolder(spark, data_dir)
-    landing = inputs.stream(FITNESS_RESPONSES, pace.files_per_batch)
-    responses = inputs.spread(landing, FITNESS_RESPONSES)
+    responses = DataFolder(spark, data_dir).stream(FITNESS_RESPONSES, pace.files_per_batch)
     vitals = vital_rows(*(valid(feed.screen(responses)) for feed in (HEART, SLEEP, DAILY_SERIES)))
     return keep_current(latest_values(vitals), LATEST_VITALS, Warehouse(spark, output_dir), pace)
 
@@ -70,17 +73,28 @@ def stream_weekly_spend(
 ) -> DataFrame:
     """Keep weekly variable spending per category current, before any reconciliation.
 
-    A row that is delivered again counts once, however much later it comes.
+    A row that is delivered again counts once, however much later it comes. Copies are dropped
+    within each micro-batch first, and a table of digests remembers the rows already counted.
     """
-    weeks = (
-        DataFolder(spark, data_dir)
-        .stream(BANK_TRANSACTIONS, pace.files_per_batch)
-        .where(F.col("category").isNotNull() & is_variable(rules))
-        .dropDuplicates()
-        .groupBy("owner_id", *period_columns("week"), "category")
-        .agg(F.count("*").alias("transactions"), money_total().alias("amount"))
+    inputs, warehouse = DataFolder(spark, data_dir), Warehouse(spark, output_dir)
+    key, identity = list(WEEKLY_SPEND.key), list(COUNTED_ROWS.columns)
+
+    def count_batch(batch: DataFrame, commit: Commit) -> None:
+        digest = F.unhex(F.sha2(F.to_json(F.struct("*")), 256)).alias("digest")
+        rows = batch.select("owner_id", *period_columns("week"), "category", "amount", "date", digest)
+        with cached(rows.distinct()) as (delivered,):
+            counted = narrow_to_keys(warehouse.read(COUNTED_ROWS), delivered, identity)
+            with cached(delivered.join(counted, identity, "left_anti")) as (new,):
+                so_far = narrow_to_keys(warehouse.read(WEEKLY_SPEND), new, key)
+                weeks = stack([new.withColumn("transactions", F.lit(1)), so_far]).groupBy(key)
+                sums = total("transactions").alias("transactions"), money_total().alias("amount")
+                commit(upsert(WEEKLY_SPEND, weeks.agg(*sums)), append(COUNTED_ROWS, new))
+
+    spending = inputs.stream(BANK_TRANSACTIONS, pace.files_per_batch).where(
+        F.col("category").isNotNull() & is_variable(rules)
     )
-    return keep_current(weeks, WEEKLY_SPEND, Warehouse(spark, output_dir), pace)
+    commit_each_batch(spending, count_batch, warehouse, WEEKLY_SPEND.name, pace)
+    return warehouse.read(WEEKLY_SPEND)
 
 
 def stream_ski_totals(

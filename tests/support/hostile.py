@@ -216,22 +216,26 @@ def _settings(dice: _Dice) -> dict[str, list[dict]]:
     starts = ["2022-11-01", " 12 WEEKS AGO ", "1 week ago", "0100 weeks ago", "2023-04-03"]
     ends = ["today", "Today ", "0 weeks ago", "2023-07-31", "2023-07-05", "2023-04-19"]
     unreadable = [*_BAD_DAYS, "12345 weeks ago", "2  weeks ago", "\ttoday", "1 weeK ago"]
-    targets = {"wearable": "extract", "bank": "extract"}
+    sources = ["wearable", "bank", "bank", "shared", "activities"]
     windows = [
         {
             "window_id": owner * 10 + number,
             "owner_id": owner,
-            "step": targets.get(target, "transform"),
+            "step": "extract" if target in sources else "transform",
             "target": target,
             "start_text": dice.choice(starts if owner < 6 else starts + unreadable),
             "end_text": dice.mostly(dice.choice(ends), unreadable),
         }
         for owner in range(14)
-        for number, target in enumerate([*targets, "skis", "vitals", "ledger"])
+        for number, target in enumerate([*sources, "skis", "vitals", "ledger", "ledger"])
     ]
     return {
         "category_rules": [*rules, rules[0] | {"rule_id": 99, "source": "other"}],
         "run_windows": windows,
+        "linked_accounts": [
+            {"link_id": number, "owner_id": number % 12, "account": dice.choice(["aspiration", "new"])}
+            for number in range(20)
+        ],
     }
 
 

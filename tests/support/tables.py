@@ -139,3 +139,8 @@ def response(response_id, feed, content, **other) -> dict:
     """A fitness response; ``content`` is its list of entries, or else its literal body."""
     body = json.dumps({feed.replace("/", "-"): content}) if isinstance(content, list) else content
     return _envelope(response_id=response_id, feed=feed, body=body, **other)
+
+
+def window(window_id, target, start, end, step="extract", **other) -> dict:
+    bounds = {"start_text": start, "end_text": end}
+    return {"window_id": window_id, "owner_id": 1, "step": step, "target": target, **bounds, **other}

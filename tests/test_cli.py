@@ -61,3 +61,8 @@ def test_import_run_and_export(spark, tmp_path, data_dir, output_dir, capsys):
 def test_an_option_that_the_job_would_ignore_is_refused(data_dir):
     with pytest.raises(SystemExit, match="wearable_gaps takes no season"):
         main(["run", "wearable_gaps", "--data-dir", data_dir, "--season", "2023-01-01", "today"])
+
+
+def test_a_job_that_writes_needs_an_output_folder(data_dir):
+    with pytest.raises(SystemExit, match="needs --output-dir"):
+        main(["run", "full_refresh", "--data-dir", data_dir])

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 from collections import Counter, defaultdict
-from dataclasses import replace
+from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -15,11 +17,14 @@ from daybook.plans.ingest.quarantine import QUARANTINE
 from daybook.plans.ledger.reconciliation import ledger_of
 from daybook.plans.loading import incremental, revisions
 from daybook.plans.loading.backlog import bank_load_by_batch
+from daybook.plans.loading.fetching import next_fetch_plan
+from daybook.plans.loading.history import expense_version_history
+from daybook.plans.loading.windowed import loads_by_owner_window
 from daybook.plans.refresh import full_refresh, last_run_day
 from daybook.schemas import BANK_PAGES, BANK_TRANSACTIONS, CATEGORY_RULES, EXPENSE_RECORDS, LEDGER
 from daybook.settings import DateRange
-from daybook.sources.data_folder import DataFolder
 from daybook.sources.warehouse import Warehouse
+from daybook.streaming.loads import stream_bank_load
 from tests.support import tables as t
 from tests.support.compare import assert_matches_sql, assert_rows, rows_of, run_sql
 from tests.support.stops import stopped_at
@@ -72,9 +77,122 @@ def test_the_mark_does_not_slip_back_when_the_latest_stored_row_is_a_losing_repe
 def test_a_new_account_is_loaded_from_the_first_day_up_to_the_last(spark, data_dir, output_dir):
     dates = ["2022-03-15", "2022-03-16", "2023-07-01", "2023-07-02"]
     t.write_tables(data_dir, bank_pages=[t.page(1, [t.entry(date, date) for date in dates])])
-    bounded = replace(BANK, mark=replace(BANK.mark, last_day=t.day("07-01")))
-    incremental.load([bounded], DataFolder(spark, data_dir), Warehouse(spark, output_dir))
-    assert_rows(bank_table(spark, output_dir, "id"), zip(dates[1:3]))
+
+    def load(start, end):
+        extract = DateRange(start and t.day(start), end and t.day(end))
+        return incremental.bank_incremental_load(spark, data_dir, output_dir, extract).select("id")
+
+    assert_rows(load("2024-01-01", None), [])
+    assert_rows(load(None, "07-01"), zip(dates[1:3]))
+    assert_rows(load(None, None), zip(dates[1:]))
+
+
+def test_a_later_load_opens_only_the_files_that_are_new(spark, data_dir, output_dir):
+    t.write_tables(data_dir, bank_pages=[t.page(1, [t.entry("a")])])
+    incremental.bank_incremental_load(spark, data_dir, output_dir)
+    # The first file is made unreadable on purpose, while its size and time stay the same.
+    (first,) = Path(data_dir, "bank_pages.parquet").iterdir()
+    before = first.stat()
+    first.write_bytes(bytes(before.st_size))
+    os.utime(first, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+    for number, date in ((2, "2023-07-09"), (3, "2023-07-08")):
+        t.land(data_dir, BANK_PAGES, [t.page(number, [t.entry(date, date)])])
+        first.with_name(f"{number - 1:03d}.parquet").rename(first.with_name(f"é {number}+%.parquet"))
+        loaded = incremental.bank_incremental_load(spark, data_dir, output_dir)
+        assert_rows(loaded.select("id"), [("a",), ("2023-07-09",)])
+
+
+@pytest.mark.parametrize(
+    "earlier_job",
+    [stream_bank_load, bank_load_by_batch, revisions.bank_upsert_latest, revisions.recategorize_stored],
+)
+def test_a_load_keeps_its_key_after_another_job_wrote_the_table(
+    spark, data_dir, output_dir, earlier_job
+):
+    t.write_tables(
+        data_dir,
+        bank_transactions=[t.bank(id, "07-01", 5) for id in ("twice", "twice", "revised")],
+        bank_pages=[t.page(1, [t.entry("revised"), t.entry("new")])],
+    )
+    earlier_job(spark, data_dir, output_dir)
+    loaded = incremental.bank_incremental_load(spark, data_dir, output_dir).select("id", "is_new")
+    assert_rows(loaded, [("twice", False), ("revised", False), ("new", True)])
+
+
+def test_the_next_fetch_starts_from_what_was_loaded(spark, data_dir, output_dir):
+    t.write_tables(
+        data_dir,
+        bank_transactions=[t.bank("a", "07-01", 1), t.bank("b", "07-01", 1, account="closed")],
+        bank_pages=[t.page(1, [t.entry("c", "2023-07-20")]), t.page(2, None, account="failed")],
+        linked_accounts=[{"link_id": n, "owner_id": 1, "account": "fresh"} for n in (1, 2)],
+        run_windows=[
+            t.window(1, "bank", "2023-01-01", "today"),
+            t.window(2, "bank", "1 week ago", "today", owner_id=2),
+            t.window(3, "bank", "today", "1 week ago", owner_id=3),
+        ],
+    )
+    incremental.bank_incremental_load(spark, data_dir, output_dir)
+    in_full = [(1, "failed", "01-01"), (1, "fresh", "01-01"), (2, None, "07-24")]
+    for folder, mark in ((data_dir, "07-01"), (output_dir, "07-20")):
+        assert_rows(
+            next_fetch_plan(spark, folder),
+            [
+                (owner, "bank", feed, start == mark, 0, t.day(start), t.day("07-31"))
+                for owner, feed, start in [(1, "aspiration", mark), *in_full]
+            ],
+        )
+
+
+def test_each_source_is_loaded_within_its_owners_windows(spark, data_dir, output_dir):
+    entries = [t.entry(date, f"2023-{date}") for date in ("01-15", "03-15", "05-15", "06-01")]
+    outing = {"id": 1, "moving_time": 1, "elapsed_time": 1}
+    outing |= dict.fromkeys(["start_date", "start_date_local"], "2023-07-01T08:00:00Z")
+    t.write_tables(
+        data_dir,
+        bank_transactions=[t.bank("old", "03-15", 1, account="card")] * 2,
+        bank_pages=[t.page(1, entries[:2]), t.page(2, entries, account="card")],
+        expense_records=[t.record(1, 1), t.record(2, 1, owner_id=2)],
+        fitness_responses=[t.response(1, "activities", [outing])],
+        run_windows=[
+            t.window(1, "bank", "2023-05-01", "2023-05-31"),
+            t.window(2, "shared", "soon", "today", owner_id=2),
+            *(
+                t.window(number, source, "2023-01-01", "2023-01-31")
+                for number, source in enumerate(["bank", "shared", "activities"], 3)
+            ),
+        ],
+    )
+    expected = [
+        (1, "bank", "aspiration", 1, 1, 1, t.day("01-15"), t.day("01-15")),
+        (1, "bank", "card", 2, 2, 3, t.day("03-15"), t.day("05-15")),
+        (1, "shared", "expenses", 0, 1, 1, t.day("07-01"), t.day("07-01")),
+        (1, "activities", "activities", 0, 1, 1, t.day("07-01"), t.day("07-01")),
+        (2, "shared", "expenses", 1, 0, 0, None, None),
+    ]
+    for _ in range(2):
+        assert_rows(loads_by_owner_window(spark, data_dir, output_dir), expected)
+
+
+def test_content_that_comes_back_is_a_new_version(spark, data_dir):
+    changes = [{}, {"cost": "10.0"}, {"cost": "broken"}, {}, {"cost": "11"}]
+    changes += [{"deleted_at": "now"}, {"deleted_at": "later", "cost": None}, {}]
+    times = [t.NOON + timedelta(hours=number) for number in range(len(changes))]
+    records = [
+        t.record(40_000 * number, 1, batch=number // 3, fetched_at=times[number], **change)
+        for number, change in enumerate(changes)
+    ]
+    t.write_tables(data_dir, expense_records=records[::-1])
+    versions = expense_version_history(spark, data_dir)
+    assert_rows(
+        versions.select(*versions.columns[2:7], "cost"),
+        [
+            (1, times[0], times[4], False, 3, 10),
+            (2, times[4], times[5], False, 1, 11),
+            (3, times[5], times[7], True, 2, None),
+            (4, times[7], None, False, 1, 10),
+        ],
+    )
 
 
 def test_a_source_without_a_stored_table_is_loaded_in_full(spark, data_dir, output_dir):

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from daybook.operators import series
 from daybook.operators.execution import side_by_side
-from daybook.operators.lookup import SALTS, fits_broadcast, salted_join
-from daybook.operators.merging import narrow_to_keys, unseen_rows
+from daybook.operators.lookup import SALTS, fits_broadcast, look_up, salted_join
+from daybook.operators.merging import earlier_rows, narrow_to_keys, unseen_rows
 from daybook.operators.ranking import first_per_key, number_rows, sort_evenly, top_per_key
 from daybook.operators.shaping import conform
 from daybook.schemas import MONEY, Table
@@ -88,15 +88,36 @@ def test_the_broadcast_check_counts_text_as_well_as_rows(spark):
     assert not fits_broadcast(spark.range(100), limit=1000)
 
 
-@pytest.mark.parametrize("limit", [0, 10_000])
-def test_stored_keys_win_and_then_the_first_delivered(spark, limit):
+@pytest.mark.parametrize("words", [1, 1024])
+def test_stored_keys_win_and_then_the_first_delivered(spark, words):
     stored = spark.sql("VALUES (1), (2), (2), (NULL) AS t(k)")
     delivery = spark.sql("VALUES (2, 99), (3, 31), (3, 30), (NULL, 5) AS t(k, v)")
-    known = narrow_to_keys(stored, delivery, ["k"], limit)
-    assert known.count() == (3 if limit else 4)
+    known = narrow_to_keys(stored, delivery, ["k"], words)
+    assert known.count() == 3
     assert_rows(unseen_rows(delivery, known, ["k"], ["v"]), [(3, 30)])
 
 
+def test_an_overfull_key_filter_passes_strangers_but_loses_no_key(spark):
+    known = narrow_to_keys(spark.range(20_000), spark.range(1000), ["id"], words=100)
+    assert known.where("id < 1000").count() == 1000
+    assert 1000 < known.count() < 3000
+
+
+def test_an_earlier_delivery_displaces_only_rows_that_have_a_place(spark):
+    stored = spark.sql("VALUES (1, NULL), (2, 5), (3, 5), (NULL, 5) AS t(k, place)")
+    delivery = spark.sql("VALUES (1, 0), (2, 4), (2, 3), (3, 5), (NULL, 4), (4, 9) AS t(k, place)")
+    found = earlier_rows(delivery, stored, ["k"], ["place"])
+    assert_rows(found, [(2, 3, True), (None, 4, True), (4, 9, False)])
+
+
+@pytest.mark.parametrize("limit", [0, 10_000])
+def test_a_lookup_gives_the_same_rows_on_both_sides_of_its_limit(spark, limit):
+    rows = spark.sql("VALUES (1, 'a'), (2, 'b'), (NULL, 'c') AS t(k, _salt)")
+    lookup = spark.sql("VALUES (1, array(7)) AS t(k, v)")
+    found = look_up(rows, lookup, ["k"], ["_salt"], limit=limit)
+    assert_rows(found, [(1, "a", [7]), (2, "b", None), (None, "c", None)])
+
+
 def test_a_calendar_is_filled_to_the_span_or_to_each_keys_own_ends(spark):
     known = [(1, day("01-02"), 5), (1, day("01-04"), 6), (2, day("01-05"), 7)]
     daily = spark.createDataFrame(known, "k int, date date, v int")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from daybook.operators.lookup import salted_join
@@ -12,9 +13,14 @@ from daybook.operators.ranking import first_per_key
 from daybook.plans.categories.review import categorize_by_priority
 from daybook.plans.ingest.checks import date_coverage
 from daybook.plans.ledger.matching import inflow_netting, match_purchases
+from daybook.plans.ledger.update import KeptLedger, ledger_incremental_update
+from daybook.plans.loading.incremental import daily_series_incremental_load
+from daybook.plans.marts.rebuild import marts_by_owner_window
 from daybook.plans.reports.skiing import ski_season_metrics
 from daybook.plans.reports.spending import weekly_category_spend
 from daybook.schemas import SHARED_EXPENSES
+from daybook.settings import DateRange
+from daybook.sources.warehouse import Warehouse
 from tests.support import tables as t
 from tests.support.compare import configured, sample_dir
 
@@ -34,18 +40,64 @@ def executed_plan(rows) -> str:
 
 
 def scans_of(plan: str, table: str) -> list[str]:
-    return [line for line in plan.splitlines() if "FileScan" in line and f"/{table}." in line]
+    return [line for line in plan.splitlines() if re.search(f"FileScan.*/{table}[./]", line)]
 
 
-def test_the_ledger_reads_only_its_window_and_columns_and_compares_no_whole_tables(spark):
+@pytest.fixture
+def written_scans(spark, monkeypatch):
+    """The scans of a table in all plans that were written, to scratch space or to a warehouse."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, *arguments, **options):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    with configured(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        yield lambda table: scans_of("\n".join(plans), table)
+
+
+def test_the_ledger_reads_only_transfers_and_its_window_and_compares_no_whole_tables(
+    spark, written_scans
+):
     with configured(spark, NO_BROADCAST):
         plan = executed_plan(weekly_category_spend(spark, sample_dir("sf0.01")))
-    (scan,) = scans_of(plan, "bank_transactions")
+    (scan,), (of_all_dates,) = scans_of(plan, "bank_transactions"), written_scans("bank_transactions")
     assert "GreaterThanOrEqual(date,2023-04-19)" in scan
     assert "merchant_name" not in scan
+    assert "EqualTo(name,Venmo)" in of_all_dates
     assert not re.search("Cartesian|NestedLoop|Broadcast|SinglePartition|Python", plan)
 
 
+def test_the_owners_windows_reach_the_scans(spark, data_dir, written_scans):
+    targets = enumerate(["ledger", "vitals", "skis"], 1)
+    windows = [t.window(n, target, f"2023-0{n}-01", "today", "transform") for n, target in targets]
+    t.write_tables(data_dir, run_windows=windows)
+    marts_by_owner_window(spark, data_dir)
+    for month, table in enumerate(["bank_transactions", "heart_days", "activities"], 1):
+        (scan,) = (scan for scan in written_scans(table) if "EqualTo(name,Venmo)" not in scan)
+        assert f"GreaterThanOrEqual(date,2023-0{month}-01)" in scan
+
+
+def test_a_ledger_update_scans_only_transfers_and_the_window(spark, data_dir, output_dir, request):
+    t.write_tables(data_dir, bank_transactions=[t.bank("a", "07-01", 1)])
+    ledger_incremental_update(spark, data_dir, output_dir)
+    written_scans = request.getfixturevalue("written_scans")
+    KeptLedger(Warehouse(spark, output_dir)).update(DateRange.trailing(t.day("08-01")))
+    scans = written_scans("bank_transactions")
+    assert scans
+    assert all(re.search(r"EqualTo\(name,Venmo|GreaterThanOrEqual\(date,2023-05", one) for one in scans)
+
+
+def test_a_wearable_load_scans_only_the_stored_days_that_landed_again(spark, data_dir, written_scans):
+    fetched = [t.response(1, "body/weight", [{"dateTime": "2023-07-01"}, {"dateTime": "2022-01-01"}])]
+    stored = [t.worn(1, "06-30", feed="body/weight")]
+    t.write_tables(data_dir, daily_readings=stored, fitness_responses=fetched)
+    daily_series_incremental_load(spark, data_dir)
+    (scan,) = (scan for scan in written_scans("daily_readings") if "/part=" in scan and "value" in scan)
+    assert "GreaterThanOrEqual(date,2023-07-01)" in scan
+
+
 def test_the_season_reaches_the_scan(spark):
     (scan,) = scans_of(executed_plan(ski_season_metrics(spark, sample_dir("sf0.01"))), "activities")
     assert "LessThanOrEqual(date,2023-07-05)" in scan

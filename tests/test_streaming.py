@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import time
 from concurrent.futures import ThreadPoolExecutor
+from random import Random
 
 import pytest
 
+from daybook.plans.ingest.fitness import ACTIVITY
 from daybook.plans.ingest.quarantine import QUARANTINE
 from daybook.schemas import (
     ACTIVITIES,
@@ -14,11 +16,11 @@ from daybook.schemas import (
     BANK_TRANSACTIONS,
     EXPENSE_RECORDS,
     FITNESS_RESPONSES,
-    LANDED_TABLES,
     SHARED_EXPENSES,
 )
+from daybook.sources.data_folder import DataFolder
 from daybook.sources.warehouse import Warehouse
-from daybook.streaming import loads, runner, settlements, totals
+from daybook.streaming import loads, money, runner, totals
 from tests.support import tables as t
 from tests.support.compare import assert_matches_sql, assert_rows, configured, rows_of
 from tests.support.hostile import hostile_tables
@@ -33,7 +35,8 @@ STREAMED_TABLES = {
     totals.stream_latest_vitals: [FITNESS_RESPONSES],
     totals.stream_weekly_spend: [BANK_TRANSACTIONS],
     totals.stream_ski_totals: [ACTIVITIES],
-    settlements.stream_settlement_match: [BANK_TRANSACTIONS, SHARED_EXPENSES],
+    money.stream_settlement_match: [BANK_TRANSACTIONS, SHARED_EXPENSES],
+    money.stream_reconciled_ledger: [BANK_TRANSACTIONS, SHARED_EXPENSES],
 }
 
 
@@ -50,8 +53,7 @@ def test_a_stream_cut_in_three_and_stopped_twice_gives_the_whole_result(
     rows, thirds = hostile_tables(seed=2), []
     for table in STREAMED_TABLES[job]:
         arriving = rows[table.name]
-        if table in LANDED_TABLES:
-            arriving.sort(key=lambda row: (row["batch"], row[table.key[0]]))
+        Random(1).shuffle(arriving)
         size = len(arriving) // 3
         rows[table.name] = arriving[:size]
         thirds.append((table, arriving[size : 2 * size], arriving[2 * size :]))
@@ -72,6 +74,48 @@ def test_a_stream_cut_in_three_and_stopped_twice_gives_the_whole_result(
     assert quarantine.isEmpty() != job.__name__.endswith("_load")
 
 
+@pytest.mark.parametrize("files_per_batch", [1, 2, None])
+def test_the_first_landed_version_wins_whichever_file_comes_first(
+    spark, data_dir, output_dir, files_per_batch
+):
+    outing = {"id": 1, "moving_time": 1, "elapsed_time": 1}
+    outing |= dict.fromkeys(["start_date", "start_date_local"], "2023-07-01T08:00:00Z")
+
+    def response(batch):
+        versions = [outing | {"id": id, "name": f"batch {batch}"} for id in (1, 2)]
+        return [t.response(9 - batch, "activities", versions, batch=batch)]
+
+    stored = [t.activity(2, "07-01", "Run", name="stored")]
+    t.write_tables(data_dir, activities=stored, fitness_responses=response(3))
+    for batch in (1, 2):
+        t.land(data_dir, FITNESS_RESPONSES, response(batch))
+    warehouse = Warehouse(spark, output_dir)
+    loads.stream_load([ACTIVITY], DataFolder(spark, data_dir), warehouse, runner.Pace(files_per_batch))
+    assert_rows(warehouse.read(ACTIVITIES).select("id", "name"), [(1, "batch 1"), (2, "stored")])
+
+
+def test_late_arrivals_change_and_withdraw_ledger_rows(spark, data_dir, output_dir):
+    def ledger():
+        return money.stream_reconciled_ledger(spark, data_dir, output_dir).select("id", "amount")
+
+    rows = [t.bank("meal", "07-12", 40), t.bank("x", "06-01", 7), t.bank("x", "01-02", 50, "Venmo")]
+    t.write_tables(data_dir, bank_transactions=rows)
+    assert_rows(ledger(), [("meal", 40), ("x", 7)])
+    t.land(data_dir, SHARED_EXPENSES, [t.expense(1, "07-13", 40, 10), t.repayment(2, "01-01", 50)])
+    assert_rows(ledger(), [("meal", 30)])
+
+
+def test_a_loading_stream_keeps_its_tables_in_few_parts(spark, data_dir, output_dir, monkeypatch):
+    monkeypatch.setattr(runner, "MAX_PARTS", 2)
+    t.write_tables(data_dir)
+    for number in range(4):
+        t.land(data_dir, BANK_PAGES, [t.page(9 - number, [t.entry("a"), t.entry(None)])])
+    loaded = loads.stream_bank_load(spark, data_dir, output_dir, FILE_BY_FILE)
+    assert_rows(loaded.select("id", "page_id"), [("a", 6)])
+    for table in (BANK_TRANSACTIONS, QUARANTINE):
+        assert len(Warehouse(spark, output_dir)._live_parts(table)) <= 2
+
+
 def test_running_results_are_compacted_as_the_stream_goes(spark, data_dir, output_dir, monkeypatch):
     monkeypatch.setattr(runner, "MAX_PARTS", 2)
     for number in range(3):
