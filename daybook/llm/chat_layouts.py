@@ -79,7 +79,7 @@ class TurnList:
 
 @dataclass(frozen=True)
 class Layout:
-    """Where one kind of record keeps its turns. ``unread`` lists other layouts' fields it may have."""
+    """Where one kind of record keeps its turns. It may also have the ``unread`` fields."""
 
     name: str
     sources: tuple[Turn | TurnList, ...]

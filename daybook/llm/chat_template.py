@@ -60,7 +60,8 @@ class ChatTemplate:
         """The written conversation in consecutive pieces of ``text``, each with a ``loss`` flag."""
 
         def write(turn: Column) -> Column:
-            head = F.concat(F.lit(self.turn_start), self.escape(turn["role"]), F.lit(self.text_start))
+            role = self.escape(turn["role"])
+            head = F.concat(F.lit(self.turn_start), role, F.lit(self.text_start))
             trained = F.coalesce(turn["role"].isin(*self.trained_roles), F.lit(False))
             pieces = (head, False), (self.escape(turn["text"]), trained), (self.turn_end, False)
             return F.array(

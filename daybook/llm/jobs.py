@@ -39,7 +39,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to earlier ones, and a digest of the words it keeps."""
-    cut = remove_repeated_passages(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    docs = read_table(spark, data_dir, "documents")
+    cut = remove_repeated_passages(docs.select("doc_id", "text"))
     digest = F.sha2(single_spaced(F.col("text")), 256)
     return cut.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
 
@@ -53,12 +54,13 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's word counts and compression ratios, and whether it is fit to train on."""
     judged = judge_quality(read_table(spark, data_dir, "documents").select("doc_id", "text"))
-    first = "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed kept".split()
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    first = ["doc_id", *counts, "base_failed", "kept"]
     return judged.select(*first, *judged.drop("text", *first).columns)
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's probability under a model trained on the six sevenths that are not held out."""
+    """Each document's probability under a model that is trained on six sevenths of them."""
     docs = read_table(spark, data_dir, "documents")
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 7).eqNullSafe(2)
     model = train_language_model(docs.where(~held_out))

@@ -26,7 +26,7 @@ Columns = Mapping[str, Any]
 
 
 def slices(batch: pa.RecordBatch, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into stretches of rows whose text and binary values fill about ``limit`` bytes."""
+    """Cut a batch into runs of rows whose text and binary values fill about ``limit`` bytes."""
     sizes = np.full(len(batch), 8, np.int64)
     for column in batch.columns:
         if column.type in (pa.string(), pa.large_string(), pa.binary(), pa.large_binary()):

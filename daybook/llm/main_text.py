@@ -64,7 +64,7 @@ class _Page:
             else:
                 self.parent[place] = opened[-1]
                 opened += [place] * (entry.kind != TEXT)
-        self.blocks = [i for i, entry in enumerate(entries) if entry.kind == TEXT and not entry.aside]
+        self.blocks = [i for i, one in enumerate(entries) if one.kind == TEXT and not one.aside]
 
     def article(self) -> list[str]:
         """The texts of the article's blocks."""

@@ -26,8 +26,8 @@ _KINDS = {
         CONTAINER,
     ),
     **dict.fromkeys(
-        "address blockquote caption dd dl dt figcaption figure h2 h3 h4 h5 h6 hgroup legend li ol p "
-        "pre summary ul".split(),
+        "address blockquote caption dd dl dt figcaption figure h2 h3 h4 h5 h6 hgroup legend li ol "
+        "p pre summary ul".split(),
         PARAGRAPH,
     ),
     "main": MAIN,
@@ -213,7 +213,8 @@ def _settle_asides(entries: list[Entry]) -> list[Entry]:
     for place, entry in enumerate(entries):
         if entry.kind == CLOSE:
             start, weight_before, mains_before, headlines_before = opened.pop()
-            wraps_story = headlines > headlines_before and 2 * (weight - weight_before) > page_weight
+            holds_most = 2 * (weight - weight_before) > page_weight
+            wraps_story = holds_most and headlines > headlines_before
             if entries[start].aside and mains == mains_before and not wraps_story:
                 marked[start], marked[place] = 1, -1
         elif entry.kind != TEXT:

@@ -59,7 +59,7 @@ class QualityRules:
 
 @dataclass(frozen=True)
 class Bands:
-    """The limits at some lengths (as powers of two), as logarithms of a ratio over that of prose."""
+    """The limits at some lengths (as powers of two), as logarithms of a ratio over prose's."""
 
     octaves: tuple[float, ...]
     lowest: tuple[float, ...]

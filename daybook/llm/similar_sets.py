@@ -123,7 +123,8 @@ def _compare(placed: DataFrame, threshold: Fraction) -> DataFrame:
         return pa.table({"node": nodes, "neighbour": roots}).filter(nodes != roots)
 
     meetings = placed.select("group", "left", "right", F.col("doc_id").cast("long"), "items")
-    return meetings.groupBy("group", "left", "right").applyInArrow(link, "node long, neighbour long")
+    grouped = meetings.groupBy("group", "left", "right")
+    return grouped.applyInArrow(link, "node long, neighbour long")
 
 
 def _intersection_sizes(items: np.ndarray, sizes: np.ndarray) -> np.ndarray:

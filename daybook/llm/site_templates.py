@@ -168,7 +168,7 @@ def _per_page(
     names = schema.names
 
     def inspect_pages(part: pa.RecordBatch) -> Columns:
-        lists = (part[name].to_numpy(zero_copy_only=False) for name in ("kinds", "tokens", "weights"))
+        lists = (part[name].to_numpy(False) for name in ("kinds", "tokens", "weights"))
         rows = (
             (host, *row)
             for host, template, *page in zip(part["host"].to_pylist(), read_templates(part), *lists)

@@ -62,7 +62,7 @@ def with_fingerprints(
     spots: Spots = Spots(),
     drop: Iterable[str] = (),
 ) -> DataFrame:
-    """Add the ``fingerprint`` of ``text``, or one column for each text column that ``texts`` maps to.
+    """Add the ``fingerprint`` of ``text``; or, for each key of ``texts``, that of its column.
 
     A fingerprint lists the hashes of the signatures in hex, sorted, between spaces. It depends on
     nothing but the text, with A to Z lower-cased; that of a null or wordless text is empty. All

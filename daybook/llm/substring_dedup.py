@@ -220,7 +220,9 @@ def _first_equal_window(ids: np.ndarray, starts: np.ndarray, window: int) -> np.
     return first
 
 
-def _stretches(rows: pa.RecordBatch, row: np.ndarray, start: np.ndarray, length: np.ndarray) -> dict:
+def _stretches(
+    rows: pa.RecordBatch, row: np.ndarray, start: np.ndarray, length: np.ndarray
+) -> Columns:
     document = {name: rows[name].take(row) for name in ("doc_id", "text_hash")}
     return {**document, "start": start, "length": length}
 

@@ -128,7 +128,8 @@ def archived_pages(entries: DataFrame) -> DataFrame:
 
 def _members(pages: pa.RecordBatch, captured_at: str) -> Columns:
     members = (_member(captured_at=captured_at, **page) for page in pages.to_pylist())
-    return {"member": [(member + _EMPTY_MEMBER if member[-1] else member)[:-1] for member in members]}
+    ending_in_zero = (member + _EMPTY_MEMBER if member[-1] else member for member in members)
+    return {"member": [member[:-1] for member in ending_in_zero]}
 
 
 def _member(

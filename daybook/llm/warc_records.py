@@ -117,7 +117,8 @@ def _parse(data: bytes, offset: int) -> tuple[Record, int]:
         raise _Damage("no_version_line")
     header_end = data.find(_BLANK_LINE, offset, offset + _MAX_HEADER_BYTES)
     header = data[offset : max(header_end, offset)].decode(errors="replace")
-    lines = [_FIELD.fullmatch(line) for line in re.sub(r"\r\n[ \t]+", " ", header).split("\r\n")[1:]]
+    unfolded = re.sub(r"\r\n[ \t]+", " ", header)
+    lines = [_FIELD.fullmatch(line) for line in unfolded.split("\r\n")[1:]]
     fields = {line[1].lower(): line[2].strip(" \t") for line in lines if line}
     length = fields.get("content-length", "")
     # A version line inside the header belongs to the record after a cut-off one.
@@ -139,4 +140,5 @@ def _has_digest(block: bytes, label: str) -> bool:
     if algorithm not in ("md5", "sha1", "sha256", "sha512"):
         return True
     digest = hashlib.new(algorithm, block).digest()
-    return stated.rstrip("=") in (digest.hex(), base64.b32encode(digest).decode().lower().rstrip("="))
+    in_base_32 = base64.b32encode(digest).decode().lower()
+    return stated.rstrip("=") in (digest.hex(), in_base_32.rstrip("="))

@@ -93,7 +93,7 @@ def count_words(docs: DataFrame, fold_case: bool = False) -> DataFrame:
 
 
 def most_frequent(counts: DataFrame, limit: int) -> pa.Table:
-    """The top rows of :func:`count_words`, among words of up to 64 bytes so as to bound the size."""
+    """The top rows of :func:`count_words`, among words of up to 64 bytes to bound the size."""
     short = counts.where(F.length("word") <= _LONGEST_FREQUENT_WORD)
     return short.orderBy(F.desc("occurrences"), "word").limit(limit).toArrow()
 

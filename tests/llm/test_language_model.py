@@ -80,7 +80,8 @@ def test_rare_and_unseen_words_are_scored_by_their_own_counts(spark):
     training = [*(text(prose(seed, 300)) for seed in range(20)), *ODD_TEXTS]
     model = train_language_model(documents(spark, training), states=3, symbols=30, iterations=2)
     counts = Counter(token for content in training for token in tokens_of(content))
-    symbols = {word.decode(): i for i, word in enumerate(model.frequent_words.to_pylist(), FIRST_WORD)}
+    frequent = model.frequent_words.to_pylist()
+    symbols = {word.decode(): symbol for symbol, word in enumerate(frequent, FIRST_WORD)}
     symbols[None] = END
     rare_outcomes = sum(count + 1 for word, count in counts.items() if word not in symbols) + 1
 
@@ -93,7 +94,7 @@ def test_rare_and_unseen_words_are_scored_by_their_own_counts(spark):
             forward = forward / forward.sum() @ model.chain.transition
         return total
 
-    rows = [*enumerate([*ODD_TEXTS, text(prose(99, 50_000))]), (1, "THE new"), (1, "THE new"), (None, "a")]
+    rows = [*enumerate([*ODD_TEXTS, text(prose(99, 50_000))]), *[(1, "THE new")] * 2, (None, "a")]
     docs = with_extras(table(spark, "doc_id long, text string", rows), "score", "row")
     expected = [(key, *base_figures(content, counts), score(content)) for key, content in rows]
     assert_rows(score_documents(docs, model), expected)
@@ -128,6 +129,6 @@ def test_the_job_counts_exactly_and_beats_its_base_on_held_out_documents(spark):
     scores = language_model_scores(spark, sample_dir("sf0.01"))
     assert_rows(
         scores.select("doc_id", "held_out", "train_tokens", "n_tokens", "n_known", "base_score"),
-        [(key, key in held_out, counts.total(), *base_figures(texts[key], counts)) for key in texts],
+        [(n, n in held_out, counts.total(), *base_figures(texts[n], counts)) for n in texts],
     )
     assert scores.where("held_out AND score > base_score").count() > 0.9 * len(held_out)

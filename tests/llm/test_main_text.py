@@ -20,7 +20,8 @@ from tests.llm.support import prose, sample_rows, table, text, with_extras
 from tests.support.compare import assert_rows, sample_dir
 
 PAGES = "page_id long, url string, html string"
-MENU = "".join(f'<li><a href="/{word}">{word}</a>' for word in prose(1, 8))
+SMALL_PRINT = text(prose(2, 300))
+TAGS = "<p> </p> <div> </div> <nav> <li> <td> <h1> <main> <article> </article> <svg> <!-- <script>"
 SMALL_PRINT = text(prose(2, 300))
 
 LAYOUTS = {
@@ -86,7 +87,8 @@ def test_classes_nest_and_those_without_a_fixed_order_are_left_out(spark):
     template = {row.token: row for row in deduce_templates(table(spark, PAGES, rows)).collect()}
     blocks = {entry.text: template.get(entry.token) for entry in outline(page(1)) if entry.text}
     assert [words for words, row in blocks.items() if row] == ["Sale", "Us"]
-    assert (blocks["Us"].host, blocks["Us"].pages, blocks["Sale"].pages) == ("www.site.example", 6, 3)
+    assert {row.host for row in template.values()} == {"www.site.example"}
+    assert (blocks["Us"].pages, blocks["Sale"].pages) == (6, 3)
     assert (blocks["Us"].parent_class, blocks["Sale"].parent_class) == (None, blocks["Us"].class_id)
 
 
@@ -98,8 +100,8 @@ def test_classes_nest_and_those_without_a_fixed_order_are_left_out(spark):
         ("<script>'</p><p>x'</script><style>p{}</style><p>a<noscript>b</noscript>", ["a"]),
         ("<p>a<span class=ad>b<span>c</span>d</span> e<button>f</button><p hidden>g", ["a e"]),
         ("<div>a<ul><li>b<ol><li>c</ol><li>d</ul>e</div>", ["a", "b", "c", "d", "e"]),
-        ("<article><p><a href=x>all link</a><p>plain words<p>cut <a hr", ["all link", "plain words", "cut"]),
-        ("<h1>T</h1><div><section><p>one one one</section><section><p>2</section></div>", ["T", "one one one", "2"]),
+        ("<article><p><a href=x>all link</a><p>plain<p>cut <a hr", ["all link", "plain", "cut"]),
+        ("<h1>T</h1><div><section><p>one one</section><section><p>2", ["T", "one one", "2"]),
         ("<nav>only a menu</nav>", []),
         ("<div>" * 20_000 + "deep", ["deep"]),
     ],
@@ -110,7 +112,7 @@ def test_sloppy_markup_is_read_as_a_browser_would(page, blocks):
 
 
 @settings(max_examples=500)
-@given(st.lists(st.sampled_from([*"<>/='\" a&;", *"<p> </p> <div> </div> <nav> <li> <td> <h1> <main> <article> </article> <svg> <!-- <script>".split()])))
+@given(st.lists(st.sampled_from([*"<>/='\" a&;", *TAGS.split()])))
 def test_any_markup_gives_a_balanced_outline(pieces):
     kinds = [entry.kind for entry in outline("".join(pieces)) if entry.kind != TEXT]
     assert 2 * kinds.count(CLOSE) == len(kinds)
@@ -121,12 +123,13 @@ def test_copies_recurring_sentences_and_odd_rows(spark):
     page, article = generated("semantic", 1)
     cases = [(n, "http://copies.example/", page, article) for n in (1, 1, 2, 3, None)]
     cases += [
-        (n, "http://sign.example/", f"<div><p>Story {n}<p>Yours, Bo</div>", f"Story {n}\n\nYours, Bo")
+        (n, "http://sign.example/", f"<div><p>Story {n}<p>Yours</div>", f"Story {n}\n\nYours")
         for n in range(10, 16)
     ]
     cases += [(20, None, page, article), (21, "no url", None, ""), (22, "http://a.example", "", "")]
     cases += [(23, "http://a.example", "<p>long</p>" * 50_000, "\n\n".join(["long"] * 50_000))]
-    pages = with_extras(table(spark, PAGES, [case[:3] for case in cases]), "host", "template", "text")
+    rows = [case[:3] for case in cases]
+    pages = with_extras(table(spark, PAGES, rows), "host", "template", "text")
     assert_rows(extract_main_text(pages), [(*case[:2], case[3]) for case in cases])
 
 

@@ -70,7 +70,7 @@ def test_each_leaf_reads_epoch_after_epoch_until_it_has_its_tokens(spark):
 
 
 def test_odd_rows_and_columns_are_carried_through_whole_epochs(spark):
-    rows = [(None, None, None, None), (1, "", "en", "a"), (1, "", "en", "a"), (2, "w " * 500_000, "", "")]
+    rows = [(None, None, None, None), *[(1, "", "en", "a")] * 2, (2, "w " * 500_000, "", "")]
     docs = with_extras(table(spark, DOCS, rows), "leaf", "plan", "budget", "epoch", "domain")
     mixed = mix_sources(docs, Recipe(corpus_share=5, max_epochs=2))
     expected = [(*row, "leaf", "plan", "budget", epoch, "web") for row in rows for epoch in (0, 1)]

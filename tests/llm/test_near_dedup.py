@@ -87,7 +87,8 @@ def test_regions_go_deeper_only_where_they_are_crowded():
 
 def test_one_document_of_each_group_stays_with_all_its_columns(spark):
     story = prose(5, 200)
-    rows = [(7, text(story)), (-3, text(edited(story, 1, 2))), (8, None), (9, ""), (None, text(story))]
+    original, copy = text(story), text(edited(story, 1, 2))
+    rows = [(7, original), (-3, copy), (8, None), (9, ""), (None, original)]
     extras = ("kept", "component_id", "place", "_salt")
     docs = with_extras(table(spark, "doc_id long, text string", rows * 2), *extras)
     assert_rows(drop_near_duplicates(docs), [(*row, *extras) for row in rows[1:]])

@@ -24,7 +24,8 @@ FRAGMENTS = [
     *" \n\t\u00a0\u2003\u3000\x85\x1c'.,<|>@_`7é日🙂ßЖ",
     *("  ", "'s", "'ll", "the", "Re", "<|endoftext|>", "12"),
 ]
-TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.characters(codec="utf-8"), max_size=25).map("".join)
+PIECES = st.sampled_from(FRAGMENTS) | st.characters(codec="utf-8")
+TEXTS = st.lists(PIECES, max_size=25).map("".join)
 
 
 @pytest.fixture(scope="module")
@@ -55,7 +56,7 @@ def test_a_length_is_split_into_its_binary_digits():
 
 
 def test_the_pieces_of_each_document_are_its_ids_in_order(spark, plain_ids):
-    texts = [*ODD_TEXTS, text(prose(1, 100_000)), "x" * 20_000, *(text(prose(n, n)) for n in range(60))]
+    texts = [*ODD_TEXTS, "x" * 20_000, *(text(prose(n, n)) for n in [*range(60), 100_000])]
     docs = with_extras(documents(spark, texts), "ids", "length", "shard")
     pieces = rows_of(pack_documents(docs, longest=64))
     restored = defaultdict(list)
@@ -87,7 +88,8 @@ def test_no_rows_give_no_rows_and_other_lengths_are_refused(spark):
 
 
 def test_the_job_reports_the_checksum_of_every_piece(spark, plain_ids):
-    ids = {row["doc_id"]: np.array(plain_ids(row["text"]), "<u4") for row in sample_rows("documents")}
+    docs = sample_rows("documents")
+    ids = {row["doc_id"]: np.array(plain_ids(row["text"]), "<u4") for row in docs}
     pieces = rows_of(packed_sequences(spark, sample_dir("sf0.001")))
     for doc_id, start, length, checksum, total, _, offset in pieces:
         piece = ids[doc_id][start : start + length]

@@ -87,6 +87,6 @@ def test_an_empty_corpus_gives_no_rows_and_limits_that_fall_with_length(spark):
 def test_documents_labelled_good_stay_and_many_others_go(spark):
     good = {row["doc_id"]: row["quality"] == 1 for row in sample_rows("labels", "sf0.1")}
     judged = quality_verdicts(spark, sample_dir("sf0.1")).where("NOT base_failed")
-    fates = Counter((good[key], kept) for key, kept in rows_of(judged, "doc_id", "kept") if key in good)
+    fates = Counter((good.get(key), kept) for key, kept in rows_of(judged, "doc_id", "kept"))
     assert fates[True, False] <= 0.002 * fates[True, True]
     assert fates[False, False] >= 0.25 * fates[False, True]

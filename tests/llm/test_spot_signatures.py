@@ -30,7 +30,8 @@ def signatures(content, spots=Spots()):
     words = words_of(content, fold_case=True)
     found = set()
     for at, word in enumerate(words):
-        if word in spots.anchors or set(spots.anchors).isdisjoint(words[max(at - spots.reach, 0) : at]):
+        before = words[max(at - spots.reach, 0) : at]
+        if word in spots.anchors or set(spots.anchors).isdisjoint(before):
             after = [one for one in words[at + 1 : at + 100] if one not in spots.anchors]
             found.add((word, *after[spots.distance - 1 :: spots.distance][: spots.chain]))
     return found

@@ -80,7 +80,7 @@ def test_each_word_travels_about_three_times():
 
 
 def test_odd_rows_and_columns_keep_all_that_is_not_removed(spark):
-    rows = [(None, "a b c"), (2, "a b c"), (2, "a b c"), (3, " x\ta b\nc  y\n"), (3, "q r"), (4, None)]
+    rows = [(None, "a b c"), *[(2, "a b c")] * 2, (3, " x\ta b\nc  y\n"), (3, "q r"), (4, None)]
     docs = with_extras(table(spark, "doc_id int, text string", rows), "spans", "start", "n_words")
     cut = remove_repeated_passages(docs, window=3)
     assert cut.columns == ["doc_id", "spans", "start", "text", "n_words", "n_removed"]
@@ -94,4 +94,5 @@ def test_no_rows_give_no_rows(spark):
 
 def test_the_job_matches_its_sql(spark):
     folder = sample_dir("sf0.01")
-    assert_rows(repeated_passage_removal(spark, folder), sql_rows("repeated_passage_removal", folder))
+    expected = sql_rows("repeated_passage_removal", folder)
+    assert_rows(repeated_passage_removal(spark, folder), expected)
