@@ -24,10 +24,11 @@ def narrow_to_keys(
     No row with a delivered key is ever left out.
     """
     if "date" in key:
-        stored = stored.where(DateRange(*delivery.agg(F.min("date"), F.max("date")).first()).covers())
+        delivered = DateRange(*delivery.agg(F.min("date"), F.max("date")).first())
+        stored = stored.where(delivered.covers())
     hashed = f"xxhash64({', '.join(key)})"
     word = F.expr(f"pmod({hashed}, {words})")
-    bits = F.expr(" | ".join(f"(1L << int({hashed} >> {shift} & 63))" for shift in (40, 46, 52, 58)))
+    bits = F.expr(" | ".join(f"(1L << int({hashed} >> {at} & 63))" for at in (40, 46, 52, 58)))
     bloom = delivery.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
     return stored.join(F.broadcast(bloom), passes, "left_semi")

@@ -50,13 +50,14 @@ def _open_one_level(values: DataFrame) -> DataFrame:
         lambda element: F.struct(F.concat(path, F.lit("[]")), element),
     )
     child = "struct<path: string, value: variant>"
-    children = F.coalesce(*(some.cast(f"array<{child}>") for some in (members, elements, F.array())))
+    children = F.coalesce(*(one.cast(f"array<{child}>") for one in (members, elements, F.array())))
+    own_type = F.when(F.col("pos") == 0, F.col("json_type")).alias("json_type")
     itself = F.array(F.struct(path, F.lit(None).cast("variant")).cast(child))
     return (
         values.withColumn("kind", F.schema_of_variant(value))
         .withColumn("json_type", F.coalesce("json_type", json_type))
         .select(*_RESPONSE, "json_type", F.posexplode(F.concat(itself, children)))
-        .select(*_RESPONSE, F.when(F.col("pos") == 0, F.col("json_type")).alias("json_type"), "col.*")
+        .select(*_RESPONSE, own_type, "col.*")
     )
 
 

@@ -138,7 +138,7 @@ class StepTotals:
     """Counts and totals of the window's rows, gathered on their way through :func:`reconcile`.
 
     They cost no pass of their own, but rows outside the window are never read, so the last step
-    shows no effect here. They are meant for the log: a stage that is run again after a lost executor
+    shows no effect here. They are meant for the log: a stage that is rerun after a lost executor
     may be counted twice. The ``stage_audit`` job gives exact figures over all dates, per owner.
     """
 

@@ -64,7 +64,8 @@ class KeptLedger:
     @property
     def basis(self) -> Table:
         """One row that says what the ledger was last built from."""
-        columns = {"bank": "int", "shared": "int", "start": "date", "end": "date", "rules": "string"}
+        versions, window = {"bank": "int", "shared": "int"}, {"start": "date", "end": "date"}
+        columns = {**versions, **window, "rules": "string"}
         return Table(f"{self.ledger.name}_basis", columns)
 
     def update(

@@ -1,7 +1,8 @@
 WITH observed AS (
     SELECT r.owner_id, r.id, r.batch, r.record_id, r.fetched_at, i.id IS NULL AS is_deleted,
            struct_pack(i.date, i.description, i.is_payment, i.cost, i.category, i.user_names,
-                       i.net_balance, i.paid_share, i.owed_share, i.group_id, i.group_name) AS content
+                       i.net_balance, i.paid_share, i.owed_share, i.group_id,
+                       i.group_name) AS content
     FROM expense_records r
     LEFT JOIN {{shared_expense_ingest}} i USING (record_id)
     WHERE i.id IS NOT NULL OR (r.id IS NOT NULL AND r.deleted_at IS NOT NULL)

@@ -32,7 +32,7 @@ EXPENSE_VERSIONS = Table(
 
 
 def _collapse_runs(seen: DataFrame, *within: str) -> DataFrame:
-    """Keep the first of consecutive rows with equal ``content``, with all their ``observations``."""
+    """Keep the first of consecutive rows of equal ``content``, with all their ``observations``."""
     group = Window.partitionBy(*_EXPENSE, *within)
     in_order = group.orderBy("batch", "record_id")
     places = {

@@ -67,7 +67,7 @@ def _save_marks(feed: Feed, dated: DataFrame) -> Write:
 
 
 def dates_seen(feed: Feed, warehouse: Warehouse) -> DataFrame:
-    """The keys and dates that a feed's marks are taken from: the saved ones, and all added since."""
+    """The keys and dates that a feed's marks are taken from: those saved, and all added since."""
     marks = _marks_table(feed)
     if not warehouse.holds(marks):
         return warehouse.read(feed.loaded)

@@ -16,13 +16,15 @@ WITH rows AS (
     FROM (FROM activities UNION ALL BY NAME
           SELECT *, true AS landed FROM {{activity_entries}} WHERE reason IS NULL)
     UNION ALL
-    SELECT owner_id, 'wearable', feed, date, json_array(date, {{measure_value value}} + 0), landed, 0
+    SELECT owner_id, 'wearable', feed, date, json_array(date, {{measure_value value}} + 0),
+           landed, 0
     FROM (FROM daily_readings UNION ALL BY NAME
           SELECT *, true AS landed FROM {{daily_series_entries}} WHERE reason IS NULL)
     UNION ALL
     SELECT owner_id, 'wearable', 'activities/heart', date,
            json_array(date, {{measure_value fat_burn}} + 0, {{measure_value cardio}} + 0,
-                      {{measure_value peak}} + 0, {{measure_value resting_heart_rate}} + 0), landed, 0
+                      {{measure_value peak}} + 0,
+                      {{measure_value resting_heart_rate}} + 0), landed, 0
     FROM (FROM heart_days UNION ALL BY NAME
           SELECT *, true AS landed FROM {{heart_entries}} WHERE reason IS NULL)
     UNION ALL

@@ -98,7 +98,8 @@ def expense_change_merge(
     """Apply landed edits, deletions and new expenses, and return the table with each ``origin``."""
     inputs, warehouse = DataFolder(spark, data_dir), Warehouse(spark, output_dir)
     merge_expense_changes(inputs, warehouse)
-    origin = first_that_holds(stored=F.isnull("landed_id"), new=F.col("is_new"), refreshed=F.lit(True))
+    is_new = F.col("is_new")
+    origin = first_that_holds(stored=F.isnull("landed_id"), new=is_new, refreshed=~is_new)
     return warehouse.read(SHARED.loaded).select(*SHARED.stored.columns, origin.alias("origin"))
 
 

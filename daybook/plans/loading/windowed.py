@@ -40,7 +40,8 @@ def _with_admission(
     def admits(window: Column) -> Column:
         from_start = F.col("date") >= F.coalesce("mark", window["start_date"])
         # The activity service takes no end date.
-        return from_start if feed is ACTIVITY else from_start & (F.col("date") <= window["end_date"])
+        to_end = F.lit(True) if feed is ACTIVITY else F.col("date") <= window["end_date"]
+        return from_start & to_end
 
     marks = latest_dates(stored_rows(feed, inputs), feed.mark.per)
     marked = salted_join(entries, marks, feed.mark.per, ["id"])

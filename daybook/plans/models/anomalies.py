@@ -97,7 +97,8 @@ def _surprises() -> dict[str, Column]:
     variance = (spread["variance"] + _LEAST_LOG_VARIANCE) * widening
     common_share = (F.zeroifnull("common_of_kind") + _PRIOR_COUNT) / F.col("common_rows")
     kind_share = (F.zeroifnull("of_kind") + common_share) / (F.zeroifnull("own_rows") + 1)
-    new_payee = F.coalesce("novelty", F.lit(1.0)) * F.least(kind_share / _ORDINARY_SHARE, F.lit(1.0))
+    familiarity = F.least(kind_share / _ORDINARY_SHARE, F.lit(1.0))
+    new_payee = F.coalesce("novelty", F.lit(1.0)) * familiarity
     own, common = (F.get(counts, F.weekday("date")) for counts in ("on_weekday", "common_rates"))
     seen, usual = F.col("that_day"), (F.zeroifnull(own) + common) / (F.zeroifnull("weeks") + 1)
     return {

@@ -60,7 +60,8 @@ def stream_load(
 
     def first_versions(feed: Feed, screened: DataFrame) -> DataFrame:
         key, entries = feed.stored.key, valid(screened)
-        stored = without_nan(warehouse.read(feed.loaded)).withColumnRenamed("landed_id", feed.row_id)
+        stored = without_nan(warehouse.read(feed.loaded))
+        stored = stored.withColumnRenamed("landed_id", feed.row_id)
         known = narrow_to_keys(stored, entries, key)
         return feed.completed(earlier_rows(entries, known, key, feed.landing_order), inputs)
 

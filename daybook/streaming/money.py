@@ -42,7 +42,9 @@ def _counted(name: str, table: Table, count: str, *columns: str) -> Table:
     return Table(name, {**{column: table.columns[column] for column in key}, count: "bigint"}, key)
 
 
-SEEN_TRANSFERS = _counted("seen_transfers", BANK_TRANSACTIONS, "copies", "name", "account", "amount")
+SEEN_TRANSFERS = _counted(
+    "seen_transfers", BANK_TRANSACTIONS, "copies", "name", "account", "amount"
+)
 SEEN_REPAYMENTS = _counted(
     "seen_repayments", SHARED_EXPENSES, "shared_copies", "is_payment", "net_balance"
 )
@@ -84,8 +86,10 @@ def stream_settlement_match(
     def match_batch(batch: DataFrame, commit: Commit) -> None:
         counted = map(_count_copies, _sides_of(batch), (SEEN_TRANSFERS, SEEN_REPAYMENTS))
         with cached(*counted) as (transfers, repayments):
-            old_transfers = narrow_to_keys(warehouse.read(SEEN_TRANSFERS), repayments, ["owner_id"])
-            old_repayments = narrow_to_keys(warehouse.read(SEEN_REPAYMENTS), transfers, ["owner_id"])
+            old_transfers, old_repayments = (
+                narrow_to_keys(warehouse.read(table), partners, ["owner_id"])
+                for table, partners in ((SEEN_TRANSFERS, repayments), (SEEN_REPAYMENTS, transfers))
+            )
             pairs = match_settlements(transfers, repayments.union(old_repayments), rules).union(
                 match_settlements(old_transfers, repayments, rules)
             )
@@ -96,7 +100,8 @@ def stream_settlement_match(
                 append(SEEN_REPAYMENTS, repayments),
             )
 
-    both = _as_one_stream(bank.where(is_outgoing_transfer(rules)), shared.where(is_repayment_made()))
+    relevant = bank.where(is_outgoing_transfer(rules)), shared.where(is_repayment_made())
+    both = _as_one_stream(*relevant)
     commit_each_batch(both, match_batch, warehouse, SETTLEMENTS.name, pace)
     return warehouse.read(SETTLEMENTS)
 

@@ -40,7 +40,9 @@ WEEKLY_SPEND = Table(
     key=("owner_id", "week", "category"),
 )
 
-COUNTED_ROWS = Table("weekly_spend_rows", {"date": "date", "digest": "binary"}, cluster_by=("date",))
+COUNTED_ROWS = Table(
+    "weekly_spend_rows", {"date": "date", "digest": "binary"}, cluster_by=("date",)
+)
 
 SKI_TOTALS = Table(
     "ski_totals",
@@ -81,7 +83,8 @@ def stream_weekly_spend(
 
     def count_batch(batch: DataFrame, commit: Commit) -> None:
         digest = F.unhex(F.sha2(F.to_json(F.struct("*")), 256)).alias("digest")
-        rows = batch.select("owner_id", *period_columns("week"), "category", "amount", "date", digest)
+        described = ["owner_id", *period_columns("week"), "category", "amount", "date"]
+        rows = batch.select(*described, digest)
         with cached(rows.distinct()) as (delivered,):
             counted = narrow_to_keys(warehouse.read(COUNTED_ROWS), delivered, identity)
             with cached(delivered.join(counted, identity, "left_anti")) as (new,):

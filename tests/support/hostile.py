@@ -233,7 +233,7 @@ def _settings(dice: _Dice) -> dict[str, list[dict]]:
         "category_rules": [*rules, rules[0] | {"rule_id": 99, "source": "other"}],
         "run_windows": windows,
         "linked_accounts": [
-            {"link_id": number, "owner_id": number % 12, "account": dice.choice(["aspiration", "new"])}
+            {"link_id": number, "owner_id": number % 12, "account": dice.choice(["card", "new"])}
             for number in range(20)
         ],
     }

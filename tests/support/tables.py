@@ -143,4 +143,5 @@ def response(response_id, feed, content, **other) -> dict:
 
 def window(window_id, target, start, end, step="extract", **other) -> dict:
     bounds = {"start_text": start, "end_text": end}
-    return {"window_id": window_id, "owner_id": 1, "step": step, "target": target, **bounds, **other}
+    row = {"window_id": window_id, "step": step, "target": target, **bounds}
+    return {"owner_id": 1, **row, **other}

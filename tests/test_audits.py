@@ -131,7 +131,10 @@ def test_the_merge_audit_counts_from_the_mark_on(spark, overlap_dir):
 def test_a_transaction_is_missed_only_if_all_its_versions_are_late(spark, overlap_dir):
     assert_rows(
         audit.missed_late_transactions(spark, overlap_dir).drop("owner_id"),
-        [("aspiration", "late", day("07-02"), None, 3), ("card", "before", day("2022-03-15"), 1, 1)],
+        [
+            ("aspiration", "late", day("07-02"), None, 3),
+            ("card", "before", day("2022-03-15"), 1, 1),
+        ],
     )
 
 

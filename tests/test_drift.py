@@ -26,7 +26,8 @@ def walk(value, path="$"):
 def entries_of(response):
     try:
         # Python takes NaN for JSON; making a whole number of it refuses it.
-        entries = json.loads(response["body"], parse_constant=int)[response["feed"].replace("/", "-")]
+        body = json.loads(response["body"], parse_constant=int)
+        entries = body[response["feed"].replace("/", "-")]
     except (KeyError, TypeError, ValueError):
         return []
     return entries if isinstance(entries, list) else []
@@ -58,7 +59,7 @@ def test_undeclared_fields_are_found_at_any_depth(spark, data_dir):
             ("$.value.heartRateZones[]", "object", True),
             ("$.value.heartRateZones[].minutes", "text", True),
             ("$.value.heartRateZones[].max", "boolean", False),
-            *(("$.é.x" + "[]" * depth, "list" if depth < 6 else "null", False) for depth in range(7)),
+            *(("$.é.x" + "[]" * n, "list" if n < 6 else "null", False) for n in range(7)),
             ("$", "number", False),
         ],
     )

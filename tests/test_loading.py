@@ -98,14 +98,20 @@ def test_a_later_load_opens_only_the_files_that_are_new(spark, data_dir, output_
 
     for number, date in ((2, "2023-07-09"), (3, "2023-07-08")):
         t.land(data_dir, BANK_PAGES, [t.page(number, [t.entry(date, date)])])
-        first.with_name(f"{number - 1:03d}.parquet").rename(first.with_name(f"é {number}+%.parquet"))
+        odd_name = first.with_name(f"é {number}+%.parquet")
+        first.with_name(f"{number - 1:03d}.parquet").rename(odd_name)
         loaded = incremental.bank_incremental_load(spark, data_dir, output_dir)
         assert_rows(loaded.select("id"), [("a",), ("2023-07-09",)])
 
 
 @pytest.mark.parametrize(
     "earlier_job",
-    [stream_bank_load, bank_load_by_batch, revisions.bank_upsert_latest, revisions.recategorize_stored],
+    [
+        stream_bank_load,
+        bank_load_by_batch,
+        revisions.bank_upsert_latest,
+        revisions.recategorize_stored,
+    ],
 )
 def test_a_load_keeps_its_key_after_another_job_wrote_the_table(
     spark, data_dir, output_dir, earlier_job

@@ -62,7 +62,8 @@ def test_the_ledger_reads_only_transfers_and_its_window_and_compares_no_whole_ta
 ):
     with configured(spark, NO_BROADCAST):
         plan = executed_plan(weekly_category_spend(spark, sample_dir("sf0.01")))
-    (scan,), (of_all_dates,) = scans_of(plan, "bank_transactions"), written_scans("bank_transactions")
+    (scan,) = scans_of(plan, "bank_transactions")
+    (of_all_dates,) = written_scans("bank_transactions")
     assert "GreaterThanOrEqual(date,2023-04-19)" in scan
     assert "merchant_name" not in scan
     assert "EqualTo(name,Venmo)" in of_all_dates
@@ -86,15 +87,17 @@ def test_a_ledger_update_scans_only_transfers_and_the_window(spark, data_dir, ou
     KeptLedger(Warehouse(spark, output_dir)).update(DateRange.trailing(t.day("08-01")))
     scans = written_scans("bank_transactions")
     assert scans
-    assert all(re.search(r"EqualTo\(name,Venmo|GreaterThanOrEqual\(date,2023-05", one) for one in scans)
+    pushed = r"EqualTo\(name,Venmo|GreaterThanOrEqual\(date,2023-05"
+    assert all(re.search(pushed, scan) for scan in scans)
 
 
-def test_a_wearable_load_scans_only_the_stored_days_that_landed_again(spark, data_dir, written_scans):
-    fetched = [t.response(1, "body/weight", [{"dateTime": "2023-07-01"}, {"dateTime": "2022-01-01"}])]
+def test_a_wearable_load_scans_only_the_stored_days_that_landed(spark, data_dir, written_scans):
+    entries = [{"dateTime": "2023-07-01"}, {"dateTime": "2022-01-01"}]
+    fetched = [t.response(1, "body/weight", entries)]
     stored = [t.worn(1, "06-30", feed="body/weight")]
     t.write_tables(data_dir, daily_readings=stored, fitness_responses=fetched)
     daily_series_incremental_load(spark, data_dir)
-    (scan,) = (scan for scan in written_scans("daily_readings") if "/part=" in scan and "value" in scan)
+    (scan,) = (one for one in written_scans("daily_readings") if "/part=" in one and "value" in one)
     assert "GreaterThanOrEqual(date,2023-07-01)" in scan
 
 

@@ -90,7 +90,8 @@ def test_the_first_landed_version_wins_whichever_file_comes_first(
     for batch in (1, 2):
         t.land(data_dir, FITNESS_RESPONSES, response(batch))
     warehouse = Warehouse(spark, output_dir)
-    loads.stream_load([ACTIVITY], DataFolder(spark, data_dir), warehouse, runner.Pace(files_per_batch))
+    pace = runner.Pace(files_per_batch)
+    loads.stream_load([ACTIVITY], DataFolder(spark, data_dir), warehouse, pace)
     assert_rows(warehouse.read(ACTIVITIES).select("id", "name"), [(1, "batch 1"), (2, "stored")])
 
 

@@ -19,7 +19,7 @@ def history(spark, tmp_path_factory):
     """June 30 is a Friday and ends a month and a quarter; July 3 starts a week."""
     folder = str(tmp_path_factory.mktemp("history"))
     rates = [("06-02", 70.0), ("06-03", t.NAN), ("06-30", 58.0), ("06-30", 62.0), ("07-01", 50.0)]
-    nights = [("06-02", 360.0), ("06-30", 420.0), ("07-01", 480.0), ("07-04", 300.0), ("07-04", 60.0)]
+    nights = [("06-02", 360), ("06-30", 420), ("07-01", 480), ("07-04", 300), ("07-04", 60)]
     t.write_tables(
         folder,
         bank_transactions=[
