@@ -84,15 +84,15 @@ def band_join(
 ) -> DataFrame:
     """Pair the rows of one ``key`` that match through any of ``arms``; each pair appears once.
 
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. The sides share no column name
-    outside ``key``, and nulls never match. List rare, wide arms first, so that the common rows get
-    the finest grid. An inner join also works on two streams.
+    ``how`` is ``inner``, ``left``, ``left_semi``, ``left_anti``, or ``right_semi`` for the distinct
+    right rows that have a match. The sides share no column name outside ``key``, and nulls never
+    match. List rare, wide arms first, so that the common rows get the finest grid.
     """
     grids = [_Grid.for_arm(arms, number, key) for number in range(len(arms))]
     flags = {f"_arm_{number}": arm.applies for number, arm in enumerate(arms)}
 
     placed = left.rows.withColumns(flags)
-    if how in ("inner", "left_semi"):
+    if how in ("inner", "left_semi", "right_semi"):
         placed = placed.where(" OR ".join(flags))
     own_cells = (f"WHEN {flag} THEN {grid.cell_of(left)}" for flag, grid in zip(flags, grids))
     # Rows that no arm applies to take the last grid, which spreads them as evenly as the others.
@@ -104,8 +104,10 @@ def band_join(
     offered = listed.withColumn("_cell", F.explode_outer("_cell"))
 
     matches = (f"{flag} AND {_is_near(arm, left, right)}" for flag, arm in zip(flags, arms))
-    joined = join_where(placed, offered, ["_cell", *key], F.expr(" OR ".join(matches)), how)
-    return joined.drop("_cell", *flags)
+    cell, is_match = ["_cell", *key], F.expr(" OR ".join(matches))
+    if how == "right_semi":
+        return join_where(offered, placed, cell, is_match, "left_semi").drop("_cell").distinct()
+    return join_where(placed, offered, cell, is_match, how).drop("_cell", *flags)
 
 
 def _is_near(arm: Arm, left: Side, right: Side) -> str:

@@ -194,10 +194,10 @@ def unmatched_paid_expenses(
 ) -> DataFrame:
     """Group expenses that the owner paid but no bank row matches, so the ledger lacks them."""
     bank, shared = money_tables(spark, data_dir)
-    matched = match_purchases(bank, shared, rules).selectExpr("owner_id", "shared_id AS id")
+    matched = match_purchases(bank, shared, rules, "right_semi")
     return (
         paid_expenses(shared)
         .select("owner_id", "id", "date", "description", "category", "paid_share", "owed_share")
         .distinct()
-        .join(matched.distinct(), ["owner_id", "id"], "left_anti")
+        .join(matched.selectExpr("owner_id", "shared_id AS id"), ["owner_id", "id"], "left_anti")
     )
