@@ -23,7 +23,7 @@ from daybook.operators.components import connected_components
 from daybook.operators.lookup import salted_join
 from daybook.operators.ranking import first_per_key, number_rows
 from daybook.operators.shaping import stack
-from daybook.sources.scratch import materialize
+from daybook.sources.scratch import Keep, materialize, scratch_space
 
 WALK_PAIRS = 200_000
 
@@ -46,19 +46,22 @@ class GreedyAssignment:
 
     def accept(self, pairs: DataFrame) -> DataFrame:
         """The accepted ``pairs``."""
-        accepted, undecided = [], materialize(pairs.withColumn("_group", F.lit(0)))
+        with scratch_space(pairs.sparkSession) as keep:
+            return materialize(stack(self._rounds(pairs, keep)).select(*pairs.columns))
+
+    def _rounds(self, pairs: DataFrame, keep: Keep) -> Iterator[DataFrame]:
+        undecided, group = keep(pairs.withColumn("_group", F.lit(0))), [*self.key, "_group"]
+        is_due = F.col("_turn") <= self.walk_pairs
         while True:
-            firsts = materialize(self._first_at_both_ends(undecided))
-            group = [*self.key, "_group"]
-            rest = number_rows(self._still_free(undecided, firsts), group, self.order, "_turn")
-            is_due = F.col("_turn") <= self.walk_pairs
-            walked = materialize(self._walk_groups(rest.where(is_due)))
-            accepted += [firsts, walked]
-            waiting = rest.where(~is_due).select(*pairs.columns)
+            firsts = keep(self._first_at_both_ends(undecided))
+            free = self._still_free(undecided, firsts)
+            queued = number_rows(free, group, self.order, "_turn", keep)
+            walked = keep(self._walk_groups(queued.where(is_due)))
+            yield from (firsts, walked)
+            waiting = queued.where(~is_due).select(*pairs.columns)
             if waiting.isEmpty():
-                return stack(part.select(*pairs.columns) for part in accepted)
-            waiting = materialize(self._still_free(waiting, walked))
-            undecided = materialize(self._split_into_groups(waiting))
+                return
+            undecided = keep(self._split_into_groups(keep(self._still_free(waiting, walked)), keep))
 
     def _first_at_both_ends(self, pairs: DataFrame) -> DataFrame:
         at_left = first_per_key(pairs, [*self.key, self.left], self.order)
@@ -70,14 +73,14 @@ class GreedyAssignment:
             pairs = pairs.join(accepted.select(*self.key, end), [*self.key, end], "left_anti")
         return pairs
 
-    def _split_into_groups(self, pairs: DataFrame) -> DataFrame:
+    def _split_into_groups(self, pairs: DataFrame, keep: Keep) -> DataFrame:
         """Group by connected component. Ids that hash alike merge two groups, which is safe."""
         nodes = pairs.withColumns(
             {"node": F.xxhash64(self.left), "neighbour": F.xxhash64(self.right, F.lit("right"))}
         )
-        groups = connected_components(nodes, self.key).withColumnRenamed("component", "_group")
+        groups = connected_components(nodes, self.key, keep=keep)
         grouped = salted_join(nodes, groups, [*self.key, "node"], [self.right], salts=1)
-        return grouped.select(*pairs.columns, "_group")
+        return grouped.select(*pairs.columns, F.col("component").alias("_group"))
 
     def _walk_groups(self, pairs: DataFrame) -> DataFrame:
         group = [*self.key, "_group"]

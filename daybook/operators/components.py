@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.operators.lookup import salted_join
-from daybook.sources.scratch import materialize
+from daybook.sources.scratch import Keep, materialize
 
 CHUNK_EDGES = 1_000_000
 
@@ -31,21 +31,24 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def connected_components(
-    edges: DataFrame, scope: Sequence[str] = (), chunk_edges: int = CHUNK_EDGES
+    edges: DataFrame,
+    scope: Sequence[str] = (),
+    chunk_edges: int = CHUNK_EDGES,
+    keep: Keep = materialize,
 ) -> DataFrame:
     """Label every ``node`` with its ``component``, which is named after one of its nodes.
 
     ``edges`` has the whole-number columns ``node`` and ``neighbour``, and no nulls. A node that is
     its own neighbour is listed even if nothing else links to it. Nodes with different values in
-    the ``scope`` columns are different nodes.
+    the ``scope`` columns are different nodes. ``keep`` stores the tables of each pass.
     """
     levels, edges = [], edges.select(*scope, "node", "neighbour")
     for seed in count():
         collapse = partial(_collapse_chunks, scope=list(scope), seed=seed, limit=chunk_edges)
-        roots = materialize(edges.mapInPandas(collapse, edges.schema))
+        roots = keep(edges.mapInPandas(collapse, edges.schema))
         chosen = roots.groupBy(*scope, "node").agg(F.min("neighbour").alias("component"))
         levels.append(chosen)
-        edges = materialize(
+        edges = keep(
             roots.join(chosen, [*scope, "node"])
             .where(F.col("neighbour") != F.col("component"))
             .select(*scope, F.col("component").alias("node"), "neighbour")

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from daybook.sources.scratch import materialize
+from daybook.sources.scratch import Keep, materialize
 
 Order = Sequence[Column | str]
 
@@ -46,14 +46,18 @@ def sort_evenly(rows: DataFrame, order: Order) -> DataFrame:
 
 
 def number_rows(
-    rows: DataFrame, key: Sequence[str], order: Order, position: str = "row_pos"
+    rows: DataFrame,
+    key: Sequence[str],
+    order: Order,
+    position: str = "row_pos",
+    keep: Keep = materialize,
 ) -> DataFrame:
     """Number all rows of each key from 1, without bringing a key's rows into one task.
 
     The table is sorted into ranges and written once, which fixes each row's range and its place
     in that range. A row's number is that place plus the key's rows in earlier ranges.
     """
-    placed = materialize(
+    placed = keep(
         sort_evenly(rows, [*key, *order]).withColumns(
             {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
         )

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from daybook.schemas import HEART_DAYS, Table
 from daybook.sources import text_files
-from daybook.sources.scratch import materialize, shared_folder
+from daybook.sources.filesystem import exists
+from daybook.sources.scratch import materialize, scratch_space, shared_folder
 from daybook.sources.warehouse import Warehouse, append, overwrite, upsert, withdraw
 from tests.support.compare import assert_rows
 from tests.support.hostile import TEXTS
@@ -145,3 +146,13 @@ def test_a_json_line_that_does_not_fit_is_an_error(spark, tmp_path):
     (tmp_path / "lines.json").write_text('{"id": 1}\n{"id": "one"}\n')
     with pytest.raises(Exception, match="MALFORMED_RECORD"):
         text_files.read_json(spark, str(tmp_path), NOTES).collect()
+
+
+def test_scratch_space_removes_only_its_own_files_and_also_after_a_failure(spark):
+    lasting = materialize(spark.range(3))
+    with pytest.raises(ZeroDivisionError), scratch_space(spark) as keep:
+        (file,) = keep(spark.range(3).repartition(1)).inputFiles()
+        assert exists(spark, file)
+        raise ZeroDivisionError
+    assert not exists(spark, file)
+    assert lasting.count() == 3
