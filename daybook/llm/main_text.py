@@ -8,7 +8,6 @@ too; they are told apart by lying in other containers, or by what the markup cal
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
 from itertools import accumulate
 
 import pyarrow as pa
@@ -16,7 +15,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.llm.kernels import Columns, map_slices
-from daybook.llm.page_outline import ARTICLE, CLOSE, HEADLINE, MAIN, TEXT, Entry, outline
+from daybook.llm.page_outline import (
+    ARTICLE,
+    CLOSE,
+    HEADING,
+    HEADLINE,
+    MAIN,
+    PARAGRAPH,
+    TEXT,
+    Entry,
+    outline,
+)
 from daybook.llm.site_templates import (
     deduce_templates,
     host_of,
@@ -26,7 +35,10 @@ from daybook.llm.site_templates import (
 )
 
 _PAGES_TO_TRUST = 3
-_LINKS_PER_PLAIN_CHARACTER = 4
+_LINKED_PER_PLAIN_CHARACTER = 1.5
+# Text that stands beside the headline counts this many times more.
+_HEADLINE_BONUS = 4
+_WHOLE_PAGE = 0
 
 
 def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
@@ -56,96 +68,118 @@ class _Page:
     """An outline as a tree. Elements and blocks go by their place in the outline."""
 
     def __init__(self, entries: list[Entry], template: dict[int, dict]) -> None:
-        self.entries, self.template = entries, template
-        self.parent, self.end, opened = {}, {}, [None]
+        self.entries = entries
+        self.parent, self.container, self.end, opened = {}, {}, {}, [_WHOLE_PAGE]
         for place, entry in enumerate(entries):
             if entry.kind == CLOSE:
                 self.end[opened.pop()] = place
-            else:
-                self.parent[place] = opened[-1]
-                opened += [place] * (entry.kind != TEXT)
+                continue
+            parent = self.parent[place] = opened[-1]
+            is_container = entries[parent].kind < PARAGRAPH
+            self.container[place] = parent if is_container else self.container[parent]
+            opened += [place] * (entry.kind != TEXT)
+
         self.blocks = [i for i, one in enumerate(entries) if one.kind == TEXT and not one.aside]
+        prose = [i for i in self.blocks if entries[i].weight]
+        in_articles = [i for i in prose if entries[self.container[i]].kind == ARTICLE]
+        # If the template wrote every word, the site's pages are all copies of one article.
+        is_copy = all(entries[i].token in template for i in in_articles or prose)
+        self.template = {} if is_copy else template
+        self.slots = [i for i in prose if entries[i].token not in self.template]
 
     def article(self) -> list[str]:
         """The texts of the article's blocks."""
-        # If the template wrote every word, the site's pages are all copies of one article.
-        for template in (self.template, {}):
-            if (container := self._container(template)) is not None:
-                return [self.entries[place].text for place in self._blocks_of(container, template)]
-        return []
-
-    def _container(self, template: dict[int, dict]) -> int | None:
-        kinds, tokens = ([entry[field] for entry in self.entries] for field in (0, 1))
+        if not self.slots:
+            return []
+        container = self._whole_article(self._fullest_container())
+        blocks = self._without_fixed_text(self._without_link_lists(container))
+        if not any(map(self._is_headline, blocks)):
+            blocks = self._headlines_before(container)[-1:] + blocks
+        return [self.entries[place].text for place in blocks]
+
+    def _fullest_container(self) -> int:
+        """The container with the largest share of slot text, here and on the site's other pages."""
+        kinds, tokens = [one.kind for one in self.entries], [one.token for one in self.entries]
         weights = [0 if entry.aside else entry.weight for entry in self.entries]
-        shares = slot_shares(kinds, tokens, weights, template)
-
-        def score(place: int) -> float:
-            return shares[place] + template.get(tokens[place], {}).get("slot_share", shares[place])
-
-        candidates = list(shares)
-        if mains := [place for place in candidates if kinds[place] == MAIN]:
-            candidates = [place for place in candidates if self._holds(mains[-1], place)]
-        best = max(candidates, key=score, default=None)
-        if best is None:
-            return None
-        articles = [place for place in candidates if kinds[place] == ARTICLE]
-        if enclosing := [place for place in articles if self._holds(place, best)]:
-            return min(enclosing)
-        if len(articles) == 1:
-            return articles[0]
-        # An article in several sections repeats the best container; take what holds them all.
-        alike = [place for place in candidates if tokens[place] == tokens[best]]
-        alike = alike if self._is_section(best) else [best]
-        return next(place for place in self._outwards(min(alike)) if self._holds(place, max(alike)))
-
-    def _is_section(self, container: int) -> bool:
-        """Whether a container can be one of an article's parts, which have no headline."""
-        inside = self.entries[container : self.end[container]]
-        return not any(entry.kind == HEADLINE for entry in inside)
-
-    def _blocks_of(self, container: int, template: dict[int, dict]) -> list[int]:
-        """The container's blocks without link lists and fixed text, after the nearest headline."""
-        in_link_list = self._link_lists(container)
-        inside = [i for i in self.blocks if self._holds(container, i) and not in_link_list[i]]
-        by_role = defaultdict(list)
-        for place in inside:
-            by_role[self.entries[self.parent[place]].token].append(self.entries[place].token)
-        # A recurring sentence among the article's own paragraphs is the author's, not the site's.
-        fixed_roles = {
-            role
-            for role, tokens in by_role.items()
-            if all(template.get(token, {}).get("pages", 0) >= _PAGES_TO_TRUST for token in tokens)
+        scores = {
+            place: (share + self.template.get(tokens[place], {}).get("slot_share", share)) / 2
+            for place, share in slot_shares(kinds, tokens, weights, self.template).items()
         }
-        kept = [
-            place
-            for place in inside
-            if self.entries[self.parent[place]].token not in fixed_roles or self._is_headline(place)
-        ]
-        if any(map(self._is_headline, kept)):
-            return kept
-        before = [i for i in self.blocks if i < container and self._is_headline(i)]
-        return [i for i in before if self.entries[i].token not in template][-1:] + kept
-
-    def _link_lists(self, container: int) -> list[int]:
-        """By place, how many lists of several blocks that are nearly all links surround it."""
-        plain = [0, *accumulate(entry.weight for entry in self.entries)]
-        linked = [0, *accumulate(entry.linked for entry in self.entries)]
-        blocks = [0, *accumulate(entry.kind == TEXT for entry in self.entries)]
+        headline = next(filter(self._is_headline, self.slots), None)
+        if headline:
+            titled, total = self.container[headline], sum(weights[i] for i in self.slots)
+            beside = (i for i in self.slots if self.container[i] == titled and i != headline)
+            scores[titled] += _HEADLINE_BONUS * sum(weights[i] for i in beside) / total
+
+        # Markup that names the main part, or the article with the headline, narrows the choice.
+        for kind in (MAIN, ARTICLE):
+            named = [place for place in scores if kinds[place] == kind]
+            if kind == ARTICLE and headline:
+                named = [place for place in named if self._holds(place, headline)]
+            if len(named) == 1:
+                scores = {place: scores[place] for place in scores if self._holds(named[0], place)}
+        return max(scores, key=scores.get)
+
+    def _whole_article(self, part: int) -> int:
+        """Widen a container that holds only a part of the article."""
+        around = [part]
+        while around[-1] != _WHOLE_PAGE:
+            around.append(self.container[around[-1]])
+        if articles := [place for place in around if self.entries[place].kind == ARTICLE]:
+            return articles[-1]
+        if any(self._is_headline(i) for i in self.slots if self._holds(part, i)):
+            return part
+        # An article in sections repeats one kind of container, or has a heading above plain parts.
+        filled = {self.container[i] for i in self.slots} | {part}
+        alike = [place for place in filled if self.entries[place].token == self.entries[part].token]
+        whole = next(one for one in around if one <= min(alike) and self._holds(one, max(alike)))
+        outer = self.container[whole]
+        inside = [i for i in self.slots if self._holds(outer, i)]
+        has_heading = self.container[inside[0]] == outer and self._role(inside[0]).kind >= HEADING
+        parts = {self.container[i] for i in inside} - {outer}
+        is_plain = all(self.container[place] == outer for place in parts)
+        return outer if outer != _WHOLE_PAGE and has_heading and is_plain else whole
+
+    def _without_link_lists(self, container: int) -> list[int]:
+        """The container's blocks, but for those in a list or a bar that is mostly links."""
+        figures = [(one.weight, one.linked, one.links, one.kind == TEXT) for one in self.entries]
+        running = [[0, *accumulate(column)] for column in zip(*figures)]
         edges = [0] * len(self.entries)
-        for start, end in self.end.items():
-            links, words = linked[end] - linked[start], plain[end] - plain[start]
-            is_list = blocks[end] - blocks[start] > 1 and links > _LINKS_PER_PLAIN_CHARACTER * words
-            if is_list and start > container:
+        for start in range(container + 1, self.end[container]):
+            end = self.end.get(start, start)
+            plain, linked, links, blocks = (totals[end] - totals[start] for totals in running)
+            is_paragraph = blocks == 1 and self.entries[start].kind >= PARAGRAPH
+            if links > 1 and linked > _LINKED_PER_PLAIN_CHARACTER * plain and not is_paragraph:
                 edges[start], edges[end] = 1, -1
-        return list(accumulate(edges))
+        in_list = list(accumulate(edges))
+        return [i for i in self.blocks if self._holds(container, i) and not in_list[i]]
+
+    def _without_fixed_text(self, blocks: list[int]) -> list[int]:
+        """Drop what the template wrote, unless it stands where this page also has its own text.
+
+        A recurring sentence among the article's paragraphs is the author's, not the site's.
+        """
+        own_roles = {
+            self._role(i).token
+            for i in blocks
+            if self.template.get(self.entries[i].token, {}).get("pages", 0) < _PAGES_TO_TRUST
+        }
+        return [i for i in blocks if self._role(i).token in own_roles or self._is_headline(i)]
+
+    def _headlines_before(self, container: int) -> list[int]:
+        """In a page's header, only a template can tell the article's title from the site's name."""
+        return [
+            place
+            for place, entry in enumerate(self.entries[:container])
+            if entry.kind == TEXT and self._is_headline(place) and entry.token not in self.template
+            if self._role(place).token in self.template or not entry.aside
+        ]
+
+    def _role(self, block: int) -> Entry:
+        return self.entries[self.parent[block]]
 
     def _is_headline(self, block: int) -> bool:
-        return self.entries[self.parent[block]].kind == HEADLINE
+        return self._role(block).kind == HEADLINE
 
     def _holds(self, element: int, place: int) -> bool:
         return element <= place <= self.end[element]
-
-    def _outwards(self, place: int | None) -> Iterator[int]:
-        while place is not None:
-            yield place
-            place = self.parent[place]

@@ -16,7 +16,7 @@ from typing import NamedTuple
 import xxhash
 
 # What an entry of an outline is. All kinds from CONTAINER on open an element.
-TEXT, CLOSE, CONTAINER, MAIN, ARTICLE, PARAGRAPH, HEADLINE = range(7)
+TEXT, CLOSE, CONTAINER, MAIN, ARTICLE, PARAGRAPH, HEADING, HEADLINE = range(8)
 
 # HTML's block elements, by the kind of entry that opens them.
 _KINDS = {
@@ -26,10 +26,11 @@ _KINDS = {
         CONTAINER,
     ),
     **dict.fromkeys(
-        "address blockquote caption dd dl dt figcaption figure h2 h3 h4 h5 h6 hgroup legend li ol "
-        "p pre summary ul".split(),
+        "address blockquote caption dd dl dt figcaption figure hgroup legend li ol p pre summary "
+        "ul".split(),
         PARAGRAPH,
     ),
+    **dict.fromkeys("h2 h3 h4 h5 h6".split(), HEADING),
     "main": MAIN,
     "article": ARTICLE,
     "h1": HEADLINE,
@@ -61,6 +62,7 @@ _ASIDE_WORDS = frozenset(
     "sponsor sponsored subscribe".split()
 )
 _ARTICLE_WORDS = frozenset("article entry post story".split())
+_MAIN_ROLE = "role=main"
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?"""
@@ -76,7 +78,7 @@ _MODIFIER = re.compile(r"(?:category|has|is|no|tag|with)[-_]")
 class Entry(NamedTuple):
     """A tag or a text block. ``aside`` says that the markup puts it outside any article.
 
-    A block's ``weight`` counts its characters outside links, and ``linked`` those inside.
+    A block has ``links``; ``linked`` counts the characters inside them, and ``weight`` the others.
     """
 
     kind: int
@@ -85,6 +87,7 @@ class Entry(NamedTuple):
     text: str = ""
     weight: int = 0
     linked: int = 0
+    links: int = 0
 
 
 class _Element(NamedTuple):
@@ -92,6 +95,7 @@ class _Element(NamedTuple):
     token: int
     is_block: bool
     is_silent: bool
+    unnamed_children: dict[str, int]
 
 
 def outline(page: str | None) -> list[Entry]:
@@ -119,16 +123,17 @@ class _Reader:
 
     def __init__(self) -> None:
         self.entries = [Entry(CONTAINER, 0)]
-        self.stack = [_Element("#page", 0, True, False)]
+        self.stack = [_Element("#page", 0, True, False, {})]
         self.open_tags = Counter({"#page": 1})
         self.pieces: list[str] = []
-        self.linked, self.in_link = 0, False
+        self.linked, self.links, self.in_link, self.after_break = 0, 0, False, False
 
     def text(self, raw: str) -> None:
         if raw and not self.stack[-1].is_silent:
             # Python refuses numbers of thousands of digits, and none that long is a character.
             piece = html.unescape(re.sub(r"&#\d{99,};?", "�", raw)) if "&" in raw else raw
             self.pieces.append(piece)
+            self.after_break = self.after_break and piece.isspace()
             self.linked += len(" ".join(piece.split())) if self.in_link else 0
 
     def open(self, tag: str, attributes: str) -> None:
@@ -136,25 +141,17 @@ class _Reader:
         aside = tag in _ASIDE_TAGS or not _ASIDE_WORDS.isdisjoint(words)
         if tag == "a":
             self.in_link = "href" in attributes.lower()
+            self.links += self.in_link
+        elif tag == "hr" or (tag == "br" and self.after_break):
+            self._end_block()
         elif tag == "br":
             self.text(" ")
-        elif tag == "hr":
-            self._end_block()
+            self.after_break = True
         elif tag in _KINDS:
-            self._end_block()
-            self.close("p")
-            while self.stack[-1].tag in _ENDS.get(tag, ()):
-                self.close(self.stack[-1].tag)
-            in_article = self.open_tags["article"] or self.open_tags["main"]
-            is_header = tag == "header" or "header" in words
-            aside |= is_header and not in_article and _ARTICLE_WORDS.isdisjoint(words)
-            parent = self.stack[-1]
-            token = _token(f"<{tag} {name}", parent.token)
-            self.entries.append(Entry(_KINDS[tag], token, aside))
-            self._push(_Element(tag, token, True, parent.is_silent or hidden))
+            self._open_block(tag, name, words, aside, hidden)
         elif tag not in _VOID and tag not in ("html", "body") and not attributes.endswith("/"):
             if aside or hidden or self.stack[-1].is_silent:
-                self._push(_Element(tag, self.stack[-1].token, False, True))
+                self._push(_Element(tag, self.stack[-1].token, False, True, {}))
 
     def close(self, tag: str) -> None:
         if tag == "a":
@@ -175,6 +172,22 @@ class _Reader:
         self.close("#page")
         return self.entries
 
+    def _open_block(self, tag: str, name: str, words: set[str], aside: bool, hidden: bool) -> None:
+        self.close("p")
+        while self.stack[-1].tag in _ENDS.get(tag, ()):
+            self.close(self.stack[-1].tag)
+        in_article = self.open_tags["article"] or self.open_tags["main"]
+        is_header = tag == "header" or "header" in words
+        aside |= is_header and not in_article and _ARTICLE_WORDS.isdisjoint(words)
+        parent = self.stack[-1]
+        if not name and tag in ("div", "td"):
+            # Only its place among its siblings tells what such an element is for.
+            parent.unnamed_children[tag] = parent.unnamed_children.get(tag, 0) + 1
+            name = str(parent.unnamed_children[tag])
+        token = _token(f"<{tag} {name}", parent.token)
+        self.entries.append(Entry(MAIN if _MAIN_ROLE in words else _KINDS[tag], token, aside))
+        self._push(_Element(tag, token, True, parent.is_silent or hidden, {}))
+
     def _push(self, element: _Element) -> None:
         self.stack.append(element)
         self.open_tags[element.tag] += 1
@@ -182,8 +195,9 @@ class _Reader:
     def _end_block(self) -> None:
         if self.pieces and (text := " ".join("".join(self.pieces).split())):
             token, linked = _token(text, self.stack[-1].token), min(self.linked, len(text))
-            self.entries.append(Entry(TEXT, token, False, text, len(text) - linked, linked))
-        self.pieces, self.linked = [], 0
+            weight = len(text) - linked
+            self.entries.append(Entry(TEXT, token, False, text, weight, linked, self.links))
+        self.pieces, self.linked, self.links = [], 0, 0
 
 
 def _token(step: str, parent: int) -> int:
@@ -198,6 +212,7 @@ def _describe(attributes: str) -> tuple[str, set[str], bool]:
     names = " ".join(values.get(key, "") for key in ("class", "id", "role")).split()
     labels = " ".join(name for name in names if not _MODIFIER.match(name))
     words = {word.lower() for word in re.findall("[A-Z]?[a-z0-9]+|[A-Z]+(?![a-z])", labels)}
+    words.add(f"role={values.get('role')}")
     hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
     return re.sub(r"[-_]\d+$", "", names[0]) if names else "", words, hidden
 

@@ -2,9 +2,9 @@
 
 A token's *occurrence vector* says how often it occurs on each page of its host. Tokens that the
 template writes together have equal vectors, and form an *equivalence class*. A class belongs to
-the template if it is large and frequent, holds a tag, and is *valid*: its tokens always come in one
-order, and each of its occurrences nests between two tokens of another class or encloses it. What
-lies between the template's tokens are the *slots*, where the pages' own data went.
+the template if it is large and frequent, holds a tag, and is *valid*: its tokens come in one order,
+and it nests between two tokens of every commoner class. One that straddles a commoner class is
+split there. What lies between the template's tokens are the *slots*, where the pages' data went.
 
 A vector is never built. It is a sum of hashes over pages, which tasks add up before they shuffle,
 so a host may have any number of pages.
@@ -15,8 +15,9 @@ After Arasu and Garcia-Molina, "Extracting structured data from web pages" (2003
 from __future__ import annotations
 
 import json
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Callable, Container, Iterator, Sequence
+from itertools import pairwise
 
 import pyarrow as pa
 import xxhash
@@ -32,6 +33,8 @@ from daybook.sources.scratch import materialize, scratch_space
 MIN_PAGES = 2
 MIN_PAGE_SHARE = 0.2
 
+# A class must be laid out alike on this share of its pages, so a few broken pages do no harm.
+_AGREEMENT = 0.9
 _OUTLINE = "host string, page long, kinds array<tinyint>, tokens array<long>, weights array<int>"
 
 
@@ -58,15 +61,14 @@ def deduce_templates(
     with scratch_space(pages.sparkSession) as keep:
         outlines = keep(map_slices(hosted, _outlines, _OUTLINE).dropDuplicates(["host", "page"]))
         classes = keep(_frequent_classes(outlines, min_pages, min_page_share))
-        valid = (
-            _per_page(outlines, classes, _check_classes, "class_id long, order long, parent long")
-            .groupBy("host", "class_id")
-            .agg(
-                (F.every(F.isnotnull("order")) & (F.min("order") == F.max("order"))).alias("valid"),
-                F.mode("parent", deterministic=True).alias("parent_class"),
-            )
+        arranged = "class_id long, pages long, tokens array<long>, parent long"
+        template = keep(
+            _per_page(outlines, classes, _arrange_classes, arranged)
+            .groupBy("host", "class_id", "pages", "tokens")
+            .agg(F.count("*").alias("agreeing"), F.mode("parent", True).alias("parent_class"))
+            .where(F.col("agreeing") >= _AGREEMENT * F.col("pages"))
+            .select("host", "class_id", "parent_class", "pages", F.explode("tokens").alias("token"))
         )
-        template = keep(classes.join(valid.where("valid").drop("valid"), ["host", "class_id"]))
         shares = (
             _per_page(outlines, template, _measure_slots, "token long, share double")
             .groupBy("host", "token")
@@ -133,16 +135,18 @@ def _frequent_classes(outlines: DataFrame, min_pages: int, min_page_share: float
         "host string, page long, token long, is_tag boolean, times int",
     )
     tokens = occurrences.groupBy("host", "token", "is_tag").agg(
-        F.bit_xor(F.xxhash64("page", "times")).alias("class_id"), F.count("*").alias("pages")
+        F.bit_xor(F.xxhash64("page", "times")).alias("class_id"),
+        F.count("*").alias("pages"),
+        F.sum("times").alias("times"),
     )
     host_sizes = outlines.groupBy("host").agg(F.count("*").alias("host_pages"))
     return (
         look_up(tokens.where(F.col("pages") >= min_pages), host_sizes, ["host"], ["token"])
         .where(F.col("pages") >= min_page_share * F.col("host_pages"))
-        .groupBy("host", "class_id", "pages")
+        .groupBy("host", "class_id", "pages", "times")
         .agg(F.collect_list("token").alias("tokens"), F.bool_or("is_tag").alias("has_tag"))
         .where(F.col("has_tag") & (F.size("tokens") > 1))
-        .select("host", "class_id", "pages", F.explode("tokens").alias("token"))
+        .select("host", "class_id", "pages", "times", F.explode("tokens").alias("token"))
     )
 
 
@@ -176,40 +180,32 @@ def _per_page(
         )
         return columns_of(rows, names)
 
-    facts = tokens.select("host", "token", "class_id", "pages")
-    return map_slices(with_template(outlines, facts, "page"), inspect_pages, schema)
+    return map_slices(with_template(outlines, tokens, "page"), inspect_pages, schema)
 
 
-def _check_classes(
+def _arrange_classes(
     kinds: list[int], tokens: list[int], weights: list[int], classes: dict[int, dict]
-) -> Iterator[tuple[int, int | None, int | None]]:
-    """For each class on a page: a hash of its tokens' order, or None if invalid, and its parent."""
-    found = [classes[token] for token in tokens if token in classes]
-    sequences = defaultdict(list)
-    for facts in found:
-        sequences[facts["class_id"]].append(facts["token"])
-    sizes = {class_id: len(set(sequence)) for class_id, sequence in sequences.items()}
-
-    parents, crossing, seen, opened = {}, set(), Counter(), []
-    for facts in found:
-        class_id = facts["class_id"]
-        if seen[class_id] % sizes[class_id] == 0:
-            parents.setdefault(class_id, opened[-1]["class_id"] if opened else None)
-            opened.append(facts)
-        depth = len(opened) - 1
-        while opened[depth]["class_id"] != class_id:
-            # Two classes overlap without nesting. The rarer one is the likelier accident.
-            rarer = min(facts, opened[depth], key=lambda one: (one["pages"], one["class_id"]))
-            crossing.add(rarer["class_id"])
-            depth -= 1
-        seen[class_id] += 1
-        if seen[class_id] % sizes[class_id] == 0:
-            del opened[depth]
-
-    for class_id, sequence in sequences.items():
-        order = sequence[: sizes[class_id]]
-        is_valid = class_id not in crossing and sequence == order * (len(sequence) // len(order))
-        yield class_id, hash(tuple(order)) if is_valid else None, parents[class_id]
+) -> Iterator[tuple[int, int, list[int], int | None]]:
+    """The parts of the classes that are valid on one page: id, pages, tokens in order, parent."""
+    found = [(kind, classes[token]) for kind, token in zip(kinds, tokens) if token in classes]
+    # An outer class is on at least as many pages as one inside it, and repeats no more often.
+    ranks = [(-facts["pages"], facts["times"], facts["class_id"]) for _, facts in found]
+    places, outer_spans = defaultdict(list), []
+    for place, rank in enumerate(ranks):
+        places[rank].append(place)
+
+    for rank, own in sorted(places.items()):
+        facts, sequence = found[own[0]][1], [found[place][1]["token"] for place in own]
+        size = len(set(sequence))
+        if sequence != sequence[:size] * (len(sequence) // size):
+            continue
+        cuts = [i for i in range(1, size) if min(ranks[own[i - 1] : own[i]]) < rank]
+        for start, end in pairwise([0, *cuts, size]):
+            if end - start > 1 and any(found[place][0] != TEXT for place in own[start:end]):
+                around = [outer for first, last, outer in outer_spans if first < own[start] < last]
+                parent = around[-1] if around else None
+                yield facts["class_id"], facts["pages"], sequence[start:end], parent
+        outer_spans.append((own[0], own[-1], facts["class_id"]))
 
 
 def _measure_slots(

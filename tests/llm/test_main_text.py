@@ -37,7 +37,7 @@ LAYOUTS = {
         "<div class=sidebar><p>{advert}</div><div class=comment>{comment}</div></div></form>"
     ),
     "unnamed": (
-        "<div class=x1><ul>{menu}</ul></div><div class=x2><h1>{title}</h1>{body}<div class=x3>"
+        "<div class=x1><ul>{menu}</ul></div><div class=x2><h3>{title}</h3>{body}<div class=x3>"
         "Please support us</div><ul>{menu}</ul></div><div class=x4>{advert}</div>"
         "<div class=x5><p>{small}</p></div>"
     ),
@@ -74,7 +74,7 @@ def test_every_layout_gives_back_its_articles(spark):
 
 
 def test_without_its_template_an_unnamed_layout_would_give_the_small_print():
-    assert SMALL_PRINT in alone(generated("unnamed", 3)[0])
+    assert alone(generated("unnamed", 3)[0]) == [SMALL_PRINT]
 
 
 def test_classes_nest_and_those_without_a_fixed_order_are_left_out(spark):
@@ -92,6 +92,16 @@ def test_classes_nest_and_those_without_a_fixed_order_are_left_out(spark):
     assert (blocks["Us"].parent_class, blocks["Sale"].parent_class) == (None, blocks["Us"].class_id)
 
 
+def test_a_class_on_both_sides_of_a_commoner_one_is_split_and_kept(spark):
+    def page(number):
+        top, bottom = (f"<section class={word}>{word}</section>" * (number > 0) for word in "TB")
+        return f"{top}<div>Story {number}</div>{bottom}"
+
+    rows = [(number, "http://site.example", page(number)) for number in range(4)]
+    template = {row.token for row in deduce_templates(table(spark, PAGES, rows)).collect()}
+    assert "".join(entry.text for entry in outline(page(1)) if entry.token in template) == "TB"
+
+
 @pytest.mark.parametrize(
     ("page", "blocks"),
     [
@@ -111,6 +121,24 @@ def test_sloppy_markup_is_read_as_a_browser_would(page, blocks):
     assert alone(page) == blocks
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<div><a href=a>Home</a> | <a href=b>News</a></div><h1>{}</h1><p>{}<p>{}",
+        "<div class=k><h1>{}</h1><p>{}<p>{}</div><div class=q>{comment}{comment}{comment}</div>",
+        "<div role=main><div><h1>{}</h1><p>{}<p>{}</div></div>{comment}",
+        "<table><tr><td><a href=a>Home</a><td><b>{}</b><br><br>{}<br> <br>{}<td>Advert</table>",
+        "<div><h1>{}</h1><p>{}<p>{}</div><div><article><h3>Next</h3><p>Teaser</article></div>",
+        "<div><h2>{}</h2><div class=a><p>{}</div><div class=ad>x</div><div class=b><p>{}</div>",
+    ],
+    ids=["link bar", "unnamed comments", "role", "line breaks", "teaser", "split by an advert"],
+)
+def test_a_lone_page_gives_its_article(page):
+    blocks = ["Title", text(prose(1, 60)), text(prose(2, 20))]
+    comment = f"<div class=c><p>{text(prose(3, 150))}</div>"
+    assert alone(page.format(*blocks, comment=comment)) == blocks
+
+
 @settings(max_examples=500)
 @given(st.lists(st.sampled_from([*"<>/='\" a&;", *TAGS.split()])))
 def test_any_markup_gives_a_balanced_outline(pieces):
