@@ -23,6 +23,7 @@ from daybook.plans.ingest.bank import BANK
 from daybook.plans.ingest.feed import valid
 from daybook.plans.ingest.quarantine import set_aside
 from daybook.plans.loading.incremental import copy_stored, dates_seen, with_mark
+from daybook.plans.loading.progress import unread_input
 from daybook.schemas import Table
 from daybook.sources.data_folder import DataFolder
 from daybook.sources.scratch import materialize
@@ -84,6 +85,8 @@ def _settle_marks(runs: DataFrame, entries: DataFrame) -> DataFrame:
         guess = revised.where("moving")
         if guess.isEmpty():
             return stack(settled)
+        light = entries.select(*BANK.stored.key, *BANK.landing_order, "date", "is_stored")
+        entries = materialize(narrow_to_keys(light, guess, _ACCOUNT))
 
 
 def _counts(marks: DataFrame, marked: DataFrame, added: DataFrame) -> DataFrame:
@@ -102,7 +105,8 @@ def _counts(marks: DataFrame, marked: DataFrame, added: DataFrame) -> DataFrame:
 def load_backlog(inputs: DataFolder, warehouse: Warehouse) -> None:
     """Load the pages that are not recorded as loaded. Rows and record are committed together."""
     copy_stored([BANK], inputs, warehouse)
-    pages = inputs.read_spread(BANK.landed).join(warehouse.read(LOADED_PAGES), "page_id", "anti")
+    unread = unread_input(BANK, inputs, warehouse, job="backlog")
+    pages = unread.rows.join(warehouse.read(LOADED_PAGES), "page_id", "left_anti")
     recorded = warehouse.read(LOADED_BATCHES).selectExpr(*_RUN, "mark AS recorded").distinct()
     runs = with_mark(pages.select(_RUN).distinct(), dates_seen(BANK, warehouse), BANK.mark, "batch")
     runs = runs.join(recorded, _RUN, "left")
@@ -117,6 +121,7 @@ def load_backlog(inputs: DataFolder, warehouse: Warehouse) -> None:
             append(BANK.loaded, added),
             append(LOADED_BATCHES, _counts(marks, marked, added)),
             append(LOADED_PAGES, pages),
+            unread.record,
             set_aside(warehouse, [BANK], [screened]),
             label="backlog",
         )

@@ -22,9 +22,9 @@ class Unread(NamedTuple):
     record: Write
 
 
-def unread_input(feed: Feed, inputs: DataFolder, warehouse: Warehouse) -> Unread:
-    """The files that are new or changed since ``feed`` was last loaded from the same first day."""
-    read_files = Table(f"{feed.stored.name}_read_files", _FILE)
+def unread_input(feed: Feed, inputs: DataFolder, warehouse: Warehouse, job: str = "load") -> Unread:
+    """The files that are new or changed since ``job`` last took ``feed`` from its first day."""
+    read_files = Table(f"{feed.stored.name}_{job}_files", _FILE)
     first_day = str(feed.mark.first_day) if feed.mark else "any"
     # Files are listed before they are read, so one that lands in between is merely read again.
     files = inputs.files(feed.landed).withColumn("first_day", F.lit(first_day))
