@@ -28,6 +28,7 @@ from daybook.llm.similar_sets import (
 from daybook.llm.words import split_words
 from daybook.operators.components import connected_components
 from daybook.operators.lookup import salted_join
+from daybook.operators.merging import narrow_to_keys
 from daybook.operators.ranking import top_per_key
 from daybook.operators.shaping import unused_name
 from daybook.sources.scratch import materialize, scratch_space
@@ -68,9 +69,12 @@ def near_duplicate_components(
             .agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature"))
         )
         candidates = forest.candidate_links(sets, threshold, keep)
-        neighbourhoods = connected_components(candidates, chunk_edges=CHUNK_LINKS)
+        groups = connected_components(candidates, chunk_edges=CHUNK_LINKS)
+        neighbourhoods = keep(groups.toDF("doc_id", "group"))
+        # Most documents have no candidate, and their texts need not take part in the join.
+        concerned = narrow_to_keys(texts, neighbourhoods, ["doc_id"])
         members = with_computed(
-            texts.join(neighbourhoods.toDF("doc_id", "group"), "doc_id").distinct(),
+            concerned.join(neighbourhoods, "doc_id").distinct(),
             text,
             lambda part: {"items": [s.tobytes() for s in _shingle_sets(part, shingle_words)]},
             "items binary",
