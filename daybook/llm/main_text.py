@@ -7,7 +7,6 @@ too; they are told apart by lying in other containers, or by what the markup cal
 
 from __future__ import annotations
 
-from collections import defaultdict
 from itertools import accumulate
 
 import pyarrow as pa

@@ -69,7 +69,7 @@ def near_duplicate_components(
             .agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature"))
         )
         candidates = forest.candidate_links(sets, threshold, keep)
-        groups = connected_components(candidates, chunk_edges=CHUNK_LINKS)
+        groups = connected_components(candidates, chunk_edges=CHUNK_LINKS, keep=keep)
         neighbourhoods = keep(groups.toDF("doc_id", "group"))
         # Most documents have no candidate, and their texts need not take part in the join.
         concerned = narrow_to_keys(texts, neighbourhoods, ["doc_id"])

@@ -66,7 +66,7 @@ def components_within_groups(
         unfinished = _attach(members, large, ["group"])
         links = keep(links.union(_compare(_outsider_meetings(unfinished, links, keep), ratio)))
 
-    labels = keep(_components(links))
+    labels = keep(_components(links, keep))
     smallest = labels.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return _attach(labels, smallest, ["component"]).drop("component")
 
@@ -74,7 +74,7 @@ def components_within_groups(
 def _outsider_meetings(members: DataFrame, links: DataFrame, keep: Keep) -> DataFrame:
     """Deal the outsiders and the largest component into separate blocks, and pair those up."""
     labelled = keep(
-        members.join(_components(links), "doc_id", "left").withColumn(
+        members.join(_components(links, keep), "doc_id", "left").withColumn(
             "component", F.coalesce("component", "doc_id")
         )
     )
@@ -105,8 +105,9 @@ def _attach(members: DataFrame, facts: DataFrame, key: Sequence[str]) -> DataFra
     return salted_join(members, facts, key, ["doc_id"], "inner", salts=1)
 
 
-def _components(links: DataFrame) -> DataFrame:
-    return connected_components(links, chunk_edges=CHUNK_LINKS).withColumnRenamed("node", "doc_id")
+def _components(links: DataFrame, keep: Keep) -> DataFrame:
+    labels = connected_components(links, chunk_edges=CHUNK_LINKS, keep=keep)
+    return labels.withColumnRenamed("node", "doc_id")
 
 
 def _compare(placed: DataFrame, threshold: Fraction) -> DataFrame:
