@@ -9,7 +9,7 @@ After Rabiner, "A tutorial on hidden Markov models" (1989).
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -35,15 +35,15 @@ class _Steps(NamedTuple):
 
     symbols: np.ndarray
     sequence: np.ndarray
-    steps: list[tuple[int, int]]
+    steps: list[slice]
 
 
 def log10_likelihoods(chain: Chain, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The log10 probability of each sequence, summed over all paths of states."""
     laid = _step_by_step(symbols, bounds)
-    scales = np.empty(len(symbols))
-    for _ in _forward(chain, laid, np.tile(chain.initial, (len(bounds) - 1, 1)), scales):
-        pass
+    emitted = (chain.emission.take(laid.symbols[step], axis=0).T for step in laid.steps)
+    forwards = _forward(chain, chain.initial[:, None], emitted)
+    scales = np.concatenate([scale for _, scale in forwards])
     return np.bincount(laid.sequence, np.log10(scales), len(bounds) - 1)
 
 
@@ -56,42 +56,44 @@ def expected_counts(
     """
     laid, states = _step_by_step(symbols, bounds), len(chain.initial)
     opens = opens_text[laid.sequence[: len(opens_text)]]
-    scales, posterior = np.empty(len(symbols)), np.empty((len(symbols), states))
-    priors = np.where(opens[:, None], chain.initial, 1 / states)
-    for (start, end), forward in zip(laid.steps, _forward(chain, laid, priors, scales)):
-        posterior[start:end] = forward
-
-    moves, onward = np.zeros((states, states)), np.empty((0, states))
-    for start, end in reversed(laid.steps):
-        backward = np.ones((end - start, states))
-        backward[: len(onward)] = onward @ chain.transition.T
-        moves += posterior[start : start + len(onward)].T @ onward
-        posterior[start:end] *= backward
-        onward = chain.emission.take(laid.symbols[start:end], axis=0)
-        onward *= backward
-        onward /= scales[start:end, None]
-
-    emitted = [np.bincount(laid.symbols, shares, len(chain.emission)) for shares in posterior.T]
-    first_states = posterior[: len(opens)][opens].sum(axis=0)
-    return Chain(first_states, moves * chain.transition, np.column_stack(emitted))
+    emitted = [chain.emission.take(laid.symbols[step], axis=0).T.copy() for step in laid.steps]
+    forwards = list(_forward(chain, np.where(opens, chain.initial[:, None], 1 / states), emitted))
+
+    posterior = np.empty((states, len(symbols)))
+    moves, onward = np.zeros((states, states)), np.empty((states, 0))
+    for step in reversed(laid.steps):
+        (forward, scale), likely, going_on = forwards.pop(), emitted.pop(), onward.shape[1]
+        moves += forward[:, :going_on] @ onward.T
+        backward = chain.transition @ onward
+        forward[:, :going_on] *= backward
+        likely[:, :going_on] *= backward
+        likely *= 1 / scale
+        posterior[:, step], onward = forward, likely
+
+    index = laid.symbols.astype(np.intp)
+    emissions = np.array([np.bincount(index, shares, len(chain.emission)) for shares in posterior])
+    return Chain(posterior[:, : len(opens)] @ opens, moves * chain.transition, emissions.T)
 
 
 def _step_by_step(symbols: np.ndarray, bounds: np.ndarray) -> _Steps:
     lengths = np.diff(bounds)
     running = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
     sequence = np.argsort(-lengths, kind="stable").astype(np.int32)[ranges(0, running)]
-    steps = list(pairwise(bounds_of(running).tolist()))
+    steps = [slice(start, end) for start, end in pairwise(bounds_of(running).tolist())]
     return _Steps(symbols[bounds[sequence] + owners(running)], sequence, steps)
 
 
 def _forward(
-    chain: Chain, laid: _Steps, priors: np.ndarray, scales: np.ndarray
-) -> Iterator[np.ndarray]:
-    """Yield each step's rescaled forward probabilities, and fill in ``scales``."""
-    ones = np.ones(len(chain.initial))
-    for start, end in laid.steps:
-        forward = chain.emission.take(laid.symbols[start:end], axis=0)
-        forward *= priors[: end - start]
-        forward /= np.dot(forward, ones, out=scales[start:end])[:, None]
-        priors = np.dot(forward, chain.transition)
-        yield forward
+    chain: Chain, priors: np.ndarray, emitted: Iterable[np.ndarray]
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Yield each step's rescaled forward probabilities and their scales.
+
+    All matrices have a row per state and a column per running sequence; ``emitted`` gives each
+    step's emission probabilities.
+    """
+    for likely in emitted:
+        forward = priors[:, : likely.shape[1]] * likely
+        scale = forward.sum(axis=0)
+        forward *= 1 / scale
+        priors = chain.transition.T @ forward
+        yield forward, scale

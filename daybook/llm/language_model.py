@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.llm.arrays import bounds_of, from_strings, owners, ranges, sums, to_strings
+from daybook.llm.arrays import bounds_of, from_strings, ranges, sums, to_strings
 from daybook.llm.hidden_markov import Chain, expected_counts, log10_likelihoods
 from daybook.llm.kernels import Columns, map_slices, map_stream, slices
 from daybook.llm.words import count_words, most_frequent, split_words
@@ -110,8 +110,10 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
         ).withColumn("row", F.monotonically_increasing_id())
     )
     uses = scored.select("row", F.explode("rare_words").alias("word"))
+    # The join sorts by its first key, and a hash leaves far fewer ties than a word's first bytes.
+    uses, counts = (rows.withColumn("hash", F.hash("word")) for rows in (uses, model.word_counts))
     known = (
-        salted_join(uses, model.word_counts, ["word"], ["row"], "inner", salts=1)
+        salted_join(uses, counts, ["hash", "word"], ["row"], "inner", salts=1)
         .groupBy("row")
         .agg(
             F.count("*").alias("rare_known"),
@@ -209,5 +211,5 @@ def _score(docs: pa.RecordBatch, chain: tuple, frequent: pa.Array, counts: np.nd
         "n_rare": n_rare,
         "log_counts": np.add.reduceat(np.log10(own_counts + 1)[symbols], bounds[:-1]),
         "score": log10_likelihoods(Chain(*chain), symbols, bounds),
-        "rare_words": pa.LargeListArray.from_arrays(bounds_of(n_rare), pa.concat_arrays(rare_words)),
+        "rare_words": pa.ListArray.from_arrays(bounds_of(n_rare), pa.concat_arrays(rare_words)),
     }
