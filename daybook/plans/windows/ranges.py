@@ -35,10 +35,15 @@ def usable_windows(resolved: DataFrame, step: str) -> DataFrame:
     return resolved.where((F.col("step") == step) & (F.col("start_date") <= F.col("end_date")))
 
 
+def unusable_windows_table(step: str) -> Table:
+    """The table of a step's unreadable and reversed windows, for their owners to mend."""
+    return Table(f"unusable_{step}_windows", {**RUN_WINDOWS.columns, "status": "string"})
+
+
 def report_unusable(resolved: DataFrame, step: str) -> Write:
-    """The write that lists a step's unreadable and reversed windows, for their owners to mend."""
-    table = Table(f"unusable_{step}_windows", {**RUN_WINDOWS.columns, "status": "string"})
-    return overwrite(table, resolved.where((F.col("step") == step) & (F.col("status") != "ok")))
+    """The write that lists a step's unreadable and reversed windows."""
+    unusable = resolved.where((F.col("step") == step) & (F.col("status") != "ok"))
+    return overwrite(unusable_windows_table(step), unusable)
 
 
 def resolve_date_bounds(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:

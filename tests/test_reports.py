@@ -7,11 +7,11 @@ from urllib.parse import urlparse
 import pyarrow.parquet as pq
 import pytest
 
-from daybook.plans.marts.rebuild import UNUSABLE_WINDOWS, marts_by_owner_window
+from daybook.plans.marts.rebuild import marts_by_owner_window
 from daybook.plans.marts.skis import ski_mart
 from daybook.plans.marts.vitals import vitals_mart
 from daybook.plans.reports import dashboard, health, skiing, spending
-from daybook.plans.windows.ranges import date_range_chunks
+from daybook.plans.windows.ranges import date_range_chunks, unusable_windows_table
 from daybook.schemas import SKIS
 from daybook.settings import DateRange
 from daybook.sources.warehouse import Warehouse
@@ -112,7 +112,7 @@ def test_an_unusable_window_is_reported_and_holds_nobody_up(spark, data_dir, out
     assert_rows(summary.select("owner_id", "row_count"), [(1, 1), (4, 0)])
     warehouse = Warehouse(spark, output_dir)
     assert_rows(warehouse.read(SKIS).select("owner_id"), [(1,)])
-    unusable = warehouse.read(UNUSABLE_WINDOWS).select("start_text", "status")
+    unusable = warehouse.read(unusable_windows_table("transform")).select("start_text", "status")
     assert_rows(unusable, [("last winter", "unreadable"), ("2024-01-01", "reversed")])
 
 
