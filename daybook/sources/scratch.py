@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from daybook.sources.filesystem import create_temporary_folder, temporary_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 Keep = Callable[[DataFrame], DataFrame]
 
@@ -44,9 +45,23 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def scratch_space(spark: SparkSession) -> Iterator[Keep]:
-    """A function like :func:`materialize` whose files last only for the length of a block."""
+    """A function like :func:`materialize` whose files last only for the length of a block.
+
+    It also frees the shuffle files behind each result as soon as that is written. Spark would keep
+    them until some later garbage collection.
+    """
+
+    def keep(rows: DataFrame) -> DataFrame:
+        settings = rows.sparkSession.conf
+        before = settings.get(_FREE_SHUFFLES_SETTING)
+        settings.set(_FREE_SHUFFLES_SETTING, "true")
+        try:
+            return _write_and_read(rows, folder)
+        finally:
+            settings.set(_FREE_SHUFFLES_SETTING, before)
+
     with temporary_folder(spark, shared_folder(spark)) as folder:
-        yield lambda rows: _write_and_read(rows, folder)
+        yield keep
 
 
 def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
