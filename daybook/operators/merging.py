@@ -18,20 +18,31 @@ def narrow_to_keys(
 ) -> DataFrame:
     """Leave out, before any shuffle, stored rows that the ``delivery`` cannot concern.
 
-    The delivered keys make a Bloom filter of at most ``words`` 64-bit words, which is broadcast. By
-    default it passes under one stranger in a thousand for a million keys, and about one in fifteen
-    for ten million. A key that holds the ``date`` also confines the scan to the delivered dates.
-    No row with a delivered key is ever left out.
+    A key that holds the ``date`` also confines the scan to the delivered dates. No row with a
+    delivered key is ever left out; see :func:`split_by_keys`.
     """
     if "date" in key:
         delivered = DateRange(*delivery.agg(F.min("date"), F.max("date")).first())
         stored = stored.where(delivered.covers())
+    return split_by_keys(stored, delivery, key, words)[0]
+
+
+def split_by_keys(
+    rows: DataFrame, delivery: DataFrame, key: Sequence[str], words: int = FILTER_WORDS
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have a delivered key, and those that surely have none. No row is moved.
+
+    The delivered keys make a Bloom filter of at most ``words`` 64-bit words, which is broadcast. By
+    default it passes under one stranger in a thousand for a million keys, and about one in fifteen
+    for ten million.
+    """
     hashed = f"xxhash64({', '.join(key)})"
     word = F.expr(f"pmod({hashed}, {words})")
     bits = F.expr(" | ".join(f"(1L << int({hashed} >> {at} & 63))" for at in (40, 46, 52, 58)))
     bloom = delivery.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return stored.join(F.broadcast(bloom), passes, "left_semi")
+    maybe, surely_not = (rows.join(F.broadcast(bloom), passes, how) for how in ("semi", "anti"))
+    return maybe, surely_not
 
 
 def unseen_rows(
