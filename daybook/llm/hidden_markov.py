@@ -42,8 +42,9 @@ def log10_likelihoods(chain: Chain, symbols: np.ndarray, bounds: np.ndarray) ->
     """The log10 probability of each sequence, summed over all paths of states."""
     laid = _step_by_step(symbols, bounds)
     emitted = (chain.emission.take(laid.symbols[step], axis=0).T for step in laid.steps)
-    forwards = _forward(chain, chain.initial[:, None], emitted)
-    scales = np.concatenate([scale for _, scale in forwards])
+    scales = np.empty(len(symbols))
+    for step, (_, scale) in zip(laid.steps, _forward(chain, chain.initial[:, None], emitted)):
+        scales[step] = scale
     return np.bincount(laid.sequence, np.log10(scales), len(bounds) - 1)
 
 

@@ -25,7 +25,6 @@ from daybook.llm.arrays import bounds_of, from_strings, ranges, sums, to_strings
 from daybook.llm.hidden_markov import Chain, expected_counts, log10_likelihoods
 from daybook.llm.kernels import Columns, map_slices, map_stream, slices
 from daybook.llm.words import count_words, most_frequent, split_words
-from daybook.operators.lookup import salted_join
 from daybook.sources.scratch import materialize, scratch_space
 
 END, RARE, FIRST_WORD = 0, 1, 2
@@ -109,11 +108,11 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
             _SCORING_SLICE_BYTES,
         ).withColumn("row", F.monotonically_increasing_id())
     )
-    uses = scored.select("row", F.explode("rare_words").alias("word"))
-    # The join sorts by its first key, and a hash leaves far fewer ties than a word's first bytes.
-    uses, counts = (rows.withColumn("hash", F.hash("word")) for rows in (uses, model.word_counts))
+    uses = scored.select("row", F.explode("rare_words").alias("used"))
+    # Spark sorts a lone number by radix, so the words are compared in a form that makes no key.
+    same_word = (F.xxhash64("used") == F.xxhash64("word")) & F.expr("used BETWEEN word AND word")
     known = (
-        salted_join(uses, counts, ["hash", "word"], ["row"], "inner", salts=1)
+        uses.join(model.word_counts, same_word)
         .groupBy("row")
         .agg(
             F.count("*").alias("rare_known"),
@@ -168,11 +167,14 @@ def _corpus_counts(segments: DataFrame, chain: Chain) -> Chain:
     current = segments.sparkSession.sparkContext.broadcast(tuple(chain))
 
     def count_in_task(parts: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        totals = np.zeros_like(np.vstack(current.value))
+        sums_so_far = [np.zeros(table.shape, order="F") for table in current.value]
         for part in parts:
             symbols, bounds = from_strings(part["symbols"], "<u2")
             opens_text = part["opens_text"].to_numpy(zero_copy_only=False)
-            totals += np.vstack(expected_counts(Chain(*current.value), symbols, bounds, opens_text))
+            counts = expected_counts(Chain(*current.value), symbols, bounds, opens_text)
+            for total, more in zip(sums_so_far, counts):
+                total += more
+        totals = np.vstack(sums_so_far)
         rows = np.flatnonzero(totals.any(axis=1))
         yield {"row": rows, **dict(zip(columns, totals[rows].T))}
 
