@@ -81,8 +81,10 @@ class _Page:
         self.blocks = [i for i, one in enumerate(entries) if one.kind == TEXT and not one.aside]
         prose = [i for i in self.blocks if entries[i].weight]
         in_articles = [i for i in prose if entries[self.container[i]].kind == ARTICLE]
-        # If the template wrote every word, the site's pages are all copies of one article.
-        is_copy = all(entries[i].token in template for i in in_articles or prose)
+        # A page that the template wrote whole has no article, unless the site only copies one.
+        is_copy = all(entries[i].token in template for i in in_articles or prose) and (
+            in_articles or not any("slot_share" in facts for facts in template.values())
+        )
         self.template = {} if is_copy else template
         self.slots = [i for i in prose if entries[i].token not in self.template]
 

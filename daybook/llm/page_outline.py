@@ -137,7 +137,9 @@ class _Reader:
             self.linked += len(" ".join(piece.split())) if self.in_link else 0
 
     def open(self, tag: str, attributes: str) -> None:
-        name, words, hidden = _describe(attributes) if tag != "a" else ("", set(), False)
+        # A heading's id is usually made from its words, and says nothing about its place.
+        is_described = tag != "a" and tag not in _HEADINGS
+        name, words, hidden = _describe(attributes if is_described else "")
         aside = tag in _ASIDE_TAGS or not _ASIDE_WORDS.isdisjoint(words)
         if tag == "a":
             self.in_link = "href" in attributes.lower()

@@ -68,6 +68,8 @@ def alone(page):
 
 def test_every_layout_gives_back_its_articles(spark):
     cases = [(layout, *generated(layout, seed)) for layout in LAYOUTS for seed in range(1, 7)]
+    blanks = dict.fromkeys(("title", "body", "advert"), "")
+    cases.append(("table", LAYOUTS["table"].format(menu=MENU, small=SMALL_PRINT, **blanks), ""))
     rows = [(n, f"https://{layout}.example/{n}", page) for n, (layout, page, _) in enumerate(cases)]
     found = extract_main_text(table(spark, PAGES, rows).repartition(3))
     assert_rows(found.select("page_id", "text"), [(n, case[2]) for n, case in enumerate(cases)])
@@ -112,10 +114,11 @@ def test_a_class_on_both_sides_of_a_commoner_one_is_split_and_kept(spark):
         ("<div>a<ul><li>b<ol><li>c</ol><li>d</ul>e</div>", ["a", "b", "c", "d", "e"]),
         ("<article><p><a href=x>all link</a><p>plain<p>cut <a hr", ["all link", "plain", "cut"]),
         ("<h1>T</h1><div><section><p>one one</section><section><p>2", ["T", "one one", "2"]),
+        ("<h2 id=social-life>Social life</h2><p>text", ["Social life", "text"]),
         ("<nav>only a menu</nav>", []),
         ("<div>" * 20_000 + "deep", ["deep"]),
     ],
-    ids=range(9),
+    ids=range(10),
 )
 def test_sloppy_markup_is_read_as_a_browser_would(page, blocks):
     assert alone(page) == blocks
