@@ -80,4 +80,6 @@ def to_strings(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
 
 def excerpts(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
     """Stretches of ``values``, which may overlap, as binary values."""
-    return to_strings(values[ranges(starts, lengths)], bounds_of(lengths))
+    data, size = values.tobytes(), values.itemsize
+    spans = zip((starts * size).tolist(), ((starts + lengths) * size).tolist())
+    return pa.array([data[start:end] for start, end in spans], pa.large_binary())
