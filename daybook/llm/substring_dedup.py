@@ -42,6 +42,7 @@ from daybook.llm.arrays import (
 from daybook.llm.kernels import Columns, map_slices, map_stream, with_computed
 from daybook.llm.words import count_words, most_frequent, split_words, word_ranges
 from daybook.operators.lookup import salted_join
+from daybook.operators.merging import split_by_keys
 from daybook.operators.shaping import unused_name
 from daybook.sources.scratch import materialize, scratch_space
 
@@ -69,14 +70,17 @@ def remove_repeated_passages(
     as nobody's original. Rows with the same ``doc_id`` take nothing from one another.
     """
     spans = unused_name(docs, "spans")
-    found = (
-        repeated_spans(docs, window, slice_bytes)
-        .groupBy("doc_id", "text_hash")
-        .agg(F.collect_set(F.struct("start", "length")).alias(spans))
+    repeated = repeated_spans(docs, window, slice_bytes)
+    found = repeated.groupBy("doc_id", "text_hash").agg(
+        F.collect_set(F.struct("start", "length")).alias(spans)
     )
+    # Most documents lose nothing, and their texts need not take part in the join.
+    ids = repeated.select(F.col("doc_id").cast(docs.schema["doc_id"].dataType))
+    concerned, untouched = split_by_keys(docs, ids, ["doc_id"])
     same_row = (docs["doc_id"] == found["doc_id"]) & (F.hash(docs["text"]) == found["text_hash"])
+    marked = concerned.join(found, same_row, "left").select(docs["*"], found[spans])
     return with_computed(
-        docs.join(found, same_row, "left").select(docs["*"], found[spans]),
+        marked.union(untouched.withColumn(spans, F.lit(None))),
         {"text": F.col("text"), "spans": F.col(spans)},
         _cut_spans,
         "text string, n_words long, n_removed long",
