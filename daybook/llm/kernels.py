@@ -13,7 +13,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
@@ -68,24 +68,31 @@ def map_slices(
 
 def with_computed(
     rows: DataFrame,
-    inputs: Mapping[str, Column],
+    inputs: Mapping[str, str],
     kernel: Callable[[pa.RecordBatch], Columns],
     schema: str,
     drop: Iterable[str] = (),
     slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
-    """Add the columns ``schema``, which ``kernel`` computes row for row from ``inputs``.
+    """Add the columns ``schema``, which ``kernel`` computes row for row.
 
-    They replace columns of the same names. All others but ``drop`` stay, whatever their names.
+    ``inputs`` gives the columns that it sees, by the names that it knows them by. The added columns
+    replace those of the same names. All others but ``drop`` stay, whatever their names.
     """
     added = StructType.fromDDL(schema)
     gone = {name.lower() for name in [*added.names, *drop]}
     numbered = {f"_{place}": field for place, field in enumerate(rows.schema)}
     carried = {alias: field for alias, field in numbered.items() if field.name.lower() not in gone}
-    aliases = list(carried)
+    sources = [f"_{rows.columns.index(column)}" for column in inputs.values()]
+    aliases, names = list(carried), list(inputs)
+
+    def extend(part: pa.RecordBatch) -> Columns:
+        computed = kernel(part.select(sources).rename_columns(names))
+        return {**{alias: part[alias] for alias in aliases}, **computed}
+
     result = map_slices(
-        rows.select("*", *inputs.values()).toDF(*numbered, *inputs).select(*aliases, *inputs),
-        lambda part: {**{alias: part[alias] for alias in aliases}, **kernel(part)},
+        rows.toDF(*numbered).select(*dict.fromkeys([*aliases, *sources])),
+        extend,
         StructType([*(StructField(alias, f.dataType) for alias, f in carried.items()), *added]),
         slice_bytes,
     )

@@ -57,7 +57,7 @@ def near_duplicate_components(
     """
     if shingle_words < 1:
         raise ValueError("a shingle needs at least one word")
-    texts, text = docs.select(F.col("doc_id").cast("long"), "text"), {"text": F.col("text")}
+    texts, text = docs.select(F.col("doc_id").cast("long"), "text"), {"text": "text"}
     sign = partial(_sign, width=shingle_words, forest=forest)
     schema = "n_shingles long, set_digest binary, signature binary"
     with scratch_space(docs.sparkSession) as keep:

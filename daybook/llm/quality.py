@@ -113,7 +113,7 @@ def judge_quality(
         .when(ratio > F.col("max_ratio"), "incompressible")
         .when(odd_chunks > rules.odd_chunk_share * F.col("n_chunks"), "odd_chunks")
     )
-    return with_computed(docs, {"text": F.col("text")}, measure, _MEASURES).withColumns(
+    return with_computed(docs, {"text": "text"}, measure, _MEASURES).withColumns(
         {"base_failed": too_short | loops, "kept": reason.isNull(), "reason": reason}
     )
 

@@ -71,7 +71,7 @@ def with_fingerprints(
     texts = dict(texts or {"fingerprint": "text"})
     return with_computed(
         docs,
-        {name: F.col(text) for name, text in texts.items()},
+        texts,
         lambda part: {name: _fingerprints(part[name], spots) for name in texts},
         ", ".join(f"`{name}` string" for name in texts),
         drop,

@@ -81,7 +81,7 @@ def remove_repeated_passages(
     marked = concerned.join(found, same_row, "left").select(docs["*"], found[spans])
     return with_computed(
         marked.union(untouched.withColumn(spans, F.lit(None))),
-        {"text": F.col("text"), "spans": F.col(spans)},
+        {"text": "text", "spans": spans},
         _cut_spans,
         "text string, n_words long, n_removed long",
         drop=[spans],

@@ -6,6 +6,7 @@ from collections import Counter
 from itertools import pairwise
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -45,7 +46,7 @@ def test_slices_keep_every_row_and_exceed_their_size_by_one_row_at_most():
 def test_computed_columns_replace_their_namesakes_and_leave_all_others(spark):
     docs = with_extras(documents(spark, ["abc"]), "SIZE", "a.b", "_0", "source")
     sized = with_computed(
-        docs, {"source": F.length("text")}, lambda part: {"size": part["source"]}, "size long"
+        docs, {"source": "text"}, lambda part: {"size": pc.utf8_length(part["source"])}, "size long"
     )
     assert sized.columns == ["doc_id", "text", "a.b", "_0", "source", "size"]
     assert_rows(sized, [(0, "abc", "a.b", "_0", "source", 3)])
