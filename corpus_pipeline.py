@@ -29,7 +29,7 @@ MIXTURE = replace(RECIPE, corpus_share=0.8, max_epochs=1)
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are too short, repetitive or incompressible."""
-    return judge_quality(_wrapped(docs, "text")).where("kept").select("row.*")
+    return _unwrapped(judge_quality(_wrapped(docs)).where("kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,18 +39,17 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the passages that an earlier document has, and drop documents that lose every word."""
-    cut = remove_repeated_passages(_wrapped(docs, "doc_id", "text", moved="text"))
-    row = F.col("row").withField("text", F.col("text"))
+    cut = remove_repeated_passages(_wrapped(docs, "doc_id"))
+    is_cut = F.col("n_removed") > 0
     if "n_chars" in docs.columns:
-        length = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("row.n_chars"))
-        row = row.withField("n_chars", length)
-    emptied = (F.col("n_removed") > 0) & (F.col("n_removed") == F.col("n_words"))
-    return cut.where(~emptied).select(row.alias("row")).select("row.*")
+        length = F.when(is_cut, F.length("text")).otherwise(F.col("row.n_chars"))
+        cut = cut.withColumn("row", F.col("row").withField("n_chars", length))
+    return _unwrapped(cut.where(~is_cut | (F.col("n_removed") < F.col("n_words"))))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Select documents so that domains, languages and sources come close to their weights."""
-    return mix_sources(_wrapped(docs, "doc_id", "text", "lang", "source"), MIXTURE).select("row.*")
+    return _unwrapped(mix_sources(_wrapped(docs, "doc_id", "lang", "source"), MIXTURE))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -75,14 +74,14 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def _wrapped(docs: DataFrame, *inputs: str, moved: str | None = None) -> DataFrame:
-    """An operator's ``inputs``, and the whole ``row`` where no added column can replace any of it.
+def _wrapped(docs: DataFrame, *inputs: str) -> DataFrame:
+    """The text and an operator's other ``inputs``, with the rest safe from any column it adds."""
+    without_text = F.struct("*").withField("text", F.lit(None).cast("string"))
+    return docs.select("text", *inputs, without_text.alias("row"))
 
-    The column ``moved`` is emptied inside the row, so that a shuffle does not carry it twice.
-    """
-    row = F.struct("*")
-    row = row.withField(moved, F.lit(None).cast("string")) if moved else row
-    return docs.select(*inputs, row.alias("row"))
+
+def _unwrapped(rows: DataFrame) -> DataFrame:
+    return rows.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
 def main() -> None:
