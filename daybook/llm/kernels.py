@@ -1,7 +1,8 @@
 """Running array code over a table in slices of bounded size.
 
-Spark sizes Arrow batches for transport. Array code needs many times its input as working memory,
-so each batch is cut again by bytes. A row that is larger than a slice is processed whole.
+An Arrow batch is held several times over on its way to Python, outside the executor's heap, so the
+session's limit on its size is set to 8 MB. Array code needs many times its input as working memory,
+so each batch is cut again. A row that is larger than a slice is processed whole.
 """
 
 from __future__ import annotations
@@ -20,6 +21,9 @@ from pyspark.sql.types import StructField, StructType
 from daybook.llm.arrays import run_starts
 
 SLICE_BYTES = 1 << 20
+BATCH_BYTES = 8 << 20
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # Columns by name, as Arrow arrays, NumPy arrays or lists. Those that are left out are null.
 Columns = Mapping[str, Any]
@@ -45,6 +49,7 @@ def map_stream(
     """The rows that ``kernel`` yields when it is given all slices of a task, in order."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(schema)
+    rows.sparkSession.conf.set(_BATCH_SETTING, BATCH_BYTES)
 
     def run_kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (part for batch in batches for part in slices(batch, slice_bytes))
@@ -52,6 +57,9 @@ def map_stream(
             if length := len(next(iter(columns.values()), ())):
                 arrays = [_typed(columns.get(f.name), f.type, length) for f in arrow_schema]
                 yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
+        # The worker lives on for other tasks, and its allocators would keep this one's peak.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
     return rows.mapInArrow(run_kernel, schema)
 
