@@ -54,6 +54,7 @@ def expected_counts(
     """How often each start, transition and emission is expected to have occurred.
 
     No sequence may be empty. One that does not open a text starts in any state with equal chance.
+    Each sequence is worked through in the chain's own precision, and all are added up in double.
     """
     laid, states = _step_by_step(symbols, bounds), len(chain.initial)
     opens = opens_text[laid.sequence[: len(opens_text)]]
@@ -61,10 +62,10 @@ def expected_counts(
     forwards = list(_forward(chain, np.where(opens, chain.initial[:, None], 1 / states), emitted))
 
     posterior = np.empty((states, len(symbols)))
-    moves, onward = np.zeros((states, states)), np.empty((states, 0))
+    moves, onward = np.zeros((states, states)), np.empty((states, 0), chain.emission.dtype)
     for step in reversed(laid.steps):
         (forward, scale), likely, going_on = forwards.pop(), emitted.pop(), onward.shape[1]
-        moves += forward[:, :going_on] @ onward.T
+        moves += forward[:, :going_on].astype(float) @ onward.astype(float).T
         backward = chain.transition @ onward
         forward[:, :going_on] *= backward
         likely[:, :going_on] *= backward

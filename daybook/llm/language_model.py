@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from daybook.llm.arrays import bounds_of, from_strings, ranges, sums, to_strings
 from daybook.llm.hidden_markov import Chain, expected_counts, log10_likelihoods
-from daybook.llm.kernels import Columns, map_slices, map_stream, slices
+from daybook.llm.kernels import BATCH_BYTES, Columns, map_slices, map_stream, slices
 from daybook.llm.words import count_words, most_frequent, split_words
 from daybook.sources.scratch import materialize, scratch_space
 
@@ -31,7 +31,7 @@ END, RARE, FIRST_WORD = 0, 1, 2
 
 _SEGMENT_TOKENS = 256
 _TRAINING_SLICE_BYTES = 1 << 19
-_SCORING_SLICE_BYTES = 8 << 20
+_SCORING_SLICE_BYTES = 2 * BATCH_BYTES
 _STARTING_STICKINESS = 0.97
 _SMOOTHING_TOKENS_PER_SYMBOL = 0.25
 
@@ -164,7 +164,9 @@ def _corpus_counts(segments: DataFrame, chain: Chain) -> Chain:
     """One Baum-Welch pass. The three tables travel stacked, as numbered rows of one matrix."""
     states = len(chain.initial)
     columns = [f"state_{state}" for state in range(states)]
-    current = segments.sparkSession.sparkContext.broadcast(tuple(chain))
+    # Single precision is ample for one short segment, and halves the memory that a pass moves.
+    tables = tuple(table.astype(np.float32) for table in chain)
+    current = segments.sparkSession.sparkContext.broadcast(tables)
 
     def count_in_task(parts: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         sums_so_far = [np.zeros(table.shape, order="F") for table in current.value]
