@@ -8,12 +8,13 @@ since a repetitive half and a random half can add up to an ordinary ratio.
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +31,8 @@ _STEP = 0.002
 _PRIOR_DOCUMENTS = 40
 _PRIOR_SPREAD = 0.07
 _DEVIATION_PER_MEDIAN_DISTANCE = 1.4826
+# A length's centre may lie this far from that of all lengths, or one deviation if that is more.
+_DRIFT = 0.02
 
 _MEASURES = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
@@ -75,15 +78,20 @@ class Bands:
 def fit_bands(docs: DataFrame, rules: QualityRules = QualityRules()) -> Bands:
     """Measure the usual ratios of every length on all of ``docs``.
 
-    Only a histogram of fixed resolution leaves the executors. Medians keep junk from moving the
-    limits, and a length with few documents gets wide limits around ordinary prose.
+    Every distinct text that passes the word rules has one vote, so copies and loops cannot move the
+    limits. Near copies do vote and may outnumber the prose of their length, so each length's band
+    is tied to the centre of all lengths. A length with few documents gets wide limits.
+
+    Only a hash of each text is shuffled, and only a histogram of fixed resolution is collected.
     """
-    cells = map_slices(docs.select("text"), _histogram_cells, "octave int, step int")
-    histograms = defaultdict(dict)
+    votes = partial(_histogram_cells, rules=rules)
+    cells = map_slices(docs.select("text"), votes, "content long, octave int, step int").distinct()
+    histograms = defaultdict(Counter)
     for octave, step, documents in cells.groupBy("octave", "step").count().collect():
         histograms[octave][step * _STEP] = documents
     octaves = sorted(histograms) or [0]
-    edges = [_band(histograms[octave], rules) for octave in octaves]
+    overall = _across_lengths([histograms[octave] for octave in octaves])
+    edges = [_band(histograms[octave], *overall, rules) for octave in octaves]
     return Bands(tuple(octave + 0.5 for octave in octaves), *zip(*edges))
 
 
@@ -133,19 +141,56 @@ def _sizes_and_ratios(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return sizes, np.array([len(compress(text)) / len(text) if text else 1.0 for text in texts])
 
 
-def _histogram_cells(docs: pa.RecordBatch) -> Columns:
-    sizes, ratios = _sizes_and_ratios([text for text in _utf8(docs) if text])
-    steps = np.rint(np.log(ratios / _prose_ratio(sizes)) / _STEP)
-    return {"octave": np.log2(sizes).astype(np.int32), "step": steps.astype(np.int32)}
+def _histogram_cells(docs: pa.RecordBatch, rules: QualityRules) -> Columns:
+    words = split_words(docs["text"])
+    loops = 100 * _repeated_words(words) > rules.max_repeat_percent * words.counts()
+    passes = (words.counts() >= rules.min_words) & ~loops
+    texts = [text for text, passed in zip(_utf8(docs), passes) if text and passed]
+    sizes, ratios = _sizes_and_ratios(texts)
+    return {
+        "content": [xxhash.xxh3_64_intdigest(text) >> 1 for text in texts],
+        "octave": np.log2(sizes).astype(np.int32),
+        "step": np.rint(np.log(ratios / _prose_ratio(sizes)) / _STEP).astype(np.int32),
+    }
 
 
-def _band(histogram: dict[float, int], rules: QualityRules) -> tuple[float, float]:
+def _centre_and_spread(histogram: dict[float, int]) -> tuple[float, float]:
     reach = 2 * _PRIOR_SPREAD / _DEVIATION_PER_MEDIAN_DISTANCE
     values = np.array([*histogram, *np.linspace(-reach, reach, _PRIOR_DOCUMENTS)])
     weights = np.array([*histogram.values(), *[1] * _PRIOR_DOCUMENTS])
     median = partial(np.quantile, q=0.5, weights=weights, method="inverted_cdf")
     centre = median(values)
-    width = rules.deviations * _DEVIATION_PER_MEDIAN_DISTANCE * median(np.abs(values - centre))
+    return centre, _DEVIATION_PER_MEDIAN_DISTANCE * median(np.abs(values - centre))
+
+
+def _across_lengths(histograms: list[Counter]) -> tuple[float, float]:
+    """The centre and the spread of the whole corpus.
+
+    Junk takes the median over documents if it is most of them, and that over lengths if it fills
+    most lengths. The one nearer to ordinary prose counts, so junk would have to do both.
+    """
+    sizes = np.array([1 + histogram.total() for histogram in histograms])
+    over_lengths = np.quantile(
+        [_centre_and_spread(histogram) for histogram in histograms],
+        0.5,
+        axis=0,
+        weights=sizes / (sizes + _PRIOR_DOCUMENTS),
+        method="inverted_cdf",
+    )
+    over_documents = _centre_and_spread(sum(histograms, Counter()))
+    return min(over_documents, tuple(over_lengths), key=lambda fit: abs(fit[0]))
+
+
+def _band(
+    histogram: dict[float, int], usual: float, usual_spread: float, rules: QualityRules
+) -> tuple[float, float]:
+    """One length's limits. Texts that even the widest band would reject have no say in them."""
+    widest, drift = rules.deviations * max(usual_spread, _PRIOR_SPREAD), max(usual_spread, _DRIFT)
+    offsets = {value - usual: n for value, n in histogram.items() if abs(value - usual) <= widest}
+    offset, spread = _centre_and_spread(offsets)
+    centre = usual + np.clip(offset, -drift, drift)
+    # A majority beyond the drift may be prose as well, so the band widens instead of following it.
+    width = min(rules.deviations * (spread + max(abs(offset) - drift, 0)), widest)
     return float(centre - max(width, rules.below)), float(centre + max(width, rules.above))
 
 

@@ -6,6 +6,8 @@ import base64
 import random
 from collections import Counter
 
+import pytest
+
 from daybook.llm.jobs import quality_verdicts
 from daybook.llm.quality import fit_bands, judge_quality
 from tests.llm.support import ODD_TEXTS, documents, prose, sample_rows, text, with_extras, words_of
@@ -73,6 +75,29 @@ def test_each_kind_of_junk_is_rejected_for_its_own_reason(spark):
     assert [reason for _, reason in judged] == [*junk, *[None] * len(clean)]
 
 
+def test_copies_and_texts_that_fail_the_word_rules_do_not_move_the_limits(spark):
+    clean = [text(prose(seed, 60 * (1 + seed % 40))) for seed in range(400)]
+    # Loops that are made up for the test.
+    loops = [text(prose(seed, 10) * 15) for seed in range(100)]
+    skewed = documents(spark, clean + loops + clean[2:3] * 200)
+    assert fit_bands(skewed) == fit_bands(documents(spark, clean))
+
+
+@pytest.mark.parametrize(
+    "junk",
+    [
+        [text(keywords(100))] * 200,
+        [text(keywords(100), [str(number)]) for number in range(200)],
+        [text(noise(1, 100), [str(number)]) for number in range(2000)],
+    ],
+    ids=["a third are copies", "a third are near copies", "most are near copies"],
+)
+def test_junk_that_outnumbers_the_prose_of_its_length_goes_and_the_prose_stays(spark, junk):
+    clean = [text(prose(seed, 60 * (1 + seed % 40))) for seed in range(400)]
+    kept = judge_quality(documents(spark, clean + junk)).where("kept").select("doc_id")
+    assert_rows(kept, [(doc_id,) for doc_id in range(len(clean))])
+
+
 def test_a_lone_document_is_judged_against_ordinary_prose(spark):
     for content, kept in ((text(prose(1, 500)), True), (text(keywords(500)), False)):
         assert_rows(judge_quality(documents(spark, [content])).select("kept"), [(kept,)])
