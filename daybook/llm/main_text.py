@@ -7,13 +7,14 @@ too; they are told apart by lying in other containers, or by what the markup cal
 
 from __future__ import annotations
 
+import json
 from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.llm.kernels import Columns, map_slices
+from daybook.llm.kernels import Columns, columns_of, map_slices
 from daybook.llm.page_outline import (
     ARTICLE,
     CLOSE,
@@ -26,8 +27,9 @@ from daybook.llm.page_outline import (
     outline,
 )
 from daybook.llm.site_templates import (
-    deduce_templates,
     host_of,
+    layout_of,
+    layout_templates,
     read_templates,
     slot_shares,
     with_template,
@@ -38,6 +40,7 @@ _LINKED_PER_PLAIN_CHARACTER = 1.5
 # Text that stands beside the headline counts this many times more.
 _HEADLINE_BONUS = 4
 _WHOLE_PAGE = 0
+_OUTLINED = "page_id long, url string, host string, layout long, entries string"
 
 
 def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
@@ -49,17 +52,23 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     or one without an article, gives an empty text. Repeated rows give repeated results, and other
     columns are ignored.
     """
-    templates = deduce_templates(pages) if templates is None else templates
     hosted = pages.select("page_id", "url", "html", host_of(F.col("url")).alias("host"))
-    tokens = templates.select("host", "token", "pages", "slot_share")
-    return map_slices(
-        with_template(hosted, tokens, "page_id"), _extract, "page_id long, url string, text string"
-    )
+    outlined = map_slices(hosted, _outline_pages, _OUTLINED)
+    paired = with_template(outlined, layout_templates(pages, templates), "page_id")
+    return map_slices(paired, _extract, "page_id long, url string, text string")
+
+
+def _outline_pages(pages: pa.RecordBatch) -> Columns:
+    outlines = map(outline, pages["html"].to_pylist())
+    rows = ((layout_of(entries), json.dumps(entries)) for entries in outlines)
+    carried = {name: pages[name] for name in ("page_id", "url", "host")}
+    return {**carried, **columns_of(rows, ("layout", "entries"))}
 
 
 def _extract(pages: pa.RecordBatch) -> Columns:
-    paired = zip(pages["html"].to_pylist(), read_templates(pages))
-    texts = ["\n\n".join(_Page(outline(html), template).article()) for html, template in paired]
+    outlines = (list(map(Entry._make, json.loads(one))) for one in pages["entries"].to_pylist())
+    paired = zip(outlines, read_templates(pages))
+    texts = ["\n\n".join(_Page(entries, template).article()) for entries, template in paired]
     return {"page_id": pages["page_id"], "url": pages["url"], "text": texts}
 
 
@@ -81,6 +90,7 @@ class _Page:
         self.blocks = [i for i, one in enumerate(entries) if one.kind == TEXT and not one.aside]
         prose = [i for i in self.blocks if entries[i].weight]
         in_articles = [i for i in prose if entries[self.container[i]].kind == ARTICLE]
+        template = self._without_reprints(template, prose)
         # A page that the template wrote whole has no article, unless the site only copies one.
         is_copy = all(entries[i].token in template for i in in_articles or prose) and (
             in_articles or not any("slot_share" in facts for facts in template.values())
@@ -98,6 +108,34 @@ class _Page:
             blocks = self._headlines_before(container)[-1:] + blocks
         return [self.entries[place].text for place in blocks]
 
+    def _without_reprints(self, template: dict[int, dict], prose: list[int]) -> dict[int, dict]:
+        """An article that is on several pages and has a rare tag forms a class, but is still data.
+
+        Such a class has no slots. It has the page's only headline, or fills the tags of other
+        classes in the container where the site's pages keep most of their own text.
+        """
+        filled = {
+            token: facts["slot_share"] * facts["slot_pages"] / facts["pages"]
+            for token, facts in template.items()
+            if "slot_share" in facts
+        }
+        if not filled:
+            return template
+        home = max(sorted(filled), key=filled.get)
+        classes = {token: facts["class_id"] for token, facts in template.items()}
+        at_home = [i for i in prose if self.entries[self.container[i]].token == home]
+        roles = {self.entries[i].token: self._role(i).token for i in at_home}
+        reprints = {
+            facts["class_id"]
+            for token, facts in template.items()
+            if facts.get("shared_text") in roles
+            or (token in roles and classes.get(roles[token]) != facts["class_id"])
+        }
+        if len(headlines := list(filter(self._is_headline, prose))) == 1:
+            reprints.add(classes.get(self.entries[headlines[0]].token))
+        reprints -= {classes[token] for token in filled}
+        return {token: facts for token, facts in template.items() if classes[token] not in reprints}
+
     def _fullest_container(self) -> int:
         """The container with the largest share of slot text, here and on the site's other pages."""
         kinds, tokens = [one.kind for one in self.entries], [one.token for one in self.entries]

@@ -7,7 +7,9 @@ and it nests between two tokens of every commoner class. One that straddles a co
 split there. What lies between the template's tokens are the *slots*, where the pages' data went.
 
 A vector is never built. It is a sum of hashes over pages, which tasks add up before they shuffle,
-so a host may have any number of pages.
+so a host may have any number of pages. It may have any number of *layouts* too, which are the sets
+of tags that its pages use. Every class holds a tag, so a layout tells which classes a page has. A
+page is given only those, which are no longer than the page, however long its host's template is.
 
 After Arasu and Garcia-Molina, "Extracting structured data from web pages" (2003).
 """
@@ -26,16 +28,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from daybook.llm.kernels import Columns, columns_of, map_slices
-from daybook.llm.page_outline import CLOSE, PARAGRAPH, TEXT, outline
+from daybook.llm.page_outline import CLOSE, PARAGRAPH, TEXT, Entry, outline
 from daybook.operators.lookup import look_up
-from daybook.sources.scratch import materialize, scratch_space
+from daybook.sources.scratch import Keep, materialize, scratch_space
 
 MIN_PAGES = 2
-MIN_PAGE_SHARE = 0.2
 
 # A class must be laid out alike on this share of its pages, so a few broken pages do no harm.
 _AGREEMENT = 0.9
-_OUTLINE = "host string, page long, kinds array<tinyint>, tokens array<long>, weights array<int>"
+_OUTLINE = (
+    "host string, page long, layout long, "
+    "kinds array<tinyint>, tokens array<long>, weights array<int>"
+)
 
 
 def host_of(url: Column) -> Column:
@@ -44,48 +48,48 @@ def host_of(url: Column) -> Column:
     return F.nullif(F.lower(host), F.lit(""))
 
 
-def deduce_templates(
-    pages: DataFrame, min_pages: int = MIN_PAGES, min_page_share: float = MIN_PAGE_SHARE
-) -> DataFrame:
+def layout_of(entries: Sequence[Entry]) -> int:
+    """A hash of the set of an outline's tags."""
+    tags = sorted({entry.token for entry in entries if entry.kind != TEXT})
+    return xxhash.xxh3_64_intdigest(repr(tags).encode()) >> 1
+
+
+def deduce_templates(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
     """The template tokens of each ``host``, from the ``url`` and ``html`` of its pages.
 
     A ``token`` comes with its ``class_id``, the ``parent_class`` that this nests in, and the number
-    of ``pages`` that have it. For a tag that opens a container, ``slot_share`` is the mean share of
-    a page's own text that lies in the slots directly inside it.
+    of ``pages`` that have it. For a tag that opens a container, ``slot_pages`` of them have text of
+    their own inside it, and ``slot_share`` is the mean share of that text in its direct slots.
+    ``shared_text`` is the token of the longest slot text that just the class's pages share.
 
-    A class is frequent if it is on ``min_pages`` pages and ``min_page_share`` of its host's. So a
-    template is at most a few times as long as an average page. Pages with the same visible text
-    count once, and pages without a host are left out.
+    A class is frequent if it is on ``min_pages`` pages, however many others its host has. Pages
+    with the same visible text count once, and pages without a host are left out.
     """
-    hosted = pages.select(host_of(F.col("url")).alias("host"), "html").where("host IS NOT NULL")
     with scratch_space(pages.sparkSession) as keep:
-        outlines = keep(map_slices(hosted, _outlines, _OUTLINE).dropDuplicates(["host", "page"]))
-        classes = keep(_frequent_classes(outlines, min_pages, min_page_share))
-        arranged = "class_id long, pages long, tokens array<long>, parent long"
-        template = keep(
-            _per_page(outlines, classes, _arrange_classes, arranged)
-            .groupBy("host", "class_id", "pages", "tokens")
-            .agg(F.count("*").alias("agreeing"), F.mode("parent", True).alias("parent_class"))
-            .where(F.col("agreeing") >= _AGREEMENT * F.col("pages"))
-            .select("host", "class_id", "parent_class", "pages", F.explode("tokens").alias("token"))
-        )
-        shares = (
-            _per_page(outlines, template, _measure_slots, "token long, share double")
-            .groupBy("host", "token")
-            .agg(F.round(F.avg("share"), 6).alias("slot_share"))
-        )
-        return materialize(template.join(shares, ["host", "token"], "left"))
+        templates, _ = _deduce(keep(_distinct_outlines(pages)), min_pages, keep)
+        return materialize(templates)
 
 
-def with_template(rows: DataFrame, tokens: DataFrame, spread_by: str) -> DataFrame:
-    """Give each row the list ``template`` of all rows that ``tokens`` has for its ``host``."""
-    facts = F.struct(*(name for name in tokens.columns if name != "host"))
-    templates = tokens.groupBy("host").agg(F.to_json(F.collect_list(facts)).alias("template"))
-    return look_up(rows, templates, ["host"], [spread_by])
+def layout_templates(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
+    """For each ``host`` and ``layout`` among ``pages``, the part of the ``template`` that it uses.
+
+    ``templates`` comes from :func:`deduce_templates`, by default over ``pages`` themselves.
+    """
+    with scratch_space(pages.sparkSession) as keep:
+        outlines = keep(_distinct_outlines(pages))
+        if templates is None:
+            deduced, layouts = _deduce(outlines, MIN_PAGES, keep)
+            return materialize(_by_layout(layouts, keep(deduced)))
+        return materialize(_by_layout(_layout_classes(outlines, templates), templates))
+
+
+def with_template(rows: DataFrame, templates: DataFrame, spread_by: str) -> DataFrame:
+    """Give each row the ``template`` of its ``host`` and ``layout``."""
+    return look_up(rows, templates, ["host", "layout"], [spread_by])
 
 
 def read_templates(rows: pa.RecordBatch) -> list[dict[int, dict]]:
-    """Each row's template by token, decoded once per host."""
+    """Each row's template by token, decoded once per layout."""
     texts = rows["template"].fill_null("[]").dictionary_encode()
     decoded = [json.loads(text) for text in texts.dictionary.to_pylist()]
     templates = [{facts["token"]: facts for facts in template} for template in decoded]
@@ -116,6 +120,59 @@ def slot_shares(
     return {place: held / total for place, held in shares.items()}
 
 
+def _deduce(outlines: DataFrame, min_pages: int, keep: Keep) -> tuple[DataFrame, DataFrame]:
+    """The template tokens of each host, and the classes of each layout."""
+    classes = keep(_frequent_classes(outlines, min_pages))
+    layouts = keep(_layout_classes(outlines, classes))
+    arranged = "class_id long, pages long, tokens array<long>, parent long, shared_text long"
+    template = keep(
+        _per_page(outlines, keep(_by_layout(layouts, classes)), _arrange_classes, arranged)
+        .groupBy("host", "class_id", "pages", "tokens")
+        .agg(
+            F.count("*").alias("agreeing"),
+            F.mode("parent", True).alias("parent_class"),
+            F.mode("shared_text", True).alias("shared_text"),
+        )
+        .where(F.col("agreeing") >= _AGREEMENT * F.col("pages"))
+        .withColumn("token", F.explode("tokens"))
+        .select("host", "class_id", "parent_class", "pages", "shared_text", "token")
+    )
+    measured = "token long, share double, is_first boolean"
+    shares = (
+        _per_page(outlines, keep(_by_layout(layouts, template)), _measure_slots, measured)
+        .groupBy("host", "token")
+        .agg(
+            F.round(F.avg("share"), 6).alias("slot_share"),
+            F.count_if("is_first").alias("slot_pages"),
+        )
+    )
+    return template.join(shares, ["host", "token"], "left"), layouts
+
+
+def _layout_classes(outlines: DataFrame, tokens: DataFrame) -> DataFrame:
+    """Every ``class_id`` that has one of the tags of a ``host`` and ``layout``."""
+    tags = F.array_distinct(F.filter("tokens", lambda _, place: F.col("kinds")[place] != TEXT))
+    layouts = outlines.select("host", "layout", F.sort_array(tags).alias("tags")).distinct()
+    used = layouts.select("host", "layout", F.explode("tags").alias("token"))
+    classes = tokens.select("host", "token", "class_id")
+    return look_up(used, classes, ["host", "token"], ["layout"], "inner").drop("token").distinct()
+
+
+def _by_layout(layouts: DataFrame, tokens: DataFrame) -> DataFrame:
+    """The list ``template`` of all rows that ``tokens`` has for the classes of each layout."""
+    facts = F.struct(*(name for name in tokens.columns if name not in ("host", "parent_class")))
+    return (
+        look_up(layouts, tokens, ["host", "class_id"], ["layout"], "inner")
+        .groupBy("host", "layout")
+        .agg(F.to_json(F.collect_list(facts)).alias("template"))
+    )
+
+
+def _distinct_outlines(pages: DataFrame) -> DataFrame:
+    hosted = pages.select(host_of(F.col("url")).alias("host"), "html").where("host IS NOT NULL")
+    return map_slices(hosted, _outlines, _OUTLINE).dropDuplicates(["host", "page"])
+
+
 def _outlines(pages: pa.RecordBatch) -> Columns:
     rows = []
     for host, html in zip(pages["host"].to_pylist(), pages["html"].to_pylist()):
@@ -123,11 +180,12 @@ def _outlines(pages: pa.RecordBatch) -> Columns:
         tokens = [entry.token for entry in entries]
         weights = [0 if entry.aside else entry.weight for entry in entries]
         page = xxhash.xxh3_64_intdigest(repr((tokens, weights)).encode()) >> 1
-        rows.append((host, page, [entry.kind for entry in entries], tokens, weights))
-    return columns_of(rows, ("host", "page", "kinds", "tokens", "weights"))
+        kinds = [entry.kind for entry in entries]
+        rows.append((host, page, layout_of(entries), kinds, tokens, weights))
+    return columns_of(rows, ("host", "page", "layout", "kinds", "tokens", "weights"))
 
 
-def _frequent_classes(outlines: DataFrame, min_pages: int, min_page_share: float) -> DataFrame:
+def _frequent_classes(outlines: DataFrame, min_pages: int) -> DataFrame:
     """The tokens of the large and frequent classes. ``class_id`` is the hash of their vector."""
     occurrences = map_slices(
         outlines.select("host", "page", "kinds", "tokens"),
@@ -139,10 +197,8 @@ def _frequent_classes(outlines: DataFrame, min_pages: int, min_page_share: float
         F.count("*").alias("pages"),
         F.sum("times").alias("times"),
     )
-    host_sizes = outlines.groupBy("host").agg(F.count("*").alias("host_pages"))
     return (
-        look_up(tokens.where(F.col("pages") >= min_pages), host_sizes, ["host"], ["token"])
-        .where(F.col("pages") >= min_page_share * F.col("host_pages"))
+        tokens.where(F.col("pages") >= min_pages)
         .groupBy("host", "class_id", "pages", "times")
         .agg(F.collect_list("token").alias("tokens"), F.bool_or("is_tag").alias("has_tag"))
         .where(F.col("has_tag") & (F.size("tokens") > 1))
@@ -165,9 +221,9 @@ def _occurrences(outlines: pa.RecordBatch) -> Columns:
 
 
 def _per_page(
-    outlines: DataFrame, tokens: DataFrame, inspect: Callable[..., Iterator[tuple]], schema: str
+    outlines: DataFrame, templates: DataFrame, inspect: Callable[..., Iterator[tuple]], schema: str
 ) -> DataFrame:
-    """The ``host`` and the rows that ``inspect`` makes of each outline and its host's tokens."""
+    """The ``host`` and the rows that ``inspect`` makes of each outline and its layout's tokens."""
     schema = StructType.fromDDL(f"host string, {schema}")
     names = schema.names
 
@@ -180,13 +236,14 @@ def _per_page(
         )
         return columns_of(rows, names)
 
-    return map_slices(with_template(outlines, tokens, "page"), inspect_pages, schema)
+    return map_slices(with_template(outlines, templates, "page"), inspect_pages, schema)
 
 
 def _arrange_classes(
     kinds: list[int], tokens: list[int], weights: list[int], classes: dict[int, dict]
-) -> Iterator[tuple[int, int, list[int], int | None]]:
-    """The parts of the classes that are valid on one page: id, pages, tokens in order, parent."""
+) -> Iterator[tuple[int, int, list[int], int | None, int | None]]:
+    """The valid parts of one page's classes: id, pages, tokens in order, parent, shared text."""
+    weight_of = dict(zip(tokens, weights))
     found = [(kind, classes[token]) for kind, token in zip(kinds, tokens) if token in classes]
     # An outer class is on at least as many pages as one inside it, and repeats no more often.
     ranks = [(-facts["pages"], facts["times"], facts["class_id"]) for _, facts in found]
@@ -200,17 +257,23 @@ def _arrange_classes(
         if sequence != sequence[:size] * (len(sequence) // size):
             continue
         cuts = [i for i in range(1, size) if min(ranks[own[i - 1] : own[i]]) < rank]
+        parts, in_slots = [], []
         for start, end in pairwise([0, *cuts, size]):
             if end - start > 1 and any(found[place][0] != TEXT for place in own[start:end]):
                 around = [outer for first, last, outer in outer_spans if first < own[start] < last]
-                parent = around[-1] if around else None
-                yield facts["class_id"], facts["pages"], sequence[start:end], parent
+                parts.append((sequence[start:end], around[-1] if around else None))
+            else:
+                in_slots += filter(weight_of.get, sequence[start:end])
+        shared_text = max(in_slots, key=weight_of.get, default=None)
+        yield from ((facts["class_id"], facts["pages"], *part, shared_text) for part in parts)
         outer_spans.append((own[0], own[-1], facts["class_id"]))
 
 
 def _measure_slots(
     kinds: list[int], tokens: list[int], weights: list[int], template: dict[int, dict]
-) -> Iterator[tuple[int, float]]:
+) -> Iterator[tuple[int, float, bool]]:
+    seen = set()
     for place, share in slot_shares(kinds, tokens, weights, template).items():
         if tokens[place] in template:
-            yield tokens[place], share
+            yield tokens[place], share, tokens[place] not in seen
+            seen.add(tokens[place])

@@ -6,6 +6,7 @@ All sites and their texts are made up for the tests.
 from __future__ import annotations
 
 import html
+import json
 import re
 
 import pytest
@@ -15,7 +16,7 @@ from hypothesis import strategies as st
 from daybook.llm.jobs import page_main_texts
 from daybook.llm.main_text import _Page, extract_main_text
 from daybook.llm.page_outline import CLOSE, TEXT, outline
-from daybook.llm.site_templates import deduce_templates
+from daybook.llm.site_templates import deduce_templates, layout_templates
 from tests.llm.support import prose, sample_rows, table, text, with_extras
 from tests.support.compare import assert_rows, sample_dir
 
@@ -75,6 +76,42 @@ def test_every_layout_gives_back_its_articles(spark):
     assert_rows(found.select("page_id", "text"), [(n, case[2]) for n, case in enumerate(cases)])
 
 
+def in_section(section, seed):
+    page, article = generated("unnamed", seed)
+    return page.replace("class=x", f"class=s{section}x"), article
+
+
+def on_one_host(spark, cases):
+    rows = [(n, f"https://site.example/{n}", page) for n, (page, _) in enumerate(cases)]
+    return table(spark, PAGES, rows)
+
+
+@pytest.mark.parametrize("sizes", [[100, 6], [6] * 6], ids=["small section", "six layouts"])
+def test_a_layout_gets_its_template_whatever_its_share_of_the_host(spark, sizes):
+    sections = [section for section, size in enumerate(sizes) for _ in range(size)]
+    cases = [in_section(section, seed) for seed, section in enumerate(sections, 1)]
+    found = extract_main_text(on_one_host(spark, cases))
+    assert_rows(found.select("page_id", "text"), [(n, case[1]) for n, case in enumerate(cases)])
+
+
+def test_a_new_page_is_given_only_its_own_part_of_a_long_template(spark):
+    known = on_one_host(spark, [in_section(seed // 6, seed) for seed in range(6, 186)])
+    templates, (page, article) = deduce_templates(known), in_section(7, 500)
+    new = on_one_host(spark, [(page, article)])
+    (given,) = layout_templates(new, templates).collect()
+    assert len(json.loads(given.template)) <= len(outline(page))
+    assert_rows(extract_main_text(new, templates).select("text"), [(article,)])
+
+
+def test_an_article_with_a_rare_tag_on_several_pages_is_not_taken_for_the_template(spark):
+    cases = [generated("unnamed", seed) for seed in range(1, 31)]
+    page, article = generated("unnamed", 40)
+    page = page.replace("<div class=x3>", "<blockquote>Quoted</blockquote><div class=x3>")
+    cases += [(page.replace("x4>", f"x4>Offer {n} "), f"{article}\n\nQuoted") for n in range(3)]
+    found = extract_main_text(on_one_host(spark, cases))
+    assert_rows(found.select("page_id", "text"), [(n, case[1]) for n, case in enumerate(cases)])
+
+
 def test_without_its_template_an_unnamed_layout_would_give_the_small_print():
     assert alone(generated("unnamed", 3)[0]) == [SMALL_PRINT]
 
