@@ -53,7 +53,7 @@ class QualityRules:
     min_words: int = 50
     max_repeat_percent: int = 50
     deviations: float = 4.0
-    below: float = 0.10
+    below: float = 0.08
     above: float = 0.25
     chunk_bytes: int = 2048
     chunk_slack: float = 0.10

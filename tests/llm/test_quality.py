@@ -115,3 +115,10 @@ def test_documents_labelled_good_stay_and_many_others_go(spark):
     fates = Counter((good.get(key), kept) for key, kept in rows_of(judged, "doc_id", "kept"))
     assert fates[True, False] <= 0.002 * fates[True, True]
     assert fates[False, False] >= 0.25 * fates[False, True]
+
+
+def test_the_bands_reject_most_of_the_labelled_junk_that_passes_the_word_rules(spark):
+    bad = {row["doc_id"] for row in sample_rows("labels", "sf0.1") if row["quality"] == 0}
+    judged = quality_verdicts(spark, sample_dir("sf0.1")).where("NOT base_failed")
+    fates = Counter(kept for key, kept in rows_of(judged, "doc_id", "kept") if key in bad)
+    assert fates[False] > fates[True]
