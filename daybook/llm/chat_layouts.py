@@ -19,6 +19,9 @@ from daybook.operators.shaping import unused_name
 
 TURNS = "array<struct<role: string, text: string>>"
 
+# No JSON text up to this size reaches the parser's limits on a whole value or on one string.
+_SAFE_RECORD_BYTES = 16 << 20
+
 
 @dataclass(frozen=True)
 class Turn:
@@ -126,6 +129,9 @@ def with_canonical_turns(
     that is null, not JSON or of no known layout keeps its row, with a null layout and null turns,
     so that it can be counted and given one. Rows are converted one by one, repeated or not, and
     the added columns replace any of the same names.
+
+    Spark parses up to 128 MiB a record and 20 million characters a string. A larger record raises
+    an error; ``chat_template.split_turns`` cuts a long conversation into runs that fit.
     """
     shapes = [(shape, layout.name) for layout in layouts for shape in layout.shapes()]
     if len(dict(shapes)) < len(shapes):
@@ -142,7 +148,7 @@ def with_canonical_turns(
     )
     return (
         # Exploding a list of one keeps the optimiser from parsing again for every field.
-        records.withColumn(parsed, F.explode(F.array(F.try_parse_json(column))))
+        records.withColumn(parsed, F.explode(F.array(_parse(column))))
         .withColumn("fingerprint", F.xxhash64(F.concat_ws(" ", *present)))
         .withColumn("layout", by_fingerprint[F.col("fingerprint")])
         .withColumn("turns", turns)
@@ -150,6 +156,14 @@ def with_canonical_turns(
     )
 
 
+def _parse(column: str) -> Column:
+    """The parser gives null for a sound record that is too large, as it does for a broken one."""
+    size = F.octet_length(column)
+    is_too_large = (size > _SAFE_RECORD_BYTES) & F.json_object_keys(column).isNotNull()
+    error = F.raise_error(F.format_string("a chat record of %d bytes is too large to parse", size))
+    return F.coalesce(F.try_parse_json(column), F.when(is_too_large, error))
+
+
 def _has_path(value: Column, path: str) -> Column:
     """Whether a path leads to a plain value, null included. ``[]`` means any element of a list."""
     head, _, rest = path.partition("[].")

@@ -13,7 +13,11 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+RUN_BYTES = 8 << 20
+
 _ESCAPE = "\\"
+# What a turn costs in a parsed record apart from its role and text.
+_TURN_BYTES = 64
 
 
 @dataclass(frozen=True)
@@ -113,3 +117,42 @@ def gather_turns(rows: DataFrame) -> DataFrame:
         ordered, lambda row: F.struct(row["role"].alias("role"), row["text"].alias("text"))
     )
     return rows.groupBy("conv_id").agg(turns.alias("turns"))
+
+
+def split_turns(chats: DataFrame, run_bytes: int = RUN_BYTES) -> DataFrame:
+    """A row for each ``run`` of consecutive ``turns`` that fills up to ``run_bytes``.
+
+    Runs are numbered from 0, and end to end they are the conversation. A larger turn is a run of
+    its own. Empty and null turns give one run, and other columns are repeated for every run.
+    """
+    turns = F.col("turns")
+
+    def measure(turn: Column, place: Column) -> Column:
+        size = F.octet_length(F.concat_ws("", turn["role"], turn["text"])).cast("long")
+        return F.struct(place.alias("place"), (size + _TURN_BYTES).alias("size"))
+
+    def state(starts: Column, size: Column) -> Column:
+        return F.struct(starts.alias("starts"), size.alias("size"))
+
+    def add(last: Column, turn: Column) -> Column:
+        size = last["size"] + turn["size"]
+        opened = state(F.array_append(last["starts"], turn["place"]), turn["size"])
+        is_full = (size > run_bytes) & (turn["place"] > 0)
+        return F.when(is_full, opened).otherwise(state(last["starts"], size))
+
+    def cut(last: Column) -> Column:
+        def run(start: Column, number: Column) -> Column:
+            end = F.coalesce(F.get(last["starts"], number + 1), F.size(turns))
+            return F.slice(turns, start + 1, end - start)
+
+        return F.transform(last["starts"], run)
+
+    first = state(F.array(F.lit(0)), F.lit(0).cast("long"))
+    runs = F.aggregate(F.transform(turns, measure), first, add, cut)
+    others = chats.colRegex("`(?!(?:run|turns)$).*`")
+    return chats.select(others, F.posexplode(runs).alias("run", "turns"))
+
+
+def joined_turns() -> Column:
+    """An aggregate that undoes :func:`split_turns` over the rows of one conversation."""
+    return F.flatten(F.sort_array(F.collect_list(F.struct("run", "turns")))["turns"])
