@@ -7,18 +7,24 @@ import gzip
 import hashlib
 import re
 import zlib
-from collections.abc import Iterator, Mapping
+from collections import Counter
+from collections.abc import Generator, Iterator, Mapping
+from itertools import chain, pairwise
 from typing import NamedTuple
 
+# The most of a gzip member that is held for one record. The member itself may be of any size.
 MAX_MEMBER_BYTES = 1 << 30
 
 _GZIP_START = b"\x1f\x8b\x08"
 _RECORD_START = re.compile(rb"\x1f\x8b\x08|WARC/1\.[01]\r\n")
+_VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
 _VERSION_LINES = (b"WARC/1.0\r\n", b"WARC/1.1\r\n")
 _FIELD = re.compile(r"([\w-]+):(.*)", re.DOTALL)
 _BLANK_LINE = b"\r\n\r\n"
 _MAX_HEADER_BYTES = 1 << 20
 _INFLATE_STEP = 1 << 14
+_SMALL_MEMBER_BYTES = 1 << 22
+_DIGESTS = ("md5", "sha1", "sha256", "sha512")
 
 
 class Record(NamedTuple):
@@ -37,6 +43,14 @@ class Gap(NamedTuple):
     reason: str
 
 
+class _Member(NamedTuple):
+    """A gzip member's content as far as it inflates, where reading ended, and what failed."""
+
+    pieces: Iterator[bytes]
+    end: int
+    failure: str | None
+
+
 class _Damage(Exception):
     """A check failed; the argument names it."""
 
@@ -58,61 +72,130 @@ def salvage(data: bytes, max_member_bytes: int = MAX_MEMBER_BYTES) -> Iterator[R
     """Every intact record of a gzipped, plain or mixed archive, and the gaps between them.
 
     After a failed check, reading resumes at the next gzip member or version line that passes all
-    checks. A member may hold several records; if some of its content is damaged, the others are
-    still returned, and the member is reported as a gap as well.
+    checks. A member may hold any number of records, each of up to ``max_member_bytes``. If it is
+    damaged or cut off, its intact records are still returned, and it is reported as a gap as well.
+    In a member that gzip finds corrupt, only a block digest shows that a record is intact.
     """
-    for offset, end, found in _scan(data, max_member_bytes):
-        if isinstance(found, bytes):
-            damage = None
-            for _, _, inner in _scan(found, 0):
-                if isinstance(inner, Record):
-                    yield inner._replace(offset=offset)
-                elif isinstance(inner, str):
-                    damage = damage or inner
-            found = damage
-        if found:
-            yield found if isinstance(found, Record) else Gap(offset, end - offset, found)
-
-
-def _scan(data: bytes, max_member_bytes: int) -> Iterator[tuple[int, int, Record | bytes | str]]:
-    """Split ``data`` into plain records, the contents of members, and gaps, given by reason."""
     position, gap = 0, None
+    # A failed member is searched again, and may hold uncompressed records that were already judged.
+    judged, judged_until = Counter(), 0
     while position < len(data):
-        try:
-            if data.startswith(_GZIP_START, position):
-                found, end = _inflate(data, position, max_member_bytes)
+        failure, damage = None, None
+        if position >= judged_until:
+            judged.clear()
+        if data.startswith(_GZIP_START, position):
+            member = _open_member(data, position)
+            end, failure = member.end, member.failure
+            if failure:
+                judged_until = max(judged_until, end)
+            elif gap:
+                yield _closed(gap, position)
+                gap = None
+            damage = yield from _scan_member(member, position, max_member_bytes, judged)
+        else:
+            try:
+                record, end = _parse_block(data, position, *_parse_header(data, position))
+            except _Damage as error:
+                failure = str(error)
             else:
-                found, end = _parse(data, position)
-        except _Damage as damage:
-            gap = gap or (position, str(damage))
+                if judged and judged[_identity(record)]:
+                    judged[_identity(record)] -= 1
+                else:
+                    if gap:
+                        yield _closed(gap, position)
+                    gap = None
+                    yield record
+        if failure:
+            gap = gap or Gap(position, 0, failure)
             resume = _RECORD_START.search(data, position + 1)
-            position = resume.start() if resume else len(data)
-            continue
-        if gap:
-            yield gap[0], position, gap[1]
-        yield position, end, found
-        position, gap = end, None
+            end = resume.start() if resume else len(data)
+        elif damage:
+            yield Gap(position, end - position, damage)
+        position = end
     if gap:
-        yield gap[0], len(data), gap[1]
+        yield _closed(gap, len(data))
 
 
-def _inflate(data: bytes, position: int, limit: int) -> tuple[bytes, int]:
-    inflater, parts, size = zlib.decompressobj(wbits=31), [], 0
+def _closed(gap: Gap, end: int) -> Gap:
+    return gap._replace(length=end - gap.offset)
+
+
+def _identity(record: Record) -> bytes:
+    return hashlib.sha1(repr(record.fields).encode() + record.block).digest()
+
+
+def _open_member(data: bytes, start: int) -> _Member:
+    """Check a member to its end. Unless it is small and sound, its content is inflated anew."""
+    inflater, parts, size, position = zlib.decompressobj(wbits=31), [], 0, start
     while not inflater.eof:
         compressed = data[position : position + _INFLATE_STEP]
+        end = position + len(compressed)
         if not compressed:
-            raise _Damage("truncated_member")
+            return _Member(_inflate(data, start, end, end), end, "truncated_member")
         try:
-            parts.append(inflater.decompress(compressed))
+            part = inflater.decompress(compressed)
         except zlib.error:
-            raise _Damage("bad_member") from None
-        position, size = position + len(compressed), size + len(parts[-1])
-        if size > limit:
-            raise _Damage("oversized_member")
-    return b"".join(parts), position - len(inflater.unused_data)
+            return _Member(_inflate(data, start, position, end), end, "bad_member")
+        position, size = end, size + len(part)
+        if size <= _SMALL_MEMBER_BYTES:
+            parts.append(part)
+    end = position - len(inflater.unused_data)
+    pieces = iter(parts) if size <= _SMALL_MEMBER_BYTES else _inflate(data, start, end, end)
+    return _Member(pieces, end, None)
+
+
+def _inflate(data: bytes, start: int, sound_until: int, end: int) -> Iterator[bytes]:
+    """A step that fails gives nothing, so the bytes from ``sound_until`` on go in one by one."""
+    inflater = zlib.decompressobj(wbits=31)
+    cuts = chain(range(start, sound_until, _INFLATE_STEP), range(sound_until, end + 1))
+    for first, last in pairwise(cuts):
+        try:
+            yield inflater.decompress(data[first:last])
+        except zlib.error:
+            return
+
+
+def _scan_member(
+    member: _Member, offset: int, limit: int, judged: Counter
+) -> Generator[Record, None, str | None]:
+    """Yield a member's records as it inflates, and return the reason if some content gave none.
+
+    The records of a failed member are counted in ``judged``, whether they are given or not.
+    """
+    held, reason, skipped, is_first = bytearray(), None, 0, True
 
+    def fill(size: int) -> int:
+        while len(held) < size and (piece := next(member.pieces, None)) is not None:
+            held.extend(piece)
+        return len(held)
 
-def _parse(data: bytes, offset: int) -> tuple[Record, int]:
+    while fill(_MAX_HEADER_BYTES):
+        try:
+            fields, start, end = _parse_header(held, 0)
+            if end + len(_BLANK_LINE) > limit:
+                raise _Damage("bad_length")
+            fill(end + len(_BLANK_LINE) + 1)
+            record, used = _parse_block(held, offset, fields, start, end)
+            if member.failure:
+                judged[_identity(record)] += 1
+            algorithm = fields.get("warc-block-digest", "").lower().partition(":")[0]
+            # The checksum of a member with one record is one of that record's own checks.
+            is_alone, skipped = is_first and used == len(held), 0
+            if member.failure != "bad_member" or (algorithm in _DIGESTS and not is_alone):
+                yield record
+        except _Damage as damage:
+            resume = _VERSION_LINE.search(held, 1)
+            # The last bytes may be the beginning of a version line.
+            used = resume.start() if resume else max(1, len(held) - len(_VERSION_LINES[0]))
+            skipped += used
+            reason = "oversized_member" if skipped > limit else reason or str(damage)
+        del held[:used]
+        is_first = False
+    return reason
+
+
+def _parse_header(data: bytes | bytearray, offset: int) -> tuple[dict[str, str], int, int]:
+    """A record's fields, and where they say that its block starts and ends."""
     if not data.startswith(_VERSION_LINES, offset):
         raise _Damage("no_version_line")
     header_end = data.find(_BLANK_LINE, offset, offset + _MAX_HEADER_BYTES)
@@ -126,18 +209,24 @@ def _parse(data: bytes, offset: int) -> tuple[Record, int]:
     if not (is_whole and "warc-type" in fields and re.fullmatch("[0-9]{1,18}", length)):
         raise _Damage("bad_header")
     start = header_end + len(_BLANK_LINE)
-    end = start + int(length)
+    return fields, start, start + int(length)
+
+
+def _parse_block(
+    data: bytes | bytearray, offset: int, fields: dict[str, str], start: int, end: int
+) -> tuple[Record, int]:
     if not data.startswith(_BLANK_LINE, end):
         raise _Damage("bad_length")
-    if not _has_digest(data[start:end], fields.get("warc-block-digest", "")):
+    block = bytes(data[start:end])
+    if not _has_digest(block, fields.get("warc-block-digest", "")):
         raise _Damage("bad_digest")
-    return Record(offset, fields, data[start:end]), end + len(_BLANK_LINE)
+    return Record(offset, fields, block), end + len(_BLANK_LINE)
 
 
 def _has_digest(block: bytes, label: str) -> bool:
     """Whether a digest in base 32 or 16 fits. One that is absent or of an unknown kind does."""
     algorithm, _, stated = label.lower().partition(":")
-    if algorithm not in ("md5", "sha1", "sha256", "sha512"):
+    if algorithm not in _DIGESTS:
         return True
     digest = hashlib.new(algorithm, block).digest()
     in_base_32 = base64.b32encode(digest).decode().lower()

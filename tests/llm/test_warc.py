@@ -69,6 +69,30 @@ def test_records_are_salvaged_inside_one_large_member():
     assert blocks_and_gaps(member) == ([BLOCKS[0], BLOCKS[2]], [Gap(0, len(member), "bad_length")])
 
 
+def test_the_size_limit_is_for_each_record_and_not_for_its_member():
+    member = gzip.compress(b"".join(PLAIN) * 3000)
+    assert blocks_and_gaps(member, max_member_bytes=1000) == (BLOCKS * 3000, [])
+    large = gzip.decompress(gzip_record({"WARC-Type": "resource"}, bytes(3_000_000)))
+    member = gzip.compress(PLAIN[0] + large + PLAIN[1])
+    found = blocks_and_gaps(member, max_member_bytes=1000)
+    assert found == (BLOCKS[:2], [Gap(0, len(member), "oversized_member")])
+
+
+@pytest.mark.parametrize("level", [0, 6])
+@pytest.mark.parametrize("following", [0, 2])
+def test_a_member_that_is_cut_off_gives_each_earlier_record_once(level, following):
+    cut = gzip.compress(b"".join(PLAIN), level)[:-60]
+    blocks, gaps = blocks_and_gaps(cut + b"".join(MEMBERS[:following]))
+    assert blocks == BLOCKS[:4] + BLOCKS[:following]
+    assert [gap[:2] for gap in gaps] == [(0, len(cut))]
+
+
+def test_a_corrupt_member_gives_only_the_records_that_a_digest_vouches_for():
+    unchecked = PLAIN[1].replace(b"WARC-Block-Digest", b"Note")
+    member = gzip.compress(PLAIN[0] + unchecked + PLAIN[2], 0).replace(BLOCKS[1], BLOCKS[1].upper())
+    assert blocks_and_gaps(member) == ([BLOCKS[0], BLOCKS[2]], [Gap(0, len(member), "bad_member")])
+
+
 def test_odd_pages_come_back_as_they_were(spark, tmp_path):
     rows = [
         (5, "http://a.example/5", "<p>é 🙂</p>"),
