@@ -1,7 +1,8 @@
 """The corpus operators with their production settings, as jobs over a data folder.
 
-The folder holds ``documents`` (doc_id, text, lang, source, n_chars) and ``pages`` (page_id, url,
-html). These jobs report on the whole table; the operators themselves return the texts and ids.
+The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``pages`` (page_id, url, html)
+and ``conversations`` (conv_id, turn, role, text). These jobs report on the whole table; the
+operators themselves return the texts and ids.
 """
 
 from __future__ import annotations
@@ -9,12 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daybook.llm.byte_pairs import decode_ids, encode_texts
+from daybook.llm.conversation_repair import repair_conversations, summarize_repairs
 from daybook.llm.language_model import score_documents, train_language_model
 from daybook.llm.main_text import extract_main_text
 from daybook.llm.mixing import LEVELS, Recipe, mix_sources
 from daybook.llm.near_dedup import near_duplicate_components
 from daybook.llm.packing import pack_documents
 from daybook.llm.quality import judge_quality
+from daybook.llm.spelling_variants import group_spellings, letter_runs
 from daybook.llm.substring_dedup import remove_repeated_passages
 from daybook.llm.warc import read_archives, write_archives
 from daybook.llm.words import single_spaced
@@ -113,3 +117,26 @@ def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every page, and its length in code points."""
     texts = extract_main_text(read_table(spark, data_dir, "pages"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def token_round_trip(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Each document's number of tokens, and digests of its ids and of the text that they spell."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    listed = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return decode_ids(encode_texts(docs, tokenizer, drop=["text"]), tokenizer).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(listed, 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every longer word that the documents use repeatedly, and the spelling that it varies."""
+    docs = read_table(spark, data_dir, "documents")
+    return group_spellings(docs.select(F.explode(letter_runs(F.col("text"))).alias("word")))
+
+
+def conversation_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation's faults, its cheapest repair, and a digest of the repaired turns."""
+    return summarize_repairs(repair_conversations(read_table(spark, data_dir, "conversations")))
