@@ -10,7 +10,8 @@ from pyspark.sql.types import ArrayType, DataType, StructType
 
 from daybook.functions.conditions import any_of, first_that_holds
 from daybook.operators.shaping import stack
-from daybook.plans.ingest.fitness import ENTRY_SCHEMAS, with_list
+from daybook.plans.ingest.fitness import ENTRY_SCHEMAS
+from daybook.plans.ingest.outsized import outsized_value_types, parse_lists
 from daybook.schemas import FITNESS_RESPONSES
 from daybook.sources.data_folder import DataFolder
 from daybook.sources.scratch import materialize
@@ -62,8 +63,9 @@ def _open_one_level(values: DataFrame) -> DataFrame:
 
 
 def value_types(responses: DataFrame) -> DataFrame:
-    """The ``path`` and ``json_type`` of every entry and of every value inside it, at any depth."""
-    unopened = with_list(responses, "entries").select(
+    """The ``path`` and ``json_type`` of every entry and of all ``values`` in it, at any depth."""
+    lists, outsized = parse_lists(responses, "entries")
+    unopened = lists.select(
         *_RESPONSE,
         F.lit(None).cast("string").alias("json_type"),
         F.lit("$").alias("path"),
@@ -76,7 +78,10 @@ def value_types(responses: DataFrame) -> DataFrame:
         values = materialize(unopened)
         found.append(values.dropna(subset="json_type").drop("value"))
         unopened = values.where(F.isnull("json_type"))
-    return stack(found)
+    counted = stack(found).withColumn("values", F.lit(1))
+    if outsized is None:
+        return counted
+    return counted.unionByName(outsized_value_types(outsized, _RESPONSE))
 
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +94,7 @@ def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         value_types(DataFolder(spark, data_dir).read_spread(FITNESS_RESPONSES))
         .groupBy(*_FIELD, "owner_id")
         .agg(
-            F.count("*").alias("occurrences"),
+            F.sum("values").alias("occurrences"),
             F.count_distinct("response_id").alias("responses"),
             F.min("fetched_at").alias("first_seen"),
             F.max("fetched_at").alias("last_seen"),

@@ -38,7 +38,8 @@ class Feed:
 
     ``screen`` gives one typed row per landed entry, with the landed row's id, ``owner_id``,
     ``batch``, ``entry_pos`` and the columns of :func:`judge`. ``enrich`` adds the remaining
-    columns to valid rows. A source that resends its whole history has no ``mark``.
+    columns to valid rows. A source that resends its whole history has no ``mark``. The typed table
+    has a folder for each value of ``split_by``.
     """
 
     landed: Table
@@ -47,6 +48,7 @@ class Feed:
     enrich: Callable[[DataFrame, DataFolder], DataFrame] = lambda rows, inputs: rows
     mark: Mark | None = None
     has_lists: bool = True
+    split_by: tuple[str, ...] = ()
 
     @property
     def row_id(self) -> str:
@@ -63,7 +65,7 @@ class Feed:
         """The table of every valid entry, repeats included, and the place where it landed."""
         place = {self.row_id: "bigint", **({"entry_pos": "int"} if self.has_lists else {})}
         columns = {**place, **self.stored.columns}
-        return Table(f"typed_{self.stored.name}", columns, tuple(place), self.stored.split_by)
+        return Table(f"typed_{self.stored.name}", columns, tuple(place), self.split_by)
 
     @property
     def loaded(self) -> Table:
@@ -73,7 +75,7 @@ class Feed:
         a version came from. A first-seen version also keeps the rest of its place in landing order.
         """
         origin = {"is_new": "boolean", "landed_id": "bigint", "batch": "bigint", "entry_pos": "int"}
-        return replace(self.stored, columns={**self.stored.columns, **origin}, cluster_by=("date",))
+        return replace(self.stored, columns={**self.stored.columns, **origin})
 
     def within(self, extract: DateRange) -> Feed:
         """The feed with the bounds that ``extract`` sets. One without a mark takes every date."""

@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 
 from daybook.functions.conditions import any_of
 from daybook.functions.parsing import (
-    allow_repeated_json_keys,
-    json_member,
     json_number,
     json_text,
     json_whole,
@@ -27,6 +25,7 @@ from daybook.functions.parsing import (
 )
 from daybook.functions.records import content_id, last_with
 from daybook.plans.ingest.feed import WHOLE_ROW, Feed, Mark, judge, list_entries, malformed
+from daybook.plans.ingest.outsized import outsized_entries, parse_lists
 from daybook.schemas import (
     ACTIVITIES,
     ACTIVITY_FEED,
@@ -76,20 +75,9 @@ ENTRY_SCHEMAS = {
 }
 
 
-def list_name(feed: Column) -> Column:
-    """The name under which a feed's body holds its list: ``body/bmi`` gives ``body-bmi``."""
-    return F.translate(feed, "/", "-")
-
-
-def with_list(responses: DataFrame, column: str) -> DataFrame:
-    """Add what each body holds under its feed's list name; null if it is not valid JSON."""
-    allow_repeated_json_keys(responses.sparkSession)
-    return responses.withColumn(column, json_member(F.col("body"), list_name(F.col("feed"))))
-
-
 def _entries(responses: DataFrame, feeds: Sequence[str], schema: str) -> DataFrame:
     """One row per entry of the ``feeds``' responses: the typed ``entry`` and its ``_raw`` text."""
-    lists = with_list(responses.where(F.col("feed").isin(*feeds)), "_list")
+    lists, outsized = parse_lists(responses.where(F.col("feed").isin(*feeds)), "_list")
     # Typing the list before it is exploded keeps Spark from retyping an entry for every check.
     both_forms = F.arrays_zip(
         F.try_variant_get("_list", "$", "array<variant>").alias("raw"),
@@ -98,12 +86,13 @@ def _entries(responses: DataFrame, feeds: Sequence[str], schema: str) -> DataFra
     keep = ["response_id", "owner_id", "batch", "feed"]
     lists = lists.select(*keep, "body", both_forms.alias("_forms"))
     lists = lists.withColumn("_bad_body", F.when(F.isnull("_forms"), F.col("body")))
-    return list_entries(lists, F.col("_forms"), [*keep, "_bad_body"]).select(
+    entries = list_entries(lists, F.col("_forms"), [*keep, "_bad_body"]).select(
         *keep,
         "entry_pos",
         F.coalesce("_bad_body", F.to_json("entry.raw")).alias("_raw"),
         F.col("entry.typed").alias("entry"),
     )
+    return entries if outsized is None else entries.union(outsized_entries(outsized, keep, schema))
 
 
 def _judged(typed: DataFrame, **faults: Column) -> DataFrame:
@@ -196,6 +185,8 @@ _PER_FEED = Mark(("owner_id", "feed"), _FIRST_DAY)
 ACTIVITY = Feed(FITNESS_RESPONSES, ACTIVITIES, screen_activities, mark=_PER_OWNER)
 HEART = Feed(FITNESS_RESPONSES, HEART_DAYS, screen_heart_days, mark=_PER_OWNER)
 SLEEP = Feed(FITNESS_RESPONSES, SLEEP_SESSIONS, screen_sleep_sessions, mark=_PER_OWNER)
-DAILY_SERIES = Feed(FITNESS_RESPONSES, DAILY_READINGS, screen_daily_series, mark=_PER_FEED)
+DAILY_SERIES = Feed(
+    FITNESS_RESPONSES, DAILY_READINGS, screen_daily_series, mark=_PER_FEED, split_by=("feed",)
+)
 
 FITNESS_FEEDS = (ACTIVITY, HEART, DAILY_SERIES, SLEEP)
