@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import re
 from collections.abc import Mapping
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.operators.shaping import conform, no_rows, stack, without_nan
 from daybook.schemas import Table
-from daybook.sources.filesystem import list_names
+from daybook.sources.filesystem import exists, full_path
 
 # RFC 4180: a quote is doubled, and a backslash and white space are ordinary characters.
 _CSV_DIALECT = {
@@ -57,7 +58,7 @@ def write_csv_per_value(
     _csv_writer(rows.withColumn(label, F.col(column)), mode).partitionBy(label).csv(folder)
 
 
-def _read_csv(spark: SparkSession, path: str, infer: bool) -> DataFrame:
+def _read_csv(spark: SparkSession, path: str | list[str], infer: bool) -> DataFrame:
     return spark.read.options(**_CSV_DIALECT, **_STRICT_READING, inferSchema=infer).csv(path)
 
 
@@ -67,9 +68,12 @@ def _column_name(header: str) -> str:
 
 
 def read_csv(
-    spark: SparkSession, path: str, table: Table, constants: Mapping[str, str] | None = None
+    spark: SparkSession,
+    path: str | list[str],
+    table: Table,
+    constants: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Read a CSV file or folder as ``table``.
+    """Read CSV files or folders that have one header as ``table``.
 
     Columns are found by header name and extra ones are dropped. ``constants`` fills columns that
     the files leave implicit, such as the ``owner_id`` of one person's export. Any other missing
@@ -85,10 +89,38 @@ def read_csv(
 
 
 def read_csv_folders(spark: SparkSession, parent: str, table: Table) -> DataFrame:
-    """Read every export inside ``parent`` as one ``table``. Each may order its columns freely."""
-    names = [name for name in list_names(spark, parent) if not name.startswith(("_", "."))]
-    exports = [read_csv(spark, f"{parent}/{name}", table) for name in names]
-    return stack(exports) if exports else no_rows(spark, table)
+    """Read every export inside ``parent`` as one ``table``. Each may order its columns freely.
+
+    An export is a file or a folder of files. All exports with the same header are one scan. Spark
+    takes paths as patterns, so a name with brackets or braces is an error.
+    """
+    scans = [
+        read_csv(spark, [f"{parent}/{name}" for name in names], table)
+        for names in _exports_by_header(spark, parent)
+    ]
+    return stack(scans) if scans else no_rows(spark, table)
+
+
+def _exports_by_header(spark: SparkSession, parent: str) -> list[list[str]]:
+    """The exports' names, grouped by the first line of the smallest file that each has."""
+    if not exists(spark, parent):
+        return []
+    depth = len(re.split("/+", full_path(spark, parent)))
+    export = F.split("_metadata.file_path", "/+")[depth].alias("export")
+    files = spark.read.load(parent, "binaryFile", recursiveFileLookup=True)
+    smallest = files.where("length > 0").groupBy(export).agg(F.min_by("path", "length")).collect()
+    if not smallest:
+        return []
+    lines = spark.read.text([path for _, path in smallest])
+    groups = (
+        lines.where((F.col("_metadata.file_block_start") == 0) & (F.trim("value") != ""))
+        .select(export, "value", F.monotonically_increasing_id().alias("place"))
+        .groupBy("export")
+        .agg(F.min_by("value", "place").alias("header"))
+        .groupBy("header")
+        .agg(F.sort_array(F.collect_list("export")))
+    )
+    return [list(map(unquote, names)) for _, names in sorted(groups.collect())]
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:

@@ -128,6 +128,17 @@ def test_csv_columns_are_found_by_header_in_each_export(spark, tmp_path):
     assert_rows(text_files.read_csv_folders(spark, parent, NOTES), [("a", 1, "x"), ("b", 2, "y")])
 
 
+def test_a_thousand_exports_with_one_header_are_one_scan(spark, tmp_path):
+    for number in range(1000):
+        (folder := tmp_path / f"account={number} é+b, 5%").mkdir()
+        write_files(folder, rows=f"shelf,id,text\na,{number},x\n", empty="")
+    (tmp_path / "nothing yet").mkdir()
+    write_files(tmp_path, other="id,text,shelf\n-1,x,a\n")
+    rows = text_files.read_csv_folders(spark, str(tmp_path), NOTES)
+    assert rows._jdf.queryExecution().executedPlan().toString().count("FileScan") == 2
+    assert_rows(rows, [("a", number, "x") for number in range(-1, 1000)])
+
+
 def test_files_of_one_export_with_different_headers_are_not_mixed_up(spark, tmp_path):
     folder = write_files(tmp_path, one="shelf,id,text\na,1,x\n", two="text,id,shelf\ny,2,b\n")
     with pytest.raises(Exception, match="CSV header does not conform"):
