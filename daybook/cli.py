@@ -58,6 +58,7 @@ def _job_arguments(options: argparse.Namespace) -> dict[str, object]:
         "season": options.season and DateRange(*options.season),
         "extract": options.extract and DateRange(*options.extract),
         "rules": options.rules,
+        "run_days": options.run_days,
         "pace": pace if pace != Pace() else None,
     }
     if options.as_of:
@@ -103,8 +104,8 @@ def _compact(options: argparse.Namespace) -> None:
     warehouse = Warehouse(build_session(), options.output_dir)
     for table in _WRITTEN.values():
         warehouse.compact(table, options.max_parts)
-        for folder in warehouse.unused_folders(table):
-            print(folder)
+    for folder in warehouse.unused_folders():
+        print(folder)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -124,6 +125,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--data-dir", required=True, help="the folder of the input tables")
     option("--output-dir", help="where the job keeps the tables that it writes")
     option("--as-of", type=_day, help="the day of the run: yyyy-mm-dd or 'today'")
+    option("--run-days", type=_day, nargs="+", metavar="DAY", help="the days of scheduled runs")
     option("--window", **day_range, help="the days that the ledger and the vitals cover")
     option("--season", **day_range, help="the days of the ski season")
     option("--extract", **day_range, help="the first day of a new source, and the last to load")

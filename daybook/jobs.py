@@ -17,6 +17,7 @@ from daybook.plans.loading import (
     fetching,
     history,
     incremental,
+    purge,
     revisions,
     windowed,
 )
@@ -64,6 +65,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         revisions.bank_upsert_latest,
         revisions.expense_change_merge,
         revisions.recategorize_stored,
+        purge.unlinked_account_purge,
         history.expense_version_history,
         audit.high_water_marks,
         audit.merge_audit,
@@ -72,6 +74,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         audit.wearable_gaps,
         fetching.next_fetch_plan,
         refresh.full_refresh,
+        refresh.scheduled_refresh,
         matching.settlement_match,
         matching.settlement_anti_join,
         matching.inflow_netting,

@@ -25,6 +25,11 @@ def cached(*frames: DataFrame) -> Iterator[tuple[DataFrame, ...]]:
             frame.unpersist()
 
 
+def all_at_once(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """The results of independent ``steps``, which run :func:`side_by_side`."""
+    return side_by_side(spark, lambda step: step(), steps)
+
+
 def side_by_side(
     spark: SparkSession, action: Callable[..., Result], *arguments: Iterable
 ) -> list[Result]:

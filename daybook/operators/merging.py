@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.operators.ranking import Order, first_per_key
+from daybook.schemas import KEY_HASH
 from daybook.settings import DateRange
 
 FILTER_WORDS = 1 << 20
@@ -45,17 +46,20 @@ def split_by_keys(
     return maybe, surely_not
 
 
+def with_key_hash(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Add the hash by which a table of these keys is bucketed, unless the rows have it."""
+    return rows if KEY_HASH in rows.columns else rows.withColumn(KEY_HASH, F.xxhash64(*key))
+
+
 def unseen_rows(
     delivery: DataFrame, stored: DataFrame, key: Sequence[str], order: Order
 ) -> DataFrame:
     """The first delivered row, in ``order``, of each key that ``stored`` lacks. Null equals null.
 
-    Stored keys take part in the ranking as rows that come before all others, so one shuffle both
-    removes what is known and picks among the repeats of what is not.
+    If ``stored`` is bucketed by :func:`with_key_hash`, only the delivery is shuffled.
     """
-    known = stored.selectExpr(*key, "true AS _known")
-    contenders = delivery.unionByName(known, allowMissingColumns=True)
-    return first_per_key(contenders, key, ["_known", *order]).where("_known IS NULL").drop("_known")
+    known = with_key_hash(stored, key).select(KEY_HASH, *key)
+    return _join_by_hash(first_per_key(delivery, key, order), known, key, "left_anti")
 
 
 def earlier_rows(
@@ -64,14 +68,27 @@ def earlier_rows(
     """Like :func:`unseen_rows`, for deliveries that may come out of order.
 
     ``stored`` has the ``order`` columns too, null on rows that must stay. A delivered row that
-    comes before the stored one of its key is returned as well, with ``displaces`` true.
+    comes before all stored ones of its key is returned as well, with ``displaces`` true.
     """
-    whole_key, place = F.struct(*key).alias("_key"), F.struct(*order)
-    held = stored.groupBy(whole_key).agg(F.min(place).alias("_held"))
+    place = F.struct(*order)
+    held = with_key_hash(stored, key).groupBy(KEY_HASH, *key).agg(F.min(place).alias("_held"))
     return (
-        first_per_key(delivery, key, order)
-        .select("*", whole_key)
-        .join(held, "_key", "left")
+        _join_by_hash(first_per_key(delivery, key, order), held, key, "left")
         .where(F.isnull("_held") | (place < F.col("_held")))
         .select(*delivery.columns, F.isnotnull("_held").alias("displaces"))
     )
+
+
+def _join_by_hash(rows: DataFrame, stored: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    """Join on the hash alone. Spark would shuffle buckets again for any further equality."""
+    whole_key, theirs = F.struct(*key), F.col("_key")
+    stored = stored.withColumns({"_key": whole_key, "_hash": F.col(KEY_HASH)}).drop(KEY_HASH, *key)
+    same_key = (F.xxhash64(*key) == F.col("_hash")) & whole_key.between(theirs, theirs)
+    return rows.join(stored, same_key, how)
+
+
+def row_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Each row whose number of copies differs, with ``row_change``: new copies minus old."""
+    signed = new.withColumn("_sign", F.lit(1)).unionByName(old.withColumn("_sign", F.lit(-1)))
+    changes = signed.groupBy(*new.columns).agg(F.sum("_sign").alias("row_change"))
+    return changes.where(F.col("row_change") != 0)

@@ -20,6 +20,7 @@ from daybook.sources.data_folder import DataFolder
 from daybook.sources.scratch import Keep, materialize
 
 _OWNER = ["owner_id"]
+_TRANSACTION = ["owner_id", "id"]
 
 
 def money_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -74,6 +75,17 @@ def match_settlements(
     return band_join(Side(bank), shared_side(repaid, "net_balance"), _OWNER, [outgoing], how)
 
 
+def settled_ids(bank: DataFrame, shared: DataFrame, rules: LedgerRules = LEDGER_RULES) -> DataFrame:
+    """The ``owner_id`` and ``id`` of each transfer that settles a repayment."""
+    outgoing = bank.where(is_outgoing_transfer(rules))
+    return match_settlements(outgoing, shared, rules, "left_semi").select(_TRANSACTION).distinct()
+
+
+def without_ids(bank: DataFrame, ids: DataFrame) -> DataFrame:
+    """Drop every row that has one of the :func:`settled_ids`."""
+    return salted_join(bank, ids, _TRANSACTION, ["date"], "left_anti", salts=1)
+
+
 def remove_settlements(
     bank: DataFrame, transfers: DataFrame, shared: DataFrame, rules: LedgerRules = LEDGER_RULES
 ) -> DataFrame:
@@ -81,9 +93,7 @@ def remove_settlements(
 
     The expenses behind the repayment say better where that money went.
     """
-    key = ["owner_id", "id"]
-    settled = match_settlements(transfers, shared, rules, "left_semi").select(key).distinct()
-    return salted_join(bank, settled, key, ["date"], "left_anti", salts=1)
+    return without_ids(bank, settled_ids(transfers, shared, rules))
 
 
 def net_inflows(

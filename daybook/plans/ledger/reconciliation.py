@@ -22,12 +22,13 @@ from daybook.functions.conditions import any_of, unless
 from daybook.functions.dates import period_columns
 from daybook.functions.measures import money_total
 from daybook.plans.ledger.matching import (
-    money_tables,
     net_inflows,
-    remove_settlements,
+    settled_ids,
     substitute_shares,
     transfers_of,
+    without_ids,
 )
+from daybook.plans.ledger.settled import SettledIds
 from daybook.schemas import BANK_TRANSACTIONS, LEDGER, SHARED_EXPENSES
 from daybook.settings import ALL_DATES, LEDGER_RULES, REPORT_WINDOW, DateRange, LedgerRules
 from daybook.sources.data_folder import DataFolder
@@ -76,6 +77,37 @@ def owed_shares(shared: DataFrame, rules: LedgerRules = LEDGER_RULES) -> DataFra
     )
 
 
+class Transfers(NamedTuple):
+    """The transfer ``rows`` of at least a window, and the ids that are ``settled`` on any date."""
+
+    rows: DataFrame
+    settled: DataFrame
+
+    @classmethod
+    def found_in(
+        cls, bank: DataFrame, shared: DataFrame, rules: LedgerRules, keep: Keep = materialize
+    ) -> Transfers:
+        """Find both in the money tables of all dates."""
+        rows = transfers_of(bank, rules, keep)
+        return cls(rows, settled_ids(rows, shared, rules))
+
+
+def ledger_sources(
+    inputs: DataFolder, window: DateRange, rules: LedgerRules
+) -> tuple[DataFrame, DataFrame, Transfers]:
+    """The bank rows, expenses and transfers behind the ledger of ``window``.
+
+    Where the loads keep a table of settled ids, no other dates are read.
+    """
+    bank = inputs.read(BANK_TRANSACTIONS, window)
+    shared = inputs.read(SHARED_EXPENSES, window.widened(rules.reach))
+    settled = SettledIds(Warehouse(inputs.spark, inputs.path), rules).read()
+    if settled is None:
+        of_all_dates = map(inputs.read, (BANK_TRANSACTIONS, SHARED_EXPENSES))
+        return bank, shared, Transfers.found_in(*of_all_dates, rules)
+    return bank, shared, Transfers(transfers_of(bank, rules), settled)
+
+
 def _unchanged(rows: DataFrame, **amounts: str) -> DataFrame:
     return rows
 
@@ -88,6 +120,7 @@ def reconcile(
     watch: Callable[..., DataFrame] = _unchanged,
     narrow: Callable[[DataFrame], DataFrame] = _unchanged,
     keep: Keep = materialize,
+    transfers: Transfers | None = None,
 ) -> DataFrame:
     """The ledger of ``window``, with the ``shared_id`` and ``owed_amount`` of step 3 besides.
 
@@ -95,16 +128,17 @@ def reconcile(
     it: expenses shortly outside still match, and a settled id removes its rows of every date.
     ``watch`` sees the rows between the steps; see :class:`StepTotals`. ``narrow`` may confine the
     ledger further, to some days of some owners, and ``keep`` stores the one intermediate result.
+    If ``transfers`` are given, the tables need only hold the dates within reach of the window.
     """
 
     def wanted(rows: DataFrame) -> DataFrame:
         return narrow(rows.where(window.covers()))
 
-    transfers = transfers_of(bank, rules, keep)
+    transfers = transfers or Transfers.found_in(bank, shared, rules, keep)
     nearby = shared.where(window.widened(rules.reach).covers())
     # Steps 1 and 2 do not affect each other, and in this order step 1 is planned only once.
-    rows = net_inflows(wanted(bank), wanted(transfers), nearby, rules)
-    rows = remove_settlements(watch(rows, input="bank_amount"), transfers, shared, rules)
+    rows = net_inflows(wanted(bank), wanted(transfers.rows), nearby, rules)
+    rows = without_ids(watch(rows, input="bank_amount"), transfers.settled)
     rows = watch(rows, settlements_removed="bank_amount", inflows_netted="amount")
     rows = watch(substitute_shares(rows, nearby, rules), shares_substituted="amount")
     rows = rows.unionByName(wanted(owed_shares(shared, rules)))
@@ -121,9 +155,11 @@ def ledger_of(
     data_dir: str,
     window: DateRange = ALL_DATES,
     rules: LedgerRules = LEDGER_RULES,
+    narrow: Callable[[DataFrame], DataFrame] = _unchanged,
 ) -> DataFrame:
     """:func:`reconcile` over the stored tables of a data folder. No table is written."""
-    return reconcile(*money_tables(spark, data_dir), window, rules)
+    bank, shared, transfers = ledger_sources(DataFolder(spark, data_dir), window, rules)
+    return reconcile(bank, shared, window, rules, narrow=narrow, transfers=transfers)
 
 
 class StepTotal(NamedTuple):
@@ -168,10 +204,11 @@ def write_ledger(
     shared: DataFrame,
     window: DateRange,
     rules: LedgerRules = LEDGER_RULES,
+    transfers: Transfers | None = None,
 ) -> list[StepTotal]:
     """Overwrite the ledger table, and report the rows and total after each step."""
     totals = StepTotals()
-    ledger = reconcile(bank, shared, window, rules, totals.watch)
+    ledger = reconcile(bank, shared, window, rules, totals.watch, transfers=transfers)
     warehouse.commit(overwrite(LEDGER, ledger), label="ledger")
     return totals.report()
 
@@ -185,7 +222,8 @@ def reconciled_ledger(
 ) -> DataFrame:
     """Write and return each owner's spending on all accounts, adjusted for shared expenses."""
     warehouse = Warehouse(spark, output_dir)
-    write_ledger(warehouse, *money_tables(spark, data_dir), window, rules)
+    bank, shared, transfers = ledger_sources(DataFolder(spark, data_dir), window, rules)
+    write_ledger(warehouse, bank, shared, window, rules, transfers)
     return warehouse.read(LEDGER)
 
 
@@ -196,5 +234,5 @@ def shares_paid_by_others(
     rules: LedgerRules = LEDGER_RULES,
 ) -> DataFrame:
     """The spending that no bank statement shows: each owner's share of what others paid."""
-    shared = DataFolder(spark, data_dir).read(SHARED_EXPENSES).where(window.covers())
+    shared = DataFolder(spark, data_dir).read(SHARED_EXPENSES, window)
     return owed_shares(shared, rules).select(*BANK_TRANSACTIONS.columns)

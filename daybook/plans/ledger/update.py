@@ -11,39 +11,47 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
+from typing import Any
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.operators.execution import side_by_side
+from daybook.operators.execution import all_at_once
 from daybook.operators.lookup import salted_join
-from daybook.operators.merging import narrow_to_keys
-from daybook.operators.shaping import stack
+from daybook.operators.merging import narrow_to_keys, row_changes
+from daybook.operators.shaping import no_rows, stack
 from daybook.plans.ingest.bank import BANK
 from daybook.plans.ingest.shared import SHARED
-from daybook.plans.ledger.matching import is_outgoing_transfer
-from daybook.plans.ledger.reconciliation import reconcile
-from daybook.plans.loading.incremental import load, stored_rows
+from daybook.plans.ledger.matching import transfers_of
+from daybook.plans.ledger.reconciliation import Transfers, reconcile
+from daybook.plans.ledger.settled import SettledIds
+from daybook.plans.loading.incremental import adopt_stored, load, stored_rows
 from daybook.schemas import BANK_TRANSACTIONS, LEDGER, SHARED_EXPENSES, Table
 from daybook.settings import LEDGER_RULES, RUN_DAY, DateRange, LedgerRules
 from daybook.sources.data_folder import DataFolder
-from daybook.sources.scratch import Keep, materialize
+from daybook.sources.scratch import Keep, materialize, scratch_space
 from daybook.sources.warehouse import Warehouse, append, overwrite, withdraw
 
 _DAY = ["owner_id", "date"]
 
 
-def row_changes(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Each row whose number of copies differs, with ``row_change``: new copies minus old."""
-    signed = new.withColumn("_sign", F.lit(1)).unionByName(old.withColumn("_sign", F.lit(-1)))
-    changes = signed.groupBy(*new.columns).agg(F.sum("_sign").alias("row_change"))
-    return changes.where(F.col("row_change") != 0)
+def _among(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that have one of ``keys``. Most others are dropped before any shuffle."""
+    likely = narrow_to_keys(rows, keys, ["owner_id"])
+    return salted_join(likely, keys, keys.columns, ["id"], "left_semi", salts=1)
 
 
-def _among(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that have one of ``keys``. Other owners' rows are dropped before any shuffle."""
-    of_owners = narrow_to_keys(rows, keys, ["owner_id"])
-    return salted_join(of_owners, keys, keys.columns, ["id"], "left_semi", salts=1)
+def _days_in_reach(bank: DataFrame, shared: DataFrame, rules: LedgerRules) -> DataFrame:
+    """The days whose ledger rows these bank rows and expenses take part in."""
+    in_reach = F.sequence(F.date_sub("date", rules.reach), F.date_add("date", rules.reach))
+    near_expenses = shared.select(_DAY).distinct().withColumn("date", F.explode(in_reach))
+    return bank.select(_DAY).union(near_expenses)
+
+
+def _repeated_ids(rows: DataFrame) -> DataFrame:
+    """The days of the rows that share their owner and id with another row."""
+    ids = rows.groupBy("owner_id", "id").count().where("count > 1").drop("count")
+    return salted_join(rows, ids, ids.columns, ["date"], "left_semi", salts=1).select(_DAY)
 
 
 @dataclass(frozen=True)
@@ -62,11 +70,19 @@ class KeptLedger:
         return Table(f"{self.ledger.name}_changes", columns)
 
     @property
-    def basis(self) -> Table:
-        """One row that says what the ledger was last built from."""
-        versions, window = {"bank": "int", "shared": "int"}, {"start": "date", "end": "date"}
-        columns = {**versions, **window, "rules": "string"}
-        return Table(f"{self.ledger.name}_basis", columns)
+    def doubtful_days(self) -> Table:
+        """The days on which a ledger that was made elsewhere may differ from its basis."""
+        return Table(f"{self.ledger.name}_doubtful_days", {"owner_id": "bigint", "date": "date"})
+
+    def basis(self, window: DateRange, rules: LedgerRules) -> dict[str, Any]:
+        """What a ledger that is built now is built from. A write of the ledger should note it."""
+        settled = self._settled(rules)
+        settled.update()
+        return {
+            "versions": list(map(self.warehouse.version, (self.bank, self.shared, settled.table))),
+            "window": [day and day.isoformat() for day in (window.start, window.end)],
+            "rules": repr(rules),
+        }
 
     def update(
         self, window: DateRange, rules: LedgerRules = LEDGER_RULES, keep: Keep = materialize
@@ -74,29 +90,29 @@ class KeptLedger:
         """Make the ledger agree with the money tables; publish and return the changes.
 
         The changes are taken against what the table holds and are committed together with their
-        effect, so a second run finds none and no change is ever applied twice.
+        effect, so no change is ever applied twice. A second run writes nothing.
         """
-        basis = map(F.lit, self._basis_now(window, rules))
-        bank, shared, old = map(self.warehouse.read, (self.bank, self.shared, self.ledger))
-        days = self.stale_days(window, rules, keep)
-        if days is None:
-            fresh = reconcile(bank, shared, window, rules, keep=keep)
-        else:
-            bank, shared = (narrow_to_keys(rows, days, ["owner_id"]) for rows in (bank, shared))
-            on_stale_days = partial(_among, keys=days)
-            fresh = reconcile(bank, shared, window, rules, narrow=on_stale_days, keep=keep)
-            old = on_stale_days(old)
-
+        basis, read = self.basis(window, rules), self.warehouse.read
+        if self.warehouse.note(self.ledger) == basis:
+            return no_rows(self.warehouse.spark, self.changes).drop("run_day")
+        sources = read(self.bank, window), read(self.shared, window.widened(rules.reach))
+        sources += (self._settled(rules).read(),)
+        days, old, narrowing = self.stale_days(window, rules, keep), read(self.ledger), {}
+        if days is not None:
+            sources = (narrow_to_keys(rows, days, ["owner_id"]) for rows in sources)
+            old, narrowing = _among(old, days), {"narrow": partial(_among, keys=days)}
+
+        bank, shared, settled = sources
+        transfers = Transfers(transfers_of(bank, rules, keep), settled)
+        fresh = reconcile(bank, shared, window, rules, transfers=transfers, **narrowing)
         fresh = keep(fresh.select(*self.ledger.columns))
         changes = keep(row_changes(old, fresh))
         touched = changes.select(*self.ledger.key).distinct()
         successors = salted_join(fresh, touched, self.ledger.key, ["amount"], "left_semi", salts=1)
-        one_row = self.warehouse.spark.range(1, numPartitions=1)
         self.warehouse.commit(
             withdraw(self.ledger, touched),
-            append(self.ledger, successors),
+            append(self.ledger, successors).noting(**basis),
             append(self.changes, changes.withColumn("run_day", F.lit(window.end))),
-            overwrite(self.basis, one_row.select(*basis).toDF(*self.basis.columns)),
             label="update",
         )
         return changes
@@ -106,41 +122,64 @@ class KeptLedger:
     ) -> DataFrame | None:
         """Each ``owner_id`` and ``date`` whose ledger rows may be out of date, or None for all.
 
-        All may be if the rules differ, if another job wrote the ledger last, or if a money table
-        was changed in some other way than by appending.
+        All may be if the rules differ, if the ledger was last written without a basis, or if a
+        money table was changed in some other way than by appending.
         """
-        basis = self._known_basis()
-        if basis is None or basis.rules != repr(rules):
+        known, now = self.warehouse.note(self.ledger), self.basis(window, rules)
+        if known.get("rules") != now["rules"]:
             return None
-        new_bank = self.warehouse.appended_since(self.bank, basis.bank)
-        new_shared = self.warehouse.appended_since(self.shared, basis.shared)
-        if new_bank is None or new_shared is None:
+        tables = (self.bank, self.shared, self._settled(rules).table)
+        added = list(map(self.warehouse.appended_since, tables, known["versions"]))
+        if any(rows is None for rows in added):
             return None
 
-        in_reach = F.sequence(F.date_sub("date", rules.reach), F.date_add("date", rules.reach))
-        near_expenses = new_shared.select(_DAY).distinct().withColumn("date", F.explode(in_reach))
-        reached = keep(new_bank.select(_DAY).union(near_expenses).distinct())
-        bank, shared = self.warehouse.read(self.bank), self.warehouse.read(self.shared)
-        maybe_settled = _among(bank.where(is_outgoing_transfer(rules)), reached)
-        now, before = window.covers(), DateRange(basis.start, basis.end).covers()
+        (new_bank, new_shared, newly_settled), read = added, self.warehouse.read
         stale = [
-            reached.where(now),
-            _among(bank.where(now), keep(maybe_settled.select("owner_id", "id").distinct())),
-            *(rows.where((now & ~before) | (before & ~now)) for rows in (bank, shared)),
+            _days_in_reach(new_bank, new_shared, rules).where(window.covers()),
+            _among(read(self.bank, window), newly_settled),
         ]
+        if known["window"] != now["window"]:
+            before = DateRange(*(day and date.fromisoformat(day) for day in known["window"]))
+            stale += [read(table, window).where(~before.covers()) for table in tables[:2]]
+            stale.append(read(self.ledger).where(~window.covers()))
+        if known.get("has_doubtful_days"):
+            stale.append(read(self.doubtful_days))
         return keep(stack(rows.select(_DAY) for rows in stale).distinct())
 
-    def is_current(self, window: DateRange, rules: LedgerRules) -> bool:
-        """Whether nothing has changed since the last update."""
-        return self._known_basis() == self._basis_now(window, rules)
-
-    def _basis_now(self, window: DateRange, rules: LedgerRules) -> tuple:
-        versions = map(self.warehouse.version, (self.bank, self.shared))
-        return (*versions, window.start, window.end, repr(rules))
-
-    def _known_basis(self) -> Row | None:
-        commits = {self.warehouse.latest_commit(table) for table in (self.ledger, self.basis)}
-        return self.warehouse.read(self.basis).first() if len(commits) == 1 else None
+    def _settled(self, rules: LedgerRules) -> SettledIds:
+        return SettledIds(self.warehouse, rules, self.bank, self.shared)
+
+
+def _start_ledger(
+    kept: KeptLedger, inputs: DataFolder, window: DateRange, rules: LedgerRules
+) -> None:
+    """Write the ledger of the stored tables, as it was before any load.
+
+    Adopting those tables collapses their repeats, and changes nothing else. So unless they were
+    loaded before, the adopted tables are this ledger's basis on all days that no repeat affects.
+    """
+    warehouse, money = kept.warehouse, [stored_rows(feed, inputs) for feed in (BANK, SHARED)]
+    if warehouse.holds(kept.bank) or warehouse.holds(kept.shared):
+        warehouse.commit(overwrite(LEDGER, reconcile(*money, window, rules)), label="ledger")
+        return
+
+    def adopt() -> dict[str, Any]:
+        adopt_stored([BANK, SHARED], inputs, warehouse)
+        return kept.basis(window, rules)
+
+    affected = _days_in_reach(*map(_repeated_ids, money), rules).where(window.covers()).distinct()
+    with scratch_space(inputs.spark) as keep:
+        basis, first, doubtful = all_at_once(
+            inputs.spark,
+            adopt,
+            lambda: keep(reconcile(*money, window, rules, keep=keep)),
+            lambda: keep(affected),
+        )
+        warehouse.commit(
+            overwrite(LEDGER, first).noting(**basis, has_doubtful_days=True),
+            overwrite(kept.doubtful_days, doubtful),
+            label="ledger",
+        )
 
 
 def ledger_incremental_update(
@@ -151,16 +190,9 @@ def ledger_incremental_update(
     rules: LedgerRules = LEDGER_RULES,
 ) -> DataFrame:
     """Load new bank rows and expenses, update the ledger, and return what came and went."""
-    inputs, warehouse = DataFolder(spark, data_dir), Warehouse(spark, output_dir)
+    inputs, kept = DataFolder(spark, data_dir), KeptLedger(Warehouse(spark, output_dir))
     window = DateRange.trailing(run_day)
-
-    def start_ledger() -> None:
-        if not warehouse.holds(LEDGER):
-            first = reconcile(stored_rows(BANK, inputs), stored_rows(SHARED, inputs), window, rules)
-            warehouse.commit(overwrite(LEDGER, first), label="ledger")
-
-    def load_money() -> None:
-        load([BANK, SHARED], inputs, warehouse)
-
-    side_by_side(spark, lambda step: step(), [start_ledger, load_money])
-    return KeptLedger(warehouse).update(window, rules)
+    if not kept.warehouse.holds(LEDGER):
+        _start_ledger(kept, inputs, window, rules)
+    load([BANK, SHARED], inputs, kept.warehouse)
+    return kept.update(window, rules)

@@ -26,7 +26,7 @@ from daybook.plans.loading.incremental import copy_stored, dates_seen, with_mark
 from daybook.plans.loading.progress import unread_input
 from daybook.schemas import Table
 from daybook.sources.data_folder import DataFolder
-from daybook.sources.scratch import materialize
+from daybook.sources.scratch import materialize, scratch_folder
 from daybook.sources.warehouse import Warehouse, append
 
 _ACCOUNT = ["owner_id", "account"]
@@ -105,7 +105,9 @@ def _counts(marks: DataFrame, marked: DataFrame, added: DataFrame) -> DataFrame:
 def load_backlog(inputs: DataFolder, warehouse: Warehouse) -> None:
     """Load the pages that are not recorded as loaded. Rows and record are committed together."""
     copy_stored([BANK], inputs, warehouse)
-    unread = unread_input(BANK, inputs, warehouse, job="backlog")
+    unread = unread_input(BANK, inputs, warehouse, "backlog", scratch_folder(inputs.spark))
+    if not unread:
+        return
     pages = unread.rows.join(warehouse.read(LOADED_PAGES), "page_id", "left_anti")
     recorded = warehouse.read(LOADED_BATCHES).selectExpr(*_RUN, "mark AS recorded").distinct()
     runs = with_mark(pages.select(_RUN).distinct(), dates_seen(BANK, warehouse), BANK.mark, "batch")
@@ -121,7 +123,7 @@ def load_backlog(inputs: DataFolder, warehouse: Warehouse) -> None:
             append(BANK.loaded, added),
             append(LOADED_BATCHES, _counts(marks, marked, added)),
             append(LOADED_PAGES, pages),
-            unread.record,
+            *unread.records,
             set_aside(warehouse, [BANK], [screened]),
             label="backlog",
         )

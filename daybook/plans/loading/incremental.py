@@ -1,22 +1,26 @@
 """Incremental loads, in which the first version seen of a record wins.
 
 A warehouse adopts each stored table once. From then on a load reads only the files that have
-landed since, and only appends rows whose key the table lacks. Running it again adds nothing.
+landed since, and only appends rows whose key the table lacks. With nothing new, it writes nothing.
 
 A job's ``extract`` range says where an account or feed with nothing stored starts, and after which
 day rows are left for later. Where it is open, each source has a default first day and no last.
+Entries outside the range wait in a table until a later load's range takes them in or their mark
+passes them, so their files need not be opened again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
-from itertools import chain
+from itertools import chain, compress
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.operators.execution import cached, side_by_side
+from daybook.functions.conditions import unless
+from daybook.operators.execution import all_at_once, cached, side_by_side
 from daybook.operators.lookup import salted_join
 from daybook.operators.merging import narrow_to_keys, unseen_rows
 from daybook.operators.ranking import first_per_key
@@ -26,11 +30,22 @@ from daybook.plans.ingest.feed import Feed, Mark, valid
 from daybook.plans.ingest.fitness import ACTIVITY, DAILY_SERIES, HEART, SLEEP
 from daybook.plans.ingest.quarantine import set_aside
 from daybook.plans.ingest.shared import SHARED
-from daybook.plans.loading.progress import Unread, unread_input
+from daybook.plans.ledger.settled import SettledIds
+from daybook.plans.loading.progress import Delivery, unread_input
+from daybook.plans.loading.stored_keys import stored_keys
 from daybook.schemas import Table
 from daybook.settings import ALL_DATES, DateRange
 from daybook.sources.data_folder import DataFolder
-from daybook.sources.warehouse import Warehouse, Write, append, overwrite
+from daybook.sources.filesystem import temporary_folder
+from daybook.sources.scratch import shared_folder
+from daybook.sources.warehouse import Warehouse, Write, append, overwrite, withdraw
+
+LOAD = "load"
+
+# Adds ``admitted`` to a feed's entries. They have a ``mark``, which is null if nothing is stored.
+Admit = Callable[[Feed, DataFrame], DataFrame]
+# Further writes for a load, from each feed's entries with ``admitted`` and whether they ``waited``.
+Tally = Callable[[Sequence[Feed], Sequence[DataFrame]], list[Write]]
 
 
 def latest_dates(stored: DataFrame, per: Sequence[str]) -> DataFrame:
@@ -50,7 +65,7 @@ def from_mark_on(rows: DataFrame, stored: DataFrame, mark: Mark) -> DataFrame:
     return with_mark(rows, stored, mark, spread_by="id").where(due).drop("mark")
 
 
-def _marks_table(feed: Feed) -> Table:
+def marks_table(feed: Feed) -> Table:
     """The marks that a feed's latest load started from. It exists once the table is adopted.
 
     Adoption keeps one row per key. If the row it drops had the latest date, the mark would slip
@@ -62,13 +77,13 @@ def _marks_table(feed: Feed) -> Table:
 
 
 def _save_marks(feed: Feed, dated: DataFrame) -> Write:
-    table = _marks_table(feed)
+    table = marks_table(feed)
     return overwrite(table, latest_dates(dated, table.key).withColumnRenamed("mark", "date"))
 
 
 def dates_seen(feed: Feed, warehouse: Warehouse) -> DataFrame:
     """The keys and dates that a feed's marks are taken from: those saved, and all added since."""
-    marks = _marks_table(feed)
+    marks = marks_table(feed)
     if not warehouse.holds(marks):
         return warehouse.read(feed.loaded)
     recent = warehouse.appended_since(feed.loaded, warehouse.version(marks) - 1)
@@ -84,7 +99,8 @@ def stored_rows(feed: Feed, inputs: DataFolder) -> DataFrame:
     return inputs.read(feed.stored)
 
 
-def _as_loaded(feed: Feed, inputs: DataFolder) -> DataFrame:
+def as_loaded(feed: Feed, inputs: DataFolder) -> DataFrame:
+    """The stored history with the columns of the loaded table."""
     stored = stored_rows(feed, inputs).withColumn("is_new", F.lit(False))
     return stack([stored, no_rows(inputs.spark, feed.loaded)])
 
@@ -92,7 +108,7 @@ def _as_loaded(feed: Feed, inputs: DataFolder) -> DataFrame:
 def copy_stored(feeds: Sequence[Feed], inputs: DataFolder, warehouse: Warehouse) -> None:
     """Start the tables that the warehouse lacks as exact copies of the stored ones."""
     missing = [feed for feed in feeds if not warehouse.holds(feed.loaded)]
-    copies = (overwrite(feed.loaded, _as_loaded(feed, inputs)) for feed in missing)
+    copies = (overwrite(feed.loaded, as_loaded(feed, inputs)) for feed in missing)
     warehouse.commit(*copies, label="copy")
     warehouse.note_input_folder(inputs.path)
 
@@ -102,10 +118,10 @@ def adopt_stored(feeds: Sequence[Feed], inputs: DataFolder, warehouse: Warehouse
 
     A table that another job has already copied and changed is adopted as it now is.
     """
-    adopted, writes = [feed for feed in feeds if not warehouse.holds(_marks_table(feed))], []
+    adopted, writes = [feed for feed in feeds if not warehouse.holds(marks_table(feed))], []
     for feed in adopted:
         table = feed.loaded
-        rows = warehouse.read(table) if warehouse.holds(table) else _as_loaded(feed, inputs)
+        rows = warehouse.read(table) if warehouse.holds(table) else as_loaded(feed, inputs)
         unique = first_per_key(without_nan(rows), table.key, feed.stored.values)
         writes += [overwrite(table, unique), _save_marks(feed, rows)]
     warehouse.commit(*writes, label="adoption")
@@ -113,44 +129,111 @@ def adopt_stored(feeds: Sequence[Feed], inputs: DataFolder, warehouse: Warehouse
     return adopted
 
 
-def new_rows(
-    feed: Feed, candidates: DataFrame, inputs: DataFolder, warehouse: Warehouse
-) -> DataFrame:
-    """The first landed version of each key among ``candidates`` that the adopted table lacks."""
-    key = feed.stored.key
-    known = narrow_to_keys(warehouse.read(feed.loaded), candidates, key)
-    return feed.completed(unseen_rows(candidates, known, key, feed.landing_order), inputs)
+def within_extract(feed: Feed, entries: DataFrame) -> DataFrame:
+    """Admit the entries from their mark, or else the feed's first day, up to its last day."""
+    if not feed.mark:
+        return entries.withColumn("admitted", F.lit(True))
+    from_start = F.col("date") >= F.coalesce("mark", F.lit(feed.mark.first_day))
+    return entries.withColumn("admitted", from_start & DateRange(end=feed.mark.last_day).covers())
 
 
-def load(feeds: Sequence[Feed], inputs: DataFolder, warehouse: Warehouse) -> None:
-    """Load what has landed for ``feeds`` and quarantine the invalid part, all in one commit."""
-    just_adopted = adopt_stored(feeds, inputs, warehouse)
+def waiting_table(feed: Feed, job: str, spark: SparkSession) -> Table:
+    """The valid entries that ``job`` has read, and may admit later."""
+    columns = dict(valid(feed.screen(no_rows(spark, feed.landed))).dtypes)
+    return Table(_waiting_name(feed, job), columns, key=(feed.row_id, "entry_pos"))
 
-    def writes_of(feed: Feed, unread: Unread, screened: DataFrame) -> list[Write]:
-        candidates, writes = valid(screened), []
-        if feed.mark:
-            seen = dates_seen(feed, warehouse)
-            candidates = from_mark_on(candidates, seen, feed.mark)
-            writes += [] if feed in just_adopted else [_save_marks(feed, seen)]
-        if not _leaves_rows_for_later(feed, screened):
-            writes.append(unread.record)
-        return [*writes, append(feed.loaded, new_rows(feed, candidates, inputs, warehouse))]
 
-    find_unread = partial(unread_input, inputs=inputs, warehouse=warehouse)
-    unread = side_by_side(inputs.spark, find_unread, feeds)
-    with cached(*(feed.screen(files.rows) for feed, files in zip(feeds, unread))) as screened:
-        writes = side_by_side(inputs.spark, writes_of, feeds, unread, screened)
-        warehouse.commit(*chain(*writes), set_aside(warehouse, feeds, screened), label="load")
+def _waiting_name(feed: Feed, job: str) -> str:
+    return f"{feed.stored.name}_{job}_waiting"
+
 
+class _Offer(NamedTuple):
+    """A feed's new and waiting ``entries``, and the ``records`` that loading them has to make."""
 
-def _leaves_rows_for_later(feed: Feed, screened: DataFrame) -> bool:
-    last_day = feed.mark and feed.mark.last_day
-    return bool(last_day) and not valid(screened).where(F.col("date") > last_day).isEmpty()
+    feed: Feed
+    entries: DataFrame
+    records: list[Write]
+    has_news: bool
+
+
+def load(
+    feeds: Sequence[Feed],
+    inputs: DataFolder,
+    warehouse: Warehouse,
+    job: str = LOAD,
+    admit: Admit = within_extract,
+    tally: Tally = lambda feeds, entries: [],
+    only: Column | None = None,
+) -> None:
+    """Load what has landed for ``feeds`` and quarantine the invalid part, all in one commit.
+
+    Each ``job`` keeps its own record of the files read. With the condition ``only``, the landed
+    rows that meet it are loaded instead, and no entry is left waiting.
+    """
+    spark, just_adopted = inputs.spark, adopt_stored(feeds, inputs, warehouse)
+
+    def offer_of(feed: Feed, scratch: str) -> _Offer | None:
+        if only is None:
+            delivery = unread_input(feed, inputs, warehouse, job, scratch)
+        else:
+            delivery = Delivery(inputs.spread(inputs.read(feed.landed).where(only), feed.landed))
+        parts, records = [], list(delivery.records if delivery else ())
+        if warehouse.holds(Table(_waiting_name(feed, job), {})):
+            waiting = warehouse.read(waiting_table(feed, job, spark))
+            parts.append(waiting.withColumn("waited", F.lit(True)))
+        if not (delivery or parts):
+            return None
+        landed = delivery.rows if delivery else no_rows(spark, feed.landed)
+        entries = stack([feed.screen(landed).withColumn("waited", F.lit(False)), *parts])
+        if feed.mark:
+            seen = dates_seen(feed, warehouse)
+            marks = latest_dates(seen, feed.mark.per)
+            entries = salted_join(entries, marks, feed.mark.per, [feed.row_id])
+            records += [] if feed in just_adopted else [_save_marks(feed, seen)]
+        else:
+            entries = entries.withColumn("mark", F.lit(None).cast("date"))
+        return _Offer(feed, admit(feed, entries), records, has_news=bool(delivery))
+
+    def writes_of(offer: _Offer) -> list[Write]:
+        feed, entries, key = offer.feed, valid(offer.entries), offer.feed.stored.key
+        candidates = entries.where("admitted")
+        if not offer.has_news and candidates.isEmpty():
+            return []
+        keys, waiting = all_at_once(
+            spark,
+            lambda: stored_keys(feed, warehouse),
+            lambda: _waiting_writes(feed, entries, job) if only is None else [],
+        )
+        known = narrow_to_keys(keys, candidates, key)
+        unseen = unseen_rows(candidates, known, key, feed.landing_order)
+        return [append(feed.loaded, feed.completed(unseen, inputs)), *waiting, *offer.records]
+
+    with temporary_folder(spark, shared_folder(spark)) as scratch:
+        offers = list(filter(None, side_by_side(spark, partial(offer_of, scratch=scratch), feeds)))
+        with cached(*(offer.entries for offer in offers)):
+            writes = side_by_side(spark, writes_of, offers)
+            if busy := list(compress(offers, writes)):
+                loaded = [offer.feed for offer in busy], [offer.entries for offer in busy]
+                besides = [set_aside(warehouse, *loaded), *tally(*loaded)]
+                warehouse.commit(*chain(*writes), *besides, label=job)
+
+
+def _waiting_writes(feed: Feed, entries: DataFrame, job: str) -> list[Write]:
+    """Marks never move back, so only entries that they have not passed can be admitted later."""
+    waits = ~F.col("admitted") & unless(F.col("date") < F.col("mark"))
+    moves = {append: waits & ~F.col("waited"), withdraw: ~waits & F.col("waited")}
+    occur = entries.agg(*map(F.bool_or, moves.values())).first()
+    if not any(occur):
+        return []
+    table = waiting_table(feed, job, entries.sparkSession)
+    return [write(table, entries.where(move)) for write, move in compress(moves.items(), occur)]
 
 
 def _load_one(feed: Feed, spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:
     warehouse = Warehouse(spark, output_dir)
     load([feed], DataFolder(spark, data_dir), warehouse)
+    if feed.stored in (BANK.stored, SHARED.stored):
+        SettledIds(warehouse).update()
     return warehouse.read(feed.loaded).select(*feed.stored.columns, "is_new")
 
 

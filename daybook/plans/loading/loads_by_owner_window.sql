@@ -35,13 +35,15 @@ WITH rows AS (
     FROM (FROM sleep_sessions UNION ALL BY NAME
           SELECT *, true AS landed FROM {{sleep_entries}} WHERE reason IS NULL)
 ), judged AS (
-    SELECT r.*, landed IS NULL OR EXISTS (
-               FROM {{windows_as_of DATE '2023-07-31'}} w
-               WHERE w.owner_id = r.owner_id AND w.target = r.source
-                 AND w.step = 'extract' AND w.status = 'ok'
-                 AND (r.source = 'shared' OR r.date >= coalesce(mark, w.start_date)
-                      AND (r.source = 'activities' OR r.date <= w.end_date))) AS is_merged
+    SELECT r.*, landed IS NULL OR first_day IS NOT NULL
+               AND (r.source = 'shared' OR r.date >= coalesce(mark, first_day)
+                    AND (r.source = 'activities' OR r.date <= last_day)) AS is_merged
     FROM rows r
+    LEFT JOIN (SELECT owner_id, target AS source, min(start_date) AS first_day,
+                      max(end_date) AS last_day
+               FROM {{windows_as_of DATE '2023-07-31'}}
+               WHERE step = 'extract' AND status = 'ok'
+               GROUP BY ALL) USING (owner_id, source)
     LEFT JOIN {{high_water_marks}} USING (owner_id, source, feed)
 ), ranked AS (
     SELECT *, is_merged AND row_number() OVER (

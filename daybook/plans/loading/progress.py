@@ -1,41 +1,63 @@
-"""Which landed files a feed's loads have read, so that no load parses a file twice."""
+"""Which landed files a feed's loads have read, so that no load parses a file twice.
+
+The files that have landed are joined with a table of those already read. What is left is the
+manifest of the next load, and it is opened in groups, so that no plan names more than a bounded
+number of files however long the loads were paused.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import chain, islice
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from daybook.plans.ingest.feed import Feed
 from daybook.schemas import Table
 from daybook.sources.data_folder import DataFolder
 from daybook.sources.warehouse import Warehouse, Write, append
 
-_FILE = {"path": "string", "bytes": "bigint", "modified": "timestamp", "first_day": "string"}
+FILES_PER_GROUP = 2000
+
+_FILE = {"path": "string", "bytes": "bigint", "modified": "timestamp"}
 
 
-class Unread(NamedTuple):
-    """The landed rows that are still to be read, and the write that records their files as read."""
+class Delivery(NamedTuple):
+    """Landed rows that are to be loaded, and the writes that record them as read."""
 
     rows: DataFrame
-    record: Write
-
-
-def unread_input(feed: Feed, inputs: DataFolder, warehouse: Warehouse, job: str = "load") -> Unread:
-    """The files that are new or changed since ``job`` last took ``feed`` from its first day."""
-    read_files = Table(f"{feed.stored.name}_{job}_files", _FILE)
-    first_day = str(feed.mark.first_day) if feed.mark else "any"
-    # Files are listed before they are read, so one that lands in between is merely read again.
-    files = inputs.files(feed.landed).withColumn("first_day", F.lit(first_day))
-    rows = inputs.read(feed.landed)
-    if warehouse.holds(read_files):
-        files = files.join(warehouse.read(read_files), list(_FILE), "left_anti")
-        names = files.agg(F.collect_set(F.substring_index("path", "/", -1))).first()[0]
-        rows = rows.where(F.url_decode(_plus_kept("_metadata.file_name")).isin(names))
-    return Unread(inputs.spread(rows, feed.landed), append(read_files, files))
-
-
-def _plus_kept(name: str) -> Column:
-    """Spark percent-encodes file names but leaves a plus, which decoding would make a space."""
-    return F.replace(name, F.lit("+"), F.lit("%2B"))
+    records: tuple[Write, ...] = ()
+
+
+def unread_input(
+    feed: Feed, inputs: DataFolder, warehouse: Warehouse, job: str, scratch: str
+) -> Delivery | None:
+    """The files that are new or changed since ``job`` last loaded ``feed``; None if there are none.
+
+    They are one delivery, in which landing order decides whatever the files' order. So if they fill
+    several groups, these are first gathered in the folder ``scratch``.
+    """
+    read_files, files = Table(f"{feed.stored.name}_{job}_files", _FILE), inputs.files(feed.landed)
+    if not warehouse.holds(read_files):
+        # Files are listed before they are read, so one that lands in between is merely read again.
+        return Delivery(inputs.read_spread(feed.landed), (append(read_files, files),))
+
+    manifest = files.join(warehouse.read(read_files), list(_FILE), "left_anti").hint("rebalance")
+    groups = (inputs.read_files(feed.landed, paths) for paths in _in_groups(manifest))
+    leading = list(islice(groups, 2))
+    if not leading:
+        return None
+    rows = leading[0]
+    if len(leading) > 1:
+        gathered = f"{scratch}/{read_files.name}"
+        for group in chain(leading, groups):
+            group.write.mode("append").parquet(gathered)
+        rows = inputs.read_files(feed.landed, [gathered])
+    return Delivery(inputs.spread(rows, feed.landed), (append(read_files, manifest),))
+
+
+def _in_groups(manifest: DataFrame) -> Iterator[list[str]]:
+    paths = (file.path for file in manifest.select("path").toLocalIterator())
+    while group := list(islice(paths, FILES_PER_GROUP)):
+        yield group

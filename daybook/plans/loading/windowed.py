@@ -2,97 +2,99 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.operators.execution import cached, side_by_side
+from daybook.functions.measures import total
+from daybook.operators.execution import all_at_once
 from daybook.operators.lookup import salted_join
 from daybook.operators.shaping import stack
 from daybook.plans.ingest.feed import Feed, valid
 from daybook.plans.ingest.fitness import ACTIVITY
-from daybook.plans.ingest.quarantine import set_aside
 from daybook.plans.ingest.typed_tables import ALL_FEEDS
+from daybook.plans.ledger.settled import SettledIds
 from daybook.plans.loading.audit import ORIGINS, origin_columns
-from daybook.plans.loading.incremental import adopt_stored, latest_dates, new_rows, stored_rows
-from daybook.plans.windows.ranges import report_unusable, resolve_windows, usable_windows
-from daybook.schemas import RUN_WINDOWS
+from daybook.plans.loading.incremental import Admit, load
+from daybook.plans.windows.ranges import publish_unusable, resolve_windows, usable_windows
+from daybook.schemas import RUN_WINDOWS, Table
 from daybook.settings import RUN_DAY
 from daybook.sources.data_folder import DataFolder
-from daybook.sources.scratch import materialize
-from daybook.sources.warehouse import Warehouse, append
+from daybook.sources.warehouse import Warehouse, Write, append
 
+WINDOWED_LOAD = "windowed_load"
 
-def _with_admission(
-    feed: Feed, screened: DataFrame, inputs: DataFolder, windows: DataFrame
-) -> DataFrame:
-    """The valid entries, and whether one of their owner's windows has ``admitted`` each."""
-    own = windows.where(F.col("target") == ORIGINS[feed.stored.name].source)
-    ranges = own.groupBy("owner_id").agg(
-        F.collect_set(F.struct("start_date", "end_date")).alias("ranges")
-    )
-    entries = salted_join(valid(screened), ranges, ["owner_id"], ["id"])
-    if not feed.mark:
-        return entries.withColumn("admitted", F.isnotnull("ranges")).drop("ranges")
-
-    def admits(window: Column) -> Column:
-        from_start = F.col("date") >= F.coalesce("mark", window["start_date"])
-        # The activity service takes no end date.
-        to_end = F.lit(True) if feed is ACTIVITY else F.col("date") <= window["end_date"]
-        return from_start & to_end
-
-    marks = latest_dates(stored_rows(feed, inputs), feed.mark.per)
-    marked = salted_join(entries, marks, feed.mark.per, ["id"])
-    admitted = F.exists("ranges", admits).eqNullSafe(True)
-    return marked.withColumn("admitted", admitted).drop("ranges", "mark")
-
-
-def _figures(entries: list[DataFrame], warehouse: Warehouse) -> DataFrame:
-    parts = []
-    for feed, offered in zip(ALL_FEEDS, entries):
-        origin = ["owner_id", *origin_columns(feed.stored)]
-        merged = warehouse.read(feed.loaded)
-        parts += [offered.select(*origin, "admitted"), merged.select(*origin, "is_new", "date")]
-    return (
-        stack(parts)
-        .groupBy("owner_id", "source", "feed")
-        .agg(
-            F.count_if(~F.col("admitted")).alias("skipped"),
-            F.count_if("is_new").alias("added"),
-            F.count("date").alias("row_count"),
-            F.min("date").alias("first_date"),
-            F.max("date").alias("last_date"),
+SKIPPED = Table(
+    "skipped_entries",
+    {"owner_id": "bigint", "source": "string", "feed": "string", "skipped": "bigint"},
+    key=("owner_id", "source", "feed"),
+)
+
+
+def within_owner_ranges(resolved: DataFrame) -> Admit:
+    """Admit the entries inside the one range that an owner's windows for a source span."""
+    windows = usable_windows(resolved, "extract")
+
+    def admit(feed: Feed, entries: DataFrame) -> DataFrame:
+        ranges = (
+            windows.where(F.col("target") == ORIGINS[feed.stored.name].source)
+            .groupBy("owner_id")
+            .agg(F.min("start_date").alias("first_day"), F.max("end_date").alias("last_day"))
         )
+        admitted = F.isnotnull("first_day")
+        if feed.mark:
+            admitted &= F.col("date") >= F.coalesce("mark", "first_day")
+        # The activity service takes no end date, and the expense service no date at all.
+        if feed.mark and feed is not ACTIVITY:
+            admitted &= F.col("date") <= F.col("last_day")
+        ranged = salted_join(entries, ranges, ["owner_id"], [feed.row_id])
+        return ranged.withColumn("admitted", admitted).drop("first_day", "last_day")
+
+    return admit
+
+
+def _count_skipped(feeds: Sequence[Feed], entries: Sequence[DataFrame]) -> list[Write]:
+    """An entry counts when it is first left out, and is taken off if it is admitted after all."""
+    change = (~F.col("admitted")).cast("int") - F.col("waited").cast("int")
+    changes = stack(
+        valid(rows).select("owner_id", *origin_columns(feed.stored), change.alias("change"))
+        for feed, rows in zip(feeds, entries)
     )
+    counts = changes.where("change != 0").groupBy(*SKIPPED.key)
+    return [append(SKIPPED, counts.agg(total("change").alias("skipped")))]
 
 
 def loads_by_owner_window(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_day: date = RUN_DAY
 ) -> DataFrame:
-    """Load every source within each owner's extract ranges, and count what each feed got.
+    """Load every source within each owner's extract range, and count what each feed has got.
 
-    A feed with stored rows is loaded from its mark, and any other from the range's start. Marks
-    come from the data folder's stored tables, so a second run admits the same rows and adds none.
-    An owner without a usable range for a source gets nothing from it. Unreadable and reversed
-    ranges go to the table ``unusable_extract_windows``.
+    A feed with rows in the merged tables is loaded from its mark, and any other from the range's
+    start. An owner without a usable range for a source gets nothing from it until they have one.
+    Unreadable and reversed ranges go to the table ``unusable_extract_windows``. The counts cover
+    all runs so far.
     """
     inputs, warehouse = DataFolder(spark, data_dir), Warehouse(spark, output_dir)
     resolved = resolve_windows(inputs.read(RUN_WINDOWS), run_day)
-    admit = partial(_with_admission, inputs=inputs, windows=usable_windows(resolved, "extract"))
-    find_new = partial(new_rows, inputs=inputs, warehouse=warehouse)
-    adopt_stored(ALL_FEEDS, inputs, warehouse)
-    with (
-        cached(*(feed.screened(inputs) for feed in ALL_FEEDS)) as screened,
-        cached(*map(admit, ALL_FEEDS, screened)) as entries,
-    ):
-        candidates = [rows.where("admitted") for rows in entries]
-        added = side_by_side(spark, find_new, ALL_FEEDS, candidates)
-        warehouse.commit(
-            *(append(feed.loaded, rows) for feed, rows in zip(ALL_FEEDS, added)),
-            set_aside(warehouse, ALL_FEEDS, screened),
-            report_unusable(resolved, "extract"),
-            label="load",
+    load(ALL_FEEDS, inputs, warehouse, WINDOWED_LOAD, within_owner_ranges(resolved), _count_skipped)
+    report = partial(publish_unusable, warehouse, resolved, "extract")
+    all_at_once(spark, report, SettledIds(warehouse).update)
+
+    merged = (
+        warehouse.read(table).select("owner_id", *origin_columns(table), "is_new", "date")
+        for table in (feed.loaded for feed in ALL_FEEDS)
+    )
+    return (
+        stack([warehouse.read(SKIPPED), *merged])
+        .groupBy(*SKIPPED.key)
+        .agg(
+            total("skipped").alias("skipped"),
+            F.count_if("is_new").alias("added"),
+            F.count("date").alias("row_count"),
+            F.min("date").alias("first_date"),
+            F.max("date").alias("last_date"),
         )
-        return materialize(_figures(entries, warehouse))
+    )

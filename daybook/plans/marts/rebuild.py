@@ -3,31 +3,22 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable
+from collections.abc import Mapping
 from dataclasses import replace
 from datetime import date
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.operators.lookup import salted_join
 from daybook.operators.shaping import stack
-from daybook.plans.ledger.reconciliation import reconcile
-from daybook.plans.marts.skis import ski_rows
-from daybook.plans.marts.vitals import VITAL_SOURCES, vital_rows
+from daybook.plans.ledger.reconciliation import ledger_of
+from daybook.plans.marts.skis import skis_of
+from daybook.plans.marts.vitals import vitals_of
 from daybook.plans.windows.ranges import report_unusable, resolve_windows, usable_windows
-from daybook.schemas import (
-    ACTIVITIES,
-    BANK_TRANSACTIONS,
-    LEDGER,
-    REPORTING_TABLES,
-    RUN_WINDOWS,
-    SHARED_EXPENSES,
-    SKIS,
-    VITALS,
-    Table,
-)
+from daybook.schemas import LEDGER, REPORTING_TABLES, RUN_WINDOWS, SKIS, VITALS, Table
 from daybook.settings import AS_OF, LEDGER_RULES, DateRange, LedgerRules
 from daybook.sources.data_folder import DataFolder
 from daybook.sources.warehouse import Warehouse, overwrite
@@ -35,16 +26,21 @@ from daybook.sources.warehouse import Warehouse, overwrite
 
 def rebuild_marts(
     warehouse: Warehouse,
-    read: Callable[[Table], DataFrame],
+    data_dir: str,
     window: DateRange,
     season: DateRange,
     rules: LedgerRules = LEDGER_RULES,
+    basis: Mapping[str, Any] | None = None,
 ) -> None:
-    """Overwrite the three reporting tables in one commit, so that readers never see a mix."""
+    """Overwrite the three reporting tables in one commit, so that readers never see a mix.
+
+    With its ``basis`` noted, the ledger can afterwards be updated day by day.
+    """
+    spark = warehouse.spark
     warehouse.commit(
-        overwrite(VITALS, vital_rows(*map(read, VITAL_SOURCES), window)),
-        overwrite(SKIS, ski_rows(read(ACTIVITIES), season)),
-        overwrite(LEDGER, reconcile(read(BANK_TRANSACTIONS), read(SHARED_EXPENSES), window, rules)),
+        overwrite(VITALS, vitals_of(spark, data_dir, window)),
+        overwrite(SKIS, skis_of(spark, data_dir, season)),
+        overwrite(LEDGER, ledger_of(spark, data_dir, window, rules)).noting(**basis or {}),
         label="marts",
     )
 
@@ -53,22 +49,14 @@ def _by_window(table: Table) -> Table:
     return replace(table, columns={"window_id": "bigint", **table.columns})
 
 
-def marts_by_owner_window(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    as_of: date = AS_OF,
-    rules: LedgerRules = LEDGER_RULES,
+def rebuild_by_window(
+    warehouse: Warehouse, data_dir: str, as_of: date, rules: LedgerRules = LEDGER_RULES
 ) -> DataFrame:
-    """Build the reporting tables over each owner's configured ranges, and summarise each range.
-
-    Every range is built in full, also where an owner's overlap, and rows carry its ``window_id``.
-    Only the dates that some range needs are read. Unreadable and reversed ranges go to the table
-    ``unusable_transform_windows`` and hold nobody else up.
-    """
-    inputs, warehouse = DataFolder(spark, data_dir), Warehouse(spark, output_dir)
-    target, names = F.col("target"), [table.name for table in REPORTING_TABLES]
-    resolved = resolve_windows(inputs.read(RUN_WINDOWS).where(target.isin(names)), as_of)
+    """Overwrite the reporting tables with the rows of each owner's ranges, and return those."""
+    spark, target = warehouse.spark, F.col("target")
+    configured = DataFolder(spark, data_dir).read(RUN_WINDOWS)
+    names = [table.name for table in REPORTING_TABLES]
+    resolved = resolve_windows(configured.where(target.isin(names)), as_of)
     windows = usable_windows(resolved, "transform")
     bounds = windows.groupBy(target).agg(F.min("start_date"), F.max("end_date")).collect()
     spans = defaultdict(DateRange, {name: DateRange(start, end) for name, start, end in bounds})
@@ -79,19 +67,35 @@ def marts_by_owner_window(
         inside = F.col("date").between(F.col("start_date"), F.col("end_date"))
         return salted_join(rows, own, ["owner_id"], ["date"], how, where=inside)
 
-    bank, shared = inputs.read(BANK_TRANSACTIONS), inputs.read(SHARED_EXPENSES)
     wanted = partial(in_windows, LEDGER, how="left_semi")
     marts = [
-        (VITALS, vital_rows(*map(inputs.read, VITAL_SOURCES), spans[VITALS.name])),
-        (SKIS, ski_rows(inputs.read(ACTIVITIES), spans[SKIS.name])),
-        (LEDGER, reconcile(bank, shared, spans[LEDGER.name], rules, narrow=wanted)),
+        (VITALS, vitals_of(spark, data_dir, spans[VITALS.name])),
+        (SKIS, skis_of(spark, data_dir, spans[SKIS.name])),
+        (LEDGER, ledger_of(spark, data_dir, spans[LEDGER.name], rules, wanted)),
     ]
     warehouse.commit(
         *(overwrite(_by_window(table), in_windows(table, rows)) for table, rows in marts),
         report_unusable(resolved, "transform"),
         label="marts",
     )
+    return windows
 
+
+def marts_by_owner_window(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: date = AS_OF,
+    rules: LedgerRules = LEDGER_RULES,
+) -> DataFrame:
+    """Build the reporting tables over each owner's configured ranges, and summarise each range.
+
+    Every range is built in full, also where an owner's overlap, and rows carry its ``window_id``.
+    Only the dates that some range needs are read. Unreadable and reversed ranges go to the table
+    ``unusable_transform_windows`` and hold nobody else up.
+    """
+    warehouse = Warehouse(spark, output_dir)
+    windows = rebuild_by_window(warehouse, data_dir, as_of, rules)
     written = stack(
         warehouse.read(_by_window(table)).select("window_id", "date") for table in REPORTING_TABLES
     )

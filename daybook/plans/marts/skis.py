@@ -37,7 +37,7 @@ def ski_rows(activities: DataFrame, season: DateRange = SKI_SEASON) -> DataFrame
 
 def skis_of(spark: SparkSession, data_dir: str, season: DateRange = SKI_SEASON) -> DataFrame:
     """:func:`ski_rows` over the stored activities of a data folder. Nothing is written."""
-    return ski_rows(DataFolder(spark, data_dir).read(ACTIVITIES), season)
+    return ski_rows(DataFolder(spark, data_dir).read(ACTIVITIES, season), season)
 
 
 def ski_mart(

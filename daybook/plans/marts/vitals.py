@@ -54,7 +54,8 @@ def vital_rows(
 
 def vitals_of(spark: SparkSession, data_dir: str, window: DateRange = ALL_DATES) -> DataFrame:
     """:func:`vital_rows` over the stored tables of a data folder. Nothing is written."""
-    return vital_rows(*map(DataFolder(spark, data_dir).read, VITAL_SOURCES), window)
+    inputs = DataFolder(spark, data_dir)
+    return vital_rows(*(inputs.read(table, window) for table in VITAL_SOURCES))
 
 
 def vitals_mart(

@@ -2,30 +2,58 @@
 
 from __future__ import annotations
 
-from datetime import date
+from collections.abc import Sequence
+from datetime import date, datetime, time, timedelta, timezone
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.operators.shaping import stack
 from daybook.plans.ingest.typed_tables import ALL_FEEDS
+from daybook.plans.ledger.settled import SettledIds
+from daybook.plans.ledger.update import KeptLedger
 from daybook.plans.loading.incremental import load
-from daybook.plans.marts.rebuild import rebuild_marts
+from daybook.plans.loading.windowed import within_owner_ranges
+from daybook.plans.marts.rebuild import rebuild_by_window, rebuild_marts
+from daybook.plans.windows.ranges import report_unusable, resolve_windows
 from daybook.schemas import (
     BANK_TRANSACTIONS,
     LEDGER,
     MONEY,
     MONEY_TOTAL,
     REPORTING_TABLES,
+    RUN_WINDOWS,
     SHARED_EXPENSES,
     STORED_TABLES,
     Table,
 )
-from daybook.settings import ALL_DATES, LEDGER_RULES, RUN_DAY, SKI_SEASON, DateRange, LedgerRules
+from daybook.settings import (
+    ALL_DATES,
+    LEDGER_RULES,
+    RUN_DAY,
+    RUN_DAYS,
+    SKI_SEASON,
+    DateRange,
+    LedgerRules,
+)
 from daybook.sources.data_folder import DataFolder
-from daybook.sources.warehouse import Warehouse, overwrite
+from daybook.sources.warehouse import Warehouse, Write, append, overwrite
 
 LAST_RUN = Table("last_run", {"run_day": "date"})
+RUN_FIGURES = Table(
+    "run_figures",
+    {
+        "run_day": "date",
+        "table_name": "string",
+        "owner_id": "bigint",
+        "row_count": "bigint",
+        "first_date": "date",
+        "last_date": "date",
+        "amount_total": MONEY_TOTAL,
+    },
+    key=("run_day", "table_name", "owner_id"),
+)
 
 _AMOUNTS = {BANK_TRANSACTIONS.name: "amount", SHARED_EXPENSES.name: "cost", LEDGER.name: "amount"}
 
@@ -78,7 +106,54 @@ def full_refresh(
     """
     warehouse = Warehouse(spark, output_dir)
     load([feed.within(extract) for feed in ALL_FEEDS], DataFolder(spark, data_dir), warehouse)
-    rebuild_marts(warehouse, warehouse.read, window or DateRange.trailing(run_day), season, rules)
-    finished = spark.range(1, numPartitions=1).select(F.lit(run_day).alias("run_day"))
-    warehouse.commit(overwrite(LAST_RUN, finished), label="refresh")
+    window = window or DateRange.trailing(run_day)
+    basis = KeptLedger(warehouse).basis(window, rules)
+    rebuild_marts(warehouse, warehouse.root, window, season, rules, basis)
+    warehouse.commit(_as_last_run(spark, run_day), label="refresh")
     return summarize_tables(warehouse)
+
+
+def _as_last_run(spark: SparkSession, run_day: date) -> Write:
+    one_row = spark.range(1, numPartitions=1)
+    return overwrite(LAST_RUN, one_row.select(F.lit(run_day).alias("run_day")))
+
+
+def _fetched_by(day: date) -> Column:
+    midnight = datetime.combine(day + timedelta(days=1), time(), timezone.utc)
+    return F.col("fetched_at") < F.lit(midnight)
+
+
+def scheduled_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_days: Sequence[date] = RUN_DAYS,
+    rules: LedgerRules = LEDGER_RULES,
+) -> DataFrame:
+    """Load and rebuild within each owner's ranges on successive days, and summarise every run.
+
+    A run takes what was fetched after the day of the run before it and up to its own, in UTC; the
+    last one also takes the rest. It resolves all ranges as of its own day, and loads from the marks
+    that the earlier runs left. What it skips is not tried again. A run's figures are committed last
+    and record it as done, so after a stop the job goes on with the first run that is not.
+    """
+    inputs, warehouse = DataFolder(spark, data_dir), Warehouse(spark, output_dir)
+    days = sorted(set(run_days))
+    due_by = [F.lit(False), *map(_fetched_by, days[:-1]), F.lit(True)]
+    for day, (due_before, due) in zip(days, pairwise(due_by)):
+        run, its_load = f"{day:%Y%m%d}_refresh", f"{day:%Y%m%d}_load"
+        if warehouse.has_committed(run):
+            continue
+        resolved = resolve_windows(inputs.read(RUN_WINDOWS), day)
+        if not warehouse.has_committed(its_load):
+            admit = within_owner_ranges(resolved)
+            load(ALL_FEEDS, inputs, warehouse, its_load, admit, only=due & ~due_before)
+        SettledIds(warehouse, rules).update()
+        rebuild_by_window(warehouse, warehouse.root, day, rules)
+        warehouse.commit(
+            append(RUN_FIGURES, summarize_tables(warehouse).withColumn("run_day", F.lit(day))),
+            report_unusable(resolved, "extract"),
+            _as_last_run(spark, day),
+            label=run,
+        )
+    return warehouse.read(RUN_FIGURES).where(F.col("run_day").isin(days))

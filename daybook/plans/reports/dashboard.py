@@ -77,8 +77,8 @@ def dashboard_tiles(
     rules: LedgerRules = LEDGER_RULES,
 ) -> DataFrame:
     """Write the reporting tables and return every owner's headline figures as display text."""
-    inputs, warehouse = DataFolder(spark, data_dir), Warehouse(spark, output_dir)
-    rebuild_marts(warehouse, inputs.read, DateRange.trailing(as_of), season, rules)
+    warehouse = Warehouse(spark, output_dir)
+    rebuild_marts(warehouse, data_dir, DateRange.trailing(as_of), season, rules)
     return tiles_of(*map(warehouse.read, (SKIS, LEDGER, VITALS)), as_of)
 
 
@@ -95,8 +95,7 @@ def daily_owner_summary(
     day = ["owner_id", "date"]
     sport = (
         DataFolder(spark, data_dir)
-        .read(ACTIVITIES)
-        .where(window.covers())
+        .read(ACTIVITIES, window)
         .groupBy(day)
         .agg(F.count("*").alias("activity_count"), F.sum("moving_time").alias("moving_seconds"))
     )

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from daybook.functions.conditions import first_that_holds
 from daybook.functions.dates import period_columns, resolve_date_phrase
+from daybook.operators.merging import row_changes
 from daybook.schemas import RUN_WINDOWS, Table
 from daybook.settings import AS_OF
 from daybook.sources.data_folder import DataFolder
-from daybook.sources.warehouse import Write, overwrite
+from daybook.sources.warehouse import Warehouse, Write, overwrite
 
 # The most dates that the wearable service returns for one request.
 DATES_PER_REQUEST = 101
@@ -46,6 +47,14 @@ def report_unusable(resolved: DataFrame, step: str) -> Write:
     return overwrite(unusable_windows_table(step), unusable)
 
 
+def publish_unusable(warehouse: Warehouse, resolved: DataFrame, step: str) -> None:
+    """Commit :func:`report_unusable`, unless the table already says the same."""
+    report = report_unusable(resolved, step)
+    is_known = warehouse.holds(report.table)
+    if not (is_known and row_changes(warehouse.read(report.table), report.rows).isEmpty()):
+        warehouse.commit(report, label="windows")
+
+
 def resolve_date_bounds(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Resolve every owner's configured date phrases into dates, and validate them."""
     resolved = resolve_windows(DataFolder(spark, data_dir).read(RUN_WINDOWS), as_of)

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 MONEY = "decimal(18,2)"
 MONEY_TOTAL = "decimal(28,2)"
+KEY_HASH = "key_hash"
 
 
 @dataclass(frozen=True)
@@ -14,8 +15,9 @@ class Table:
     """A table's name, its columns with their Spark SQL types, and its layout on disk.
 
     ``key`` says which rows are versions of the same record. ``split_by`` names text columns that
-    are never null and become folders. ``order_by`` sorts the whole table, and ``cluster_by`` only
-    each file, which costs no shuffle and lets readers skip pages.
+    are never null and become folders, and ``by_month`` makes a folder for each month of ``date``.
+    ``order_by`` sorts the whole table, and ``cluster_by`` only each file, which costs no shuffle
+    and lets readers skip pages. A table with ``buckets`` is dealt into them by its ``key_hash``.
     """
 
     name: str
@@ -24,6 +26,8 @@ class Table:
     split_by: tuple[str, ...] = ()
     order_by: tuple[str, ...] = ()
     cluster_by: tuple[str, ...] = ()
+    by_month: bool = False
+    buckets: int = 0
 
     @property
     def ddl(self) -> str:
@@ -61,7 +65,8 @@ BANK_TRANSACTIONS = Table(
         "amount": MONEY,
     },
     key=("owner_id", "account", "id"),
-    split_by=("account",),
+    cluster_by=("date",),
+    by_month=True,
 )
 
 SHARED_EXPENSES = Table(
@@ -82,6 +87,8 @@ SHARED_EXPENSES = Table(
         "group_name": "string",
     },
     key=("owner_id", "id"),
+    cluster_by=("date",),
+    by_month=True,
 )
 
 ACTIVITIES = Table(
@@ -103,13 +110,15 @@ ACTIVITIES = Table(
         "max_speed": "double",
     },
     key=("owner_id", "id"),
+    cluster_by=("date",),
+    by_month=True,
 )
 
 
-def _wearable(name: str, content: Mapping[str, str], split_by: tuple[str, ...] = ()) -> Table:
+def _wearable(name: str, content: Mapping[str, str], *cluster_by: str) -> Table:
     """The wearable service gives its readings no id, so a row is identified by all it holds."""
-    columns = {"id": "bigint", "owner_id": "bigint", **content}
-    return Table(name, columns, key=("owner_id", *content), split_by=split_by)
+    columns, key = {"id": "bigint", "owner_id": "bigint", **content}, ("owner_id", *content)
+    return Table(name, columns, key, cluster_by=(*cluster_by, "date"), by_month=True)
 
 
 HEART_DAYS = _wearable(
@@ -136,7 +145,7 @@ SLEEP_SESSIONS = _wearable(
 )
 
 DAILY_READINGS = _wearable(
-    "daily_readings", {"feed": "string", "date": "date", "value": "double"}, split_by=("feed",)
+    "daily_readings", {"feed": "string", "date": "date", "value": "double"}, "feed"
 )
 
 # The feeds of the expense, activity and wearable services, as those services name them.

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 AS_OF = date(2023, 7, 12)
 RUN_DAY = date(2023, 7, 31)
+RUN_DAYS = (date(2023, 7, 17), date(2023, 7, 24), RUN_DAY)
 REPORT_WEEKS = 12
 
 

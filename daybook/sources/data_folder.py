@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from daybook.operators.shaping import conform
 from daybook.schemas import Table
-from daybook.sources.filesystem import exists, is_file
+from daybook.settings import ALL_DATES, DateRange
+from daybook.sources.filesystem import exists, is_file, literal_path
 from daybook.sources.warehouse import Warehouse
 
 _BYTES_WORTH_A_TASK = 192 * 1024
@@ -32,11 +34,16 @@ class DataFolder:
         """Whether the folder holds ``table``."""
         return exists(self.spark, self._path_of(table)) or self._as_warehouse().holds(table)
 
-    def read(self, table: Table) -> DataFrame:
-        """All rows of ``table``, which must exist."""
+    def read(self, table: Table, within: DateRange = ALL_DATES) -> DataFrame:
+        """The rows of ``table``, which must exist. Of a loaded one, only the months ``within``."""
         if self._as_warehouse().holds(table):
-            return self._as_warehouse().read(table)
-        return self.spark.read.schema(table.ddl).parquet(self._path_of(table))
+            return self._as_warehouse().read(table, within)
+        rows = self.spark.read.schema(table.ddl).parquet(self._path_of(table))
+        return rows if within == ALL_DATES else rows.where(within.covers())
+
+    def read_files(self, table: Table, paths: Sequence[str]) -> DataFrame:
+        """The rows in some of the :meth:`files` of ``table``."""
+        return self.spark.read.schema(table.ddl).parquet(*map(literal_path, paths))
 
     def read_spread(self, table: Table) -> DataFrame:
         """All rows of ``table``, for work that costs far more than reading; see :meth:`spread`."""

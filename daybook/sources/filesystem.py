@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from uuid import uuid4
@@ -25,7 +26,21 @@ def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str
     if not system.exists(location):
         return []
     matching = system.listStatus(location, _hadoop(spark, "GlobFilter")(pattern))
-    return sorted(status.getPath().getName() for status in matching)
+    # Asking the JVM for each name on its own would be slow for a long list.
+    paths = _hadoop(spark, "FileUtil").stat2Paths(matching)
+    listed = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("/\n/")
+    return sorted(path.rpartition("/")[2] for path in listed.split("/\n/") if path)
+
+
+def literal_path(path: str) -> str:
+    """``path`` as a glob pattern that matches nothing else. Spark's readers take patterns."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files in ``folder`` and below."""
+    system, location = _locate(spark, folder)
+    return system.getContentSummary(location).getLength()
 
 
 def exists(spark: SparkSession, path: str) -> bool:

@@ -7,14 +7,20 @@ file says that all writes of its commit are complete::
     <root>/<table>/part=<commit>.<mode>/...
     <root>/_commits/<commit>
 
+Small parts are merged with others of their size as they pile up. Every row keeps the number of the
+commit that brought it, so a merge changes neither a table's version nor what was added since one.
+
 Nothing is renamed or deleted, which makes this safe on object stores and for readers that are
 still running. Each table may have one writer at a time; plain appends may have several.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import json
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
+from functools import cache, partial
+from typing import Any, NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,19 +28,28 @@ from pyspark.sql import functions as F
 
 from daybook.functions.conditions import all_of
 from daybook.operators.execution import side_by_side
-from daybook.operators.ranking import sort_evenly
 from daybook.operators.shaping import conform, no_rows
 from daybook.schemas import Table
+from daybook.settings import ALL_DATES, DateRange
 from daybook.sources.filesystem import (
     create_marker,
+    folder_bytes,
     full_path,
     is_file,
     list_names,
     read_note,
     write_note,
 )
+from daybook.sources.layout import read_parts, write_part
 from daybook.sources.scratch import scratch_folder
 
+# A merge takes at least this many parts, and grows the largest of them at least this many times.
+# So a row is rewritten only a logarithmic number of times, and a table has few parts.
+MERGE_PARTS = 8
+MERGE_GROWTH = 3
+
+_REPLACING = ("upsert", "withdraw")
+
 
 @dataclass(frozen=True)
 class Write:
@@ -43,21 +58,26 @@ class Write:
     mode: str
     table: Table
     rows: DataFrame
+    note: Mapping[str, Any] = field(default_factory=dict)
+
+    def noting(self, **note: Any) -> Write:
+        """The write with a few JSON values beside it, such as what the table was derived from."""
+        return replace(self, note=note)
 
 
 def overwrite(table: Table, rows: DataFrame) -> Write:
     """Make ``rows`` the whole table."""
-    return Write("overwrite", table, _laid_out(table, rows))
+    return Write("overwrite", table, conform(rows, table))
 
 
 def append(table: Table, rows: DataFrame) -> Write:
     """Add ``rows`` to the table."""
-    return Write("append", table, _laid_out(table, rows))
+    return Write("append", table, conform(rows, table))
 
 
 def upsert(table: Table, rows: DataFrame) -> Write:
     """Add ``rows`` in place of all rows that earlier commits gave their keys."""
-    return Write("upsert", table, _laid_out(table, rows))
+    return Write("upsert", table, conform(rows, table))
 
 
 def withdraw(table: Table, rows: DataFrame) -> Write:
@@ -65,24 +85,27 @@ def withdraw(table: Table, rows: DataFrame) -> Write:
     return Write("withdraw", table, rows.select(*table.key))
 
 
-def _laid_out(table: Table, rows: DataFrame) -> DataFrame:
-    rows = conform(rows, table)
-    if table.order_by:
-        return sort_evenly(rows, table.order_by)
-    if table.cluster_by:
-        return rows.sortWithinPartitions(*table.split_by, *table.cluster_by)
-    return rows
+def parts_to_merge(sizes: Sequence[int]) -> int:
+    """How many parts are worth merging, from the newest back, given their sizes in that order."""
+    counts = range(len(sizes), MERGE_PARTS - 1, -1)
+    return next((n for n in counts if sum(sizes[:n]) >= MERGE_GROWTH * max(sizes[:n])), 0)
 
 
-def _not_replaced(rows: DataFrame, replacing: DataFrame, key: Sequence[str]) -> DataFrame:
-    latest = replacing.groupBy(*key).agg(F.max("_commit").alias("_commit"))
-    same_key = all_of(F.col(f"old.{name}").eqNullSafe(F.col(f"new.{name}")) for name in key)
-    is_older = F.col("old._commit") < F.col("new._commit")
-    return rows.alias("old").join(latest.alias("new"), same_key & is_older, "left_anti")
+class _Part(NamedTuple):
+    commit: str
+    mode: str
+
+    def __str__(self) -> str:
+        return f"part={self.commit}.{self.mode}"
 
+    @property
+    def number(self) -> int:
+        return int(self.commit[:9])
 
-def _number(part: str) -> int:
-    return int(part.split("-")[0])
+    @property
+    def tier(self) -> int:
+        """How many merges lie behind it. Its name sorts after those of the parts it replaces."""
+        return int(self.commit.split("-")[0][10:] or 0)
 
 
 class Warehouse:
@@ -91,20 +114,26 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
         self.root = root or scratch_folder(spark)
+        # A committed part never changes.
+        self._bytes_in = cache(partial(folder_bytes, spark))
 
     def commit(self, *writes: Write, label: str = "job") -> None:
         """Carry out ``writes`` side by side, then make them all visible in one step."""
         if not writes:
             return
-        taken = (_number(part) for write in writes for part in self._parts(write.table))
-        commit = f"{max(taken, default=0) + 1:09d}-{uuid4().hex[:12]}-{label}"
+        tables = {write.table.name: write.table for write in writes}
+        taken = {name: self._parts(table) for name, table in tables.items()}
+        number = 1 + max((parts[-1].number for parts in taken.values() if parts), default=0)
+        commit = f"{number:09d}-{uuid4().hex[:12]}-{label}"
 
         def save(write: Write) -> None:
-            folder = self._folder(write.table, f"{commit}.{write.mode}")
-            write.rows.write.partitionBy(*write.table.split_by).parquet(folder)
+            rows = write.rows.withColumn("_commit", F.lit(number))
+            self._save(write.table, _Part(commit, write.mode), rows, note=write.note)
 
         side_by_side(self.spark, save, writes)
-        create_marker(self.spark, f"{self.root}/_commits/{commit}")
+        create_marker(self.spark, self._marker(commit))
+        crowded = [tables[name] for name, parts in taken.items() if len(parts) + 1 >= MERGE_PARTS]
+        side_by_side(self.spark, self._merge_small_parts, crowded)
 
     def has_committed(self, label: str) -> bool:
         """Whether a commit with this label is complete, so that a replay can be skipped."""
@@ -112,23 +141,39 @@ class Warehouse:
 
     def holds(self, table: Table) -> bool:
         """Whether ``table`` has ever been committed, even without rows."""
-        return self.latest_commit(table) is not None
-
-    def latest_commit(self, table: Table) -> str | None:
-        """The commit that last changed ``table``, if any has."""
-        return next((part.rsplit(".", 1)[0] for part in self._live_parts(table)), None)
+        return self.version(table) > 0
 
     def version(self, table: Table) -> int:
         """A number that rises with every commit to ``table``; 0 before the first."""
-        return _number(self.latest_commit(table) or "0")
+        return next((part.number for part in self._live_parts(table)), 0)
 
-    def appended_since(self, table: Table, version: int) -> DataFrame | None:
-        """The rows appended after ``version``, or None if the table has changed in another way."""
-        parts = [part for part in self._live_parts(table) if _number(part) > version]
-        if not all(part.endswith(".append") for part in parts):
+    def note(self, table: Table) -> dict[str, Any]:
+        """What the latest commit to ``table`` noted; see :meth:`Write.noting`."""
+        return self._note_of(table, self._live_parts(table))
+
+    def size(self, table: Table) -> int:
+        """The bytes that a scan of the whole table reads."""
+        return sum(self._sizes(table, self._live_parts(table)))
+
+    def read(self, table: Table, within: DateRange = ALL_DATES) -> DataFrame:
+        """The table as of now; later commits do not change the result. Empty if never written."""
+        parts = self._live_parts(table)
+        with_rows = [part for part in parts if part.mode != "withdraw"]
+        if not with_rows:
+            return no_rows(self.spark, table)
+        return self._not_replaced(table, with_rows, parts, within).select(*table.columns)
+
+    def appended_since(self, table: Table, version: int, upserts: bool = False) -> DataFrame | None:
+        """The rows appended after ``version``, or None if the table has changed in another way.
+
+        With ``upserts``, the rows that they added count as appended.
+        """
+        parts = [part for part in self._live_parts(table) if part.number > version]
+        if not all(part.mode == "append" or (upserts and part.mode == "upsert") for part in parts):
             return None
-        rows = self._scan(table, parts) if parts else no_rows(self.spark, table)
-        return rows.select(*table.columns)
+        if not parts:
+            return no_rows(self.spark, table)
+        return self._scan(table, parts).where(F.col("_commit") > version).select(*table.columns)
 
     def input_folder(self) -> str | None:
         """The data folder that the loaded tables here were last loaded from, if any."""
@@ -140,53 +185,102 @@ class Warehouse:
         if path not in (self.input_folder(), full_path(self.spark, self.root)):
             write_note(self.spark, f"{self.root}/_input_folder", path)
 
-    def read(self, table: Table) -> DataFrame:
-        """The table as of now; later commits do not change the result. Empty if never written."""
-        parts = self._live_parts(table)
-        with_rows = [part for part in parts if not part.endswith(".withdraw")]
-        if not with_rows:
-            return no_rows(self.spark, table)
-        rows = self._scan(table, with_rows)
-        replacing = [part for part in parts if part.endswith((".upsert", ".withdraw"))]
-        if replacing and len(parts) > 1:
-            rows = _not_replaced(rows, self._scan(table, replacing), table.key)
-        return rows.select(*table.columns)
-
     def compact(self, table: Table, max_parts: int = 1) -> None:
         """Rewrite ``table`` as one part if it has more than ``max_parts``, to keep reads fast."""
-        if len(self._live_parts(table)) > max_parts:
-            self.commit(overwrite(table, self.read(table)), label="compaction")
-
-    def unused_folders(self, table: Table) -> list[str]:
-        """Overwritten and unfinished parts. They can be expired while no job is running."""
-        live = set(self._live_parts(table))
-        return [self._folder(table, part) for part in self._parts(table) if part not in live]
-
-    def _scan(self, table: Table, parts: Sequence[str]) -> DataFrame:
-        rows = (
-            self.spark.read.schema(f"{table.ddl}, part string")
-            .option("basePath", f"{self.root}/{table.name}")
-            .parquet(*(self._folder(table, part) for part in parts))
-        )
-        # Spark reads the folder of an empty text back as null.
-        restored = {name: F.coalesce(name, F.lit("")) for name in table.split_by}
-        number = F.substring_index("part", "-", 1).cast("int")
-        return rows.withColumns({**restored, "_commit": number})
-
-    def _live_parts(self, table: Table) -> list[str]:
-        """The committed parts, from the newest back to the latest overwrite."""
-        live = []
+        parts = self._live_parts(table)
+        if len(parts) > max_parts:
+            rows = self.read(table).withColumn("_commit", F.lit(parts[0].number))
+            self._replace(table, parts, "overwrite", rows)
+
+    def unused_folders(self, *tables: Table) -> list[str]:
+        """Replaced and unfinished parts, by default of all tables. Expire them between jobs."""
+        tables = tables or [Table(name, {}) for name in list_names(self.spark, self.root, "[!_.]*")]
+        return [
+            self._folder(table, part)
+            for table in tables
+            for part in sorted(set(self._parts(table)).difference(self._live_parts(table)))
+        ]
+
+    def _merge_small_parts(self, table: Table) -> None:
+        for mode in (*_REPLACING, "append"):
+            live = self._live_parts(table)
+            alike = [part for part in live if part.mode == mode]
+            chosen = alike[: parts_to_merge(self._sizes(table, alike))]
+            if not chosen:
+                continue
+            # Withdrawn keys go only in a full rewrite, which they pay for once they are this many.
+            if mode == "withdraw" and 2 * sum(self._sizes(table, alike)) > self.size(table):
+                self.compact(table)
+            else:
+                self._replace(table, chosen, mode, self._not_replaced(table, chosen, live))
+
+    def _replace(self, table: Table, parts: Sequence[_Part], mode: str, rows: DataFrame) -> None:
+        tier = 1 + max(part.tier for part in parts)
+        commit = f"{parts[0].number:09d}_{tier:09d}-{uuid4().hex[:12]}-merge"
+        covered = set().union(*(self._covered_by(table, part) for part in parts))
+        replaced = [name for name in map(str, self._parts(table)) if name in covered]
+        note = self._note_of(table, parts)
+        self._save(table, _Part(commit, mode), rows, note=note, replaces=replaced)
+        create_marker(self.spark, self._marker(commit))
+
+    def _save(self, table: Table, part: _Part, rows: DataFrame, **beside: Any) -> None:
+        folder = self._folder(table, part)
+        write_part(rows, table, folder)
+        for name, content in beside.items():
+            if content:
+                write_note(self.spark, f"{folder}/_{name}.json", json.dumps(content))
+
+    def _beside(self, table: Table, part: _Part, name: str) -> Any:
+        text = read_note(self.spark, f"{self._folder(table, part)}/_{name}.json")
+        return json.loads(text or "{}")
+
+    def _note_of(self, table: Table, parts: Sequence[_Part]) -> dict[str, Any]:
+        latest = (part for part in parts if part.number == parts[0].number)
+        return next(filter(None, (self._beside(table, part, "note") for part in latest)), {})
+
+    def _not_replaced(
+        self, table: Table, parts: list[_Part], live: list[_Part], within: DateRange = ALL_DATES
+    ) -> DataFrame:
+        """The rows of ``parts`` whose keys no later commit has replaced or withdrawn."""
+        rows, since = self._scan(table, parts, within), parts[-1].number
+        later = [part for part in live if part.mode in _REPLACING and part.number > since]
+        if not later:
+            return rows
+        latest = self._scan(table, later).groupBy(*table.key).agg(F.max("_commit").alias("_commit"))
+        same_key = all_of(F.col(f"old.{key}").eqNullSafe(F.col(f"new.{key}")) for key in table.key)
+        is_older = F.col("old._commit") < F.col("new._commit")
+        return rows.alias("old").join(latest.alias("new"), same_key & is_older, "left_anti")
+
+    def _scan(self, table: Table, parts: list[_Part], within: DateRange = ALL_DATES) -> DataFrame:
+        numbered = replace(table, columns={**table.columns, "_commit": "int"})
+        return read_parts(self.spark, numbered, self._folder(table), list(map(str, parts)), within)
+
+    def _live_parts(self, table: Table) -> list[_Part]:
+        """The committed parts that no merge replaces, from the newest to the latest overwrite."""
+        live, covered = [], set()
         for part in reversed(self._parts(table)):
-            commit, mode = part.rsplit(".", 1)
-            if is_file(self.spark, f"{self.root}/_commits/{commit}"):
+            if str(part) in covered or not is_file(self.spark, self._marker(part.commit)):
+                continue
+            # Of two merges that appenders made of the same part at once, only one counts.
+            if covered.isdisjoint(own := self._covered_by(table, part)):
                 live.append(part)
-                if mode == "overwrite":
+                covered |= own
+                if part.mode == "overwrite":
                     break
         return live
 
-    def _parts(self, table: Table) -> list[str]:
-        names = list_names(self.spark, f"{self.root}/{table.name}", "part=*")
-        return [name.removeprefix("part=") for name in names]
+    def _covered_by(self, table: Table, part: _Part) -> set[str]:
+        return {str(part), *(self._beside(table, part, "replaces") if part.tier else ())}
+
+    def _sizes(self, table: Table, parts: Sequence[_Part]) -> list[int]:
+        return [self._bytes_in(self._folder(table, part)) for part in parts]
+
+    def _parts(self, table: Table) -> list[_Part]:
+        names = list_names(self.spark, self._folder(table), "part=*")
+        return [_Part(*name.removeprefix("part=").rsplit(".", 1)) for name in names]
+
+    def _marker(self, commit: str) -> str:
+        return f"{self.root}/_commits/{commit}"
 
-    def _folder(self, table: Table, part: str) -> str:
-        return f"{self.root}/{table.name}/part={part}"
+    def _folder(self, table: Table, *part: _Part) -> str:
+        return "/".join([self.root, table.name, *map(str, part)])

@@ -19,13 +19,14 @@ from pyspark.sql import functions as F
 from daybook.functions.measures import total
 from daybook.operators.execution import cached, side_by_side
 from daybook.operators.merging import earlier_rows, narrow_to_keys
-from daybook.operators.shaping import stack, without_nan
+from daybook.operators.shaping import stack
 from daybook.plans.ingest.bank import BANK
 from daybook.plans.ingest.feed import Feed, valid
 from daybook.plans.ingest.fitness import FITNESS_FEEDS
 from daybook.plans.ingest.quarantine import set_aside
 from daybook.plans.ingest.shared import SHARED
 from daybook.plans.loading.incremental import copy_stored
+from daybook.plans.loading.stored_keys import stored_keys
 from daybook.schemas import Table
 from daybook.sources.data_folder import DataFolder
 from daybook.sources.warehouse import Warehouse, Write, append, upsert
@@ -60,9 +61,7 @@ def stream_load(
 
     def first_versions(feed: Feed, screened: DataFrame) -> DataFrame:
         key, entries = feed.stored.key, valid(screened)
-        stored = without_nan(warehouse.read(feed.loaded))
-        stored = stored.withColumnRenamed("landed_id", feed.row_id)
-        known = narrow_to_keys(stored, entries, key)
+        known = narrow_to_keys(stored_keys(feed, warehouse), entries, key)
         return feed.completed(earlier_rows(entries, known, key, feed.landing_order), inputs)
 
     def displacements(feed: Feed, firsts: DataFrame) -> list[Write]:

@@ -21,7 +21,7 @@ from daybook.settings import LEDGER_RULES, REPORT_WINDOW, DateRange, LedgerRules
 from daybook.sources.data_folder import DataFolder
 from daybook.sources.scratch import scratch_space
 from daybook.sources.warehouse import Warehouse, append
-from daybook.streaming.runner import CATCH_UP, Commit, Pace, commit_each_batch, keep_compact
+from daybook.streaming.runner import CATCH_UP, Commit, Pace, commit_each_batch
 
 SETTLEMENTS = Table(
     "settlements",
@@ -126,14 +126,13 @@ def stream_reconciled_ledger(
     def catch_up() -> None:
         with scratch_space(spark) as keep:
             kept.update(window, rules, keep)
-        keep_compact(warehouse, kept.ledger, kept.changes)
 
     def take_batch(batch: DataFrame, commit: Commit) -> None:
         commit(*map(append, (kept.bank, kept.shared), _sides_of(batch)))
         catch_up()
 
     # An earlier run may have stopped between those two steps, or had another window.
-    if warehouse.holds(kept.bank) and not kept.is_current(window, rules):
+    if warehouse.holds(kept.bank):
         catch_up()
     both = _as_one_stream(*(inputs.stream(side, pace.files_per_batch) for side in _SIDES))
     commit_each_batch(both, take_batch, warehouse, kept.ledger.name, pace)

@@ -4,15 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from daybook.schemas import Table
-from daybook.sources.warehouse import Warehouse, Write, upsert
-
-# A table that a stream writes is rewritten in one piece once it has more parts than this.
-MAX_PARTS = 32
+from daybook.sources.warehouse import Warehouse, upsert
 
 
 @dataclass(frozen=True)
@@ -43,12 +41,6 @@ def run_stream(writer: DataStreamWriter, warehouse: Warehouse, name: str, pace:
         query.stop()
 
 
-def keep_compact(warehouse: Warehouse, *tables: Table) -> None:
-    """Keep the number of parts that a reader of these tables has to open bounded."""
-    for table in tables:
-        warehouse.compact(table, MAX_PARTS)
-
-
 def commit_each_batch(
     rows: DataFrame,
     step: Callable[[DataFrame, Commit], None],
@@ -65,14 +57,9 @@ def commit_each_batch(
     def run_batch(batch: DataFrame, batch_number: int) -> None:
         nonlocal may_be_replay
         label = f"{name}_{batch_number}"
-
-        def commit(*writes: Write) -> None:
-            warehouse.commit(*writes, label=label)
-            keep_compact(warehouse, *(write.table for write in writes))
-
         # Only the first micro-batch after a start can have run before.
         if not (may_be_replay and warehouse.has_committed(label)):
-            step(batch, commit)
+            step(batch, partial(warehouse.commit, label=label))
         may_be_replay = False
 
     run_stream(rows.writeStream.foreachBatch(run_batch), warehouse, name, pace)
@@ -87,7 +74,6 @@ def keep_current(results: DataFrame, table: Table, warehouse: Warehouse, pace: P
 
     def save(changed: DataFrame, batch_number: int) -> None:
         warehouse.commit(upsert(table, changed), label=f"{table.name}_{batch_number}")
-        keep_compact(warehouse, table)
 
     writer = results.writeStream.outputMode("update").foreachBatch(save)
     run_stream(writer, warehouse, table.name, pace)

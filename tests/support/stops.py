@@ -4,12 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
 
 import pytest
 
 from daybook.sources import warehouse
 
 
+def files_in(folder: str | Path) -> dict[Path, int]:
+    """When each file below ``folder`` was written, to show that a second run writes none."""
+    return {file: file.stat().st_mtime_ns for file in Path(folder).rglob("*") if file.is_file()}
+
+
 @contextmanager
 def stopped_at(label: str, committed: bool = False) -> Iterator[None]:
     """Expect the block to stop at the commit ``label``, with all of that commit's files written.

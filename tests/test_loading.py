@@ -150,7 +150,7 @@ def test_the_next_fetch_starts_from_what_was_loaded(spark, data_dir, output_dir)
         )
 
 
-def test_each_source_is_loaded_within_its_owners_windows(spark, data_dir, output_dir):
+def test_each_source_is_loaded_within_the_span_of_its_owners_windows(spark, data_dir, output_dir):
     entries = [t.entry(date, f"2023-{date}") for date in ("01-15", "03-15", "05-15", "06-01")]
     outing = {"id": 1, "moving_time": 1, "elapsed_time": 1}
     outing |= dict.fromkeys(["start_date", "start_date_local"], "2023-07-01T08:00:00Z")
@@ -170,7 +170,7 @@ def test_each_source_is_loaded_within_its_owners_windows(spark, data_dir, output
         ],
     )
     expected = [
-        (1, "bank", "aspiration", 1, 1, 1, t.day("01-15"), t.day("01-15")),
+        (1, "bank", "aspiration", 0, 2, 2, t.day("01-15"), t.day("03-15")),
         (1, "bank", "card", 2, 2, 3, t.day("03-15"), t.day("05-15")),
         (1, "shared", "expenses", 0, 1, 1, t.day("07-01"), t.day("07-01")),
         (1, "activities", "activities", 0, 1, 1, t.day("07-01"), t.day("07-01")),

@@ -97,7 +97,8 @@ def test_a_wearable_load_scans_only_the_stored_days_that_landed(spark, data_dir,
     stored = [t.worn(1, "06-30", feed="body/weight")]
     t.write_tables(data_dir, daily_readings=stored, fitness_responses=fetched)
     daily_series_incremental_load(spark, data_dir)
-    (scan,) = (one for one in written_scans("daily_readings") if "/part=" in one and "value" in one)
+    assert not any("/part=" in one and "value" in one for one in written_scans("daily_readings"))
+    (scan,) = written_scans("daily_readings_keys")
     assert "GreaterThanOrEqual(date,2023-07-01)" in scan
 
 

@@ -10,6 +10,7 @@ import pytest
 
 from daybook.plans.ingest.fitness import ACTIVITY
 from daybook.plans.ingest.quarantine import QUARANTINE
+from daybook.plans.ledger.update import KeptLedger
 from daybook.schemas import (
     ACTIVITIES,
     BANK_PAGES,
@@ -106,24 +107,50 @@ def test_late_arrivals_change_and_withdraw_ledger_rows(spark, data_dir, output_d
     assert_rows(ledger(), [("meal", 30)])
 
 
-def test_a_loading_stream_keeps_its_tables_in_few_parts(spark, data_dir, output_dir, monkeypatch):
-    monkeypatch.setattr(runner, "MAX_PARTS", 2)
+@pytest.fixture
+def eager_merges(monkeypatch):
+    monkeypatch.setattr("daybook.sources.warehouse.MERGE_PARTS", 2)
+    monkeypatch.setattr("daybook.sources.warehouse.MERGE_GROWTH", 1)
+
+
+def test_a_loading_stream_keeps_its_tables_in_few_parts(spark, data_dir, output_dir, eager_merges):
     t.write_tables(data_dir)
     for number in range(4):
         t.land(data_dir, BANK_PAGES, [t.page(9 - number, [t.entry("a"), t.entry(None)])])
     loaded = loads.stream_bank_load(spark, data_dir, output_dir, FILE_BY_FILE)
     assert_rows(loaded.select("id", "page_id"), [("a", 6)])
-    for table in (BANK_TRANSACTIONS, QUARANTINE):
-        assert len(Warehouse(spark, output_dir)._live_parts(table)) <= 2
+    bank, rejects = map(Warehouse(spark, output_dir)._live_parts, (BANK_TRANSACTIONS, QUARANTINE))
+    assert sorted(part.mode for part in bank) == ["append", "overwrite", "upsert"]
+    assert bank[-1].commit.endswith("copy")
+    assert len(rejects) == 1
 
 
-def test_running_results_are_compacted_as_the_stream_goes(spark, data_dir, output_dir, monkeypatch):
-    monkeypatch.setattr(runner, "MAX_PARTS", 2)
+def test_running_results_are_merged_as_the_stream_goes(spark, data_dir, output_dir, eager_merges):
     for number in range(3):
         t.land(data_dir, ACTIVITIES, [t.activity(number, f"01-0{3 - number}", "Snowboard")])
     result = totals.stream_ski_totals(spark, data_dir, output_dir, FILE_BY_FILE)
     assert_rows(result.select("ski_days"), [(3,)])
-    assert len(Warehouse(spark, output_dir).unused_folders(totals.SKI_TOTALS)) == 3
+    assert len(Warehouse(spark, output_dir)._live_parts(totals.SKI_TOTALS)) == 1
+
+
+def test_merges_never_make_the_streamed_ledger_redo_its_window(
+    spark, data_dir, output_dir, eager_merges, monkeypatch
+):
+    redone, stale_days = [], KeptLedger.stale_days
+
+    def note_days(*arguments):
+        days = stale_days(*arguments)
+        redone.append(None if days is None else rows_of(days, "date"))
+        return days
+
+    monkeypatch.setattr(KeptLedger, "stale_days", note_days)
+    t.land(data_dir, SHARED_EXPENSES, [])
+    for date in ("05-01", "06-01", "07-01"):
+        t.land(data_dir, BANK_TRANSACTIONS, [t.bank(date, date, 1)])
+    ledger = money.stream_reconciled_ledger(spark, data_dir, output_dir, FILE_BY_FILE)
+    assert ledger.count() == 3
+    assert Warehouse(spark, output_dir).has_committed("merge")
+    assert redone == [None, [(t.day("06-01"),)], [(t.day("07-01"),)]]
 
 
 def test_a_stream_with_an_interval_keeps_taking_in_files(spark, data_dir, output_dir):
