@@ -4,6 +4,10 @@ Prose compresses to a narrow band of ratios. Keyword lists, padding and loops fa
 encoded or random data lies above. Longer texts compress better, so the band depends on the length,
 and it is measured on the corpus itself. Fixed-size chunks are judged as well as the whole text,
 since a repetitive half and a random half can add up to an ordinary ratio.
+
+UTF-8 spends two or three bytes on a letter of most alphabets, which would make their prose look
+repetitive. So letters beyond Latin-1 are measured as one byte each. Scripts of thousands of signs
+keep their bytes, and the texts that are mostly in those have bands of their own.
 """
 
 from __future__ import annotations
@@ -19,7 +23,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.llm.arrays import from_strings, owners, ranges, sums
+from daybook.llm.arrays import from_strings, owners, ranges, sums, to_strings
 from daybook.llm.kernels import Columns, map_slices, with_computed
 from daybook.llm.words import Words, is_space, split_words
 
@@ -27,6 +31,8 @@ SYMBOLS = b"#*$%&|<>"
 
 _LEVEL = 3
 _STEP = 0.002
+# In UTF-8, these bytes start the first code point after Latin-1, and the East Asian scripts.
+_FIRST_OTHER_LEAD, _FIRST_WIDE_LEAD = 0xC4, 0xE3
 # Every length starts out with this many imagined documents, spread by 7% around ordinary prose.
 _PRIOR_DOCUMENTS = 40
 _PRIOR_SPREAD = 0.07
@@ -61,7 +67,7 @@ class QualityRules:
 
 
 @dataclass(frozen=True)
-class Bands:
+class Band:
     """The limits at some lengths (as powers of two), as logarithms of a ratio over prose's."""
 
     octaves: tuple[float, ...]
@@ -75,6 +81,21 @@ class Bands:
         return prose * np.exp(low), prose * np.exp(high)
 
 
+@dataclass(frozen=True)
+class Bands:
+    """The band for texts in ``alphabets``, and that for those in ``wide_scripts``."""
+
+    alphabets: Band
+    wide_scripts: Band
+
+    def limits(
+        self, sizes: np.ndarray | int, is_wide: np.ndarray | bool = False
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The limits of each text, from the band of its script."""
+        both = zip(self.wide_scripts.limits(sizes), self.alphabets.limits(sizes))
+        return tuple(np.where(is_wide, wide, narrow) for wide, narrow in both)
+
+
 def fit_bands(docs: DataFrame, rules: QualityRules = QualityRules()) -> Bands:
     """Measure the usual ratios of every length on all of ``docs``.
 
@@ -85,14 +106,19 @@ def fit_bands(docs: DataFrame, rules: QualityRules = QualityRules()) -> Bands:
     Only a hash of each text is shuffled, and only a histogram of fixed resolution is collected.
     """
     votes = partial(_histogram_cells, rules=rules)
-    cells = map_slices(docs.select("text"), votes, "content long, octave int, step int").distinct()
-    histograms = defaultdict(Counter)
-    for octave, step, documents in cells.groupBy("octave", "step").count().collect():
-        histograms[octave][step * _STEP] = documents
+    schema = "content long, is_wide boolean, octave int, step int"
+    cells = map_slices(docs.select("text"), votes, schema).distinct()
+    histograms = defaultdict(Counter), defaultdict(Counter)
+    for is_wide, octave, step, documents in cells.groupBy(cells.columns[1:]).count().collect():
+        histograms[is_wide][octave][step * _STEP] = documents
+    return Bands(*(_band_of_script(by_length, rules) for by_length in histograms))
+
+
+def _band_of_script(histograms: dict[int, Counter], rules: QualityRules) -> Band:
     octaves = sorted(histograms) or [0]
     overall = _across_lengths([histograms[octave] for octave in octaves])
     edges = [_band(histograms[octave], *overall, rules) for octave in octaves]
-    return Bands(tuple(octave + 0.5 for octave in octaves), *zip(*edges))
+    return Band(tuple(octave + 0.5 for octave in octaves), *zip(*edges))
 
 
 def judge_quality(
@@ -135,6 +161,23 @@ def _utf8(docs: pa.RecordBatch) -> list[bytes]:
     return docs["text"].cast(pa.large_binary()).fill_null(b"").to_pylist()
 
 
+def _narrowed(docs: pa.RecordBatch) -> tuple[list[bytes], np.ndarray]:
+    """The texts as they are compressed, and whether wide scripts fill most of each.
+
+    A code point between Latin-1 and those scripts becomes one byte: 128 plus its last seven bits.
+    """
+    data, bounds = from_strings(docs["text"])
+    leads = np.flatnonzero(data >= _FIRST_OTHER_LEAD)
+    is_wide = data[leads] >= _FIRST_WIDE_LEAD
+    first, wide_signs = leads[~is_wide], np.diff(np.searchsorted(leads[is_wide], bounds))
+    last = np.minimum(first + 1 + (data[first] >= 0xE0), len(data) - 1)
+    narrowed, is_spare = data.copy(), np.zeros(len(data), bool)
+    narrowed[last] |= data[last - 1] << 6
+    is_spare[first] = is_spare[last - 1] = True
+    bounds = bounds - np.searchsorted(np.flatnonzero(is_spare), bounds)
+    return to_strings(narrowed[~is_spare], bounds).to_pylist(), 6 * wide_signs > np.diff(bounds)
+
+
 def _sizes_and_ratios(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     compress = zstandard.ZstdCompressor(level=_LEVEL, write_content_size=False).compress
     sizes = np.array([len(text) for text in texts], np.int64)
@@ -144,11 +187,12 @@ def _sizes_and_ratios(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 def _histogram_cells(docs: pa.RecordBatch, rules: QualityRules) -> Columns:
     words = split_words(docs["text"])
     loops = 100 * _repeated_words(words) > rules.max_repeat_percent * words.counts()
-    passes = (words.counts() >= rules.min_words) & ~loops
-    texts = [text for text, passed in zip(_utf8(docs), passes) if text and passed]
+    passes = (words.counts() >= max(rules.min_words, 1)) & ~loops
+    texts, is_wide = _narrowed(docs.filter(passes))
     sizes, ratios = _sizes_and_ratios(texts)
     return {
         "content": [xxhash.xxh3_64_intdigest(text) >> 1 for text in texts],
+        "is_wide": is_wide,
         "octave": np.log2(sizes).astype(np.int32),
         "step": np.rint(np.log(ratios / _prose_ratio(sizes)) / _STEP).astype(np.int32),
     }
@@ -198,16 +242,18 @@ def _measure(docs: pa.RecordBatch, rules: QualityRules, bands: Bands) -> Columns
     texts, words = _utf8(docs), split_words(docs["text"])
     data, bounds = from_strings(docs["text"])
     starts_character = (data & 0xC0) != 0x80
-    sizes, ratios = _sizes_and_ratios(texts)
-    lowest, highest = bands.limits(sizes)
+    narrowed, is_wide = _narrowed(docs)
+    sizes, ratios = _sizes_and_ratios(narrowed)
+    lowest, highest = bands.limits(sizes, is_wide)
 
     # The last chunk ends with the text, so that all chunks have one length and cover every byte.
     width = rules.chunk_bytes
     chunks = np.where(sizes > width, -(-sizes // width), 0)
     owner = owners(chunks)
     starts = np.minimum(ranges(0, chunks) * width, sizes[owner] - width)
-    _, chunk_ratios = _sizes_and_ratios([texts[i][at : at + width] for i, at in zip(owner, starts)])
-    chunk_low, chunk_high = bands.limits(width)
+    cut = [narrowed[text][start : start + width] for text, start in zip(owner, starts)]
+    _, chunk_ratios = _sizes_and_ratios(cut)
+    chunk_low, chunk_high = bands.limits(width, is_wide[owner])
     repetitive = chunk_ratios < chunk_low * np.exp(-rules.chunk_slack)
     return {
         "n_words": words.counts(),

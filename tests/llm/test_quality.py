@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import base64
+import math
 import random
 from collections import Counter
+from string import ascii_letters
 
 import pytest
+import zstandard
 
 from daybook.llm.jobs import quality_verdicts
 from daybook.llm.quality import fit_bands, judge_quality
@@ -98,6 +101,41 @@ def test_junk_that_outnumbers_the_prose_of_its_length_goes_and_the_prose_stays(s
     assert_rows(kept, [(doc_id,) for doc_id in range(len(clean))])
 
 
+def in_script(content, first_letter):
+    """A made-up text with its Latin letters replaced by consecutive signs of another script."""
+    return content.translate({ord(old): new for new, old in enumerate(ascii_letters, first_letter)})
+
+
+def kept_plainly(content, bands):
+    def ratio(data):
+        return len(zstandard.ZstdCompressor(3, write_content_size=False).compress(data)) / len(data)
+
+    if measured_plainly(content)[-1]:
+        return False
+    points = list(map(ord, content))
+    data = b"".join(bytes([128 + n % 128]) if 255 < n < 0x3000 else chr(n).encode() for n in points)
+    is_wide = 3 * sum(point >= 0x3000 for point in points) > len(data) / 2
+    (low, high), (chunk_low, chunk_high) = (bands.limits(n, is_wide) for n in (len(data), 2048))
+    chunks = [data[: end + 2048][-2048:] for end in range(0, len(data), 2048) if len(data) > 2048]
+    odd = sum(not chunk_low * math.exp(-0.1) <= ratio(chunk) <= chunk_high for chunk in chunks)
+    return bool(low <= ratio(data) <= high and odd <= 0.3 * len(chunks))
+
+
+def test_prose_in_minority_scripts_stays_their_junk_goes_and_a_plain_version_agrees(spark):
+    cyrillic, devanagari, kana = 0x410, 0x905, 0x3041
+    clean = [text(prose(seed, 60 * (1 + seed % 10))) for seed in range(2000)]
+    clean += [in_script(content, cyrillic) for content in clean[:200]]
+    clean += [in_script(content, kana) for content in clean[:400]]
+    clean += [in_script(clean[5], devanagari), f"{clean[3]} {in_script(clean[4], cyrillic)}"]
+    junk = [in_script(text(keywords(200)), script) for script in (cyrillic, devanagari, kana)]
+    junk += [text(keywords(250), noise(2, 200)), *ODD_TEXTS]
+    docs = documents(spark, clean + junk)
+    bands = fit_bands(docs)
+    kept = [kept for _, kept in rows_of(judge_quality(docs, bands=bands), "doc_id", "kept")]
+    assert kept == [kept_plainly(content, bands) for content in clean + junk]
+    assert kept == [True] * len(clean) + [False] * len(junk)
+
+
 def test_a_lone_document_is_judged_against_ordinary_prose(spark):
     for content, kept in ((text(prose(1, 500)), True), (text(keywords(500)), False)):
         assert_rows(judge_quality(documents(spark, [content])).select("kept"), [(kept,)])
