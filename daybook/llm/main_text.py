@@ -3,11 +3,17 @@
 The template's own text is no data, so the article is sought among the slots. It is the container
 whose slots hold the most text, on this page and across the site. Adverts and comments fill slots
 too; they are told apart by lying in other containers, or by what the markup calls them.
+
+Inside the article, only tags such as ``nav`` and a block that is plainly named an advert go for
+their markup alone. Any other name, and any list of links, needs the template's support, and inline
+text is never dropped for its name.
 """
 
 from __future__ import annotations
 
 import json
+import re
+from collections import Counter
 from itertools import accumulate
 
 import pyarrow as pa
@@ -17,16 +23,22 @@ from pyspark.sql import functions as F
 from daybook.llm.kernels import Columns, columns_of, map_slices
 from daybook.llm.page_outline import (
     ARTICLE,
+    ASIDE_WORDS,
+    BOX,
     CLOSE,
     HEADING,
     HEADLINE,
+    HINTED_ASIDE,
     MAIN,
+    NAMED_ASIDE,
     PARAGRAPH,
+    SURE_ASIDE,
     TEXT,
     Entry,
     outline,
 )
 from daybook.llm.site_templates import (
+    PROSE_CHARACTERS,
     host_of,
     layout_of,
     layout_templates,
@@ -49,8 +61,8 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     The article's blocks are joined in page order by a blank line. ``templates`` comes from
     :func:`deduce_templates`, by default over ``pages`` themselves. A page whose host has no
     template, or that has no ``url``, is judged by its own text and markup. A null or empty page,
-    or one without an article, gives an empty text. Repeated rows give repeated results, and other
-    columns are ignored.
+    or one without an article, gives an empty text. Of equally full containers, the one that ends
+    first is taken. Repeated rows give repeated results, and other columns are ignored.
     """
     hosted = pages.select("page_id", "url", "html", host_of(F.col("url")).alias("host"))
     outlined = map_slices(hosted, _outline_pages, _OUTLINED)
@@ -87,8 +99,8 @@ class _Page:
             self.container[place] = parent if is_container else self.container[parent]
             opened += [place] * (entry.kind != TEXT)
 
-        self.blocks = [i for i, one in enumerate(entries) if one.kind == TEXT and not one.aside]
-        prose = [i for i in self.blocks if entries[i].weight]
+        self.blocks = [i for i, one in enumerate(entries) if one.kind == TEXT]
+        prose = [i for i in self.blocks if entries[i].weight and not entries[i].aside]
         in_articles = [i for i in prose if entries[self.container[i]].kind == ARTICLE]
         template = self._without_reprints(template, prose)
         # A page that the template wrote whole has no article, unless the site only copies one.
@@ -103,7 +115,7 @@ class _Page:
         if not self.slots:
             return []
         container = self._whole_article(self._fullest_container())
-        blocks = self._without_fixed_text(self._without_link_lists(container))
+        blocks = self._without_fixed_text(self._without_remarks(container))
         if not any(map(self._is_headline, blocks)):
             blocks = self._headlines_before(container)[-1:] + blocks
         return [self.entries[place].text for place in blocks]
@@ -179,19 +191,64 @@ class _Page:
         is_plain = all(self.container[place] == outer for place in parts)
         return outer if outer != _WHOLE_PAGE and has_heading and is_plain else whole
 
-    def _without_link_lists(self, container: int) -> list[int]:
-        """The container's blocks, but for those in a list or a bar that is mostly links."""
-        figures = [(one.weight, one.linked, one.links, one.kind == TEXT) for one in self.entries]
+    def _without_furniture(self, container: int) -> list[int]:
+        """The container's blocks, but for those in the site's asides and navigation."""
+        is_text = [entry.kind == TEXT for entry in self.entries]
+        figures = [
+            (one.weight, one.linked, one.links, text, text and one.token in self.template)
+            for one, text in zip(self.entries, is_text)
+        ]
         running = [[0, *accumulate(column)] for column in zip(*figures)]
-        edges = [0] * len(self.entries)
-        for start in range(container + 1, self.end[container]):
-            end = self.end.get(start, start)
-            plain, linked, links, blocks = (totals[end] - totals[start] for totals in running)
+        own = [i for i in self.slots if self._holds(container, i)]
+        own = [i for i in own if self.entries[i].weight > self.entries[i].linked] or own
+        is_bare_page = container == _WHOLE_PAGE and not self.template
+
+        def is_aside(start: int) -> bool:
+            entry = self.entries[start]
+            is_sites = entry.token in self.template or not self.template
+            least = HINTED_ASIDE if is_bare_page else NAMED_ASIDE if is_sites else SURE_ASIDE
+            return entry.aside and entry.mark >= least
+
+        def is_navigation(start: int, end: int) -> bool:
+            plain, linked, links, blocks, fixed = (sums[end] - sums[start] for sums in running)
             is_paragraph = blocks == 1 and self.entries[start].kind >= PARAGRAPH
-            if links > 1 and linked > _LINKED_PER_PLAIN_CHARACTER * plain and not is_paragraph:
-                edges[start], edges[end] = 1, -1
-        in_list = list(accumulate(edges))
-        return [i for i in self.blocks if self._holds(container, i) and not in_list[i]]
+            if links < 2 or linked <= _LINKED_PER_PLAIN_CHARACTER * plain or is_paragraph:
+                return False
+            is_outside = end < own[0] or (is_bare_page and blocks == 1 and start > own[-1])
+            return 2 * fixed > blocks or self.entries[start].aside or is_outside
+
+        edges = [0] * len(self.entries)
+        for start in filter(self.end.get, range(container + 1, self.end[container])):
+            if is_aside(start) or is_navigation(start, self.end[start]):
+                edges[start], edges[self.end[start]] = 1, -1
+        dropped = list(accumulate(edges))
+        return [i for i in self.blocks if self._holds(container, i) and not dropped[i]]
+
+    def _without_remarks(self, container: int) -> list[int]:
+        """Also drop a last box that the template has after the author's run of paragraphs.
+
+        It stays if it may be the rest of the article: if it has a heading that names no aside, or
+        as many blocks as that run and no boxes that repeat.
+        """
+        blocks = self._without_furniture(container)
+        box = blocks[-1] if blocks else container
+        while box != container and self.container[box] != container:
+            box = self.container[box]
+        pages = self.template.get(self.entries[box].token, {}).get("pages", 0)
+        if self.entries[box].mark < BOX or pages < _PAGES_TO_TRUST:
+            return blocks
+        before, inside = [i for i in blocks if i < box], [i for i in blocks if i > box]
+        prose = (i for i in before if self.entries[i].weight >= PROSE_CHARACTERS)
+        run = max(Counter(self._role(i).token for i in prose).values(), default=0)
+        titles = (self.entries[i].text.lower() for i in inside if self._role(i).kind >= HEADING)
+        is_section = any(ASIDE_WORDS.isdisjoint(re.findall(r"\w+", title)) for title in titles)
+        holders = {self.container[i] for i in inside}
+        boxes = [self.entries[i].token for i in holders if self.entries[i].mark >= BOX]
+        has_records = len(set(boxes)) < len(boxes)
+        is_rest = any(self.entries[self.container[i]].token in boxes for i in before) or not boxes
+        if run < 2 or is_section or is_rest or (len(inside) >= run and not has_records):
+            return blocks
+        return before
 
     def _without_fixed_text(self, blocks: list[int]) -> list[int]:
         """Drop what the template wrote, unless it stands where this page also has its own text.

@@ -17,6 +17,8 @@ import xxhash
 
 # What an entry of an outline is. All kinds from CONTAINER on open an element.
 TEXT, CLOSE, CONTAINER, MAIN, ARTICLE, PARAGRAPH, HEADING, HEADLINE = range(8)
+# What markup says of an element: nothing, that it is a box, and how surely it is no article text.
+UNMARKED, BOX, HINTED_ASIDE, NAMED_ASIDE, SURE_ASIDE = range(5)
 
 # HTML's block elements, by the kind of entry that opens them.
 _KINDS = {
@@ -50,16 +52,22 @@ _RAW = {
     tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>?|\Z", re.IGNORECASE)
     for tag in ("iframe", "noscript", "script", "style", "textarea", "title")
 }
-# Elements that never hold an article's text, and words that say the same in a class, id or role.
+# Elements that never hold an article's text, and words that hint at it in a class, id or role.
 _ASIDE_TAGS = frozenset(
     "aside audio button canvas dialog footer form label menu nav object select svg template "
     "video".split()
 )
-_ASIDE_WORDS = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies footer masthead menu modal nav navbar "
-    "navigation newsletter notice pagination popup promo related replies share sidebar social "
-    "sponsor sponsored subscribe".split()
+_ADVERT_WORDS = frozenset("ad ads advert advertisement adverts".split())
+ASIDE_WORDS = _ADVERT_WORDS.union(
+    "banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie "
+    "cookies footer masthead menu modal nav navbar navigation newsletter notice pagination popup "
+    "promo related replies share sidebar social sponsor sponsored subscribe".split()
+)
+# Words that give such a hint no other meaning: a "share-bar" is an aside, a "share-price" is not.
+_LAYOUT_WORDS = frozenset(
+    "area article articles bar block bottom box buttons container entry icons inline item left "
+    "links list main page panel post posts right section site slot stories top unit widget "
+    "wrapper".split()
 )
 _ARTICLE_WORDS = frozenset("article entry post story".split())
 _MAIN_ROLE = "role=main"
@@ -73,12 +81,14 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?"
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Class names that describe a state or a topic, not the element: "has-sidebar", "tag-social".
 _MODIFIER = re.compile(r"(?:category|has|is|no|tag|with)[-_]")
+_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
 class Entry(NamedTuple):
-    """A tag or a text block. ``aside`` says that the markup puts it outside any article.
+    """A tag or a text block. ``aside`` says that the article should not be sought there.
 
     A block has ``links``; ``linked`` counts the characters inside them, and ``weight`` the others.
+    An opening tag has the ``mark`` that its own markup gives it.
     """
 
     kind: int
@@ -88,6 +98,7 @@ class Entry(NamedTuple):
     weight: int = 0
     linked: int = 0
     links: int = 0
+    mark: int = UNMARKED
 
 
 class _Element(NamedTuple):
@@ -139,8 +150,7 @@ class _Reader:
     def open(self, tag: str, attributes: str) -> None:
         # A heading's id is usually made from its words, and says nothing about its place.
         is_described = tag != "a" and tag not in _HEADINGS
-        name, words, hidden = _describe(attributes if is_described else "")
-        aside = tag in _ASIDE_TAGS or not _ASIDE_WORDS.isdisjoint(words)
+        name, labels, hidden = _describe(attributes if is_described else "")
         if tag == "a":
             self.in_link = "href" in attributes.lower()
             self.links += self.in_link
@@ -150,9 +160,9 @@ class _Reader:
             self.text(" ")
             self.after_break = True
         elif tag in _KINDS:
-            self._open_block(tag, name, words, aside, hidden)
+            self._open_block(tag, name, labels, hidden)
         elif tag not in _VOID and tag not in ("html", "body") and not attributes.endswith("/"):
-            if aside or hidden or self.stack[-1].is_silent:
+            if tag in _ASIDE_TAGS or hidden or self.stack[-1].is_silent:
                 self._push(_Element(tag, self.stack[-1].token, False, True, {}))
 
     def close(self, tag: str) -> None:
@@ -174,20 +184,22 @@ class _Reader:
         self.close("#page")
         return self.entries
 
-    def _open_block(self, tag: str, name: str, words: set[str], aside: bool, hidden: bool) -> None:
+    def _open_block(self, tag: str, name: str, labels: list[set[str]], hidden: bool) -> None:
         self.close("p")
         while self.stack[-1].tag in _ENDS.get(tag, ()):
             self.close(self.stack[-1].tag)
         in_article = self.open_tags["article"] or self.open_tags["main"]
-        is_header = tag == "header" or "header" in words
-        aside |= is_header and not in_article and _ARTICLE_WORDS.isdisjoint(words)
+        words, mark = set().union(*labels), _mark_of(tag, labels)
+        if "header" in (tag, *words) and not in_article and _ARTICLE_WORDS.isdisjoint(words):
+            mark = SURE_ASIDE
         parent = self.stack[-1]
         if not name and tag in ("div", "td"):
             # Only its place among its siblings tells what such an element is for.
             parent.unnamed_children[tag] = parent.unnamed_children.get(tag, 0) + 1
             name = str(parent.unnamed_children[tag])
         token = _token(f"<{tag} {name}", parent.token)
-        self.entries.append(Entry(MAIN if _MAIN_ROLE in words else _KINDS[tag], token, aside))
+        kind = MAIN if _MAIN_ROLE in words else _KINDS[tag]
+        self.entries.append(Entry(kind, token, mark >= HINTED_ASIDE, mark=mark))
         self._push(_Element(tag, token, True, parent.is_silent or hidden, {}))
 
     def _push(self, element: _Element) -> None:
@@ -206,17 +218,29 @@ def _token(step: str, parent: int) -> int:
     return xxhash.xxh3_64_intdigest(step.encode(errors="replace"), parent) >> 1
 
 
-def _describe(attributes: str) -> tuple[str, set[str], bool]:
-    """An element's name in paths, the words of its classes, id and role, and if it is hidden."""
+def _mark_of(tag: str, labels: list[set[str]]) -> int:
+    hints = [words for words in labels if not ASIDE_WORDS.isdisjoint(words)]
+    named = [words for words in hints if words - ASIDE_WORDS <= _LAYOUT_WORDS]
+    if tag in _ASIDE_TAGS or any(words & _ADVERT_WORDS for words in named):
+        return SURE_ASIDE
+    if named:
+        return NAMED_ASIDE
+    if hints and tag in ("div", "ol", "ul"):
+        return HINTED_ASIDE
+    return BOX if tag == "div" else UNMARKED
+
+
+def _describe(attributes: str) -> tuple[str, list[set[str]], bool]:
+    """An element's name in paths, the words of each class, id and role, and if it is hidden."""
     if not attributes:
-        return "", set(), False
+        return "", [], False
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     names = " ".join(values.get(key, "") for key in ("class", "id", "role")).split()
-    labels = " ".join(name for name in names if not _MODIFIER.match(name))
-    words = {word.lower() for word in re.findall("[A-Z]?[a-z0-9]+|[A-Z]+(?![a-z])", labels)}
-    words.add(f"role={values.get('role')}")
+    own_names = (name for name in names if not _MODIFIER.match(name))
+    labels = [set(map(str.lower, _WORD.findall(name))) for name in own_names]
+    labels.append({f"role={values.get('role')}"})
     hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
-    return re.sub(r"[-_]\d+$", "", names[0]) if names else "", words, hidden
+    return re.sub(r"[-_]\d+$", "", names[0]) if names else "", labels, hidden
 
 
 def _settle_asides(entries: list[Entry]) -> list[Entry]:

@@ -28,16 +28,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from daybook.llm.kernels import Columns, columns_of, map_slices
-from daybook.llm.page_outline import CLOSE, PARAGRAPH, TEXT, Entry, outline
+from daybook.llm.page_outline import CLOSE, HEADING, PARAGRAPH, TEXT, Entry, outline
 from daybook.operators.lookup import look_up
+from daybook.operators.ranking import first_per_key
 from daybook.sources.scratch import Keep, materialize, scratch_space
 
 MIN_PAGES = 2
+# A block of this many characters is prose, and no longer a label, a count or a time stamp.
+PROSE_CHARACTERS = 80
 
 # A class must be laid out alike on this share of its pages, so a few broken pages do no harm.
 _AGREEMENT = 0.9
 _OUTLINE = (
-    "host string, page long, layout long, "
+    "host string, page long, version long, layout long, "
     "kinds array<tinyint>, tokens array<long>, weights array<int>"
 )
 
@@ -50,8 +53,7 @@ def host_of(url: Column) -> Column:
 
 def layout_of(entries: Sequence[Entry]) -> int:
     """A hash of the set of an outline's tags."""
-    tags = sorted({entry.token for entry in entries if entry.kind != TEXT})
-    return xxhash.xxh3_64_intdigest(repr(tags).encode()) >> 1
+    return _digest(sorted({entry.token for entry in entries if entry.kind != TEXT}))
 
 
 def deduce_templates(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
@@ -63,7 +65,8 @@ def deduce_templates(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
     ``shared_text`` is the token of the longest slot text that just the class's pages share.
 
     A class is frequent if it is on ``min_pages`` pages, however many others its host has. Pages
-    with the same visible text count once, and pages without a host are left out.
+    that differ only in asides, links, counts and time stamps count once, and pages without a host
+    are left out.
     """
     with scratch_space(pages.sparkSession) as keep:
         templates, _ = _deduce(keep(_distinct_outlines(pages)), min_pages, keep)
@@ -170,7 +173,19 @@ def _by_layout(layouts: DataFrame, tokens: DataFrame) -> DataFrame:
 
 def _distinct_outlines(pages: DataFrame) -> DataFrame:
     hosted = pages.select(host_of(F.col("url")).alias("host"), "html").where("host IS NOT NULL")
-    return map_slices(hosted, _outlines, _OUTLINE).dropDuplicates(["host", "page"])
+    versions = map_slices(hosted, _outlines, _OUTLINE)
+    return first_per_key(versions, ["host", "page"], ["version"]).drop("version")
+
+
+def _lasting_tokens(entries: Sequence[Entry], weights: Sequence[int]) -> list[int]:
+    """The tokens of a page, without those that may differ each time that its prose is fetched."""
+
+    def may_change(before: Entry, entry: Entry, weight: int) -> bool:
+        is_label = entry.kind == TEXT and before.kind < HEADING and weight < PROSE_CHARACTERS
+        return is_label and (not weight or any(map(str.isdigit, entry.text)))
+
+    has_prose, blocks = max(weights) >= PROSE_CHARACTERS, zip(entries, entries[1:], weights[1:])
+    return [block[1].token for block in blocks if not (has_prose and may_change(*block))]
 
 
 def _outlines(pages: pa.RecordBatch) -> Columns:
@@ -179,10 +194,14 @@ def _outlines(pages: pa.RecordBatch) -> Columns:
         entries = outline(html)
         tokens = [entry.token for entry in entries]
         weights = [0 if entry.aside else entry.weight for entry in entries]
-        page = xxhash.xxh3_64_intdigest(repr((tokens, weights)).encode()) >> 1
+        page, version = _digest(_lasting_tokens(entries, weights)), _digest((tokens, weights))
         kinds = [entry.kind for entry in entries]
-        rows.append((host, page, layout_of(entries), kinds, tokens, weights))
-    return columns_of(rows, ("host", "page", "layout", "kinds", "tokens", "weights"))
+        rows.append((host, page, version, layout_of(entries), kinds, tokens, weights))
+    return columns_of(rows, ("host", "page", "version", "layout", "kinds", "tokens", "weights"))
+
+
+def _digest(value: object) -> int:
+    return xxhash.xxh3_64_intdigest(repr(value).encode()) >> 1
 
 
 def _frequent_classes(outlines: DataFrame, min_pages: int) -> DataFrame:

@@ -8,17 +8,26 @@ from __future__ import annotations
 import html
 import json
 import re
+import zlib
+from collections import defaultdict
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from daybook.llm.jobs import page_main_texts
 from daybook.llm.main_text import _Page, extract_main_text
 from daybook.llm.page_outline import CLOSE, TEXT, outline
-from daybook.llm.site_templates import deduce_templates, layout_templates
+from daybook.llm.site_templates import (
+    _distinct_outlines,
+    _frequent_classes,
+    deduce_templates,
+    layout_templates,
+)
 from tests.llm.support import prose, sample_rows, table, text, with_extras
-from tests.support.compare import assert_rows, sample_dir
+from tests.support.compare import assert_rows, rows_of, sample_dir
 
 PAGES = "page_id long, url string, html string"
 MENU = "".join(f'<li><a href="/{word}">{word}</a>' for word in prose(1, 8))
@@ -76,6 +85,60 @@ def test_every_layout_gives_back_its_articles(spark):
     assert_rows(found.select("page_id", "text"), [(n, case[2]) for n, case in enumerate(cases)])
 
 
+# Markup that ends an article, and the blocks that the article keeps of it.
+ENDINGS = [
+    ("<p>It closed at <span class=share-price>{own}</span> today.", ["It closed at {own} today."]),
+    ("<section id=related-work><h2>On {own}</h2><p>{own}</section>", ["On {own}", "{own}"]),
+    ("<pre>x = 1 <span class=hljs-comment># {own}</span></pre>", ["x = 1 # {own}"]),
+    ("<ul><li><a href=a>A {own}</a><li><a href=b>B {own}</a></ul>", ["A {own}", "B {own}"]),
+    ("<div class=more><h2>On {own}</h2><p>{own}</div>", ["On {own}", "{own}"]),
+    ("<div class=rest><p>1 {own}<p>2 {own}<p>3 {own}</div>", ["1 {own}", "2 {own}", "3 {own}"]),
+    ("<div class=wide><table><tr><td>{own}</table></div>", ["{own}"]),
+    ("<div class=talk><p>{own}</div>", []),
+    ("<div class=talk><h3>3 comments</h3>" + "<div class=c><p>{own}</div>" * 3 + "</div>", []),
+    ("<ul class=related-teasers><li><a href=a>A {own}</a><li><a href=b>B {own}</a></ul>", []),
+    ("<p class=share-bar>Share {own}", []),
+]
+
+
+def test_the_template_decides_what_inside_an_article_is_not_the_authors(spark):
+    rows, expected = [], []
+    authors_note = ("<p class=notice>{own}", ["{own}"])
+    for site, seed in product(range(len(ENDINGS)), range(6)):
+        title, own, *body = (text(prose(100 * seed + size, size)) for size in (5, 4, 40, 50))
+        ending, blocks = ENDINGS[site] if seed else authors_note
+        inside = f"<h1>{title}</h1><p>{body[0]}<p>{body[1]}</p>{ending.format(own=own)}"
+        rows.append((len(rows), f"//{site}.example", f"<ul>{MENU}</ul><article>{inside}</article>"))
+        expected.append("\n\n".join([title, *body, *blocks]).format(own=own))
+    found = extract_main_text(table(spark, PAGES, rows))
+    assert_rows(found.select("page_id", "text"), enumerate(expected))
+
+
+def test_an_article_that_was_fetched_twice_is_not_taken_for_the_template(spark):
+    body = [text(prose(seed, 40)) for seed in (1, 2)]
+    page = "<div class=a><p>{}<p>{}</div><div class=b>Fetched at 10:0{}</div>"
+    rows = [(minute, "//site.example", page.format(*body, minute)) for minute in (0, 5)]
+    found = extract_main_text(table(spark, PAGES, rows))
+    assert_rows(found.select("text"), [("\n\n".join(body),)] * 2)
+
+
+def test_the_classes_are_those_of_plain_occurrence_vectors(spark):
+    cases = [generated(layout, seed) for layout in LAYOUTS for seed in range(1, 6)]
+    pages = [[entry.token for entry in outline(page)] for page, _ in cases]
+    tags = {entry.token for page, _ in cases for entry in outline(page) if entry.kind != TEXT}
+    by_vector = defaultdict(list)
+    for token in sorted(set().union(*pages)):
+        by_vector[tuple(page.count(token) for page in pages)].append(token)
+    expected = [
+        (tokens,)
+        for vector, tokens in by_vector.items()
+        if sum(map(bool, vector)) >= 2 and len(tokens) > 1 and not tags.isdisjoint(tokens)
+    ]
+    classes = _frequent_classes(_distinct_outlines(on_one_host(spark, cases)), 2)
+    found = classes.groupBy("class_id").agg(F.sort_array(F.collect_list("token")))
+    assert_rows(found.drop("class_id"), expected)
+
+
 def in_section(section, seed):
     page, article = generated("unnamed", seed)
     return page.replace("class=x", f"class=s{section}x"), article
@@ -147,7 +210,7 @@ def test_a_class_on_both_sides_of_a_commoner_one_is_split_and_kept(spark):
         ("<p>a &amp;lt; b&#33; &eacute;\n\t<b>bo</b>ld<br>line", ["a &lt; b! é bold line"]),
         ("<P>one<p title='a>b'>two<!-- <p>no --></P>1 < 2", ["one", "two", "1 < 2"]),
         ("<script>'</p><p>x'</script><style>p{}</style><p>a<noscript>b</noscript>", ["a"]),
-        ("<p>a<span class=ad>b<span>c</span>d</span> e<button>f</button><p hidden>g", ["a e"]),
+        ("<p>a<span class=ad>b<span>c</span>d</span> e<button>f</button><p hidden>g", ["abcd e"]),
         ("<div>a<ul><li>b<ol><li>c</ol><li>d</ul>e</div>", ["a", "b", "c", "d", "e"]),
         ("<article><p><a href=x>all link</a><p>plain<p>cut <a hr", ["all link", "plain", "cut"]),
         ("<h1>T</h1><div><section><p>one one</section><section><p>2", ["T", "one one", "2"]),
@@ -205,12 +268,30 @@ def test_no_rows_give_no_rows(spark):
     assert extract_main_text(table(spark, PAGES, [])).count() == 0
 
 
-def test_the_job_returns_the_article_element_of_every_sample_page(spark):
-    def article(page):
-        inside = re.search("<article>(.*)</article>", page, re.DOTALL)[1]
-        blocks = (" ".join(html.unescape(part).split()) for part in re.split("<[^>]*>", inside))
-        return "\n\n".join(filter(None, blocks))
+def article_element(page):
+    inside = re.search("<article>(.*)</article>", page, re.DOTALL)[1]
+    blocks = (" ".join(html.unescape(part).split()) for part in re.split("<[^>]*>", inside))
+    return "\n\n".join(filter(None, blocks))
+
 
-    texts = {row["page_id"]: article(row["html"]) for row in sample_rows("pages", "sf0.01")}
+def test_sample_pages_give_their_articles_without_telling_tags_or_names(spark):
+    def neutral(page):
+        def unnamed(found):
+            return f'class="x{zlib.crc32(found[0].encode())}x"'
+
+        page = re.sub(r'\b(?:class|id|role)="[^"]*"', unnamed, page)
+        telling = "(?:article|aside|footer|form|header|main|nav|section)\\b"
+        page = re.sub(f"<{telling}", lambda found: f"<div {unnamed(found)}", page)
+        return re.sub(f"</{telling}", "</div", page)
+
+    sample = sample_rows("pages", "sf0.1")
+    rows = [(row["page_id"], row["url"], neutral(row["html"])) for row in sample]
+    found = dict(rows_of(extract_main_text(table(spark, PAGES, rows)), "page_id", "text"))
+    exact = sum(found[row["page_id"]] == article_element(row["html"]) for row in sample)
+    assert exact >= 0.95 * len(sample)
+
+
+def test_the_job_returns_the_article_element_of_every_sample_page(spark):
+    texts = {row["page_id"]: article_element(row["html"]) for row in sample_rows("pages", "sf0.01")}
     found = page_main_texts(spark, sample_dir("sf0.01")).drop("url")
     assert_rows(found, [(key, content, len(content)) for key, content in texts.items()])
