@@ -4,6 +4,10 @@ Sequences are laid out step by step, longest first, so that one matrix product a
 are still running. Forward probabilities are rescaled to sum to one at every step, and the scales
 multiply to the exact likelihood, however long the sequence.
 
+For Baum-Welch, a long sequence is cut into pieces that run side by side. Each piece first becomes
+one matrix from the state that it starts in to the state after it. These carry the forward and the
+backward vector across the cuts, so the counts are those of the whole sequence, in bounded memory.
+
 After Rabiner, "A tutorial on hidden Markov models" (1989).
 """
 
@@ -17,6 +21,10 @@ import numpy as np
 
 from daybook.llm.arrays import bounds_of, owners, ranges
 
+PIECE_TOKENS = 256
+
+_PIECES_AT_ONCE = 1024
+
 
 class Chain(NamedTuple):
     """A model's probabilities, or the expected counts that they are estimated from.
@@ -40,7 +48,7 @@ class _Steps(NamedTuple):
 
 def log10_likelihoods(chain: Chain, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The log10 probability of each sequence, summed over all paths of states."""
-    laid = _step_by_step(symbols, bounds)
+    laid = _step_by_step(symbols, bounds[:-1], np.diff(bounds))
     emitted = (chain.emission.take(laid.symbols[step], axis=0).T for step in laid.steps)
     scales = np.empty(len(symbols))
     for step, (_, scale) in zip(laid.steps, _forward(chain, chain.initial[:, None], emitted)):
@@ -49,20 +57,82 @@ def log10_likelihoods(chain: Chain, symbols: np.ndarray, bounds: np.ndarray) ->
 
 
 def expected_counts(
-    chain: Chain, symbols: np.ndarray, bounds: np.ndarray, opens_text: np.ndarray
+    chain: Chain, symbols: np.ndarray, bounds: np.ndarray, piece_tokens: int = PIECE_TOKENS
 ) -> Chain:
     """How often each start, transition and emission is expected to have occurred.
 
-    No sequence may be empty. One that does not open a text starts in any state with equal chance.
-    Each sequence is worked through in the chain's own precision, and all are added up in double.
+    No sequence may be empty. Each is worked through in the chain's own precision, and all are added
+    up in double. Apart from rounding, ``piece_tokens`` does not affect the result.
     """
-    laid, states = _step_by_step(symbols, bounds), len(chain.initial)
-    opens = opens_text[laid.sequence[: len(opens_text)]]
+    pieces = -(-np.diff(bounds) // piece_tokens)
+    sequence, place = owners(pieces), ranges(0, pieces)
+    starts = bounds[sequence] + place * piece_tokens
+    lengths = np.minimum(bounds[sequence + 1] - starts, piece_tokens)
+    is_first, is_last = place == 0, place == pieces[sequence] - 1
+
+    cut = np.flatnonzero(pieces[sequence] > 1)
+    transfers = np.empty((len(place), *chain.transition.shape), chain.emission.dtype)
+    for some in _in_groups(cut):
+        transfers[some] = _transfers(chain, _step_by_step(symbols, starts[some], lengths[some]))
+    priors, onward = _across_cuts(chain.initial, transfers, pieces)
+
+    totals = Chain(*(np.zeros(table.shape, order="F") for table in chain))
+    for some in _in_groups(np.argsort(is_last, kind="stable")):
+        laid, going_on = _step_by_step(symbols, starts[some], lengths[some]), some[~is_last[some]]
+        counts = _piece_counts(chain, laid, priors[some].T, onward[going_on].T, is_first[some])
+        for total, more in zip(totals, counts):
+            total += more
+    return totals
+
+
+def _in_groups(pieces: np.ndarray) -> list[np.ndarray]:
+    return np.array_split(pieces, max(len(pieces) // _PIECES_AT_ONCE, 1)) if len(pieces) else []
+
+
+def _transfers(chain: Chain, laid: _Steps) -> np.ndarray:
+    """For each piece, up to a factor, the chance of its symbols and then state ``j`` from ``i``."""
+    states, count = len(chain.initial), laid.steps[0].stop
+    found = np.empty((count, states, states), chain.emission.dtype)
+    running = np.repeat(np.eye(states, dtype=found.dtype)[:, :, None], count, axis=2)
+    going_on = [step.stop - step.start for step in laid.steps[1:]] + [0]
+    for step, remaining in zip(laid.steps, going_on):
+        likely = chain.emission.take(laid.symbols[step], axis=0).T.copy()
+        likely /= (running[:, 0] * likely).sum(axis=0)
+        emitted = (running * likely[:, None]).reshape(states, -1)
+        running = (chain.transition.T @ emitted).reshape(running.shape)
+        found[laid.sequence[step][remaining:]] = running[:, :, remaining:].T
+        running = running[:, :, :remaining]
+    return found
+
+
+def _across_cuts(
+    initial: np.ndarray, transfers: np.ndarray, pieces: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each piece's chances of its first state, and of all that follows it from the next state."""
+
+    def rescaled(vectors: np.ndarray) -> np.ndarray:
+        return vectors / vectors.sum(axis=1, keepdims=True)
+
+    priors, bounds = np.tile(initial, (len(transfers), 1)), bounds_of(pieces)
+    onward = np.ones_like(priors)
+    for done in range(1, pieces.max(initial=0)):
+        early, late = bounds[:-1][pieces > done] + done - 1, bounds[1:][pieces > done] - done
+        priors[early + 1] = rescaled(np.einsum("pi,pij->pj", priors[early], transfers[early]))
+        onward[late - 1] = rescaled(np.einsum("pij,pj->pi", transfers[late], onward[late]))
+    return priors, onward
+
+
+def _piece_counts(
+    chain: Chain, laid: _Steps, priors: np.ndarray, onward: np.ndarray, is_first: np.ndarray
+) -> Chain:
+    """The counts of some pieces. Those that have an ``onward`` vector are full, and come first."""
+    states, order = len(chain.initial), laid.sequence[laid.steps[0]]
     emitted = [chain.emission.take(laid.symbols[step], axis=0).T.copy() for step in laid.steps]
-    forwards = list(_forward(chain, np.where(opens, chain.initial[:, None], 1 / states), emitted))
+    forwards, opens = list(_forward(chain, priors[:, order], emitted)), is_first[order]
+    at_cut = forwards[-1][0][:, : onward.shape[1]]
+    onward = onward / (at_cut * (chain.transition @ onward)).sum(axis=0)
 
-    posterior = np.empty((states, len(symbols)))
-    moves, onward = np.zeros((states, states)), np.empty((states, 0), chain.emission.dtype)
+    posterior, moves = np.empty((states, len(laid.symbols))), np.zeros((states, states))
     for step in reversed(laid.steps):
         (forward, scale), likely, going_on = forwards.pop(), emitted.pop(), onward.shape[1]
         moves += forward[:, :going_on].astype(float) @ onward.astype(float).T
@@ -77,12 +147,11 @@ def expected_counts(
     return Chain(posterior[:, : len(opens)] @ opens, moves * chain.transition, emissions.T)
 
 
-def _step_by_step(symbols: np.ndarray, bounds: np.ndarray) -> _Steps:
-    lengths = np.diff(bounds)
+def _step_by_step(symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> _Steps:
     running = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
     sequence = np.argsort(-lengths, kind="stable").astype(np.int32)[ranges(0, running)]
     steps = [slice(start, end) for start, end in pairwise(bounds_of(running).tolist())]
-    return _Steps(symbols[bounds[sequence] + owners(running)], sequence, steps)
+    return _Steps(symbols[starts[sequence] + owners(running)], sequence, steps)
 
 
 def _forward(

@@ -6,8 +6,7 @@ for is a second draw, by add-one counts. So the chain has a fixed size and can b
 task, while the counts of all words stay a table and are joined.
 
 Baum-Welch trains the chain: each task adds up the expected counts of its texts, and Spark sums them
-across tasks. Training reads every token, with long texts taken in consecutive segments so that the
-backward pass has bounded memory. Scoring runs over each text in one piece and is exact.
+across tasks. Training and scoring are both exact over whole texts of any length.
 """
 
 from __future__ import annotations
@@ -21,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.llm.arrays import bounds_of, from_strings, ranges, sums, to_strings
+from daybook.llm.arrays import bounds_of, from_strings, sums, to_strings
 from daybook.llm.hidden_markov import Chain, expected_counts, log10_likelihoods
 from daybook.llm.kernels import BATCH_BYTES, Columns, map_slices, map_stream, slices
 from daybook.llm.words import count_words, most_frequent, split_words
@@ -29,7 +28,6 @@ from daybook.sources.scratch import materialize, scratch_space
 
 END, RARE, FIRST_WORD = 0, 1, 2
 
-_SEGMENT_TOKENS = 256
 _TRAINING_SLICE_BYTES = 1 << 19
 _SCORING_SLICE_BYTES = 2 * BATCH_BYTES
 _STARTING_STICKINESS = 0.97
@@ -61,10 +59,12 @@ def train_language_model(
 ) -> LanguageModel:
     """Train on the ``text`` of every row. A null text is empty, and repeated rows count again.
 
+    Any number of ``symbols`` may have emissions of their own; every task holds about 30 bytes per
+    symbol and state. Of equally frequent words, the least in byte order become symbols first.
     Without any rows, the model still gives every text a probability above zero.
     """
-    if not FIRST_WORD <= symbols <= 1 << 16:
-        raise ValueError("the chain takes between 2 and 65,536 symbols")
+    if symbols < FIRST_WORD:
+        raise ValueError("the chain needs a symbol for the end and one for rare words")
     spark = docs.sparkSession
     word_counts = materialize(count_words(docs, fold_case=True))
     distinct, total = word_counts.agg(F.count("*"), F.sum("occurrences")).first()
@@ -76,15 +76,12 @@ def train_language_model(
     chain = _starting_chain(overall, states, seed)
     listed = spark.sparkContext.broadcast(frequent)
     with scratch_space(spark) as keep:
-        segments = keep(
-            map_slices(
-                docs.select("text"),
-                lambda part: _segments(part, listed.value),
-                "symbols binary, opens_text boolean",
-            )
+        texts = docs.select("text")
+        sequences = keep(
+            map_slices(texts, lambda part: _sequences(part, listed.value), "symbols binary")
         )
         for _ in range(iterations):
-            chain = _estimate(_corpus_counts(segments, chain), overall)
+            chain = _estimate(_corpus_counts(sequences, chain), overall)
     return LanguageModel(chain, frequent, symbol_counts, word_counts, distinct)
 
 
@@ -138,19 +135,19 @@ def _to_symbols(texts: pa.Array, frequent: pa.Array) -> tuple[np.ndarray, np.nda
     """The texts' symbols end to end, how many each text has, and the rare words in order."""
     words = split_words(texts, fold_case=True)
     places = words.places_in(frequent)
-    symbols = np.where(places < 0, RARE, places + FIRST_WORD).astype("<u2")
+    symbols = np.where(places < 0, RARE, places + FIRST_WORD)
+    symbols = symbols.astype(_symbol_type(FIRST_WORD + len(frequent)))
     rare_words = words.vocabulary.take(words.ids[places < 0])
     return np.insert(symbols, words.bounds[1:], END), words.counts() + 1, rare_words
 
 
-def _segments(docs: pa.RecordBatch, frequent: pa.Array) -> Columns:
+def _symbol_type(count: int) -> str:
+    return "<u2" if count <= 1 << 16 else "<u4"
+
+
+def _sequences(docs: pa.RecordBatch, frequent: pa.Array) -> Columns:
     symbols, lengths, _ = _to_symbols(docs["text"], frequent)
-    place = ranges(0, lengths)
-    starts = np.flatnonzero(place % _SEGMENT_TOKENS == 0)
-    return {
-        "symbols": to_strings(symbols, np.append(starts, len(symbols))),
-        "opens_text": place[starts] == 0,
-    }
+    return {"symbols": to_strings(symbols, bounds_of(lengths))}
 
 
 def _starting_chain(overall: np.ndarray, states: int, seed: int) -> Chain:
@@ -160,20 +157,19 @@ def _starting_chain(overall: np.ndarray, states: int, seed: int) -> Chain:
     return Chain(np.full(states, 1 / states), transition, emission / emission.sum(axis=0))
 
 
-def _corpus_counts(segments: DataFrame, chain: Chain) -> Chain:
+def _corpus_counts(sequences: DataFrame, chain: Chain) -> Chain:
     """One Baum-Welch pass. The three tables travel stacked, as numbered rows of one matrix."""
-    states = len(chain.initial)
+    states, kind = len(chain.initial), _symbol_type(len(chain.emission))
     columns = [f"state_{state}" for state in range(states)]
-    # Single precision is ample for one short segment, and halves the memory that a pass moves.
+    # Single precision is ample for rescaled vectors, and halves the memory that a pass moves.
     tables = tuple(table.astype(np.float32) for table in chain)
-    current = segments.sparkSession.sparkContext.broadcast(tables)
+    current = sequences.sparkSession.sparkContext.broadcast(tables)
 
     def count_in_task(parts: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         sums_so_far = [np.zeros(table.shape, order="F") for table in current.value]
         for part in parts:
-            symbols, bounds = from_strings(part["symbols"], "<u2")
-            opens_text = part["opens_text"].to_numpy(zero_copy_only=False)
-            counts = expected_counts(Chain(*current.value), symbols, bounds, opens_text)
+            symbols, bounds = from_strings(part["symbols"], kind)
+            counts = expected_counts(Chain(*current.value), symbols, bounds)
             for total, more in zip(sums_so_far, counts):
                 total += more
         totals = np.vstack(sums_so_far)
@@ -181,7 +177,7 @@ def _corpus_counts(segments: DataFrame, chain: Chain) -> Chain:
         yield {"row": rows, **dict(zip(columns, totals[rows].T))}
 
     schema = ", ".join(["row int", *(f"{column} double" for column in columns)])
-    summed = map_stream(segments, count_in_task, schema, _TRAINING_SLICE_BYTES).groupBy("row")
+    summed = map_stream(sequences, count_in_task, schema, _TRAINING_SLICE_BYTES).groupBy("row")
     rows, *counts = (column.to_numpy() for column in summed.sum(*columns).toArrow().columns)
     current.unpersist()
     stacked = np.zeros_like(np.vstack(chain))

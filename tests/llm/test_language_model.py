@@ -13,7 +13,14 @@ import pytest
 from daybook.llm.arrays import bounds_of
 from daybook.llm.hidden_markov import Chain, expected_counts, log10_likelihoods
 from daybook.llm.jobs import language_model_scores
-from daybook.llm.language_model import END, FIRST_WORD, RARE, score_documents, train_language_model
+from daybook.llm.language_model import (
+    END,
+    FIRST_WORD,
+    RARE,
+    _estimate,
+    score_documents,
+    train_language_model,
+)
 from tests.llm.support import (
     ODD_TEXTS,
     documents,
@@ -60,22 +67,55 @@ def test_the_forward_recursion_sums_over_all_paths(chain):
     assert found == pytest.approx(np.log10(totals), rel=1e-12)
 
 
-def test_expected_counts_weigh_all_paths(chain):
-    opens = np.array([True, False, True, False])
+@pytest.mark.parametrize("piece_tokens", [1, 2, 3, 256])
+def test_expected_counts_weigh_all_paths_wherever_sequences_are_cut(chain, piece_tokens):
     expected = Chain(*map(np.zeros_like, chain))
-    for symbols, opens_text in zip(SEQUENCES, opens):
-        start = chain if opens_text else chain._replace(initial=np.full(3, 1 / 3))
-        paths = path_probabilities(start, symbols)
+    for symbols in SEQUENCES:
+        paths = path_probabilities(chain, symbols)
         for path, weight in zip(paths, np.array([*paths.values()]) / sum(paths.values())):
-            expected.initial[path[0]] += weight * opens_text
+            expected.initial[path[0]] += weight
             for step in pairwise(path):
                 expected.transition[step] += weight
             for emitted in zip(symbols, path):
                 expected.emission[emitted] += weight
-    found = expected_counts(chain, np.concatenate(SEQUENCES), bounds_of([3, 1, 5, 3]), opens)
+    bounds = bounds_of([3, 1, 5, 3])
+    found = expected_counts(chain, np.concatenate(SEQUENCES), bounds, piece_tokens)
     assert np.vstack(found) == pytest.approx(np.vstack(expected), rel=1e-12)
 
 
+def counted_plainly(chain, sequences):
+    """One forward and one backward recursion over each whole sequence."""
+    counts = Chain(*map(np.zeros_like, chain))
+    for symbols in sequences:
+        forwards, prior, backward = [], chain.initial, np.ones_like(chain.initial)
+        for symbol in symbols:
+            forwards.append(prior * chain.emission[symbol] / (prior @ chain.emission[symbol]))
+            prior = forwards[-1] @ chain.transition
+        for at in reversed(range(len(symbols))):
+            posterior = forwards[at] * backward / (forwards[at] @ backward)
+            counts.emission[symbols[at]] += posterior
+            moves = chain.transition * chain.emission[symbols[at]] * backward
+            joint, backward = forwards[at - 1][:, None] * moves, moves.sum(axis=1) / moves.sum()
+            counts.transition[:] += (at > 0) * joint / joint.sum()
+        counts.initial[:] += posterior
+    return counts
+
+
+def test_training_on_long_texts_equals_plain_baum_welch_with_a_symbol_for_every_word(spark):
+    texts = [text(prose(1, 3000)), "up " * 700 + "down " * 2500, None]
+    texts.append(text([f"w{number}" for number in range(66_000)]))
+    before, after = (
+        train_language_model(documents(spark, texts), states=3, symbols=70_000, iterations=count)
+        for count in (1, 2)
+    )
+    symbols = {word.as_py().decode(): n for n, word in enumerate(after.frequent_words, FIRST_WORD)}
+    assert len(symbols) == after.distinct_words
+    sequences = [[symbols.get(token, END) for token in tokens_of(one)] for one in texts]
+    overall = (after.symbol_counts + 1) / (after.symbol_counts + 1).sum()
+    expected = _estimate(counted_plainly(before.chain, sequences), overall)
+    np.testing.assert_allclose(np.vstack(after.chain), np.vstack(expected), rtol=1e-4)
+
+
 def test_rare_and_unseen_words_are_scored_by_their_own_counts(spark):
     training = [*(text(prose(seed, 300)) for seed in range(20)), *ODD_TEXTS]
     model = train_language_model(documents(spark, training), states=3, symbols=30, iterations=2)
