@@ -2,22 +2,30 @@
 
 A group is dealt into blocks of bounded size, and one task compares two blocks at a time through a
 matrix product. It returns one link per document, never the pairs. Every block first meets block 0,
-which takes linear time and joins up the bulk of a large group of near copies. Only the documents
-that stay outside that largest component then meet every other block. No link that changes a
-component is missed; the price is work in proportion to those outsiders times their group's size.
+which takes linear time and joins up the bulk of a large group of near copies.
+
+Any link that is still missing shows as a shared item among the rarest few of both sets. Documents
+that share none are done, which is all of a crowd that has only a template in common. The rest are
+grouped anew by those items, and those outside a group's largest component meet every other block.
+No link that changes a component is missed; the price is work in proportion to those last outsiders
+times their new group's size.
+
+The prefix filter is after Xiao, Wang, Lin and Yu, "Efficient similarity joins for near duplicate
+detection" (2008).
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from daybook.llm.arrays import from_strings, owners, run_starts
+from daybook.llm.arrays import from_strings, owners, ranges, run_starts
+from daybook.llm.kernels import Columns, map_slices, map_stream
 from daybook.operators.components import connected_components, lowest_reachable
 from daybook.operators.lookup import salted_join
 from daybook.sources.scratch import Keep
@@ -27,6 +35,7 @@ CHUNK_LINKS = 250_000
 
 _BLOCK_SETS = 768
 _STRIP_CELLS = 1 << 21
+_COUNTERS = 1 << 18
 
 
 def as_fraction(threshold: float) -> Fraction:
@@ -64,36 +73,96 @@ def components_within_groups(
     large = groups.where(F.col("blocks") > 2).select("group")
     if not large.isEmpty():
         unfinished = _attach(members, large, ["group"])
-        links = keep(links.union(_compare(_outsider_meetings(unfinished, links, keep), ratio)))
+        unfinished = unfinished.join(_components(links, keep), "doc_id", "left")
+        labelled = keep(unfinished.withColumn("component", F.coalesce("component", "doc_id")))
+        meetings = _outsider_meetings(_contenders(labelled, ratio, keep), keep)
+        links = keep(links.union(_compare(meetings, ratio)))
 
     labels = keep(_components(links, keep))
     smallest = labels.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return _attach(labels, smallest, ["component"]).drop("component")
 
 
-def _outsider_meetings(members: DataFrame, links: DataFrame, keep: Keep) -> DataFrame:
-    """Deal the outsiders and the largest component into separate blocks, and pair those up."""
-    labelled = keep(
-        members.join(_components(links, keep), "doc_id", "left").withColumn(
-            "component", F.coalesce("component", "doc_id")
-        )
+def _contenders(members: DataFrame, threshold: Fraction, keep: Keep) -> DataFrame:
+    """The members that may still be linked to another component, in new and smaller groups.
+
+    With items in any one order, two linked sets share an item of their prefixes, and it even
+    ``leads`` the smaller set, in a shorter prefix. Rare items come first, so that few are shared.
+    """
+    counts = members.sparkSession.sparkContext.broadcast(_rough_counts(members))
+
+    def prefixes(part: pa.RecordBatch) -> Columns:
+        items, bounds = from_strings(part["items"], np.int64)
+        sizes = np.diff(bounds)
+        row, place = owners(sizes), ranges(0, sizes)
+        items = items[np.lexsort((items, counts.value[items % _COUNTERS], row))]
+
+        def is_before_last(share: Fraction) -> np.ndarray:
+            return (sizes[row] - place) * share.denominator >= sizes[row] * share.numerator
+
+        chosen = is_before_last(threshold)
+        named = {name: part[name].take(row[chosen]) for name in ("group", "doc_id", "component")}
+        leads = is_before_last(2 * threshold / (1 + threshold))
+        return {**named, "item": items[chosen], "leads": leads[chosen]}
+
+    schema = "group long, doc_id long, component long, item long, leads boolean"
+    entries = keep(map_slices(members, prefixes, schema))
+    counts.destroy()
+    may_link = (F.min("component") < F.max("component")) & F.bool_or("leads")
+    items = entries.groupBy("group", "item").agg(F.when(may_link, F.min("doc_id")).alias("first"))
+    shared = keep(
+        _attach(entries, items.dropna(), ["group", "item"])
+        .groupBy("doc_id", "first")
+        .agg(F.bool_or("leads").alias("leads"))
     )
-    parts = labelled.groupBy("group", "component").agg(F.sum("load").alias("load"))
-    layout = parts.groupBy("group").agg(
-        F.max_by("component", F.struct("load", "component")).alias("core"),
-        F.ceil(F.max("load")).alias("core_blocks"),
-        F.ceil(F.sum("load") - F.max("load")).alias("outer_blocks"),
+    groups = _components(shared.selectExpr("doc_id AS node", "first AS neighbour"), keep)
+    roles = shared.groupBy("doc_id").agg(F.bool_or("leads").alias("leads"))
+    regrouped = groups.withColumnRenamed("component", "group").join(roles, "doc_id")
+    return keep(members.drop("group").join(regrouped, "doc_id"))
+
+
+def _rough_counts(members: DataFrame) -> np.ndarray:
+    """How often items occur, in a fixed number of counters that they share by their last bits."""
+
+    def count_in_task(parts: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        totals = np.zeros(_COUNTERS, np.int64)
+        for part in parts:
+            np.add.at(totals, from_strings(part["items"], np.int64)[0] % _COUNTERS, 1)
+        yield {"counter": np.flatnonzero(totals), "count": totals[totals > 0]}
+
+    counted = map_stream(members.select("items"), count_in_task, "counter int, count long")
+    counters, totals = counted.groupBy("counter").sum("count").toArrow().columns
+    return np.bincount(counters.to_numpy(), totals.to_numpy(), _COUNTERS)
+
+
+def _outsider_meetings(members: DataFrame, keep: Keep) -> DataFrame:
+    """Deal each kind of member into blocks of its own, and pair up the kinds that can add a link.
+
+    Of such a pair, one lies outside the group's largest component, and one ``leads``.
+    """
+    parts = members.groupBy("group", "component").agg(F.sum("load").alias("load"))
+    largest = F.max_by("component", F.struct("load", "component")).alias("core")
+    sorted_out = _attach(members, keep(parts.groupBy("group").agg(largest)), ["group"])
+    sorted_out = sorted_out.withColumn("is_outside", F.col("component") != F.col("core"))
+    kind = ["group", "is_outside", "leads"]
+    so_far = F.sum("blocks").over(Window.partitionBy("group").orderBy(*kind[1:]))
+    kinds = keep(
+        sorted_out.groupBy(kind)
+        .agg(F.ceil(F.sum("load")).alias("blocks"))
+        .withColumn("start", so_far - F.col("blocks"))
     )
-    in_core, outer = F.col("component") == F.col("core"), F.col("outer_blocks")
-    block = F.when(in_core, outer + _block_among("core_blocks")).otherwise(
-        _block_among("outer_blocks")
+    # A group has at most four kinds.
+    partners = (
+        kinds.alias("own")
+        .join(kinds.alias("other"), "group")
+        .where("(own.is_outside OR other.is_outside) AND (own.leads OR other.leads)")
+        .selectExpr("own.*", "other.start AS first", "other.start + other.blocks - 1 AS last")
     )
-    partners = F.when(in_core, outer).otherwise(outer + F.col("core_blocks"))
+    block = F.col("start") + _block_among("blocks")
     return (
-        _attach(labelled, keep(layout.where(outer > 0)), ["group"])
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
+        _attach(sorted_out, partners, kind)
+        .withColumn("partner", F.explode(F.sequence("first", "last")))
         .withColumns({"left": F.least(block, "partner"), "right": F.greatest(block, "partner")})
-        .where(F.col("left") != F.col("right"))
     )
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from daybook.llm import similar_sets
 from daybook.llm.arrays import from_strings
 from daybook.llm.jobs import near_duplicate_groups
 from daybook.llm.lsh_forest import Forest
@@ -60,6 +61,23 @@ def test_near_copies_are_found_among_texts_that_all_share_most_of_their_words(sp
     assert len(set(smallest.values())) == len(bodies) + 2
 
 
+def test_form_letters_cost_linear_work_and_hide_no_copy(spark, monkeypatch):
+    compared, compare = [], similar_sets._compare
+
+    def count_sets(placed, threshold):
+        compared.append(placed.count())
+        return compare(placed, threshold)
+
+    monkeypatch.setattr(similar_sets, "_compare", count_sets)
+    form = [f"form{place}" for place in range(172)]
+    letters = [form + [f"own{number}x{place}" for place in range(28)] for number in range(3000)]
+    copies = [edited(letter, seed, 4) for seed, letter in enumerate(letters[:300])]
+    docs = documents(spark, map(text, letters + copies))
+    found = near_duplicate_components(docs, 3, 0.85, block_items=20_000)
+    assert_rows(found.select("doc_id", "component_id"), [(n, n % 3000) for n in range(3300)])
+    assert len(compared) == 2 and sum(compared) < 3 * 3300
+
+
 def test_the_threshold_itself_links_even_when_every_entry_has_a_task_of_its_own(spark):
     one, other = ([f"{letter}{number}" for number in range(102)] for letter in "ab")
     texts = [text(one), text(one[:87]), text(other), text(other[:86])]
