@@ -27,15 +27,18 @@ from daybook.llm.warc_records import (
     salvage,
     sha1_label,
 )
+from daybook.operators.execution import side_by_side
 from daybook.operators.lookup import salted_join
 from daybook.operators.ranking import top_per_key
-from daybook.sources.filesystem import list_names, rename
+from daybook.sources.filesystem import create_marker, exists, list_names, rename
 
 ARCHIVE_PAYLOAD_BYTES = 16 << 20
 GAP = "gap"
 
 _log = logging.getLogger(__name__)
 
+_STARTED, _FINISHED = "_archives_started", "_archives_finished"
+_AS_WRITTEN = "part-*.txt"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _CONTENT_LENGTH = re.compile(rb"^content-length: *([0-9]{1,18})\r?$", re.IGNORECASE | re.MULTILINE)
 # A gzip member with no content. Like every member under 16 MB, it ends in a zero byte.
@@ -53,6 +56,7 @@ def write_archives(
     captured_at: str = "1970-01-01T00:00:00Z",
     min_revisit_bytes: int = 0,
     archive_bytes: int = ARCHIVE_PAYLOAD_BYTES,
+    rename_files: bool = True,
 ) -> None:
     """Write a record for every row to ``.warc.gz`` files in the new folder ``folder``.
 
@@ -60,7 +64,14 @@ def write_archives(
     Among equal payloads of at least ``min_revisit_bytes``, that with the smallest ``page_id`` is a
     response, and the others are revisits that refer to it. Rows without a ``page_id``, and repeats
     of that smallest one, are responses. A null ``url`` is left out, and other columns are ignored.
+
+    Spark names its files ``.txt``, and only other tools need them renamed. Turn ``rename_files``
+    off on an object store, where each rename is a copy.
     """
+    spark = pages.sparkSession
+    if exists(spark, folder):
+        raise FileExistsError(folder)
+    create_marker(spark, f"{folder}/{_STARTED}")
     payload = F.coalesce("html", F.lit("")).cast("binary")
     pages = pages.select("page_id", "url", payload.alias("payload")).withColumn(
         "content", F.unhex(F.sha2("payload", 256))
@@ -82,9 +93,12 @@ def write_archives(
     planned = pages.repartition(files, *key).join(revisits.repartition(files, *key), key, "left")
     members = map_slices(planned, partial(_members, captured_at=captured_at), "member binary")
     # The text writer copies bytes as they are, and its separator restores each member's last byte.
-    members.selectExpr("CAST(member AS STRING)").write.text(folder, "none", lineSep="\0")
-    for name in list_names(pages.sparkSession, folder, "part-*.txt"):
-        rename(pages.sparkSession, f"{folder}/{name}", f"{folder}/{name[:-4]}.warc.gz")
+    writer = members.selectExpr("CAST(member AS STRING)").write.mode("append")
+    writer.text(folder, "none", lineSep="\0")
+    create_marker(spark, f"{folder}/{_FINISHED}")
+    if rename_files:
+        paths = [f"{folder}/{name}" for name in list_names(spark, folder, _AS_WRITTEN)]
+        side_by_side(spark, lambda path: rename(spark, path, f"{path[:-4]}.warc.gz"), paths)
 
 
 def read_archives(
@@ -100,16 +114,20 @@ def read_archives(
     quarantined: they are logged, and returned as a row of type ``gap`` with ``gap_bytes`` and
     ``gap_reason``. Reading goes on at the next intact record. One task holds an archive in memory,
     so files of a gigabyte need executors with several to spare, and 2 GB is Spark's limit.
+
+    The files of :func:`write_archives` are read whether or not they were renamed. If it was stopped
+    before all were in ``folder``, that is a ``ValueError``.
     """
+    if exists(spark, f"{folder}/{_STARTED}") and not exists(spark, f"{folder}/{_FINISHED}"):
+        raise ValueError(f"the archives in {folder} were not written to the end")
 
     def entries(parts: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for part in parts:
             for path, content in zip(part["path"].to_pylist(), part["content"]):
                 yield from _read_archive(path, content.as_py(), max_member_bytes)
 
-    files = spark.read.load(
-        folder, "binaryFile", pathGlobFilter="*.warc*", recursiveFileLookup="true"
-    )
+    names = f"{{*.warc*,{_AS_WRITTEN}}}"
+    files = spark.read.load(folder, "binaryFile", pathGlobFilter=names, recursiveFileLookup="true")
     return map_stream(files.select("path", "content"), entries, _ENTRY)
 
 

@@ -138,6 +138,22 @@ def test_gaps_are_returned_beside_the_records(spark, tmp_path):
     )
 
 
+def test_a_stopped_writer_leaves_all_records_or_an_error(spark, tmp_path, monkeypatch):
+    def stop(*arguments):
+        raise RuntimeError("stopped for the test")
+
+    rows = [(number, None, f"page {number}") for number in range(9)]
+    pages = table(spark, "page_id long, url string, html string", rows)
+    for step in ("rename", "map_slices"):
+        monkeypatch.setattr(f"daybook.llm.warc.{step}", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            write_archives(pages, str(tmp_path / step), archive_bytes=20)
+    monkeypatch.undo()
+    assert_rows(archived_pages(read_archives(spark, str(tmp_path / "rename"))), rows)
+    with pytest.raises(ValueError, match="not written to the end"):
+        read_archives(spark, str(tmp_path / "map_slices"))
+
+
 def test_no_rows_give_no_records(spark, tmp_path):
     write_archives(table(spark, PAGES, []), str(tmp_path / "archives"))
     assert read_archives(spark, str(tmp_path / "archives")).count() == 0
