@@ -15,6 +15,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daybook.functions.parsing import allow_repeated_json_keys
 from daybook.operators.shaping import unused_name
 
 TURNS = "array<struct<role: string, text: string>>"
@@ -51,8 +52,8 @@ class Turn:
 class TurnList:
     """A turn for each element of the list ``path``, from that element's ``role`` and ``text``.
 
-    With ``part``, the text is itself a list, and that field of its elements is joined. ``aliases``
-    pairs this layout's names for roles with the usual ones.
+    With ``part``, the text may itself be a list of plain values and of objects with that field,
+    which are joined. ``aliases`` pairs this layout's names for roles with the usual ones.
     """
 
     path: str
@@ -75,10 +76,13 @@ class TurnList:
         role, text = _text_at(element, self.role), _text_at(element, self.text)
         usual = [F.when(role == theirs, ours) for theirs, ours in self.aliases]
         if self.part:
-            parts = F.transform(_list_at(element, self.text), lambda one: _text_at(one, self.part))
+            parts = F.transform(_list_at(element, self.text), self._read_part)
             text = F.coalesce(F.array_join(parts, ""), text)
         return _turn(F.coalesce(*usual, role), text)
 
+    def _read_part(self, part: Column) -> Column:
+        return F.when(_is_plain(part), part.try_cast("string")).otherwise(_text_at(part, self.part))
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -112,10 +116,12 @@ LAYOUTS = (
     Layout("speakers", (_SYSTEM, TurnList("conversations", "from", "value", aliases=_SPEAKERS))),
     Layout("dialog", (TurnList("dialog.turns", "author.role", "text"),)),
     Layout("completion", (_SYSTEM, Turn("user", "prompt"), Turn("assistant", "completion"))),
+    Layout("response", (_SYSTEM, Turn("user", "prompt"), Turn("assistant", "response"))),
     Layout("question", (_SYSTEM, Turn("user", "question"), Turn("assistant", "answer"))),
     Layout(
         "instruction",
         (_SYSTEM, Turn("user", "instruction", context="input"), Turn("assistant", "output")),
+        unread=("prompt",),
     ),
 )
 
@@ -128,7 +134,8 @@ def with_canonical_turns(
     A turn has a ``role`` and a ``text``; either is empty where the record has a null. A record
     that is null, not JSON or of no known layout keeps its row, with a null layout and null turns,
     so that it can be counted and given one. Rows are converted one by one, repeated or not, and
-    the added columns replace any of the same names.
+    the added columns replace any of the same names. Of a repeated key the last counts, for which
+    the session's ``spark.sql.variant.allowDuplicateKeys`` is turned on.
 
     Spark parses up to 128 MiB a record and 20 million characters a string. A larger record raises
     an error; ``chat_template.split_turns`` cuts a long conversation into runs that fit.
@@ -136,6 +143,7 @@ def with_canonical_turns(
     shapes = [(shape, layout.name) for layout in layouts for shape in layout.shapes()]
     if len(dict(shapes)) < len(shapes):
         raise ValueError("two layouts fit records with the same fields")
+    allow_repeated_json_keys(records.sparkSession)
     known = sorted({path for shape, _ in shapes for path in shape})
     parsed = unused_name(records, "parsed")
     present = [F.when(_has_path(F.col(parsed), path), path) for path in known]
@@ -169,7 +177,11 @@ def _has_path(value: Column, path: str) -> Column:
     head, _, rest = path.partition("[].")
     if rest:
         return F.exists(_list_at(value, head), lambda element: _has_path(element, rest))
-    kind = F.schema_of_variant(F.try_variant_get(value, f"$.{path}", "variant"))
+    return _is_plain(F.try_variant_get(value, f"$.{path}", "variant"))
+
+
+def _is_plain(value: Column) -> Column:
+    kind = F.schema_of_variant(value)
     return ~kind.startswith("ARRAY") & ~kind.startswith("OBJECT")
 
 
