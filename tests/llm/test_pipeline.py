@@ -58,6 +58,27 @@ def test_the_mixture_is_a_part_of_its_input_and_all_of_it_is_packed(outputs):
     assert set(ids_of(outputs["packing"])) == set(ids_of(outputs["mixing"]))
 
 
+ODD = {1: None, 2: "", 3: text(prose(3, 120_000)), 4: CLEAN[4], None: CLEAN[5]}
+SURVIVORS = {
+    "quality_rules": [3, 4, 4, None],
+    "near_dedup": [1, 2, 3, 4, None],
+    "substring_dedup": [1, 2, 3, 4, 4, None],
+}
+
+
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_each_stage_takes_null_empty_very_long_and_repeated_rows(spark, name, stage):
+    rows = [as_row(*document) for document in [*ODD.items(), (4, ODD[4])]]
+    result = materialize(stage(spark, with_extras(table(spark, DOCS, rows), *EXTRAS), "unused"))
+    if name in SURVIVORS:
+        assert_rows(result, [(*as_row(key, ODD[key]), *EXTRAS) for key in SURVIVORS[name]])
+    elif name == "mixing":
+        assert set() < set(rows_of(result)) <= {(*row, *EXTRAS) for row in rows}
+    else:
+        assert ids_of(result.where("start = 0")) == [1, 2, 3, 4, 4, None]
+        assert ids_of(result.where("doc_tokens = 1")) == [1, 2]
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     table(spark, DOCS, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
