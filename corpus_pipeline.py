@@ -1,7 +1,8 @@
 """From raw documents to training sequences: filter, deduplicate, mix and pack.
 
 Every stage takes a session, the documents that the stage before it kept, and the data folder. All
-but the last return documents again, with the columns that they were given.
+but the last return documents again, with the columns that they were given, whatever their
+names. Texts of any length are processed whole, and no rows give no rows.
 
     spark-submit --conf spark.checkpoint.dir=hdfs:///tmp/corpus corpus_pipeline.py IN OUT
 """
@@ -28,17 +29,27 @@ MIXTURE = replace(RECIPE, corpus_share=0.8, max_epochs=1)
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are too short, repetitive or incompressible."""
+    """Drop the documents that are too short, repetitive or incompressible.
+
+    A null or empty text is too short. Repeated rows are judged alike, whatever their ids.
+    """
     return _unwrapped(judge_quality(_wrapped(docs)).where("kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near copies."""
+    """Keep the document with the smallest id of every group of near copies.
+
+    These share 80% of their five-word shingles. Null and empty texts, and rows without an id, are
+    copies of nothing. Of repeated rows, one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the passages that an earlier document has, and drop documents that lose every word."""
+    """Cut the passages that an earlier document has, and drop documents that lose every word.
+
+    Null and empty texts stay as they are. Repeated rows have one id, so neither is the earlier.
+    """
     cut = remove_repeated_passages(_wrapped(docs, "doc_id"))
     is_cut = F.col("n_removed") > 0
     if "n_chars" in docs.columns:
@@ -48,12 +59,18 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Select documents so that domains, languages and sources come close to their weights."""
+    """Select documents so that domains, languages and sources come close to their weights.
+
+    A null or empty text counts one token, and a null language or source is a group of its own.
+    """
     return _unwrapped(mix_sources(_wrapped(docs, "doc_id", "lang", "source"), MIXTURE))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and cut them into sequences whose lengths are powers of two."""
+    """Tokenize the documents and cut them into sequences whose lengths are powers of two.
+
+    A null or empty text is its end token alone, and every repeated row is packed.
+    """
     return describe_pieces(pack_documents(docs))
 
 
