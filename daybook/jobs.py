@@ -84,6 +84,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         reconciliation.shares_paid_by_others,
         effects.stage_audit,
         effects.ledger_share_comparison,
+        update.settled_transfer_ids,
         update.ledger_incremental_update,
         ambiguity.match_clusters,
         ambiguity.one_to_one_matching,

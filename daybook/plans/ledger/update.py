@@ -95,16 +95,18 @@ class KeptLedger:
         basis, read = self.basis(window, rules), self.warehouse.read
         if self.warehouse.note(self.ledger) == basis:
             return no_rows(self.warehouse.spark, self.changes).drop("run_day")
-        sources = read(self.bank, window), read(self.shared, window.widened(rules.reach))
-        sources += (self._settled(rules).read(),)
-        days, old, narrowing = self.stale_days(window, rules, keep), read(self.ledger), {}
-        if days is not None:
-            sources = (narrow_to_keys(rows, days, ["owner_id"]) for rows in sources)
-            old, narrowing = _among(old, days), {"narrow": partial(_among, keys=days)}
-
-        bank, shared, settled = sources
+        bank, shared = read(self.bank, window), read(self.shared, window.widened(rules.reach))
+        settled, days = self._settled(rules).read(), self.stale_days(window, rules, keep)
+        if days is None:
+            old, redo = read(self.ledger), reconcile
+        else:
+            of_owners = partial(narrow_to_keys, delivery=days, key=["owner_id"])
+            bank, shared, settled = map(of_owners, (bank, shared, settled))
+            old = _among(read(self.ledger, narrow=of_owners), days)
+            redo = partial(reconcile, narrow=partial(_among, keys=days))
+
         transfers = Transfers(transfers_of(bank, rules, keep), settled)
-        fresh = reconcile(bank, shared, window, rules, transfers=transfers, **narrowing)
+        fresh = redo(bank, shared, window, rules, transfers=transfers)
         fresh = keep(fresh.select(*self.ledger.columns))
         changes = keep(row_changes(old, fresh))
         touched = changes.select(*self.ledger.key).distinct()
@@ -182,6 +184,24 @@ def _start_ledger(
         )
 
 
+def settled_transfer_ids(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    rules: LedgerRules = LEDGER_RULES,
+) -> DataFrame:
+    """Load new bank rows and expenses, update the table of settled ids, and return it.
+
+    Reports over the output folder then read only their own window. The scheduled loads keep that
+    table for the default rules; run this for other ``rules``, or after streamed loads.
+    """
+    inputs, warehouse = DataFolder(spark, data_dir), Warehouse(spark, output_dir)
+    load([BANK, SHARED], inputs, warehouse)
+    settled = SettledIds(warehouse, rules)
+    settled.update()
+    return settled.read().distinct()
+
+
 def ledger_incremental_update(
     spark: SparkSession,
     data_dir: str,

@@ -3,7 +3,8 @@
 The data folder is never changed. What the output folder lacks is first copied to scratch space,
 which is removed when the job ends or fails, and only purged tables reach the output folder. So no
 file that this job leaves holds an erased row. Files that earlier jobs wrote there are replaced but,
-as always, not deleted: the job logs them, and they must be expired to finish the erasure.
+as always, not deleted: the job logs them, and they must be expired to finish the erasure. The
+matching, ledger and spending streams keep tables of their own, which are not purged.
 """
 
 from __future__ import annotations

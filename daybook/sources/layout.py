@@ -65,7 +65,7 @@ def _folder_columns(table: Table) -> list[str]:
 @contextmanager
 def _catalog_entry(spark: SparkSession) -> Iterator[str]:
     """Spark knows buckets only through its catalog. Dropping an external table leaves its files."""
-    name = f"daybook_{uuid4().hex}"
+    name = f"spark_catalog.default.daybook_{uuid4().hex}"
     try:
         yield name
     finally:

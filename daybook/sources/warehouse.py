@@ -17,7 +17,7 @@ still running. Each table may have one writer at a time; plain appends may have
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import cache, partial
 from typing import Any, NamedTuple
@@ -50,6 +50,8 @@ MERGE_GROWTH = 3
 
 _REPLACING = ("upsert", "withdraw")
 
+Narrow = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Write:
@@ -91,6 +93,10 @@ def parts_to_merge(sizes: Sequence[int]) -> int:
     return next((n for n in counts if sum(sizes[:n]) >= MERGE_GROWTH * max(sizes[:n])), 0)
 
 
+def _all(rows: DataFrame) -> DataFrame:
+    return rows
+
+
 class _Part(NamedTuple):
     commit: str
     mode: str
@@ -155,13 +161,16 @@ class Warehouse:
         """The bytes that a scan of the whole table reads."""
         return sum(self._sizes(table, self._live_parts(table)))
 
-    def read(self, table: Table, within: DateRange = ALL_DATES) -> DataFrame:
-        """The table as of now; later commits do not change the result. Empty if never written."""
+    def read(self, table: Table, within: DateRange = ALL_DATES, narrow: Narrow = _all) -> DataFrame:
+        """The table as of now; later commits do not change the result. Empty if never written.
+
+        ``narrow`` picks rows by their key at the scans, before replaced rows are joined away.
+        """
         parts = self._live_parts(table)
         with_rows = [part for part in parts if part.mode != "withdraw"]
         if not with_rows:
             return no_rows(self.spark, table)
-        return self._not_replaced(table, with_rows, parts, within).select(*table.columns)
+        return self._not_replaced(table, with_rows, parts, within, narrow).select(*table.columns)
 
     def appended_since(self, table: Table, version: int, upserts: bool = False) -> DataFrame | None:
         """The rows appended after ``version``, or None if the table has changed in another way.
@@ -202,8 +211,8 @@ class Warehouse:
         ]
 
     def _merge_small_parts(self, table: Table) -> None:
+        live = self._live_parts(table)
         for mode in (*_REPLACING, "append"):
-            live = self._live_parts(table)
             alike = [part for part in live if part.mode == mode]
             chosen = alike[: parts_to_merge(self._sizes(table, alike))]
             if not chosen:
@@ -213,13 +222,14 @@ class Warehouse:
                 self.compact(table)
             else:
                 self._replace(table, chosen, mode, self._not_replaced(table, chosen, live))
+            live = self._live_parts(table)
 
     def _replace(self, table: Table, parts: Sequence[_Part], mode: str, rows: DataFrame) -> None:
         tier = 1 + max(part.tier for part in parts)
         commit = f"{parts[0].number:09d}_{tier:09d}-{uuid4().hex[:12]}-merge"
         covered = set().union(*(self._covered_by(table, part) for part in parts))
         replaced = [name for name in map(str, self._parts(table)) if name in covered]
-        note = self._note_of(table, parts)
+        note, rows = self._note_of(table, parts), rows.select(*table.columns, "_commit")
         self._save(table, _Part(commit, mode), rows, note=note, replaces=replaced)
         create_marker(self.spark, self._marker(commit))
 
@@ -239,14 +249,20 @@ class Warehouse:
         return next(filter(None, (self._beside(table, part, "note") for part in latest)), {})
 
     def _not_replaced(
-        self, table: Table, parts: list[_Part], live: list[_Part], within: DateRange = ALL_DATES
+        self,
+        table: Table,
+        parts: list[_Part],
+        live: list[_Part],
+        within: DateRange = ALL_DATES,
+        narrow: Narrow = _all,
     ) -> DataFrame:
         """The rows of ``parts`` whose keys no later commit has replaced or withdrawn."""
-        rows, since = self._scan(table, parts, within), parts[-1].number
+        rows, since = narrow(self._scan(table, parts, within)), parts[-1].number
         later = [part for part in live if part.mode in _REPLACING and part.number > since]
         if not later:
             return rows
-        latest = self._scan(table, later).groupBy(*table.key).agg(F.max("_commit").alias("_commit"))
+        replacing = narrow(self._scan(table, later))
+        latest = replacing.groupBy(*table.key).agg(F.max("_commit").alias("_commit"))
         same_key = all_of(F.col(f"old.{key}").eqNullSafe(F.col(f"new.{key}")) for key in table.key)
         is_older = F.col("old._commit") < F.col("new._commit")
         return rows.alias("old").join(latest.alias("new"), same_key & is_older, "left_anti")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -88,7 +90,8 @@ def stream_weekly_spend(
         with cached(rows.distinct()) as (delivered,):
             counted = narrow_to_keys(warehouse.read(COUNTED_ROWS), delivered, identity)
             with cached(delivered.join(counted, identity, "left_anti")) as (new,):
-                so_far = narrow_to_keys(warehouse.read(WEEKLY_SPEND), new, key)
+                touched = partial(narrow_to_keys, delivery=new, key=key)
+                so_far = warehouse.read(WEEKLY_SPEND, narrow=touched)
                 weeks = stack([new.withColumn("transactions", F.lit(1)), so_far]).groupBy(key)
                 sums = total("transactions").alias("transactions"), money_total().alias("amount")
                 commit(upsert(WEEKLY_SPEND, weeks.agg(*sums)), append(COUNTED_ROWS, new))
