@@ -193,10 +193,10 @@ class _Page:
 
     def _without_furniture(self, container: int) -> list[int]:
         """The container's blocks, but for those in the site's asides and navigation."""
-        is_text = [entry.kind == TEXT for entry in self.entries]
+        inside = self.entries[container : self.end[container]]
         figures = [
             (one.weight, one.linked, one.links, text, text and one.token in self.template)
-            for one, text in zip(self.entries, is_text)
+            for one, text in ((entry, entry.kind == TEXT) for entry in inside)
         ]
         running = [[0, *accumulate(column)] for column in zip(*figures)]
         own = [i for i in self.slots if self._holds(container, i)]
@@ -210,7 +210,8 @@ class _Page:
             return entry.aside and entry.mark >= least
 
         def is_navigation(start: int, end: int) -> bool:
-            plain, linked, links, blocks, fixed = (sums[end] - sums[start] for sums in running)
+            first, last = start - container, end - container
+            plain, linked, links, blocks, fixed = [sums[last] - sums[first] for sums in running]
             is_paragraph = blocks == 1 and self.entries[start].kind >= PARAGRAPH
             if links < 2 or linked <= _LINKED_PER_PLAIN_CHARACTER * plain or is_paragraph:
                 return False

@@ -70,7 +70,7 @@ _LAYOUT_WORDS = frozenset(
     "wrapper".split()
 )
 _ARTICLE_WORDS = frozenset("article entry post story".split())
-_MAIN_ROLE = "role=main"
+_TAGS_REMEMBERED, _LONGEST_REMEMBERED = 20_000, 200
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?"""
@@ -109,6 +109,31 @@ class _Element(NamedTuple):
     unnamed_children: dict[str, int]
 
 
+class _Description(NamedTuple):
+    """What a start tag says. ``name`` stands for the element in paths."""
+
+    name: str
+    mark: int
+    is_header: bool
+    is_main: bool
+    hidden: bool
+
+
+class _Descriptions(dict):
+    """A site's pages repeat their start tags, so short ones are read once."""
+
+    def __missing__(self, start_tag: tuple[str, str]) -> _Description:
+        description = _describe(*start_tag)
+        if len(self) >= _TAGS_REMEMBERED:
+            self.clear()
+        if sum(map(len, start_tag)) <= _LONGEST_REMEMBERED:
+            self[start_tag] = description
+        return description
+
+
+_DESCRIPTIONS = _Descriptions()
+
+
 def outline(page: str | None) -> list[Entry]:
     """The entries of a page, with every element closed and all inside one outer container.
 
@@ -150,7 +175,7 @@ class _Reader:
     def open(self, tag: str, attributes: str) -> None:
         # A heading's id is usually made from its words, and says nothing about its place.
         is_described = tag != "a" and tag not in _HEADINGS
-        name, labels, hidden = _describe(attributes if is_described else "")
+        known = _DESCRIPTIONS[tag, attributes if is_described else ""]
         if tag == "a":
             self.in_link = "href" in attributes.lower()
             self.links += self.in_link
@@ -160,9 +185,9 @@ class _Reader:
             self.text(" ")
             self.after_break = True
         elif tag in _KINDS:
-            self._open_block(tag, name, labels, hidden)
+            self._open_block(tag, known)
         elif tag not in _VOID and tag not in ("html", "body") and not attributes.endswith("/"):
-            if tag in _ASIDE_TAGS or hidden or self.stack[-1].is_silent:
+            if tag in _ASIDE_TAGS or known.hidden or self.stack[-1].is_silent:
                 self._push(_Element(tag, self.stack[-1].token, False, True, {}))
 
     def close(self, tag: str) -> None:
@@ -184,23 +209,21 @@ class _Reader:
         self.close("#page")
         return self.entries
 
-    def _open_block(self, tag: str, name: str, labels: list[set[str]], hidden: bool) -> None:
+    def _open_block(self, tag: str, known: _Description) -> None:
         self.close("p")
         while self.stack[-1].tag in _ENDS.get(tag, ()):
             self.close(self.stack[-1].tag)
         in_article = self.open_tags["article"] or self.open_tags["main"]
-        words, mark = set().union(*labels), _mark_of(tag, labels)
-        if "header" in (tag, *words) and not in_article and _ARTICLE_WORDS.isdisjoint(words):
-            mark = SURE_ASIDE
-        parent = self.stack[-1]
+        mark = SURE_ASIDE if known.is_header and not in_article else known.mark
+        parent, name = self.stack[-1], known.name
         if not name and tag in ("div", "td"):
             # Only its place among its siblings tells what such an element is for.
             parent.unnamed_children[tag] = parent.unnamed_children.get(tag, 0) + 1
             name = str(parent.unnamed_children[tag])
         token = _token(f"<{tag} {name}", parent.token)
-        kind = MAIN if _MAIN_ROLE in words else _KINDS[tag]
+        kind = MAIN if known.is_main else _KINDS[tag]
         self.entries.append(Entry(kind, token, mark >= HINTED_ASIDE, mark=mark))
-        self._push(_Element(tag, token, True, parent.is_silent or hidden, {}))
+        self._push(_Element(tag, token, True, parent.is_silent or known.hidden, {}))
 
     def _push(self, element: _Element) -> None:
         self.stack.append(element)
@@ -230,17 +253,19 @@ def _mark_of(tag: str, labels: list[set[str]]) -> int:
     return BOX if tag == "div" else UNMARKED
 
 
-def _describe(attributes: str) -> tuple[str, list[set[str]], bool]:
-    """An element's name in paths, the words of each class, id and role, and if it is hidden."""
-    if not attributes:
-        return "", [], False
+def _describe(tag: str, attributes: str) -> _Description:
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     names = " ".join(values.get(key, "") for key in ("class", "id", "role")).split()
     own_names = (name for name in names if not _MODIFIER.match(name))
     labels = [set(map(str.lower, _WORD.findall(name))) for name in own_names]
-    labels.append({f"role={values.get('role')}"})
-    hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
-    return re.sub(r"[-_]\d+$", "", names[0]) if names else "", labels, hidden
+    words = set().union(*labels)
+    return _Description(
+        name=re.sub(r"[-_]\d+$", "", names[0]) if names else "",
+        mark=_mark_of(tag, labels),
+        is_header="header" in (tag, *words) and _ARTICLE_WORDS.isdisjoint(words),
+        is_main=values.get("role") == "main",
+        hidden="hidden" in values or bool(_INVISIBLE.search(values.get("style", ""))),
+    )
 
 
 def _settle_asides(entries: list[Entry]) -> list[Entry]:
