@@ -97,10 +97,11 @@ def _transfers(chain: Chain, laid: _Steps) -> np.ndarray:
     going_on = [step.stop - step.start for step in laid.steps[1:]] + [0]
     for step, remaining in zip(laid.steps, going_on):
         likely = chain.emission.take(laid.symbols[step], axis=0).T.copy()
-        likely /= (running[:, 0] * likely).sum(axis=0)
-        emitted = (running * likely[:, None]).reshape(states, -1)
-        running = (chain.transition.T @ emitted).reshape(running.shape)
-        found[laid.sequence[step][remaining:]] = running[:, :, remaining:].T
+        likely *= 1 / (running[0] * likely).sum(axis=0)
+        running *= likely
+        # One small product per starting state stays in the cache, which one large one would not.
+        running = chain.transition.T @ running
+        found[laid.sequence[step][remaining:]] = running[:, :, remaining:].transpose(2, 0, 1)
         running = running[:, :, :remaining]
     return found
 

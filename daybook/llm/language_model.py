@@ -21,13 +21,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.llm.arrays import bounds_of, from_strings, sums, to_strings
-from daybook.llm.hidden_markov import Chain, expected_counts, log10_likelihoods
+from daybook.llm.hidden_markov import PIECE_TOKENS, Chain, expected_counts, log10_likelihoods
 from daybook.llm.kernels import BATCH_BYTES, Columns, map_slices, map_stream, slices
 from daybook.llm.words import count_words, most_frequent, split_words
 from daybook.sources.scratch import materialize, scratch_space
 
 END, RARE, FIRST_WORD = 0, 1, 2
 
+# Up to this length, a slice holds so many texts that cutting them into pieces would only cost time.
+_UNCUT_TOKENS = 1024
 _TRAINING_SLICE_BYTES = 1 << 19
 _SCORING_SLICE_BYTES = 2 * BATCH_BYTES
 _STARTING_STICKINESS = 0.97
@@ -77,9 +79,9 @@ def train_language_model(
     listed = spark.sparkContext.broadcast(frequent)
     with scratch_space(spark) as keep:
         texts = docs.select("text")
-        sequences = keep(
-            map_slices(texts, lambda part: _sequences(part, listed.value), "symbols binary")
-        )
+        sequences = map_slices(texts, lambda part: _sequences(part, listed.value), "symbols binary")
+        # Texts that advance together should end together.
+        sequences = keep(sequences.sortWithinPartitions(F.length("symbols")))
         for _ in range(iterations):
             chain = _estimate(_corpus_counts(sequences, chain), overall)
     return LanguageModel(chain, frequent, symbol_counts, word_counts, distinct)
@@ -168,10 +170,13 @@ def _corpus_counts(sequences: DataFrame, chain: Chain) -> Chain:
     def count_in_task(parts: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         sums_so_far = [np.zeros(table.shape, order="F") for table in current.value]
         for part in parts:
-            symbols, bounds = from_strings(part["symbols"], kind)
-            counts = expected_counts(Chain(*current.value), symbols, bounds)
-            for total, more in zip(sums_so_far, counts):
-                total += more
+            is_long = np.diff(from_strings(part["symbols"], kind)[1]) > _UNCUT_TOKENS
+            for long_ones in np.unique(is_long):
+                texts = from_strings(part["symbols"].filter(is_long == long_ones), kind)
+                piece_tokens = PIECE_TOKENS if long_ones else _UNCUT_TOKENS
+                counts = expected_counts(Chain(*current.value), *texts, piece_tokens)
+                for total, more in zip(sums_so_far, counts):
+                    total += more
         totals = np.vstack(sums_so_far)
         rows = np.flatnonzero(totals.any(axis=1))
         yield {"row": rows, **dict(zip(columns, totals[rows].T))}
