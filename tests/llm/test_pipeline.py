@@ -24,8 +24,9 @@ PLANTED = {
 
 
 def as_row(doc_id, content):
-    source = [None, "src1", "src15"][doc_id % 3]
-    return doc_id, content, "en" if doc_id % 5 else None, source, content and len(content)
+    number, length = doc_id or 0, None if content is None else len(content)
+    source = [None, "src1", "src15"][number % 3]
+    return doc_id, content, "en" if number % 5 else None, source, length
 
 
 @pytest.fixture(scope="module")
