@@ -96,7 +96,7 @@ class KeptLedger:
         if self.warehouse.note(self.ledger) == basis:
             return no_rows(self.warehouse.spark, self.changes).drop("run_day")
         bank, shared = read(self.bank, window), read(self.shared, window.widened(rules.reach))
-        settled, days = self._settled(rules).read(), self.stale_days(window, rules, keep)
+        settled, days = read(self._settled(rules).table), self.stale_days(window, rules, keep)
         if days is None:
             old, redo = read(self.ledger), reconcile
         else:
