@@ -4,30 +4,31 @@ Common words such as articles mark running prose; menus and captions have few. S
 signature* is a common word, the *anchor*, with a short chain of the content words after it, and a
 document's fingerprint is the set of its signatures. Two sets can only be alike if their sizes are,
 which prunes comparisons: sets are partitioned by size, and meet only their own and the next
-partition.
+partition. There an index prunes further, and the sets that are left are compared in full.
 
 After Theobald, Siddharth and Paepcke, "SpotSigs" (2008).
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
-from fractions import Fraction
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.llm.arrays import bounds_of, hash_pairs, owners
 from daybook.llm.kernels import with_computed
-from daybook.llm.similar_sets import as_fraction, components_within_groups, sorted_set
+from daybook.llm.similar_sets import CHUNK_LINKS, as_fraction, components_within_groups, sorted_set
+from daybook.llm.size_index import candidate_links, partition_of
 from daybook.llm.words import split_words
+from daybook.operators.components import connected_components
 from daybook.operators.lookup import salted_join
-from daybook.sources.scratch import materialize, scratch_space
+from daybook.operators.merging import narrow_to_keys, split_by_keys
+from daybook.sources.scratch import Keep, materialize, scratch_space
 
 # Articles, conjunctions, prepositions and forms of "to be" in English, French, German and Spanish.
 COMMON_WORDS = (
@@ -85,8 +86,7 @@ def signature_count(fingerprint: Column) -> Column:
 
 def size_partition(fingerprint: Column, threshold: float = SIMILARITY) -> Column:
     """A number that differs by at most one between fingerprints that reach ``threshold``."""
-    growth = math.log(1 / as_fraction(threshold)) + 1e-9
-    return F.floor(F.log(F.greatest(signature_count(fingerprint), F.lit(1))) / growth)
+    return partition_of(signature_count(fingerprint), as_fraction(threshold))
 
 
 def likeness(left: Column, right: Column, threshold: float = 0.0) -> Column:
@@ -106,60 +106,57 @@ def likeness(left: Column, right: Column, threshold: float = 0.0) -> Column:
 def match_fingerprints(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
     """For every row's ``doc_id``, its ``class_id``: the smallest id that matches lead to.
 
-    Rows match when the likeness of their ``fingerprint`` columns reaches ``threshold``; no match is
-    missed. Empty and null fingerprints match nothing, and a row without an id has no class.
+    Rows match when the likeness of their ``fingerprint`` columns reaches ``threshold``, a tie
+    included; no match is missed. Empty and null fingerprints match nothing, and a row without an id
+    has no class. Rows that share an id are each matched by their own fingerprint. Other columns
+    are ignored.
     """
-    fingerprint = F.col("fingerprint")
-    can_match = F.col("doc_id").isNotNull() & (fingerprint != "")
-    digested = docs.select(
-        "doc_id", fingerprint, F.when(can_match, F.sha2(fingerprint, 256)).alias("digest")
-    )
+    items = F.unhex(F.replace(F.col("fingerprint"), F.lit(" ")))
+    can_match = F.col("doc_id").isNotNull() & (F.length("items") > 0)
+    digest = F.when(can_match, F.unhex(F.sha2("items", 256)))
     with scratch_space(docs.sparkSession) as keep:
-        sets = keep(
-            digested.where(can_match)
-            .groupBy("digest")
-            .agg(F.min("doc_id").alias("doc_id"), F.first(fingerprint).alias("fingerprint"))
-        )
-        members = (
-            _index_entries(sets, as_fraction(threshold))
-            .join(sets, "digest")
-            .select("group", "doc_id", F.unhex(F.replace(fingerprint, F.lit(" "))).alias("items"))
+        rows = keep(
+            docs.select("doc_id", items.alias("items")).withColumns(
+                {"digest": digest, "node": F.monotonically_increasing_id()}
+            )
         )
-        linked = components_within_groups(members, threshold, keep)
-        classes = sets.join(linked, "doc_id", "left").select(
-            "digest", F.coalesce("component_id", "doc_id").alias("class_id")
+        sets = _distinct_sets(rows.dropna(subset="digest"), keep)
+        linked = _linked_sets(sets, threshold, keep)
+        grouped = keep(
+            sets.join(linked, "node", "left").select(
+                "digest", "doc_id", F.coalesce("component", "node").alias("component")
+            )
         )
-        labelled = salted_join(digested, classes, ["digest"], ["doc_id"], salts=1)
+        smallest = grouped.groupBy("component").agg(F.min("doc_id").alias("class_id"))
+        classes = salted_join(grouped.drop("doc_id"), smallest, ["component"], ["digest"], salts=1)
+        labelled = salted_join(rows, classes, ["digest"], ["doc_id"], salts=1)
         return materialize(labelled.select("doc_id", F.nvl("class_id", "doc_id").alias("class_id")))
 
 
-def _index_entries(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """An inverted index per size partition, as a ``group`` for each list of several sets.
+def _distinct_sets(rows: DataFrame, keep: Keep) -> DataFrame:
+    """One row for each ``digest``, with its smallest id. Only sets with copies are shuffled."""
+    repeated = keep(rows.groupBy("digest").count().where(F.col("count") > 1))
+    copies, single = split_by_keys(rows, repeated, ["digest"])
+    smallest = (F.min(name).alias(name) for name in ("doc_id", "node"))
+    merged = copies.groupBy("digest").agg(*smallest, F.first("items").alias("items"))
+    return single.unionByName(keep(merged))
+
 
-    Two sets that match share one of their rarest few signatures, so only those are indexed.
+def _linked_sets(sets: DataFrame, threshold: float, keep: Keep) -> DataFrame:
+    """The ``component`` of each ``node`` that has a match.
+
+    Candidates that lead to one another form a neighbourhood, so a set is fetched for one
+    neighbourhood, however many index lists it is on.
     """
-    fingerprint = F.col("fingerprint")
-    signatures = sets.select(
-        "digest",
-        signature_count(fingerprint).alias("size"),
-        size_partition(fingerprint, float(threshold)).alias("partition"),
-        F.explode(F.split(fingerprint, " ")).alias("signature"),
-    )
-    frequencies = signatures.groupBy("signature").count()
-    rarer = F.row_number().over(Window.partitionBy("digest").orderBy("count", "signature")) - 1
-    rest = F.col("size") - F.col("rarer")
-    entries = (
-        salted_join(signatures, frequencies, ["signature"], ["digest"], "inner", salts=1)
-        .withColumn("rarer", rarer)
-        .where(rest * threshold.denominator >= F.col("size") * threshold.numerator)
-        .where(F.col("count") > 1)
-        .withColumn("list", F.explode(F.array(F.col("partition"), F.col("partition") + 1)))
-        .select("digest", F.xxhash64("list", "signature").alias("group"), "list", "partition")
+    candidates = candidate_links(sets, as_fraction(threshold), keep)
+    neighbourhoods = keep(connected_components(candidates, chunk_edges=CHUNK_LINKS, keep=keep))
+    members = (
+        narrow_to_keys(sets, neighbourhoods, ["node"])
+        .join(neighbourhoods, "node")
+        .selectExpr("component AS group", "node AS doc_id", "items")
     )
-    has_own = F.bool_or(F.col("list") == F.col("partition"))
-    lists = entries.groupBy("group").agg((has_own & (F.count("*") > 1)).alias("useful"))
-    useful = salted_join(entries, lists.where("useful"), ["group"], ["digest"], "inner", salts=1)
-    return useful.select("digest", "group")
+    linked = components_within_groups(members, threshold, keep)
+    return linked.selectExpr("doc_id AS node", "component_id AS component")
 
 
 def _fingerprints(texts: pa.Array, spots: Spots) -> list[str]:

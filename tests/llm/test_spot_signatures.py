@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import islice
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -32,8 +34,9 @@ def signatures(content, spots=Spots()):
     for at, word in enumerate(words):
         before = words[max(at - spots.reach, 0) : at]
         if word in spots.anchors or set(spots.anchors).isdisjoint(before):
-            after = [one for one in words[at + 1 : at + 100] if one not in spots.anchors]
-            found.add((word, *after[spots.distance - 1 :: spots.distance][: spots.chain]))
+            later = (words[place] for place in range(at + 1, len(words)))
+            after, step = (one for one in later if one not in spots.anchors), spots.distance
+            found.add((word, *islice(after, step - 1, step * spots.chain, step)))
     return found
 
 
@@ -56,6 +59,7 @@ def test_likeness_is_the_jaccard_similarity_of_the_signatures(spark, spots):
         (text(story), text(prose(2, 300))),
         (text(numbers), text(numbers[:60], story[:30])),
         (text(very_long), text(very_long[1000:])),
+        (text(["the", "of"] * 200, story[:9]), text(["the", "of"] * 200)),
         *((odd, other) for odd in ODD_TEXTS for other in (odd, "the end")),
     ]
     docs = with_extras(table(spark, "one string, other string", pairs), "left")
@@ -73,7 +77,7 @@ def test_likeness_is_the_jaccard_similarity_of_the_signatures(spark, spots):
     assert_rows(found, [expected(*pair) for pair in pairs])
 
 
-@pytest.mark.parametrize("threshold", ["0.44", "0.8"])
+@pytest.mark.parametrize("threshold", ["0.44", "0.8", "1"])
 def test_matching_by_size_partitions_finds_what_all_pairs_do(spark, threshold):
     stories = [prose(seed, 40 + 30 * seed) for seed in range(10)]
     texts = [
@@ -88,5 +92,19 @@ def test_matching_by_size_partitions_finds_what_all_pairs_do(spark, threshold):
     assert_rows(matched, [*components_by_brute_force(sets, threshold).items(), (None, None)])
 
 
+def test_rows_that_share_an_id_are_matched_by_their_own_fingerprints(spark):
+    one, other = prose(1, 40_000), prose(2, 400)
+    rows = [
+        (1, text(one)),
+        (2, text(other)),
+        *[(5, text(edited(one, 1, 200)))] * 2,
+        (5, text(edited(other, 2, 2))),
+        (5, None),
+    ]
+    docs = with_extras(table(spark, "doc_id long, text string", rows), "node", "items", "class_id")
+    matched = match_fingerprints(with_fingerprints(docs))
+    assert_rows(matched, [(1, 1), (2, 2), (5, 1), (5, 1), (5, 2), (5, 5)])
+
+
 def test_no_rows_give_no_rows(spark):
     assert match_fingerprints(with_fingerprints(documents(spark, []))).count() == 0
