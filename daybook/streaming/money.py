@@ -1,7 +1,8 @@
 """Matching and reconciling while bank rows and shared expenses arrive as streams.
 
 No row may be dropped for being late, so what has arrived must be remembered for ever. It is kept in
-tables, not in the stream's state, and each micro-batch looks up only its own owners there.
+tables, not in the stream's state, and each micro-batch looks up only the days of its own owners
+that it can match.
 """
 
 from __future__ import annotations
@@ -39,7 +40,8 @@ SETTLEMENTS = Table(
 
 def _counted(name: str, table: Table, count: str, *columns: str) -> Table:
     key = ("owner_id", "id", "date", *columns)
-    return Table(name, {**{column: table.columns[column] for column in key}, count: "bigint"}, key)
+    types = {column: table.columns[column] for column in key}
+    return Table(name, {**types, count: "bigint"}, key, cluster_by=("date",))
 
 
 SEEN_TRANSFERS = _counted(
@@ -68,6 +70,13 @@ def _repeated(rows: DataFrame, count: str) -> DataFrame:
     return rows.withColumn(count, F.explode(F.sequence(F.lit(1), count)))
 
 
+def within_reach(seen: DataFrame, partners: DataFrame, min_lag: int, max_lag: int) -> DataFrame:
+    """Leave out, at the scan, ``seen`` rows that follow no partner of their owner by such a lag."""
+    days = F.sequence(F.date_add("date", min_lag), F.date_add("date", max_lag))
+    reached = partners.select("owner_id", F.explode(days).alias("date"))
+    return narrow_to_keys(seen, reached, ["owner_id", "date"])
+
+
 def stream_settlement_match(
     spark: SparkSession,
     data_dir: str,
@@ -86,10 +95,9 @@ def stream_settlement_match(
     def match_batch(batch: DataFrame, commit: Commit) -> None:
         counted = map(_count_copies, _sides_of(batch), (SEEN_TRANSFERS, SEEN_REPAYMENTS))
         with cached(*counted) as (transfers, repayments):
-            old_transfers, old_repayments = (
-                narrow_to_keys(warehouse.read(table), partners, ["owner_id"])
-                for table, partners in ((SEEN_TRANSFERS, repayments), (SEEN_REPAYMENTS, transfers))
-            )
+            least, most = rules.settlement.min_lag, rules.settlement.max_lag
+            old_transfers = within_reach(warehouse.read(SEEN_TRANSFERS), repayments, least, most)
+            old_repayments = within_reach(warehouse.read(SEEN_REPAYMENTS), transfers, -most, -least)
             pairs = match_settlements(transfers, repayments.union(old_repayments), rules).union(
                 match_settlements(old_transfers, repayments, rules)
             )

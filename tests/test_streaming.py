@@ -107,6 +107,13 @@ def test_late_arrivals_change_and_withdraw_ledger_rows(spark, data_dir, output_d
     assert_rows(ledger(), [("meal", 30)])
 
 
+def test_only_the_days_that_a_partner_can_match_are_looked_up(spark):
+    seen = [t.bank(str(day), f"07-{day}", 50, owner_id=n) for day in range(10, 30) for n in (1, 2)]
+    partners = t.frame(spark, SHARED_EXPENSES, [t.repayment(n, f"07-{n}", 50) for n in (12, 25)])
+    reached = money.within_reach(t.frame(spark, BANK_TRANSACTIONS, seen), partners, 0, 2)
+    assert_rows(reached.select("owner_id", "id"), [(1, id) for id in "12 13 14 25 26 27".split()])
+
+
 @pytest.fixture
 def eager_merges(monkeypatch):
     monkeypatch.setattr("daybook.sources.warehouse.MERGE_PARTS", 2)
