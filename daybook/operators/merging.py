@@ -62,6 +62,12 @@ def unseen_rows(
     return _join_by_hash(first_per_key(delivery, key, order), known, key, "left_anti")
 
 
+def known_keys(delivery: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each delivered key that ``stored`` has, once. It shuffles as :func:`unseen_rows` does."""
+    known = with_key_hash(stored, key).select(KEY_HASH, *key)
+    return _join_by_hash(delivery.select(*key).distinct(), known, key, "left_semi")
+
+
 def earlier_rows(
     delivery: DataFrame, stored: DataFrame, key: Sequence[str], order: Sequence[str]
 ) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from daybook.operators.execution import cached, side_by_side
 from daybook.operators.lookup import salted_join
-from daybook.operators.merging import narrow_to_keys
+from daybook.operators.merging import known_keys, narrow_to_keys
 from daybook.operators.ranking import first_per_key
 from daybook.operators.shaping import stack
 from daybook.plans.ingest.bank import BANK
@@ -24,6 +24,7 @@ from daybook.plans.ingest.feed import valid
 from daybook.plans.ingest.quarantine import set_aside
 from daybook.plans.loading.incremental import copy_stored, dates_seen, with_mark
 from daybook.plans.loading.progress import unread_input
+from daybook.plans.loading.stored_keys import stored_keys
 from daybook.schemas import Table
 from daybook.sources.data_folder import DataFolder
 from daybook.sources.scratch import materialize, scratch_folder
@@ -49,9 +50,10 @@ LOADED_PAGES = Table("loaded_bank_pages", {"page_id": "bigint"})
 
 
 def _flag_stored(screened: DataFrame, stored: DataFrame) -> DataFrame:
-    key = BANK.stored.key
-    known = narrow_to_keys(stored, screened, key).selectExpr(*key, "true AS is_stored").distinct()
-    return salted_join(valid(screened), known, key, ["page_id"], salts=1)
+    key, entries = BANK.stored.key, valid(screened)
+    known = known_keys(entries, narrow_to_keys(stored, entries, key), key)
+    flags = known.withColumn("is_stored", F.lit(True))
+    return salted_join(entries, flags, key, ["page_id"], salts=1)
 
 
 def _marked(entries: DataFrame, marks: DataFrame) -> DataFrame:
@@ -114,7 +116,7 @@ def load_backlog(inputs: DataFolder, warehouse: Warehouse) -> None:
     runs = runs.join(recorded, _RUN, "left")
 
     with cached(BANK.screen(pages)) as (screened,):
-        entries = BANK.completed(_flag_stored(screened, warehouse.read(BANK.loaded)), inputs)
+        entries = BANK.completed(_flag_stored(screened, stored_keys(BANK, warehouse)), inputs)
         runs, entries = side_by_side(inputs.spark, materialize, [runs, entries])
         marks = _settle_marks(runs, entries)
         marked = _marked(entries, marks)

@@ -7,13 +7,15 @@ only if rows were taken out, or if the loaded table has grown fourfold and needs
 
 from __future__ import annotations
 
+from dataclasses import dataclass, replace
+
 from pyspark.sql import DataFrame
 
 from daybook.operators.merging import with_key_hash
 from daybook.operators.shaping import without_nan
 from daybook.plans.ingest.feed import Feed
 from daybook.schemas import KEY_HASH, Table
-from daybook.sources.warehouse import Warehouse, append, overwrite
+from daybook.sources.warehouse import Warehouse, Write, append, overwrite
 
 TABLE_BYTES_PER_BUCKET = 256 << 20
 
@@ -44,6 +46,34 @@ def stored_keys(feed: Feed, warehouse: Warehouse) -> DataFrame:
     return warehouse.read(key_table(feed, buckets)).withColumnRenamed("landed_id", feed.row_id)
 
 
+@dataclass(frozen=True)
+class SeenKeys:
+    """The keys of rows that a job has dealt with but does not store, in buckets of their own."""
+
+    warehouse: Warehouse
+    table: Table
+
+    def read(self) -> DataFrame:
+        """Every key that has been committed, with its hash."""
+        return with_key_hash(self.warehouse.read(self._dealt_into(self._buckets())), self.table.key)
+
+    def adding(self, rows: DataFrame) -> Write:
+        """The write that adds the keys of ``rows``. It deals all anew if they need more buckets."""
+        key, before = self.table.key, self._buckets()
+        write, keys = append, with_key_hash(rows.select(*key), key)
+        buckets = _buckets_for(self.table, self.warehouse, at_least=before)
+        if buckets != before:
+            write, keys = overwrite, keys.unionByName(self.read())
+        return write(self._dealt_into(buckets), keys).noting(buckets=buckets)
+
+    def _buckets(self) -> int:
+        return self.warehouse.note(self.table).get("buckets", 0)
+
+    def _dealt_into(self, buckets: int) -> Table:
+        columns = {**self.table.columns, KEY_HASH: "bigint"}
+        return replace(self.table, columns=columns, buckets=buckets) if buckets else self.table
+
+
 def _buckets_for(table: Table, warehouse: Warehouse, at_least: int) -> int:
     buckets = at_least or warehouse.spark.sparkContext.defaultParallelism
     size = warehouse.size(table)

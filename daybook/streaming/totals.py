@@ -10,18 +10,19 @@ from pyspark.sql import functions as F
 from daybook.functions.dates import period_columns
 from daybook.functions.measures import money_total, total
 from daybook.operators.execution import cached
-from daybook.operators.merging import narrow_to_keys
+from daybook.operators.merging import narrow_to_keys, unseen_rows
 from daybook.operators.shaping import stack
 from daybook.plans.ingest.feed import valid
 from daybook.plans.ingest.fitness import DAILY_SERIES, HEART, SLEEP
 from daybook.plans.ledger.reconciliation import is_variable
+from daybook.plans.loading.stored_keys import SeenKeys
 from daybook.plans.marts.skis import TOUR, ski_rows
 from daybook.plans.marts.vitals import vital_rows
 from daybook.plans.reports.health import latest_values
 from daybook.schemas import ACTIVITIES, BANK_TRANSACTIONS, FITNESS_RESPONSES, MONEY_TOTAL, Table
 from daybook.settings import LEDGER_RULES, SKI_SEASON, DateRange, LedgerRules
 from daybook.sources.data_folder import DataFolder
-from daybook.sources.warehouse import Warehouse, append, upsert
+from daybook.sources.warehouse import Warehouse, upsert
 from daybook.streaming.runner import CATCH_UP, Commit, Pace, commit_each_batch, keep_current
 
 LATEST_VITALS = Table(
@@ -43,7 +44,10 @@ WEEKLY_SPEND = Table(
 )
 
 COUNTED_ROWS = Table(
-    "weekly_spend_rows", {"date": "date", "digest": "binary"}, cluster_by=("date",)
+    "weekly_spend_rows",
+    {"date": "date", "digest": "binary"},
+    key=("date", "digest"),
+    cluster_by=("date",),
 )
 
 SKI_TOTALS = Table(
@@ -78,23 +82,25 @@ def stream_weekly_spend(
     """Keep weekly variable spending per category current, before any reconciliation.
 
     A row that is delivered again counts once, however much later it comes. Copies are dropped
-    within each micro-batch first, and a table of digests remembers the rows already counted.
+    within each micro-batch first, and a table of digests remembers the rows already counted. That
+    table lies in buckets, so a micro-batch is sent to it and it is not shuffled.
     """
     inputs, warehouse = DataFolder(spark, data_dir), Warehouse(spark, output_dir)
-    key, identity = list(WEEKLY_SPEND.key), list(COUNTED_ROWS.columns)
+    key, identity = list(WEEKLY_SPEND.key), COUNTED_ROWS.key
+    seen = SeenKeys(warehouse, COUNTED_ROWS)
 
     def count_batch(batch: DataFrame, commit: Commit) -> None:
         digest = F.unhex(F.sha2(F.to_json(F.struct("*")), 256)).alias("digest")
         described = ["owner_id", *period_columns("week"), "category", "amount", "date"]
         rows = batch.select(*described, digest)
         with cached(rows.distinct()) as (delivered,):
-            counted = narrow_to_keys(warehouse.read(COUNTED_ROWS), delivered, identity)
-            with cached(delivered.join(counted, identity, "left_anti")) as (new,):
+            counted = narrow_to_keys(seen.read(), delivered, identity)
+            with cached(unseen_rows(delivered, counted, identity, key)) as (new,):
                 touched = partial(narrow_to_keys, delivery=new, key=key)
                 so_far = warehouse.read(WEEKLY_SPEND, narrow=touched)
                 weeks = stack([new.withColumn("transactions", F.lit(1)), so_far]).groupBy(key)
                 sums = total("transactions").alias("transactions"), money_total().alias("amount")
-                commit(upsert(WEEKLY_SPEND, weeks.agg(*sums)), append(COUNTED_ROWS, new))
+                commit(upsert(WEEKLY_SPEND, weeks.agg(*sums)), seen.adding(new))
 
     spending = inputs.stream(BANK_TRANSACTIONS, pace.files_per_batch).where(
         F.col("category").isNotNull() & is_variable(rules)
