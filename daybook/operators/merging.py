@@ -85,6 +85,23 @@ def earlier_rows(
     )
 
 
+def later_rows(
+    delivery: DataFrame, stored: DataFrame, key: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """The last delivered row, in ``order``, of each key, unless ``stored`` has a later one.
+
+    It shuffles as :func:`unseen_rows` does.
+    """
+    place = F.struct(*order)
+    held = with_key_hash(stored, key).groupBy(KEY_HASH, *key).agg(F.max(place).alias("_held"))
+    last = first_per_key(delivery, key, [F.desc(name) for name in order])
+    return (
+        _join_by_hash(last, held, key, "left")
+        .where(F.isnull("_held") | (place >= F.col("_held")))
+        .select(*delivery.columns)
+    )
+
+
 def _join_by_hash(rows: DataFrame, stored: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     """Join on the hash alone. Spark would shuffle buckets again for any further equality."""
     whole_key, theirs = F.struct(*key), F.col("_key")

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.operators.shaping import stack
+from daybook.operators.merging import narrow_to_keys
+from daybook.operators.shaping import conform, stack
 from daybook.plans.ingest.feed import Feed
 from daybook.schemas import Table
 from daybook.sources.warehouse import Warehouse, Write, append
@@ -35,6 +36,7 @@ def rejects(feed: Feed, screened: DataFrame) -> DataFrame:
 
 def set_aside(warehouse: Warehouse, feeds: Sequence[Feed], screened: Sequence[DataFrame]) -> Write:
     """The write that adds each feed's rejects to the quarantine, unless they are there already."""
-    found = stack(map(rejects, feeds, screened))
-    unrecorded = found.join(warehouse.read(QUARANTINE), list(QUARANTINE.key), "left_anti")
-    return append(QUARANTINE, unrecorded)
+    found, key = conform(stack(map(rejects, feeds, screened)), QUARANTINE), list(QUARANTINE.key)
+    if warehouse.holds(QUARANTINE):
+        found = found.join(narrow_to_keys(warehouse.read(QUARANTINE), found, key), key, "left_anti")
+    return append(QUARANTINE, found)

@@ -26,6 +26,7 @@ from daybook.plans.ledger.settled import SettledIds
 from daybook.plans.ledger.update import KeptLedger
 from daybook.plans.loading.backlog import LOADED_BATCHES
 from daybook.plans.loading.incremental import LOAD, as_loaded, marks_table, waiting_table
+from daybook.plans.loading.revisions import merged_places
 from daybook.plans.loading.stored_keys import key_table, stored_keys
 from daybook.plans.loading.windowed import WINDOWED_LOAD
 from daybook.schemas import (
@@ -90,11 +91,13 @@ def _without(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def _further_traces(warehouse: Warehouse, unlinked: DataFrame, pages: DataFrame) -> Iterator[Write]:
-    """Purge what ingests, loads and ledger updates have noted about the accounts."""
+    """Purge what ingests, loads, merges and ledger updates have noted about the accounts."""
     waiting = (waiting_table(BANK, job, warehouse.spark) for job in (LOAD, WINDOWED_LOAD))
     noted = (BANK.typed, marks_table(BANK), LOADED_BATCHES, KeptLedger(warehouse).changes, *waiting)
     for table in filter(warehouse.holds, noted):
         yield overwrite(table, _without(warehouse.read(table), unlinked))
+    if warehouse.holds((places := merged_places(BANK, warehouse)).table):
+        yield places.replacing(_without(places.read(), unlinked))
     if warehouse.holds(QUARANTINE):
         erased = look_up(pages, unlinked, _ACCOUNT, ["page_id"], "left_semi")
         sources = erased.selectExpr(f"'{BANK_PAGES.name}' AS source_table", "page_id AS row_id")

@@ -1,37 +1,94 @@
 """Merges in which the latest version wins, for the corrections that a plain load ignores.
 
-Only the keys that change are written; the rest of a table stays where it is.
+A merge opens only the files that have landed since the last one, and writes only the keys whose
+content changes. Files need not arrive in landing order: a bucketed table remembers where each key's
+merged versions stood in it, so an older version that turns up later undoes no edit or deletion.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+from itertools import compress
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.functions.conditions import first_that_holds, unless
 from daybook.operators.execution import cached
 from daybook.operators.lookup import salted_join
-from daybook.operators.merging import narrow_to_keys
-from daybook.operators.ranking import first_per_key
-from daybook.operators.shaping import stack
+from daybook.operators.merging import later_rows, narrow_to_keys
+from daybook.operators.shaping import no_rows, stack
 from daybook.plans.categories.rules import bank_rules, match_rules
 from daybook.plans.ingest.bank import BANK
-from daybook.plans.ingest.feed import Feed, valid
+from daybook.plans.ingest.feed import WHOLE_ROW, Feed, valid
 from daybook.plans.ingest.quarantine import set_aside
 from daybook.plans.ingest.shared import SHARED, deletions
 from daybook.plans.loading.incremental import adopt_stored, copy_stored, stored_rows
-from daybook.schemas import CATEGORY_RULES
+from daybook.plans.loading.progress import unread_input
+from daybook.plans.loading.stored_keys import SeenKeys
+from daybook.schemas import CATEGORY_RULES, Table
 from daybook.sources.data_folder import DataFolder
-from daybook.sources.scratch import materialize
-from daybook.sources.warehouse import Warehouse, upsert, withdraw
+from daybook.sources.filesystem import temporary_folder
+from daybook.sources.scratch import materialize, shared_folder
+from daybook.sources.warehouse import Warehouse, Write, append, upsert, withdraw
+
+REVISION = "revision"
 
 # What the bank states about a transaction. The category is ours, so it is no sign of a revision.
 _STATED = ("name", "date", "merchant_name", "amount")
+_WRITES = {"insert": append, "update": upsert, "delete": withdraw}
+
+# The changes, each with its ``action``, that the latest versions make to their keys' stored rows.
+Compare = Callable[[DataFrame, DataFrame], DataFrame]
+
+
+def merged_places(feed: Feed, warehouse: Warehouse) -> SeenKeys:
+    """The keys that merges have met, with the places of their versions in landing order."""
+    key = {name: feed.stored.columns[name] for name in feed.stored.key}
+    place = dict(zip(feed.landing_order, ("bigint", "bigint", "int")))
+    return SeenKeys(warehouse, Table(f"{feed.stored.name}_merged_places", key | place, tuple(key)))
+
+
+def merge_latest(
+    feed: Feed,
+    inputs: DataFolder,
+    warehouse: Warehouse,
+    compare: Compare,
+    deletions_in: Callable[[DataFrame], list[DataFrame]] = lambda landed: [],
+) -> DataFrame:
+    """Merge a feed's unread files in one commit, and return the changes made.
+
+    ``deletions_in`` finds the versions in landed rows that the feed itself passes over. Without an
+    unread file, nothing is written.
+    """
+    spark, key, places = inputs.spark, feed.stored.key, merged_places(feed, warehouse)
+    with temporary_folder(spark, shared_folder(spark)) as scratch:
+        delivery = unread_input(feed, inputs, warehouse, REVISION, scratch)
+        if delivery is None:
+            return no_rows(spark, feed.loaded).withColumn("action", F.lit(None).cast("string"))
+        with cached(feed.screen(delivery.rows)) as (screened,):
+            versions = stack([valid(screened), *deletions_in(delivery.rows)])
+            merged = narrow_to_keys(places.read(), versions, key)
+            with cached(later_rows(versions, merged, key, feed.landing_order)) as (latest,):
+                concerned = partial(narrow_to_keys, delivery=latest, key=key)
+                stored = warehouse.read(feed.loaded, narrow=concerned)
+                changes = materialize(compare(feed.completed(latest, inputs), stored))
+                warehouse.commit(
+                    *_writes_of(feed, changes),
+                    places.adding(latest),
+                    set_aside(warehouse, [feed], [screened]),
+                    *delivery.records,
+                    label=REVISION,
+                )
+    return changes
 
 
-def last_versions(feed: Feed, versions: DataFrame) -> DataFrame:
-    """The last landed version of each key."""
-    return first_per_key(versions, feed.stored.key, [F.desc(name) for name in feed.landing_order])
+def _writes_of(feed: Feed, changes: DataFrame) -> list[Write]:
+    """One write per action that occurs. Even an empty upsert would cost every reader a join."""
+    chosen = {write: F.col("action") == action for action, write in _WRITES.items()}
+    due = compress(chosen.items(), changes.agg(*map(F.bool_or, chosen.values())).first())
+    return [write(feed.loaded, changes.where(is_chosen)) for write, is_chosen in due]
 
 
 def _as_revision(versions: DataFrame, is_new: Column) -> DataFrame:
@@ -40,56 +97,68 @@ def _as_revision(versions: DataFrame, is_new: Column) -> DataFrame:
     return versions.withColumns({"is_new": is_new, **no_place})
 
 
-def bank_revisions(latest: DataFrame, stored: DataFrame) -> DataFrame:
-    """The ``latest`` versions that change ``stored``, with the ``action`` insert or update."""
-    key, stated = list(BANK.stored.key), F.struct(*_STATED)
+def _with_action(feed: Feed, latest: DataFrame, stored: DataFrame, stated: Column) -> DataFrame:
+    """Add ``was_new`` and the ``action``: insert, update, or null where ``stated`` is unchanged."""
+    key = list(feed.stored.key)
     # All stored rows of a key equal a version exactly if their least and their greatest do.
     extremes = stored.groupBy(key).agg(
         F.min(stated).alias("low"), F.max(stated).alias("high"), F.every("is_new").alias("was_new")
     )
     differs = (F.col("low") != stated) | (F.col("high") != stated)
-    action = first_that_holds(insert=F.isnull("low"), update=differs).alias("action")
-    revised = _as_revision(latest.join(extremes, key, "left"), F.coalesce("was_new", F.lit(True)))
-    compared = revised.select(*BANK.loaded.columns, action)
-    return compared.dropna(subset="action")
+    action = first_that_holds(insert=F.isnull("low"), update=differs)
+    return latest.join(extremes, key, "left").withColumn("action", action)
+
+
+def bank_revisions(latest: DataFrame, stored: DataFrame) -> DataFrame:
+    """The ``latest`` versions that change ``stored``, with the ``action`` insert or update."""
+    compared = _with_action(BANK, latest, stored, F.struct(*_STATED))
+    revised = _as_revision(compared, F.coalesce("was_new", F.lit(True)))
+    return revised.select(*BANK.loaded.columns, "action").dropna(subset="action")
+
+
+def expense_revisions(latest: DataFrame, stored: DataFrame, history: DataFrame) -> DataFrame:
+    """The ``latest`` versions that change ``stored``, with the ``action`` insert, update or delete.
+
+    An expense is new unless the ``history`` that the table started with has it. Such a row is
+    refreshed the first time that it lands; after that, resending it unchanged does nothing.
+    """
+    key = list(SHARED.stored.key)
+    stated = F.struct(*SHARED.stored.values, F.isnull("landed_id").alias("never_landed"))
+    deletion = first_that_holds(delete=unless(F.col("action") == "insert"))
+    action = F.when(F.isnull("deleted_at"), F.col("action")).otherwise(deletion)
+    due = _with_action(SHARED, latest, stored, stated).withColumn("action", action)
+    old = narrow_to_keys(history, latest, key).selectExpr(*key, "true AS was_stored").distinct()
+    traced = due.dropna(subset="action").join(old, key, "left")
+    return _as_revision(traced, F.isnull("was_stored")).select(*SHARED.loaded.columns, "action")
+
+
+def merge_bank_changes(inputs: DataFolder, warehouse: Warehouse) -> DataFrame:
+    """Give each transaction its last landed version, and return the changes made."""
+    copy_stored([BANK], inputs, warehouse)
+    return merge_latest(BANK, inputs, warehouse, bank_revisions)
 
 
 def bank_upsert_latest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Let revised amounts and late rows reach the bank table, and return the changes made."""
-    inputs, warehouse = DataFolder(spark, data_dir), Warehouse(spark, output_dir)
-    copy_stored([BANK], inputs, warehouse)
-    with cached(BANK.screened(inputs)) as (screened,):
-        stored = narrow_to_keys(warehouse.read(BANK.loaded), screened, BANK.stored.key)
-        latest = BANK.completed(last_versions(BANK, valid(screened)), inputs)
-        changes = materialize(bank_revisions(latest, stored))
-        warehouse.commit(
-            upsert(BANK.loaded, changes), set_aside(warehouse, [BANK], [screened]), label="revision"
-        )
+    changes = merge_bank_changes(DataFolder(spark, data_dir), Warehouse(spark, output_dir))
     return changes.select(*BANK.stored.columns, "action")
 
 
-def merge_expense_changes(inputs: DataFolder, warehouse: Warehouse) -> None:
+def merge_expense_changes(inputs: DataFolder, warehouse: Warehouse) -> DataFrame:
     """Give each expense its last landed version, or withdraw it if that is a deletion.
 
-    An expense that a run does not mention is left alone.
+    An expense that a run does not mention is left alone. Returns the changes made.
     """
+
+    def deleted(records: DataFrame) -> list[DataFrame]:
+        placed = deletions(records).withColumn("entry_pos", F.lit(WHOLE_ROW))
+        return [placed.select(*SHARED.stored.key, *SHARED.landing_order, "deleted_at")]
+
     adopt_stored([SHARED], inputs, warehouse)
-    key, is_deleted = list(SHARED.stored.key), F.isnotnull("deleted_at")
-    deleted = deletions(inputs.read(SHARED.landed)).select(*key, "batch", "record_id", "deleted_at")
-    stored = stored_rows(SHARED, inputs).selectExpr(*key, "true AS was_stored").distinct()
-    with cached(SHARED.screened(inputs)) as (screened,):
-        versions = stack([SHARED.completed(valid(screened), inputs), deleted])
-        applied = warehouse.read(SHARED.loaded).select("landed_id").dropna()
-        latest = last_versions(SHARED, versions).join(stored, key, "left")
-        due = materialize(latest.join(applied.toDF("record_id"), "record_id", "left_anti"))
-        warehouse.commit(
-            upsert(SHARED.loaded, _as_revision(due.where(~is_deleted), F.isnull("was_stored"))),
-            withdraw(SHARED.loaded, due.where(is_deleted)),
-            set_aside(warehouse, [SHARED], [screened]),
-            label="revision",
-        )
+    compare = partial(expense_revisions, history=stored_rows(SHARED, inputs))
+    return merge_latest(SHARED, inputs, warehouse, compare, deleted)
 
 
 def expense_change_merge(

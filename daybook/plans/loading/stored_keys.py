@@ -48,7 +48,10 @@ def stored_keys(feed: Feed, warehouse: Warehouse) -> DataFrame:
 
 @dataclass(frozen=True)
 class SeenKeys:
-    """The keys of rows that a job has dealt with but does not store, in buckets of their own."""
+    """The keys of rows that a job has dealt with but does not store, in buckets of their own.
+
+    Any further columns of ``table`` are kept beside them.
+    """
 
     warehouse: Warehouse
     table: Table
@@ -59,12 +62,17 @@ class SeenKeys:
 
     def adding(self, rows: DataFrame) -> Write:
         """The write that adds the keys of ``rows``. It deals all anew if they need more buckets."""
-        key, before = self.table.key, self._buckets()
-        write, keys = append, with_key_hash(rows.select(*key), key)
-        buckets = _buckets_for(self.table, self.warehouse, at_least=before)
-        if buckets != before:
-            write, keys = overwrite, keys.unionByName(self.read())
-        return write(self._dealt_into(buckets), keys).noting(buckets=buckets)
+        before, rows = self._buckets(), rows.select(*self.table.columns)
+        if _buckets_for(self.table, self.warehouse, at_least=before) != before:
+            return self.replacing(rows.unionByName(self.read().drop(KEY_HASH)))
+        keys = with_key_hash(rows, self.table.key)
+        return append(self._dealt_into(before), keys).noting(buckets=before)
+
+    def replacing(self, rows: DataFrame) -> Write:
+        """The write that leaves only the keys of ``rows``."""
+        buckets = _buckets_for(self.table, self.warehouse, at_least=self._buckets())
+        keys = with_key_hash(rows.select(*self.table.columns), self.table.key)
+        return overwrite(self._dealt_into(buckets), keys).noting(buckets=buckets)
 
     def _buckets(self) -> int:
         return self.warehouse.note(self.table).get("buckets", 0)
