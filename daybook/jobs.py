@@ -86,6 +86,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         effects.ledger_share_comparison,
         update.settled_transfer_ids,
         update.ledger_incremental_update,
+        update.ledger_revision_update,
         ambiguity.match_clusters,
         ambiguity.one_to_one_matching,
         files.json_folder_scan,

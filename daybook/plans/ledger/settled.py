@@ -2,23 +2,37 @@
 
 A settled id removes its bank rows of every date. Without this table, the ledger of even one week
 would have to match the transfers of all time. Appending to the money tables can only settle further
-ids, so only the new rows are matched, each with the other table's rows near its own date.
+ids, so only the new rows are matched, each with the other table's rows near its own date. A
+revision or deletion can also unsettle an id, so its owner's ids are worked out again.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import partial
 from hashlib import sha256
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daybook.operators.lookup import salted_join
 from daybook.operators.merging import narrow_to_keys
-from daybook.operators.shaping import no_rows
+from daybook.operators.shaping import no_rows, stack
 from daybook.plans.ledger.matching import is_outgoing_transfer, is_repayment_made, settled_ids
 from daybook.schemas import BANK_TRANSACTIONS, SHARED_EXPENSES, Table
 from daybook.settings import LEDGER_RULES, DateRange, LedgerRules
-from daybook.sources.warehouse import Warehouse, append, overwrite
+from daybook.sources.warehouse import Changes, Warehouse, append, overwrite, withdraw
+
+
+def revised_owners(changes: Iterable[Changes]) -> DataFrame | None:
+    """Each ``owner_id`` of whom a row was replaced or withdrawn; None if rows were only added."""
+    owners = [one.revised.select("owner_id") for one in changes if one.revised is not None]
+    return stack(owners).distinct() if owners else None
+
+
+def _by_owner(ids: DataFrame, owners: DataFrame, how: str) -> DataFrame:
+    return salted_join(ids, owners, ["owner_id"], ["id"], how)
 
 
 @dataclass(frozen=True)
@@ -35,39 +49,52 @@ class SettledIds:
         """Each way of recognising a settlement has its own table."""
         way = (self.rules.transfer_name, self.rules.transfer_account, self.rules.settlement)
         name = f"{self.bank.name}_settled_{sha256(repr(way).encode()).hexdigest()[:12]}"
-        return Table(name, {"owner_id": "bigint", "id": "string"})
+        return Table(name, {"owner_id": "bigint", "id": "string"}, key=("owner_id",))
 
     def read(self) -> DataFrame | None:
         """The ids as of now, even if the table lags; None if they need a scan of all dates."""
         if self.warehouse.holds(self.table) and self.warehouse.note(self.table) == self._versions():
             return self.warehouse.read(self.table)
-        further = self._since_update()
-        return None if further is None else self.warehouse.read(self.table).union(further)
+        if (due := self._since_update()) is None:
+            return None
+        ids = self.warehouse.read(self.table)
+        if due.revised is not None:
+            ids = _by_owner(ids, due.revised, "left_anti")
+        return ids.union(due.appended)
 
     def update(self) -> None:
         """Bring the table up to date, once both money tables have been loaded."""
         versions = self._versions()
         if not all(versions.values()) or self.warehouse.note(self.table) == versions:
             return
-        write, ids = append, self._since_update()
-        if ids is None:
+        if (due := self._since_update()) is None:
             bank, shared = map(self.warehouse.read, (self.bank, self.shared))
-            write, ids = overwrite, settled_ids(bank, shared, self.rules)
-        self.warehouse.commit(write(self.table, ids).noting(**versions), label="settled")
+            write, outdated = overwrite(self.table, settled_ids(bank, shared, self.rules)), []
+        else:
+            write = append(self.table, due.appended)
+            outdated = [] if due.revised is None else [withdraw(self.table, due.revised)]
+        self.warehouse.commit(write.noting(**versions), *outdated, label="settled")
 
     def _versions(self) -> dict[str, int]:
         return {table.name: self.warehouse.version(table) for table in (self.bank, self.shared)}
 
-    def _since_update(self) -> DataFrame | None:
-        known = self.warehouse.note(self.table)
+    def _since_update(self) -> Changes | None:
+        """The ids to add, and the owners whose earlier ids go; None if all must be found anew."""
+        known, tables = self.warehouse.note(self.table), (self.bank, self.shared)
         if not known:
             return None
-        new_bank, new_shared = (
-            self.warehouse.appended_since(table, known[table.name])
-            for table in (self.bank, self.shared)
-        )
-        if new_bank is None or new_shared is None:
+        changes = [self.warehouse.changes_since(table, known[table.name]) for table in tables]
+        if not all(changes):
             return None
+        ids = self._settled_by(*(one.appended for one in changes))
+        if (owners := revised_owners(changes)) is not None:
+            theirs = partial(narrow_to_keys, delivery=owners, key=["owner_id"])
+            bank, shared = (self.warehouse.read(table, narrow=theirs) for table in tables)
+            redone = _by_owner(settled_ids(bank, shared, self.rules), owners, "left_semi")
+            ids = _by_owner(ids, owners, "left_anti").union(redone)
+        return Changes(ids, owners)
+
+    def _settled_by(self, new_bank: DataFrame, new_shared: DataFrame) -> DataFrame:
         transfers = new_bank.where(is_outgoing_transfer(self.rules))
         repayments = new_shared.where(is_repayment_made())
         by_transfers = settled_ids(transfers, self._near(transfers, self.shared), self.rules)

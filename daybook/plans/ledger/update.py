@@ -3,7 +3,8 @@
 The ledger remembers which commits of the two money tables it was built from. The rows appended
 since can only affect certain days of their own owners: the days within reach of a new row, and
 those of the rows that a newly settled transfer takes with it. These days, and the days that enter
-or leave the window, are reconciled again.
+or leave the window, are reconciled again. A revised or deleted row may have stood on any day, so it
+has its owner's whole window reconciled again, and nobody else's.
 """
 
 from __future__ import annotations
@@ -24,8 +25,9 @@ from daybook.plans.ingest.bank import BANK
 from daybook.plans.ingest.shared import SHARED
 from daybook.plans.ledger.matching import transfers_of
 from daybook.plans.ledger.reconciliation import Transfers, reconcile
-from daybook.plans.ledger.settled import SettledIds
+from daybook.plans.ledger.settled import SettledIds, revised_owners
 from daybook.plans.loading.incremental import adopt_stored, load, stored_rows
+from daybook.plans.loading.revisions import merge_bank_changes, merge_expense_changes
 from daybook.schemas import BANK_TRANSACTIONS, LEDGER, SHARED_EXPENSES, Table
 from daybook.settings import LEDGER_RULES, RUN_DAY, DateRange, LedgerRules
 from daybook.sources.data_folder import DataFolder
@@ -125,21 +127,25 @@ class KeptLedger:
         """Each ``owner_id`` and ``date`` whose ledger rows may be out of date, or None for all.
 
         All may be if the rules differ, if the ledger was last written without a basis, or if a
-        money table was changed in some other way than by appending.
+        money table was rewritten whole.
         """
         known, now = self.warehouse.note(self.ledger), self.basis(window, rules)
         if known.get("rules") != now["rules"]:
             return None
         tables = (self.bank, self.shared, self._settled(rules).table)
-        added = list(map(self.warehouse.appended_since, tables, known["versions"]))
-        if any(rows is None for rows in added):
+        changes = list(map(self.warehouse.changes_since, tables, known["versions"]))
+        if not all(changes):
             return None
 
-        (new_bank, new_shared, newly_settled), read = added, self.warehouse.read
+        new_bank, new_shared, newly_settled = (one.appended for one in changes)
+        read = self.warehouse.read
         stale = [
             _days_in_reach(new_bank, new_shared, rules).where(window.covers()),
             _among(read(self.bank, window), newly_settled),
         ]
+        if (owners := revised_owners(changes)) is not None:
+            owners = keep(owners)
+            stale += [_among(read(table, window), owners) for table in (*tables[:2], self.ledger)]
         if known["window"] != now["window"]:
             before = DateRange(*(day and date.fromisoformat(day) for day in known["window"]))
             stale += [read(table, window).where(~before.covers()) for table in tables[:2]]
@@ -216,3 +222,24 @@ def ledger_incremental_update(
         _start_ledger(kept, inputs, window, rules)
     load([BANK, SHARED], inputs, kept.warehouse)
     return kept.update(window, rules)
+
+
+def ledger_revision_update(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_day: date = RUN_DAY,
+    rules: LedgerRules = LEDGER_RULES,
+) -> DataFrame:
+    """Merge landed corrections into both money tables, update the ledger and return its changes.
+
+    Unlike in :func:`ledger_incremental_update`, the latest version wins: revised amounts, late
+    rows, and edited and deleted expenses all reach the ledger.
+    """
+    inputs, kept = DataFolder(spark, data_dir), KeptLedger(Warehouse(spark, output_dir))
+    window = DateRange.trailing(run_day)
+    if not kept.warehouse.holds(LEDGER):
+        _start_ledger(kept, inputs, window, rules)
+    merge_bank_changes(inputs, kept.warehouse)
+    merge_expense_changes(inputs, kept.warehouse)
+    return kept.update(window, rules)

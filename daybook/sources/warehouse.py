@@ -87,6 +87,16 @@ def withdraw(table: Table, rows: DataFrame) -> Write:
     return Write("withdraw", table, rows.select(*table.key))
 
 
+class Changes(NamedTuple):
+    """What some commits did: the rows ``appended``, and the keys replaced or withdrawn, if any.
+
+    A row whose key is among the ``revised`` ones may have been taken out again.
+    """
+
+    appended: DataFrame
+    revised: DataFrame | None
+
+
 def parts_to_merge(sizes: Sequence[int]) -> int:
     """How many parts are worth merging, from the newest back, given their sizes in that order."""
     counts = range(len(sizes), MERGE_PARTS - 1, -1)
@@ -180,9 +190,19 @@ class Warehouse:
         parts = [part for part in self._live_parts(table) if part.number > version]
         if not all(part.mode == "append" or (upserts and part.mode == "upsert") for part in parts):
             return None
-        if not parts:
-            return no_rows(self.spark, table)
-        return self._scan(table, parts).where(F.col("_commit") > version).select(*table.columns)
+        return self._written_since(table, parts, version)
+
+    def changes_since(self, table: Table, version: int) -> Changes | None:
+        """What the commits after ``version`` did, or None if the table was rewritten whole."""
+        parts = [part for part in self._live_parts(table) if part.number > version]
+        if any(part.mode == "overwrite" for part in parts):
+            return None
+        appending = [part for part in parts if part.mode == "append"]
+        replacing = [part for part in parts if part.mode in _REPLACING]
+        return Changes(
+            self._written_since(table, appending, version),
+            self._written_since(table, replacing, version)[list(table.key)] if replacing else None,
+        )
 
     def input_folder(self) -> str | None:
         """The data folder that the loaded tables here were last loaded from, if any."""
@@ -267,6 +287,11 @@ class Warehouse:
         is_older = F.col("old._commit") < F.col("new._commit")
         return rows.alias("old").join(latest.alias("new"), same_key & is_older, "left_anti")
 
+    def _written_since(self, table: Table, parts: list[_Part], version: int) -> DataFrame:
+        if not parts:
+            return no_rows(self.spark, table)
+        return self._scan(table, parts).where(F.col("_commit") > version).select(*table.columns)
+
     def _scan(self, table: Table, parts: list[_Part], within: DateRange = ALL_DATES) -> DataFrame:
         numbered = replace(table, columns={**table.columns, "_commit": "int"})
         return read_parts(self.spark, numbered, self._folder(table), list(map(str, parts)), within)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
@@ -16,6 +17,16 @@ def files_in(folder: str | Path) -> dict[Path, int]:
     return {file: file.stat().st_mtime_ns for file in Path(folder).rglob("*") if file.is_file()}
 
 
+def spoil(folder: str | Path, pattern: str) -> None:
+    """Make files unreadable on purpose, while their size and time stay the same."""
+    files = list(Path(folder).glob(pattern))
+    assert files
+    for file in files:
+        before = file.stat()
+        file.write_bytes(bytes(before.st_size))
+        os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+
 @contextmanager
 def stopped_at(label: str, committed: bool = False) -> Iterator[None]:
     """Expect the block to stop at the commit ``label``, with all of that commit's files written.

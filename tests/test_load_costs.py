@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import os
 import re
 from dataclasses import replace
 from decimal import Decimal
-from pathlib import Path
 
 from daybook.plans.ingest.bank import BANK
 from daybook.plans.ingest.shared import SHARED
@@ -24,17 +22,7 @@ from daybook.sources.data_folder import DataFolder
 from daybook.sources.warehouse import Warehouse, append, overwrite, withdraw
 from tests.support import tables as t
 from tests.support.compare import assert_rows, configured
-from tests.support.stops import files_in, stopped_at
-
-
-def spoil(folder, pattern):
-    """Make files unreadable on purpose, while their size and time stay the same."""
-    files = list(Path(folder).glob(pattern))
-    assert files
-    for file in files:
-        before = file.stat()
-        file.write_bytes(bytes(before.st_size))
-        os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
+from tests.support.stops import files_in, spoil, stopped_at
 
 
 def test_a_backlog_of_files_is_one_load_in_bounded_groups_and_an_idle_load_writes_nothing(
@@ -141,9 +129,14 @@ def test_settled_ids_follow_both_tables_whether_or_not_they_are_updated(spark, o
     assert SettledIds(warehouse, slower).read() is None
 
     warehouse.commit(repayments(withdraw, (1, "01-01")))
+    for _ in range(2):
+        assert_rows(settled.read().select("id"), "bc")
+        settled.update()
+
+    warehouse.commit(repayments(overwrite, (3, "04-30")))
     assert settled.read() is None
     settled.update()
-    assert_rows(settled.read().select("id"), "bc")
+    assert_rows(settled.read().select("id"), "c")
 
 
 def test_the_first_ledger_update_redoes_only_new_and_repeated_rows(spark, data_dir, output_dir):
