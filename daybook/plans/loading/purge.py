@@ -3,8 +3,10 @@
 The data folder is never changed. What the output folder lacks is first copied to scratch space,
 which is removed when the job ends or fails, and only purged tables reach the output folder. So no
 file that this job leaves holds an erased row. Files that earlier jobs wrote there are replaced but,
-as always, not deleted: the job logs them, and they must be expired to finish the erasure. The
-matching, ledger and spending streams keep tables of their own, which are not purged.
+as always, not deleted: the job logs them, and they must be expired to finish the erasure.
+
+The tables of the matching and ledger streams are purged too, so those streams must be paused. The
+spending stream keeps only weekly totals and digests, which name no account and stay as they are.
 """
 
 from __future__ import annotations
@@ -41,6 +43,7 @@ from daybook.settings import LEDGER_RULES, REPORT_WINDOW, DateRange, LedgerRules
 from daybook.sources.data_folder import DataFolder
 from daybook.sources.scratch import Keep, scratch_space
 from daybook.sources.warehouse import Warehouse, Write, overwrite
+from daybook.streaming.money import SEEN_TRANSFERS, SETTLEMENTS, streamed_ledger
 
 log = logging.getLogger(__name__)
 
@@ -66,7 +69,8 @@ def purge_unlinked(
         return keep(inputs.read(table) if table is BANK_PAGES else as_loaded(BANK, inputs))
 
     bank, pages = side_by_side(inputs.spark, current, [BANK.loaded, BANK_PAGES])
-    accounts = bank.select(_ACCOUNT).union(pages.select(_ACCOUNT)).distinct()
+    streamed = map(warehouse.read, (SEEN_TRANSFERS, streamed_ledger(warehouse).bank))
+    accounts = stack(rows.select(_ACCOUNT) for rows in (bank, pages, *streamed)).distinct()
     unlinked = keep(accounts.join(inputs.read(LINKED_ACCOUNTS), _ACCOUNT, "left_anti"))
     if warehouse.holds(BEFORE_PURGE) and unlinked.isEmpty():
         return
@@ -81,6 +85,7 @@ def purge_unlinked(
     warehouse.commit(
         *map(overwrite, _PURGED, (bank, pages, ledger)),
         *_further_traces(warehouse, unlinked, before[1]),
+        *_streamed_traces(warehouse, unlinked, window, rules, keep),
         overwrite(BEFORE_PURGE, _figures(before)),
         label="purge",
     )
@@ -104,6 +109,22 @@ def _further_traces(warehouse: Warehouse, unlinked: DataFrame, pages: DataFrame)
         yield overwrite(QUARANTINE, _without(warehouse.read(QUARANTINE), sources))
 
 
+def _streamed_traces(
+    warehouse: Warehouse, unlinked: DataFrame, window: DateRange, rules: LedgerRules, keep: Keep
+) -> Iterator[Write]:
+    """Purge what the matching and ledger streams remember. They resume from the purged tables."""
+    read, kept = warehouse.read, streamed_ledger(warehouse)
+    if warehouse.holds(SEEN_TRANSFERS):
+        payers = unlinked.where(F.col("account") == rules.transfer_account).select("owner_id")
+        yield overwrite(SEEN_TRANSFERS, _without(read(SEEN_TRANSFERS), unlinked))
+        yield overwrite(SETTLEMENTS, _without(read(SETTLEMENTS), payers))
+    if warehouse.holds(kept.bank):
+        bank = _without(read(kept.bank), unlinked)
+        yield overwrite(kept.bank, bank)
+        yield overwrite(kept.ledger, reconcile(bank, read(kept.shared), window, rules, keep=keep))
+        yield overwrite(kept.changes, _without(read(kept.changes), unlinked))
+
+
 def _figures(contents: Sequence[DataFrame]) -> DataFrame:
     names = (F.lit(table.name) for table in _PURGED)
     return (
@@ -128,7 +149,8 @@ def unlinked_account_purge(
     with scratch_space(spark) as keep:
         purge_unlinked(inputs, warehouse, window, rules, keep)
     warehouse.note_input_folder(data_dir)
-    SettledIds(warehouse, rules).update()
+    for kept in (KeptLedger(warehouse), streamed_ledger(warehouse)):
+        SettledIds(warehouse, rules, kept.bank, kept.shared).update()
     if warehouse.holds(key_table(BANK)):
         stored_keys(BANK, warehouse)
     for folder in warehouse.unused_folders():

@@ -114,6 +114,12 @@ def stream_settlement_match(
     return warehouse.read(SETTLEMENTS)
 
 
+def streamed_ledger(warehouse: Warehouse) -> KeptLedger:
+    """The ledger that the stream keeps, with its own copies of the two money tables."""
+    own_tables = (replace(table, name=f"streamed_{table.name}") for table in (*_SIDES, LEDGER))
+    return KeptLedger(warehouse, *own_tables)
+
+
 def stream_reconciled_ledger(
     spark: SparkSession,
     data_dir: str,
@@ -128,8 +134,7 @@ def stream_reconciled_ledger(
     those copies by reconciling only the days that the new rows can affect.
     """
     inputs, warehouse = DataFolder(spark, data_dir), Warehouse(spark, output_dir)
-    own_tables = (replace(table, name=f"streamed_{table.name}") for table in (*_SIDES, LEDGER))
-    kept = KeptLedger(warehouse, *own_tables)
+    kept = streamed_ledger(warehouse)
 
     def catch_up() -> None:
         with scratch_space(spark) as keep:

@@ -15,9 +15,10 @@ from daybook.plans.loading.audit import ORIGINS
 from daybook.plans.loading.purge import unlinked_account_purge
 from daybook.plans.refresh import last_run_day, scheduled_refresh
 from daybook.plans.windows.ranges import unusable_windows_table
-from daybook.schemas import INPUT_TABLES, LEDGER
+from daybook.schemas import INPUT_TABLES, LEDGER, SHARED_EXPENSES
 from daybook.settings import RUN_DAYS
 from daybook.sources.warehouse import Warehouse
+from daybook.streaming.money import stream_reconciled_ledger, stream_settlement_match
 from tests.support import tables as t
 from tests.support.compare import assert_rows, rows_of
 from tests.support.stops import files_in, stopped_at
@@ -182,3 +183,17 @@ def test_a_purge_after_loads_leaves_traces_only_in_folders_to_expire(spark, data
     assert traces_in(output_dir)
     assert not traces_in(output_dir, expired=tuple(warehouse.unused_folders()))
     assert rows_of(warehouse.read(LEDGER), "id") == [("2",), ("twice",), ("x",)]
+
+
+def test_streams_resume_without_the_purged_accounts(spark, data_dir, output_dir):
+    def streamed():
+        jobs = (stream_settlement_match, stream_reconciled_ledger)
+        return [[id for (id,) in rows_of(job(spark, data_dir, output_dir), "id")] for job in jobs]
+
+    write_accounts(data_dir)
+    assert streamed() == [["x"], ["2", "erased", "erased", "twice", "twice"]]
+    unlinked_account_purge(spark, data_dir, output_dir)
+    assert not traces_in(output_dir, expired=tuple(Warehouse(spark, output_dir).unused_folders()))
+    # The erased transfer would have matched this repayment too.
+    t.land(data_dir, SHARED_EXPENSES, [t.repayment(3, "01-01", 50)])
+    assert streamed() == [[], ["2", "twice", "twice", "x"]]
