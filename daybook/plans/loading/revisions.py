@@ -194,6 +194,8 @@ def recategorize_stored(
             "winner.rule_id",
         )
     )
+    if changes.isEmpty():
+        return changes
     # An upsert replaces whole keys, so unchanged rows that share a changed row's key go with it.
     key = BANK.stored.key
     touched = salted_join(matched, changes.select(*key).distinct(), key, _STATED, "left_semi")

@@ -330,6 +330,7 @@ def test_recategorizing_changes_only_the_category_of_the_rows_it_returns(
         assert revisions.recategorize_stored(spark, data_dir, output_dir).count() == changed
         table = bank_table(spark, output_dir, "id", "name", "category")
         assert_rows(table, [("a", "Cafe", "restaurants")] * 2 + stored[2:])
+        assert Warehouse(spark, output_dir).version(BANK.loaded) == 2
 
 
 def test_a_deletion_holds_until_a_live_version_lands_after_it(spark, data_dir, output_dir):
