@@ -19,12 +19,12 @@ def narrow_to_keys(
 ) -> DataFrame:
     """Leave out, before any shuffle, stored rows that the ``delivery`` cannot concern.
 
-    A key that holds the ``date`` also confines the scan to the delivered dates. No row with a
-    delivered key is ever left out; see :func:`split_by_keys`.
+    A key that holds the ``date`` or the ``week`` also confines the scan to those delivered. No row
+    with a delivered key is ever left out; see :func:`split_by_keys`.
     """
-    if "date" in key:
-        delivered = DateRange(*delivery.agg(F.min("date"), F.max("date")).first())
-        stored = stored.where(delivered.covers())
+    for period in (name for name in key if name in ("date", "week")):
+        delivered = DateRange(*delivery.agg(F.min(period), F.max(period)).first())
+        stored = stored.where(delivered.covers(period))
     return split_by_keys(stored, delivery, key, words)[0]
 
 

@@ -41,6 +41,7 @@ WEEKLY_SPEND = Table(
         "amount": MONEY_TOTAL,
     },
     key=("owner_id", "week", "category"),
+    cluster_by=("week",),
 )
 
 COUNTED_ROWS = Table(

@@ -18,11 +18,12 @@ from daybook.plans.loading.incremental import daily_series_incremental_load
 from daybook.plans.marts.rebuild import marts_by_owner_window
 from daybook.plans.reports.skiing import ski_season_metrics
 from daybook.plans.reports.spending import weekly_category_spend
-from daybook.schemas import SHARED_EXPENSES
+from daybook.schemas import BANK_TRANSACTIONS, SHARED_EXPENSES
 from daybook.settings import DateRange
 from daybook.sources.warehouse import Warehouse
+from daybook.streaming.totals import stream_weekly_spend
 from tests.support import tables as t
-from tests.support.compare import configured, sample_dir
+from tests.support.compare import assert_rows, configured, sample_dir
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 # What counts as skewed, scaled down to the size of a test.
@@ -102,6 +103,16 @@ def test_a_wearable_load_scans_only_the_stored_days_that_landed(spark, data_dir,
     assert "GreaterThanOrEqual(date,2023-07-01)" in scan
 
 
+def test_a_micro_batch_scans_only_the_totals_of_its_own_weeks(spark, data_dir, output_dir, request):
+    t.land(data_dir, BANK_TRANSACTIONS, [t.bank("a", "01-10", 1), t.bank("b", "07-04", 2)])
+    stream_weekly_spend(spark, data_dir, output_dir)
+    written_scans = request.getfixturevalue("written_scans")
+    t.land(data_dir, BANK_TRANSACTIONS, [t.bank("c", "07-05", 4)])
+    assert_rows(stream_weekly_spend(spark, data_dir, output_dir).select("amount"), [(1,), (6,)])
+    (scan,) = written_scans("weekly_spend")
+    assert "GreaterThanOrEqual(week,2023-07-03)" in scan
+
+
 def test_the_season_reaches_the_scan(spark):
     (scan,) = scans_of(executed_plan(ski_season_metrics(spark, sample_dir("sf0.01"))), "activities")
     assert "LessThanOrEqual(date,2023-07-05)" in scan
