@@ -77,19 +77,19 @@ class Vocabulary:
 
 def encode_texts(
     rows: DataFrame,
-    tokenizer: str | None = None,
+    tokenizer: str | Vocabulary | None = None,
     special_as_text: bool = False,
     drop: Iterable[str] = (),
 ) -> DataFrame:
     """Add the ``ids`` of each whole ``text``, as ``tokenizers`` gives them with nothing added.
 
-    ``tokenizer`` is the path of its file. The string of a special token becomes that token, unless
-    ``special_as_text``. A null or empty text has no ids, and bytes that are not UTF-8 read as the
-    replacement character. Time and memory are linear in a text's length, even if it is one word.
-    Every row gives one row, repeats included. A column ``ids`` is replaced, and all others but
-    ``drop`` stay.
+    ``tokenizer`` is the path of its file, or a vocabulary already read. The string of a special
+    token becomes that token, unless ``special_as_text``. A null or empty text has no ids, and bytes
+    that are not UTF-8 read as the replacement character. Time and memory are linear in a text's
+    length, even if it is one word. Every row gives one row, repeats included. A column ``ids`` is
+    replaced, and all others but ``drop`` stay.
     """
-    encoder = TrieEncoder(Vocabulary.read(tokenizer), special_as_text)
+    encoder = TrieEncoder(_vocabulary_of(tokenizer), special_as_text)
 
     def encode(part: pa.RecordBatch) -> Columns:
         return {"ids": encoder.encode(part["text"])}
@@ -98,14 +98,14 @@ def encode_texts(
 
 
 def decode_ids(
-    rows: DataFrame, tokenizer: str | None = None, skip_special: bool = False
+    rows: DataFrame, tokenizer: str | Vocabulary | None = None, skip_special: bool = False
 ) -> DataFrame:
     """Add the text that each row's ``ids`` spell, as ``decoded``, in place of any such column.
 
     A null list gives an empty text. Null and unknown ids spell nothing, nor do special tokens if
     ``skip_special``. Bytes that form no character read as the replacement character.
     """
-    vocabulary = Vocabulary.read(tokenizer)
+    vocabulary = _vocabulary_of(tokenizer)
     silent = dict.fromkeys(vocabulary.special_ids if skip_special else (), b"")
     spelled = vocabulary.spelling_of_id | silent
     unknown = max(spelled) + 1
@@ -226,6 +226,10 @@ class _Joins(dict):
         return joined
 
 
+def _vocabulary_of(tokenizer: str | Vocabulary | None) -> Vocabulary:
+    return tokenizer if isinstance(tokenizer, Vocabulary) else Vocabulary.read(tokenizer)
+
+
 def _is_byte_level(definition: dict) -> bool:
     model, splitter = definition["model"], definition.get("pre_tokenizer") or {}
     added = definition.get("added_tokens") or []
