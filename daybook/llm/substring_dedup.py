@@ -6,6 +6,11 @@ each run of windows with one minimiser, a *super-k-mer*, travels as one packed s
 minimiser's bucket. This ships every word about three times, where single windows would ship it
 fifty times. In the bucket the windows are sorted, and equal ones are compared word for word.
 
+Most documents share no passage, and none of their words need travel. A first pass therefore ships
+only *landmarks*: minimisers over phrases a third of a window long, which texts rarely share by
+chance. Equal windows have equal landmarks, so a document that shares no landmark is neither a copy
+nor an original, and stays out of the buckets.
+
 A passage that a third of the corpus shares makes a huge bucket. Buckets are therefore laid out in
 ranges of minimiser and document, and read in slices of bounded size. A bucket that touches the edge
 of a slice may go on elsewhere; of its windows, each slice passes on only its earliest copy, and a
@@ -40,11 +45,18 @@ from daybook.llm.arrays import (
     to_strings,
 )
 from daybook.llm.kernels import Columns, map_slices, map_stream, with_computed
-from daybook.llm.words import count_words, most_frequent, split_words, word_ranges
+from daybook.llm.words import (
+    count_words,
+    most_frequent,
+    split_words,
+    word_count,
+    word_ranges,
+    word_sketches,
+)
 from daybook.operators.lookup import salted_join
-from daybook.operators.merging import split_by_keys
+from daybook.operators.merging import narrow_to_keys, split_by_keys
 from daybook.operators.shaping import unused_name
-from daybook.sources.scratch import materialize, scratch_space
+from daybook.sources.scratch import Keep, materialize, scratch_space
 
 WINDOW_WORDS = 50
 MINIMISER_WORDS = 5
@@ -74,18 +86,20 @@ def remove_repeated_passages(
     found = repeated.groupBy("doc_id", "text_hash").agg(
         F.collect_set(F.struct("start", "length")).alias(spans)
     )
-    # Most documents lose nothing, and their texts need not take part in the join.
+    # Most documents lose nothing, and their texts need neither be joined nor pass through Python.
     ids = repeated.select(F.col("doc_id").cast(docs.schema["doc_id"].dataType))
     concerned, untouched = split_by_keys(docs, ids, ["doc_id"])
     same_row = (docs["doc_id"] == found["doc_id"]) & (F.hash(docs["text"]) == found["text_hash"])
     marked = concerned.join(found, same_row, "left").select(docs["*"], found[spans])
-    return with_computed(
-        marked.union(untouched.withColumn(spans, F.lit(None))),
+    cut = with_computed(
+        marked,
         {"text": "text", "spans": spans},
         _cut_spans,
         "text string, n_words long, n_removed long",
         drop=[spans],
     )
+    counts = {"n_words": word_count(F.col("text")), "n_removed": F.lit(0).cast("long")}
+    return cut.unionByName(untouched.withColumns(counts))
 
 
 def repeated_spans(
@@ -101,15 +115,18 @@ def repeated_spans(
     texts = docs.where(F.col("doc_id").isNotNull()).select(
         "doc_id", F.hash("text").alias("text_hash"), "text"
     )
-    frequent = most_frequent(count_words(texts), _CODES - 1)["word"].combine_chunks()
-    codebook = spark.sparkContext.broadcast(frequent)
     strings = f"{_DOCUMENT}, start int, length int, packed binary"
-    super_kmers = map_slices(
-        texts, lambda part: _super_kmers(part, codebook.value, window), f"minimiser long, {strings}"
-    )
     order = ["minimiser", "doc_id", "start"]
-    buckets = super_kmers.repartitionByRange(*order).sortWithinPartitions(*order)
     with scratch_space(spark) as keep:
+        texts = narrow_to_keys(texts, _sharing_a_landmark(texts, window, keep), ["doc_id"])
+        frequent = most_frequent(count_words(texts), _CODES - 1)["word"].combine_chunks()
+        codebook = spark.sparkContext.broadcast(frequent)
+        super_kmers = map_slices(
+            texts,
+            lambda part: _super_kmers(part, codebook.value, window),
+            f"minimiser long, {strings}",
+        )
+        buckets = super_kmers.repartitionByRange(*order).sortWithinPartitions(*order)
         counted = keep(map_stream(buckets, partial(_count, window=window), strings, slice_bytes))
         unsettled = counted.where(F.col("packed").isNotNull())
         originals = unsettled.groupBy("packed").agg(F.min("doc_id").alias("original"))
@@ -118,6 +135,32 @@ def repeated_spans(
         return materialize(counted.where(F.col("packed").isNull()).drop("packed").union(settled))
 
 
+def _sharing_a_landmark(texts: DataFrame, window: int, keep: Keep) -> DataFrame:
+    """The ``doc_id`` of every document that may have a window in common with another."""
+    marks = map_slices(
+        texts.select("doc_id", "text"),
+        partial(_landmarks, window=window),
+        "doc_id long, landmark long",
+    )
+    with scratch_space(texts.sparkSession) as keep_briefly:
+        marks = keep_briefly(marks)
+        is_shared = (F.min("doc_id") < F.max("doc_id")).alias("is_shared")
+        shared = marks.groupBy("landmark").agg(is_shared).where("is_shared").select("landmark")
+        sharing = salted_join(marks, shared, ["landmark"], ["doc_id"], "left_semi", salts=1)
+        doc_id = F.col("doc_id").cast(texts.schema["doc_id"].dataType)
+        return keep(sharing.select(doc_id).distinct())
+
+
+def _landmarks(docs: pa.RecordBatch, window: int) -> Columns:
+    sketches, bounds = word_sketches(docs["text"])
+    windows = np.maximum(np.diff(bounds) - window + 1, 0)
+    phrase = max(window // 3, 1)
+    lowest = slide(slide(sketches, phrase, hash_pairs), window - phrase + 1, np.minimum)
+    row, landmark = owners(windows), lowest[ranges(bounds[:-1], windows)]
+    heads = run_starts(landmark) | run_starts(row)
+    return {"doc_id": docs["doc_id"].take(row[heads]), "landmark": landmark[heads].view(np.int64)}
+
+
 class _CodedWords(NamedTuple):
     """Words in two bytes each. Code 0 stands for the next of the ``spelled`` words."""
 

@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.llm.arrays import bounds_of, from_strings, to_strings
+from daybook.llm.arrays import bounds_of, from_strings, hash_pairs, to_strings
 from daybook.llm.kernels import Columns, map_stream
 
 _WORDS_HELD_PER_TASK = 500_000
@@ -62,6 +62,21 @@ def split_words(texts: pa.Array, fold_case: bool = False) -> Words:
     return Words(np.searchsorted(starts, text_bounds), words.indices.to_numpy(), words.dictionary)
 
 
+def word_sketches(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A quick hash of each word, and the bounds of each text's words.
+
+    It takes in only a word's length and its first and last eight bytes, so it can rule out that two
+    words are equal, but never prove it.
+    """
+    data, text_bounds = from_strings(texts)
+    starts, ends = word_ranges(data, text_bounds)
+    eights = np.ndarray(len(data), "<u8", np.pad(data, (0, 8)), strides=(1,))
+    lengths = (ends - starts).astype(np.uint64)
+    inside = ~np.uint64(0) >> (64 - 8 * np.minimum(lengths, 8))
+    head, tail = eights[starts] & inside, eights[np.maximum(ends - 8, starts)] & inside
+    return hash_pairs(head, tail + lengths), np.searchsorted(starts, text_bounds)
+
+
 def word_count(text: Column) -> Column:
     """How many words a text has."""
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")

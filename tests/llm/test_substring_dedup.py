@@ -79,6 +79,23 @@ def test_each_word_travels_about_three_times():
     assert lengths.sum() < 3.5 * 20_000
 
 
+def test_only_documents_that_may_share_a_window_are_packed(spark, monkeypatch):
+    packed, count_words = [], substring_dedup.count_words
+
+    def note_documents(texts):
+        packed.extend(row.text for row in texts.collect())
+        return count_words(texts)
+
+    monkeypatch.setattr(substring_dedup, "count_words", note_documents)
+    passage, footer = prose(1, 50), prose(2, 8)
+    sharing = [text(prose(3, 30), passage), "\t\n".join([*passage, *prose(4, 30)])]
+    # These words differ only in the middle, which the first pass does not look at.
+    alike = [text([f"beginning{middle}ending{n:04d}" for n in range(60)]) for middle in "ab"]
+    apart = [text(prose(10 + n, 80), footer) for n in range(20)]
+    assert_matches_brute_force(spark, [*apart, *sharing, *alike], 50)
+    assert sorted(packed) == sorted([*sharing, *alike])
+
+
 def test_odd_rows_and_columns_keep_all_that_is_not_removed(spark):
     rows = [(None, "a b c"), *[(2, "a b c")] * 2, (3, " x\ta b\nc  y\n"), (3, "q r"), (4, None)]
     docs = with_extras(table(spark, "doc_id int, text string", rows), "spans", "start", "n_words")
