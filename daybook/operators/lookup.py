@@ -61,8 +61,15 @@ def salted_join(
     """
     salt = unused_name(rows, "_salt")
     salted = rows.withColumn(salt, F.pmod(F.hash(*spread_by), F.lit(salts)))
-    repeated = lookup.selectExpr("*", f"explode(sequence(0, {salts - 1})) AS {salt}")
-    return join_where(salted, repeated, [*key, salt], where, how).drop(salt)
+    return join_where(salted, _per_salt(lookup, salt, salts), [*key, salt], where, how).drop(salt)
+
+
+def _per_salt(lookup: DataFrame, salt: str, salts: int) -> DataFrame:
+    """Repeat by a join. Spark's size estimate overlooks exploded copies, and it broadcasts them."""
+    if salts == 1:
+        return lookup.selectExpr("*", f"explode(sequence(0, 0)) AS {salt}")
+    numbers = lookup.sparkSession.range(salts, numPartitions=1).selectExpr(f"int(id) AS {salt}")
+    return lookup.crossJoin(F.broadcast(numbers))
 
 
 def look_up(

@@ -11,6 +11,8 @@ A page that lands after its run was loaded is loaded at that run's mark, and add
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -49,15 +51,20 @@ LOADED_BATCHES = Table(
 LOADED_PAGES = Table("loaded_bank_pages", {"page_id": "bigint"})
 
 
+def _joined(entries: DataFrame, lookup: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    """Both sides grow with the backlog, so neither is broadcast, however small its files are."""
+    return salted_join(entries.hint("merge"), lookup, key, ["page_id"], how, salts=1)
+
+
 def _flag_stored(screened: DataFrame, stored: DataFrame) -> DataFrame:
     key, entries = BANK.stored.key, valid(screened)
     known = known_keys(entries, narrow_to_keys(stored, entries, key), key)
     flags = known.withColumn("is_stored", F.lit(True))
-    return salted_join(entries, flags, key, ["page_id"], salts=1)
+    return _joined(entries, flags, key, "left")
 
 
 def _marked(entries: DataFrame, marks: DataFrame) -> DataFrame:
-    return salted_join(entries, marks.select(*_RUN, "mark"), _RUN, ["page_id"], "inner")
+    return _joined(entries, marks.select(*_RUN, "mark"), _RUN, "inner")
 
 
 def _added(marked: DataFrame) -> DataFrame:

@@ -14,12 +14,14 @@ from daybook.plans.categories.review import categorize_by_priority
 from daybook.plans.ingest.checks import date_coverage
 from daybook.plans.ledger.matching import inflow_netting, match_purchases
 from daybook.plans.ledger.update import KeptLedger, ledger_incremental_update
+from daybook.plans.loading import backlog
 from daybook.plans.loading.incremental import daily_series_incremental_load
 from daybook.plans.marts.rebuild import marts_by_owner_window
 from daybook.plans.reports.skiing import ski_season_metrics
 from daybook.plans.reports.spending import weekly_category_spend
 from daybook.schemas import BANK_TRANSACTIONS, SHARED_EXPENSES
 from daybook.settings import DateRange
+from daybook.sources.scratch import materialize
 from daybook.sources.warehouse import Warehouse
 from daybook.streaming.totals import stream_weekly_spend
 from tests.support import tables as t
@@ -152,6 +154,22 @@ def test_a_key_that_salt_cannot_spread_is_split_adaptively(spark, how):
         assert "skew=true" in executed_plan(salted_join(rows, lookup, ["k"], ["k"], how, salts=1))
 
 
+def test_a_lookup_is_not_broadcast_if_its_salted_copies_are_too_large(spark):
+    rows = spark.range(100_000).selectExpr("id", "id % 5000 AS k")
+    lookup = materialize(spark.range(5000, numPartitions=1).selectExpr("id AS k", "1 AS v"))
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
+        assert "BroadcastHashJoin" in executed_plan(rows.join(lookup, "k", "left"))
+        assert "BroadcastHashJoin" not in executed_plan(salted_join(rows, lookup, ["k"], ["id"]))
+
+
+def test_a_backlog_broadcasts_neither_its_entries_nor_its_runs(spark):
+    runs = spark.range(1000).selectExpr("id AS owner_id", "'card' AS account", "1L AS batch")
+    entries = materialize(runs.withColumn("page_id", F.col("owner_id")))
+    marked = backlog._marked(entries, materialize(runs.withColumn("mark", F.lit(t.day("07-01")))))
+    assert "Broadcast" not in executed_plan(marked)
+    assert marked.count() == 1000
+
+
 def test_one_owners_purchases_are_matched_by_all_tasks(spark):
     bank = spark.range(80_000).selectExpr(
         "1L AS owner_id",
