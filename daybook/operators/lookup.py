@@ -79,8 +79,9 @@ def look_up(
     spread_by: Sequence[str],
     how: str = "left",
     limit: int = BROADCAST_BYTES,
+    where: Column | None = None,
 ) -> DataFrame:
     """Join without moving ``rows`` if ``lookup`` is measured to be small, and else with salt."""
     if fits_broadcast(lookup, limit):
-        return join_where(rows, F.broadcast(lookup), key, None, how)
-    return salted_join(rows, lookup, key, spread_by, how)
+        return join_where(rows, F.broadcast(lookup), key, where, how)
+    return salted_join(rows, lookup, key, spread_by, how, where)

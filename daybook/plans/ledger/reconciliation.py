@@ -156,10 +156,14 @@ def ledger_of(
     window: DateRange = ALL_DATES,
     rules: LedgerRules = LEDGER_RULES,
     narrow: Callable[[DataFrame], DataFrame] = _unchanged,
+    in_reach: Callable[[DataFrame], DataFrame] = _unchanged,
 ) -> DataFrame:
-    """:func:`reconcile` over the stored tables of a data folder. No table is written."""
+    """:func:`reconcile` over the stored tables of a data folder. No table is written.
+
+    ``in_reach`` may leave out the expenses that are too far from all days that ``narrow`` keeps.
+    """
     bank, shared, transfers = ledger_sources(DataFolder(spark, data_dir), window, rules)
-    return reconcile(bank, shared, window, rules, narrow=narrow, transfers=transfers)
+    return reconcile(bank, in_reach(shared), window, rules, narrow=narrow, transfers=transfers)
 
 
 class StepTotal(NamedTuple):

@@ -12,7 +12,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.operators.lookup import salted_join
+from daybook.operators.lookup import look_up
 from daybook.operators.shaping import stack
 from daybook.plans.ledger.reconciliation import ledger_of
 from daybook.plans.marts.skis import skis_of
@@ -21,6 +21,7 @@ from daybook.plans.windows.ranges import report_unusable, resolve_windows, usabl
 from daybook.schemas import LEDGER, REPORTING_TABLES, RUN_WINDOWS, SKIS, VITALS, Table
 from daybook.settings import AS_OF, LEDGER_RULES, DateRange, LedgerRules
 from daybook.sources.data_folder import DataFolder
+from daybook.sources.scratch import materialize
 from daybook.sources.warehouse import Warehouse, overwrite
 
 
@@ -57,21 +58,22 @@ def rebuild_by_window(
     configured = DataFolder(spark, data_dir).read(RUN_WINDOWS)
     names = [table.name for table in REPORTING_TABLES]
     resolved = resolve_windows(configured.where(target.isin(names)), as_of)
-    windows = usable_windows(resolved, "transform")
+    windows = materialize(usable_windows(resolved, "transform"))
     bounds = windows.groupBy(target).agg(F.min("start_date"), F.max("end_date")).collect()
     spans = defaultdict(DateRange, {name: DateRange(start, end) for name, start, end in bounds})
 
-    def in_windows(table: Table, rows: DataFrame, how: str = "inner") -> DataFrame:
+    def in_windows(table: Table, rows: DataFrame, how: str = "inner", reach: int = 0) -> DataFrame:
         own = windows.where(target == table.name)
         own = own.select("owner_id", "window_id", "start_date", "end_date")
-        inside = F.col("date").between(F.col("start_date"), F.col("end_date"))
-        return salted_join(rows, own, ["owner_id"], ["date"], how, where=inside)
+        inside = F.col("date").between(F.date_sub("start_date", reach), F.date_add("end_date", reach))
+        return look_up(rows, own, ["owner_id"], ["date"], how, where=inside)
 
     wanted = partial(in_windows, LEDGER, how="left_semi")
+    in_reach = partial(wanted, reach=rules.reach)
     marts = [
         (VITALS, vitals_of(spark, data_dir, spans[VITALS.name])),
         (SKIS, skis_of(spark, data_dir, spans[SKIS.name])),
-        (LEDGER, ledger_of(spark, data_dir, spans[LEDGER.name], rules, wanted)),
+        (LEDGER, ledger_of(spark, data_dir, spans[LEDGER.name], rules, wanted, in_reach)),
     ]
     warehouse.commit(
         *(overwrite(_by_window(table), in_windows(table, rows)) for table, rows in marts),
