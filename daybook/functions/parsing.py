@@ -69,7 +69,9 @@ def json_number(value: Column) -> Column:
     """A JSON value that is a plain number in quotes, or any bare number."""
     text = json_text(value)
     has_exponent = F.schema_of_variant(value) == "DOUBLE"
-    return F.when(text.rlike(rf"\A{_NUMBER}\z") | has_exponent, text.try_cast("double"))
+    # Turning a variant into text is slow, and this way a plain number is turned only once.
+    plain = F.regexp_extract(text, rf"\A{_NUMBER}\z", 0).try_cast("double")
+    return F.coalesce(plain, F.when(has_exponent, text.try_cast("double")))
 
 
 def json_whole(value: Column) -> Column:

@@ -114,7 +114,7 @@ def list_entries(landed: DataFrame, entries: Column, keep: Sequence[str]) -> Dat
 
 def malformed(text: Column, parsed: str) -> Column:
     """Whether an optional value was sent but could not be read into the column ``parsed``."""
-    return text.isNotNull() & F.isnull(parsed)
+    return F.isnull(parsed) & text.isNotNull()
 
 
 def judge(entries: DataFrame, raw: Column, **faults: Column) -> DataFrame:

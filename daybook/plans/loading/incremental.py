@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from daybook.functions.conditions import unless
 from daybook.operators.execution import all_at_once, cached, side_by_side
-from daybook.operators.lookup import salted_join
+from daybook.operators.lookup import look_up, salted_join
 from daybook.operators.merging import narrow_to_keys, unseen_rows
 from daybook.operators.ranking import first_per_key
 from daybook.operators.shaping import no_rows, stack, without_nan
@@ -188,7 +188,7 @@ def load(
         if feed.mark:
             seen = dates_seen(feed, warehouse)
             marks = latest_dates(seen, feed.mark.per)
-            entries = salted_join(entries, marks, feed.mark.per, [feed.row_id])
+            entries = look_up(entries, marks, feed.mark.per, [feed.row_id])
             records += [] if feed in just_adopted else [_save_marks(feed, seen)]
         else:
             entries = entries.withColumn("mark", F.lit(None).cast("date"))

@@ -17,7 +17,8 @@ from daybook.plans.ingest.feed import Feed
 from daybook.schemas import KEY_HASH, Table
 from daybook.sources.warehouse import Warehouse, Write, append, overwrite
 
-TABLE_BYTES_PER_BUCKET = 256 << 20
+# One task holds a bucket's keys while it writes them, at several times their size in Parquet.
+TABLE_BYTES_PER_BUCKET = 32 << 20
 
 _MOST_BUCKETS = 1 << 16
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from daybook.functions.measures import total
 from daybook.operators.execution import all_at_once
-from daybook.operators.lookup import salted_join
+from daybook.operators.lookup import look_up
 from daybook.operators.shaping import stack
 from daybook.plans.ingest.feed import Feed, valid
 from daybook.plans.ingest.fitness import ACTIVITY
@@ -50,7 +50,7 @@ def within_owner_ranges(resolved: DataFrame) -> Admit:
         # The activity service takes no end date, and the expense service no date at all.
         if feed.mark and feed is not ACTIVITY:
             admitted &= F.col("date") <= F.col("last_day")
-        ranged = salted_join(entries, ranges, ["owner_id"], [feed.row_id])
+        ranged = look_up(entries, ranges, ["owner_id"], [feed.row_id])
         return ranged.withColumn("admitted", admitted).drop("first_day", "last_day")
 
     return admit

@@ -73,11 +73,9 @@ def _catalog_entry(spark: SparkSession) -> Iterator[str]:
 
 
 def _write_buckets(rows: DataFrame, table: Table, folder: str) -> None:
-    writer = (
-        rows.repartition(table.buckets, KEY_HASH)
-        .write.bucketBy(table.buckets, KEY_HASH)
-        .sortBy(*table.cluster_by, KEY_HASH)
-    )
+    writer = rows.repartition(table.buckets, KEY_HASH).write.bucketBy(table.buckets, KEY_HASH)
+    if table.cluster_by:
+        writer = writer.sortBy(*table.cluster_by)
     with _catalog_entry(rows.sparkSession) as name:
         writer.saveAsTable(name, "parquet", path=full_path(rows.sparkSession, folder))
 
