@@ -46,6 +46,17 @@ def split_by_keys(
     return maybe, surely_not
 
 
+def split_by_repeats(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows that may share their ``key`` with another row, and those that surely do not.
+
+    Only a hash of each key is shuffled. All rows of one key fall on the same side.
+    """
+    hashed = rows.withColumn("_repeat", F.xxhash64(*key))
+    repeated = hashed.groupBy("_repeat").count().where("count > 1")
+    maybe, surely_not = split_by_keys(hashed, repeated, ["_repeat"])
+    return maybe.drop("_repeat"), surely_not.drop("_repeat")
+
+
 def with_key_hash(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Add the hash by which a table of these keys is bucketed, unless the rows have it."""
     return rows if KEY_HASH in rows.columns else rows.withColumn(KEY_HASH, F.xxhash64(*key))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from daybook.functions.conditions import unless
 from daybook.operators.execution import all_at_once, cached, side_by_side
 from daybook.operators.lookup import look_up, salted_join
-from daybook.operators.merging import narrow_to_keys, unseen_rows
+from daybook.operators.merging import narrow_to_keys, split_by_repeats, unseen_rows
 from daybook.operators.ranking import first_per_key
 from daybook.operators.shaping import no_rows, stack, without_nan
 from daybook.plans.ingest.bank import BANK
@@ -122,7 +122,8 @@ def adopt_stored(feeds: Sequence[Feed], inputs: DataFolder, warehouse: Warehouse
     for feed in adopted:
         table = feed.loaded
         rows = warehouse.read(table) if warehouse.holds(table) else as_loaded(feed, inputs)
-        unique = first_per_key(without_nan(rows), table.key, feed.stored.values)
+        repeats, single = split_by_repeats(without_nan(rows), table.key)
+        unique = single.unionByName(first_per_key(repeats, table.key, feed.stored.values))
         writes += [overwrite(table, unique), _save_marks(feed, rows)]
     warehouse.commit(*writes, label="adoption")
     warehouse.note_input_folder(inputs.path)

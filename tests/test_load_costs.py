@@ -150,3 +150,24 @@ def test_the_first_ledger_update_redoes_only_new_and_repeated_rows(spark, data_d
     kept = KeptLedger(Warehouse(spark, output_dir))
     stale = kept.stale_days(DateRange.trailing(RUN_DAY), LEDGER_RULES)
     assert_rows(stale, [(1, t.day("07-05")), (1, t.day("07-20"))])
+
+
+def test_adoption_sorts_and_shuffles_by_key_only_the_rows_that_repeat_one(
+    spark, data_dir, output_dir, monkeypatch
+):
+    ranked, first_per_key = [], incremental.first_per_key
+
+    def note_rows(rows, key, order):
+        ranked.append(rows)
+        return first_per_key(rows, key, order)
+
+    monkeypatch.setattr(incremental, "first_per_key", note_rows)
+    single = [t.bank(str(n), "07-01", n) for n in range(50)]
+    repeats = [t.bank(id, date, 1) for id in ("twice", None) for date in ("07-05", "02-01")]
+    t.write_tables(data_dir, bank_transactions=[*single, *repeats])
+    warehouse = Warehouse(spark, output_dir)
+    incremental.adopt_stored([BANK], DataFolder(spark, data_dir), warehouse)
+    (rows,) = ranked
+    assert_rows(rows.select("id"), [(row["id"],) for row in repeats])
+    expected = [(row["id"], t.day(row["date"])) for row in [*single, *repeats[1::2]]]
+    assert_rows(warehouse.read(BANK.loaded).select("id", "date"), expected)
