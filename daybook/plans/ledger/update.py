@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from daybook.operators.execution import all_at_once
 from daybook.operators.lookup import salted_join
-from daybook.operators.merging import narrow_to_keys, row_changes
+from daybook.operators.merging import narrow_to_keys, row_changes, split_by_repeats
 from daybook.operators.shaping import no_rows, stack
 from daybook.plans.ingest.bank import BANK
 from daybook.plans.ingest.shared import SHARED
@@ -43,6 +43,12 @@ def _among(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return salted_join(likely, keys, keys.columns, ["id"], "left_semi", salts=1)
 
 
+def _on_days(rows: DataFrame, days: DataFrame) -> DataFrame:
+    """The rows of these owners' ``days``, which Parquet packs too well to judge a broadcast by."""
+    likely = narrow_to_keys(rows, days, ["owner_id"])
+    return salted_join(likely, days.hint("merge"), _DAY, ["id"], "left_semi", salts=1)
+
+
 def _days_in_reach(bank: DataFrame, shared: DataFrame, rules: LedgerRules) -> DataFrame:
     """The days whose ledger rows these bank rows and expenses take part in."""
     in_reach = F.sequence(F.date_sub("date", rules.reach), F.date_add("date", rules.reach))
@@ -52,6 +58,7 @@ def _days_in_reach(bank: DataFrame, shared: DataFrame, rules: LedgerRules) -> Da
 
 def _repeated_ids(rows: DataFrame) -> DataFrame:
     """The days of the rows that share their owner and id with another row."""
+    rows, _ = split_by_repeats(rows.select("id", *_DAY), ["owner_id", "id"])
     ids = rows.groupBy("owner_id", "id").count().where("count > 1").drop("count")
     return salted_join(rows, ids, ids.columns, ["date"], "left_semi", salts=1).select(_DAY)
 
@@ -104,8 +111,8 @@ class KeptLedger:
         else:
             of_owners = partial(narrow_to_keys, delivery=days, key=["owner_id"])
             bank, shared, settled = map(of_owners, (bank, shared, settled))
-            old = _among(read(self.ledger, narrow=of_owners), days)
-            redo = partial(reconcile, narrow=partial(_among, keys=days))
+            old = _on_days(read(self.ledger, narrow=of_owners), days)
+            redo = partial(reconcile, narrow=partial(_on_days, days=days))
 
         transfers = Transfers(transfers_of(bank, rules, keep), settled)
         fresh = redo(bank, shared, window, rules, transfers=transfers)
