@@ -16,6 +16,11 @@ ranges of minimiser and document, and read in slices of bounded size. A bucket t
 of a slice may go on elsewhere; of its windows, each slice passes on only its earliest copy, and a
 plain aggregation settles those.
 
+The windows that hold only part of such a passage differ from document to document, and in its
+bucket every one of them would be passed on. So common phrases rank last, whatever their hashes: a
+window with any rare phrase goes to a small bucket, and the huge ones are left with copies. The
+ranking only decides where windows meet. Any ranking gives the same result.
+
 After Li et al., "Memory efficient minimum substring partitioning" (2013), and Deorowicz et al.,
 "KMC 2" (2015).
 """
@@ -46,6 +51,7 @@ from daybook.llm.arrays import (
 )
 from daybook.llm.kernels import Columns, map_slices, map_stream, with_computed
 from daybook.llm.words import (
+    Words,
     count_words,
     most_frequent,
     split_words,
@@ -64,6 +70,10 @@ BUCKET_SLICE_BYTES = 2 << 20
 
 _CODES = 1 << 16
 _MOST_WINDOWS_PER_STRING = 4096
+_COMMON_PHRASES = 1 << 18
+_COMMON_PHRASES_PER_SLICE = 1 << 13
+_RANK_SLOTS = 1 << 22
+_RANK_BITS = 6
 _DOCUMENT = "doc_id long, text_hash int"
 _NOTHING = pa.scalar(b"", pa.large_binary())
 _SPACE = pa.scalar(b" ", pa.large_binary())
@@ -121,9 +131,10 @@ def repeated_spans(
         texts = narrow_to_keys(texts, _sharing_a_landmark(texts, window, keep), ["doc_id"])
         frequent = most_frequent(count_words(texts), _CODES - 1)["word"].combine_chunks()
         codebook = spark.sparkContext.broadcast(frequent)
+        ranks = spark.sparkContext.broadcast(_phrase_ranks(texts, window))
         super_kmers = map_slices(
             texts,
-            lambda part: _super_kmers(part, codebook.value, window),
+            lambda part: _super_kmers(part, codebook.value, window, ranks.value),
             f"minimiser long, {strings}",
         )
         buckets = super_kmers.repartitionByRange(*order).sortWithinPartitions(*order)
@@ -161,6 +172,33 @@ def _landmarks(docs: pa.RecordBatch, window: int) -> Columns:
     return {"doc_id": docs["doc_id"].take(row[heads]), "landmark": landmark[heads].view(np.int64)}
 
 
+def _phrase_ranks(texts: DataFrame, window: int) -> np.ndarray:
+    """A table by phrase hash: 0 for a rare phrase, and one more each time its count doubles."""
+    recurring = map_slices(
+        texts.select("text"),
+        partial(_recurring_phrases, window=window),
+        "slot int, occurrences long",
+    )
+    counts = recurring.groupBy("slot").agg(F.sum("occurrences").alias("occurrences"))
+    common = counts.orderBy(F.desc("occurrences"), "slot").limit(_COMMON_PHRASES).toArrow()
+    ranks = np.zeros(_RANK_SLOTS, np.uint8)
+    ranks[common["slot"].to_numpy()] = np.log2(common["occurrences"].to_numpy())
+    return ranks
+
+
+def _recurring_phrases(docs: pa.RecordBatch, window: int) -> Columns:
+    """The phrases that recur most in one slice. One that fills a huge bucket recurs in many."""
+    phrases = _phrase_hashes(split_words(docs["text"]), window)
+    phrases, counts = np.unique(phrases, return_counts=True)
+    recurring = np.flatnonzero(counts > 1)
+    top = recurring[np.argsort(-counts[recurring], kind="stable")[:_COMMON_PHRASES_PER_SLICE]]
+    return {"slot": phrases[top] % _RANK_SLOTS, "occurrences": counts[top]}
+
+
+def _phrase_hashes(words: Words, window: int) -> np.ndarray:
+    return slide(words.hashes(), min(MINIMISER_WORDS, window), hash_pairs)
+
+
 class _CodedWords(NamedTuple):
     """Words in two bytes each. Code 0 stands for the next of the ``spelled`` words."""
 
@@ -193,13 +231,18 @@ def _unpack(packed: pa.Array, lengths: np.ndarray) -> _CodedWords:
     return _CodedWords(data[is_code].view("<u2"), spelled)
 
 
-def _super_kmers(docs: pa.RecordBatch, codebook: pa.Array, window: int) -> Columns:
+def _super_kmers(
+    docs: pa.RecordBatch, codebook: pa.Array, window: int, ranks: np.ndarray | None = None
+) -> Columns:
     words = split_words(docs["text"])
     windows = np.maximum(words.counts() - window + 1, 0)
     row, start = owners(windows), ranges(0, windows)
     first_word = words.bounds[row] + start
     phrase = min(MINIMISER_WORDS, window)
-    phrase_hashes = slide(words.hashes(), phrase, hash_pairs)
+    phrase_hashes = _phrase_hashes(words, window)
+    if ranks is not None:
+        rank = ranks[phrase_hashes % _RANK_SLOTS].astype(np.uint64)
+        phrase_hashes = (rank << (64 - _RANK_BITS)) | (phrase_hashes >> _RANK_BITS)
     minimiser = slide(phrase_hashes, window - phrase + 1, np.minimum)[first_word]
     heads = np.flatnonzero(run_starts(minimiser) | (start % _MOST_WINDOWS_PER_STRING == 0))
     lengths = np.diff(heads, append=len(minimiser)) + window - 1

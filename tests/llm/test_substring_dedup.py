@@ -52,6 +52,23 @@ def test_a_passage_in_a_third_of_all_documents_stays_only_in_the_first(spark, sl
     assert_matches_brute_force(spark, texts, 50, slice_bytes=slice_bytes)
 
 
+@pytest.mark.parametrize("copies", [300, 1200])
+def test_windows_around_a_common_passage_are_not_settled_one_by_one(spark, monkeypatch, copies):
+    passed_on, salted_join = [], substring_dedup.salted_join
+
+    def note_windows(rows, lookup, key, *rest, **options):
+        if key == ["packed"]:
+            passed_on.append(rows.count())
+        return salted_join(rows, lookup, key, *rest, **options)
+
+    monkeypatch.setattr(substring_dedup, "salted_join", note_windows)
+    passage = prose(1, 60)
+    texts = [text(prose(10 + n, 50), passage, prose(5000 + n, 50)) for n in range(copies)]
+    assert_matches_brute_force(spark, texts, 50, slice_bytes=1 << 15)
+    (windows,) = passed_on
+    assert windows < 5 * copies
+
+
 @pytest.mark.parametrize("window", [1, 9])
 def test_texts_of_two_words_in_any_order(spark, window):
     draw = random.Random(window)
